@@ -1,0 +1,60 @@
+"""Logistic regression with one indicator per value of a column that has very many values.
+
+The column's dictionary stays a distributed table. Its rare values provably get weight 0 (see
+`LogisticRegression.negligible_share`), so their slots can be left out of the optimization without
+changing its solution. The weights that must fit in memory are then bounded by the penalty and not
+by the data: fewer than 15,626 per class at the default settings.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabclass.features.encoder import FeatureEncoder, FeatureSet
+from tabclass.features.encodings import NumberIndicators
+from tabclass.models.classifier import Classifier, LabelledTable, fit_examples
+from tabclass.models.examples import encode_examples
+from tabclass.models.logistic import LogisticRegression
+from tabclass.operators.dictionaries import apply_dictionary, build_dictionaries
+
+MAX_WEIGHTS = 20_000_000
+
+
+@dataclass(frozen=True)
+class WideClassifier:
+    """A regression together with the dictionary table of its wide column."""
+
+    wide_column: str
+    dictionary: DataFrame
+    classifier: Classifier
+
+    def predict(self, prepared: DataFrame) -> DataFrame:
+        """As `Classifier.predict`, also adding `<wide_column>_index` and `<wide_column>_known`."""
+        indexed = apply_dictionary(prepared, self.dictionary, self.wide_column, "keep")
+        return self.classifier.predict(indexed)
+
+
+def fit_wide_logistic(
+    table: LabelledTable,
+    features: FeatureSet,
+    wide_column: str,
+    learner: LogisticRegression = LogisticRegression(),
+    dictionary_path: str | None = None,
+) -> WideClassifier:
+    """Train on `features` plus one category per training value of `wide_column`."""
+    training = table.training
+    n_rows = training.count()
+    dictionary = build_dictionaries(training, [wide_column], dictionary_path)
+    # Values are numbered by descending count, so those that can matter are the first ones.
+    n_slots = dictionary.where(F.col("n_rows") > learner.negligible_share * n_rows).count()
+    if n_slots * len(table.class_names) > MAX_WEIGHTS:
+        raise ValueError(
+            f"{n_slots} values of {wide_column!r} need more than {MAX_WEIGHTS} weights; "
+            "raise the penalty or its L1 share"
+        )
+    block = NumberIndicators(f"{wide_column}_index", n_slots)
+    encoder = FeatureEncoder((*features.fit(training).encodings, block))
+    indexed = apply_dictionary(training, dictionary, wide_column, "keep")
+    examples = encode_examples(indexed, encoder, table.class_names, n_rows)
+    return WideClassifier(wide_column, dictionary, fit_examples(table, examples, learner))
