@@ -10,7 +10,7 @@ from pyspark.sql.types import DateType, LongType, StringType, TimestampNTZType,
 
 from tabclass.functions.columns import column, evaluated_once
 from tabclass.functions.geo import geo_point
-from tabclass.functions.parsing import readable_number, standard_time
+from tabclass.functions.parsing import read_as, standard_time
 from tabclass.functions.times import epoch_millis
 from tabclass.operators.preparation import LABEL
 from tabclass.operators.screening import REASON, Screened, require_columns
@@ -92,7 +92,8 @@ def extract_features(
         sources = [column(name) for name in feature.columns]
         match SemanticType(feature.semantic_type), raw.schema[feature.columns[0]].dataType:
             case SemanticType.GEOLOCATION, _:
-                value = geo_point(*(parse_once(readable_number(source)) for source in sources))
+                degrees = [read_as(raw.schema[name], "double") for name in feature.columns]
+                value = geo_point(*map(parse_once, degrees))
             case SemanticType.DATE_TIME, StringType():
                 value = epoch_millis(parse_once(standard_time(sources[0])))
             case SemanticType.DATE_TIME, TimestampNTZType() | DateType():

@@ -19,6 +19,7 @@ from tabclass.functions.columns import column
 from tabclass.operators.dictionaries import collect_dictionaries
 from tabclass.operators.preparation import CALENDAR_COLUMNS, ColumnRoles
 from tabclass.operators.sketches import estimate_cardinalities
+from tabclass.runtime import run_concurrently
 from tabclass.serialization import storable
 
 
@@ -43,8 +44,11 @@ class OneHotFeatures:
 
     def fit(self, rows: DataFrame) -> FeatureEncoder:
         """Learn all ranges in one aggregation and all dictionaries in another."""
-        ranges = _ranges(rows, (*self.numeric, *self.ordinal))
-        dictionaries = collect_dictionaries(rows, self.categorical)
+        ranges, dictionaries = run_concurrently(
+            rows.sparkSession,
+            lambda: _ranges(rows, (*self.numeric, *self.ordinal)),
+            lambda: collect_dictionaries(rows, self.categorical),
+        )
         return FeatureEncoder(
             (
                 *(ScaledNumber(name, *ranges[name]) for name in self.numeric),

@@ -51,7 +51,7 @@ def scalar_columns(encodings: Sequence[ScalarEncoding]) -> list[Column]:
 
 
 def hot_slots(rows: DataFrame, key: str, encoder: FeatureEncoder) -> DataFrame:
-    """Per row and indicator block: its `column_name`, its `width` and the `hot_slot` that is set."""
+    """Per row and indicator block: its `column_name`, `width` and the `hot_slot` that is set."""
     blocks = [
         F.struct(
             F.lit(encoding.source).alias("column_name"),

@@ -6,6 +6,9 @@ pattern decides what is readable and the cast only converts it.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
+
+from tabclass.functions.columns import column
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _READABLE_TIME = rf"^ *+{_DATE}(?:[ T]\d\d:\d\d(?::\d\d)?)? *+\z"
@@ -29,8 +32,7 @@ def standard_time(text: Column) -> Column:
 
 def readable_number(text: Column) -> Column:
     """A finite double from a decimal with optional sign, exponent and surrounding spaces."""
-    number = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+    return _finite(F.when(text.rlike(_DECIMAL), text.try_cast("double")))
 
 
 def readable_integer(text: Column) -> Column:
@@ -41,7 +43,13 @@ def readable_integer(text: Column) -> Column:
 _PARSERS = {"double": readable_number, "bigint": readable_integer, "timestamp_ntz": readable_time}
 
 
-def parse_as(text: Column, type_name: str) -> Column:
-    """Convert to a Spark SQL type, through the strict parser where the type has one."""
-    parser = _PARSERS.get(type_name)
-    return parser(text) if parser else text.try_cast(type_name)
+def read_as(field: StructField, type_name: str) -> Column:
+    """A table's column as another SQL type; text goes through the strict parser if there is one."""
+    if isinstance(field.dataType, StringType) and type_name in _PARSERS:
+        return _PARSERS[type_name](column(field.name))
+    converted = column(field.name).try_cast(type_name)
+    return _finite(converted) if type_name == "double" else converted
+
+
+def _finite(number: Column) -> Column:
+    return F.when(F.abs(number) < float("inf"), number)

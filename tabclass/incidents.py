@@ -16,7 +16,9 @@ from tabclass.features.declarations import (
     response,
 )
 from tabclass.functions.geo import MAX_LATITUDE, MAX_LONGITUDE
+from tabclass.models.classifier import NO_HOLDOUT, LabelledTable
 from tabclass.operators.preparation import ColumnRoles
+from tabclass.operators.splits import Holdout
 from tabclass.sources.csv_input import CsvLayout
 from tabclass.streaming.batches import read_table_stream
 
@@ -99,7 +101,9 @@ class Table:
         return read_table_stream(spark, f"{data_dir}/{self.name}.parquet", self.schema)
 
 
-_UNLABELLED = "dates string, day_of_week string, pd_district string, address string, x string, y string"
+_UNLABELLED = (
+    "dates string, day_of_week string, pd_district string, address string, x string, y string"
+)
 _LINES = "file_name string, line_no bigint, line_text string"
 
 INCIDENTS = Table(
@@ -135,3 +139,10 @@ def scoring_rows(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
     """The complete unlabelled incidents, prepared in the same way."""
     raw = SCORING_INCIDENTS.read(spark, data_dir)
     return ROLES.screen(raw, labelled=False, carry=(ROLES.key, *carry)).accepted
+
+
+def labelled_incidents(
+    spark: SparkSession, data_dir: str, holdout: Holdout = NO_HOLDOUT, *carry: str
+) -> LabelledTable:
+    """The complete labelled incidents, stored once for the fits that follow."""
+    return LabelledTable.store(training_rows(spark, data_dir, *carry), ROLES, holdout)

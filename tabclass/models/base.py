@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabclass.models.examples import TARGET, VECTOR, Examples
 
+DEFAULT_SEED = 1234
+
 _OUTPUT = "_probabilities"
 _PREDICTION = "_prediction"
 

@@ -109,7 +109,7 @@ def compare_groupings(
 
 def _group_value(group: Sequence[str]) -> Column:
     """The group as one value. Arrays compare their nulls as equal, so null is a group too."""
-    return F.array(*[column(name).cast("string") for name in group])
+    return F.array(*[column(name).cast("string") for name in group]).cast("array<string>")
 
 
 def _smoothed(n_rows: Column, n_group: Column, class_names: Sequence[str]) -> Column:
@@ -119,14 +119,15 @@ def _smoothed(n_rows: Column, n_group: Column, class_names: Sequence[str]) -> Co
 def _score_cells(cells: DataFrame, group: Sequence[str], class_names: Sequence[str]) -> DataFrame:
     """Add the columns of a scored table to counts `n_fit` per group and label."""
     same_group = Window.partitionBy(*group)
-    n_group = F.sum("n_fit").over(same_group)
-    preference = F.struct((-F.col("n_fit")).alias("rarity"), label_index(class_names).alias("index"))
+    n_fit = F.col("n_fit")
+    n_group, n_best = F.sum(n_fit).over(same_group), F.max(n_fit).over(same_group)
+    preference = F.struct((-n_fit).alias("rarity"), label_index(class_names).alias("index"))
     # In a group without training rows all classes tie, including those that have no cell.
     likeliest = F.when(n_group > 0, F.min(preference).over(same_group)["index"]).otherwise(0)
     return cells.withColumns(
         {
             "predicted_label": F.get(literal_array(class_names, "string"), likeliest),
-            "predicted_probability": _smoothed(F.max("n_fit").over(same_group), n_group, class_names),
-            "label_probability": _smoothed(F.col("n_fit"), n_group, class_names),
+            "predicted_probability": _smoothed(n_best, n_group, class_names),
+            "label_probability": _smoothed(n_fit, n_group, class_names),
         }
     )

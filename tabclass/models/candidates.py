@@ -8,7 +8,7 @@ from itertools import product
 from tabclass.features.automatic import AutoFeatures
 from tabclass.features.encoder import FeatureSet
 from tabclass.features.explicit import OneHotFeatures, TreeFeatures
-from tabclass.models.base import Learner
+from tabclass.models.base import DEFAULT_SEED, Learner
 from tabclass.models.forest import RandomForest
 from tabclass.models.logistic import LogisticRegression
 from tabclass.models.perceptron import Perceptron
@@ -39,7 +39,8 @@ def expand_grid(
     `name` is a format string over those settings, such as `forest_{depth}`. Add the lists of
     several families; a grid across families would repeat fits for settings that they ignore.
     """
-    points = [dict(zip(grid, point, strict=True)) for point in dict.fromkeys(product(*grid.values()))]
+    combinations = dict.fromkeys(product(*grid.values()))
+    points = [dict(zip(grid, combination, strict=True)) for combination in combinations]
     return [
         Candidate(name.format(**point), features, dataclasses.replace(learner, **point))
         for point in points
@@ -62,7 +63,7 @@ def logistic(roles: ColumnRoles, **settings) -> Candidate:
     return Candidate("logistic", OneHotFeatures.for_roles(roles), LogisticRegression(**settings))
 
 
-def standard_candidates(roles: ColumnRoles, seed: int = 1234) -> list[Candidate]:
+def standard_candidates(roles: ColumnRoles, seed: int = DEFAULT_SEED) -> list[Candidate]:
     """A shallow forest, a deep forest and a network trained by gradient descent."""
     indexed = TreeFeatures.for_roles(roles)
     return [

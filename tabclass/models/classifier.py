@@ -80,7 +80,9 @@ class Classifier:
             scored = scored.withColumn(PROBABILITY, F.array(F.lit(1.0)))
         return name_predictions(scored, literal_array(self.class_names, "string"))
 
-    def score(self, raw: DataFrame, *, labelled: bool = False, carry: Sequence[str] = ()) -> Screened:
+    def score(
+        self, raw: DataFrame, *, labelled: bool = False, carry: Sequence[str] = ()
+    ) -> Screened:
         """Prepare raw rows as the training rows were, and predict the usable ones."""
         screened = self.inputs.screen(raw, labelled=labelled, carry=(self.inputs.key, *carry))
         return Screened(self.predict(screened.accepted), screened.rejected)
@@ -88,8 +90,14 @@ class Classifier:
 
 def fit_examples(table: LabelledTable, examples: Examples, learner: Learner) -> Classifier:
     """Train on examples that were encoded from rows of the table."""
-    model = learner.fit(examples)
-    return Classifier(table.inputs, examples.encoder, table.class_names, table.holdout, learner, model)
+    return Classifier(
+        inputs=table.inputs,
+        encoder=examples.encoder,
+        class_names=table.class_names,
+        holdout=table.holdout,
+        learner=learner,
+        model=learner.fit(examples),
+    )
 
 
 def fit_candidates(table: LabelledTable, candidates: Sequence[Candidate]) -> list[Classifier]:

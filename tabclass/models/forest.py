@@ -9,7 +9,7 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabclass.models.base import ESTIMATOR_COLUMNS, FittedModel, Learner, apply_stage
+from tabclass.models.base import DEFAULT_SEED, ESTIMATOR_COLUMNS, FittedModel, Learner, apply_stage
 from tabclass.models.examples import Examples
 from tabclass.runtime import map_concurrently
 from tabclass.serialization import storable
@@ -73,7 +73,7 @@ class RandomForest(Learner):
     depth: int = 5
     bins: int = 40
     min_leaf_rows: int = 1
-    seed: int = 1234
+    seed: int = DEFAULT_SEED
 
     @property
     def relative_cost(self) -> float:

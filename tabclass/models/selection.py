@@ -6,9 +6,9 @@ before it starts the next. Here every (candidate, fold) pair is a unit of work o
 
 import hashlib
 import logging
-import statistics
 from collections.abc import Sequence
 from dataclasses import dataclass
+from statistics import fmean, pstdev
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,7 +78,7 @@ class Leaderboard:
         for candidate in self.candidates:
             own = [result.metrics for result in self.results if result.candidate == candidate.name]
             scores = [getattr(metrics, self.metric) for metrics in own if metrics.n_rows]
-            standings.append(Standing(candidate, statistics.fmean(scores), statistics.pstdev(scores)))
+            standings.append(Standing(candidate, fmean(scores), pstdev(scores)))
         sign = METRIC_SIGNS[self.metric]
         return sorted(standings, key=lambda entry: (-sign * entry.mean, entry.candidate.name))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tabclass.functions.columns import index_in, literal_array
 from tabclass.operators.dictionaries import MAX_EMBEDDED_VALUES
 from tabclass.operators.preparation import LABEL
+from tabclass.operators.splits import Holdout
 from tabclass.runtime import checkpointed
 from tabclass.serialization import storable
 
@@ -51,6 +52,19 @@ def cut_labels(rows: DataFrame, max_labels: int | None = 100, min_share: float =
     return cut
 
 
+def cut_and_split(
+    rows: DataFrame,
+    key: str,
+    holdout: Holdout,
+    max_labels: int | None = 100,
+    min_share: float = 0.0,
+) -> tuple[DataFrame, LabelCut]:
+    """The rows that `cut_labels` keeps, with their `label_index` and `side`, and the cut itself."""
+    cut = cut_labels(rows, max_labels, min_share)
+    added = {"label_index": label_index(cut.class_names), "side": holdout.side(key)}
+    return rows_of_classes(rows, cut.class_names).withColumns(added), cut
+
+
 def label_index(class_names: Sequence[str]) -> Column:
     """The class index of a row's `label`; null if it is none of the classes."""
     return index_in(literal_array(class_names, "string"), F.col(LABEL))

@@ -5,8 +5,9 @@ A scored table has the columns `label`, `predicted_label`, `predicted_probabilit
 confusion cell. The table is scanned once, and a dominant model or class causes no skew.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,6 +46,15 @@ def metrics_by(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return metrics_from_cells(cells, by)
 
 
+def compare_models(scored: Mapping[str, DataFrame]) -> DataFrame:
+    """The metrics of several scored tables, one row per `model` name."""
+    named = [
+        table.select(F.lit(name).alias("model"), "label", "predicted_label", "label_probability")
+        for name, table in scored.items()
+    ]
+    return metrics_by(reduce(DataFrame.unionByName, named), ["model"])
+
+
 def metrics_from_cells(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     """As `metrics_by`, from `n_rows` and summed `loss` per `label` and `predicted_label`."""
     n_rows = F.sum("n_true")
@@ -61,7 +71,7 @@ def metrics_from_cells(cells: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def row_averages(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """`n_rows`, `accuracy`, `log_loss` and `n_clipped` in one aggregation, which a stream allows."""
+    """`n_rows`, `accuracy`, `log_loss` and `n_clipped` in one aggregation, as streams need."""
     return scored.groupBy(*by).agg(
         F.count("*").alias("n_rows"),
         _share_correct().alias("accuracy"),

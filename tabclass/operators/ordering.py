@@ -48,6 +48,7 @@ def first_rows(rows: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
         F.min(leading).alias("least")
     )
     found, bound = bucket_minima.orderBy("least").limit(n).agg(F.count("*"), F.max("least")).first()
+    # Other types, such as timestamps, may not survive the trip through Python unchanged.
     if found == n and isinstance(bound, (int, str)):
         rows = rows.where(leading.isNull() | (leading <= bound))
     return rows.orderBy(*map(column, order)).limit(n)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabclass.functions.columns import column
-from tabclass.functions.parsing import parse_as, readable_integer, readable_number, readable_time
+from tabclass.functions.parsing import read_as
 from tabclass.operators.screening import Screened, require_columns, screen
 from tabclass.serialization import storable
 
@@ -47,9 +47,8 @@ class ColumnRoles:
 
     def prepare(self, raw: DataFrame, *, labelled: bool, carry: Sequence[str] = ()) -> DataFrame:
         """Prepare every row; what cannot be read becomes null."""
-        values = self._conversions(labelled)
-        require_columns(raw, [*carry, *values])
-        return self._arrange(raw.withColumns(values), labelled, carry)
+        require_columns(raw, carry)
+        return self._arrange(raw.withColumns(self.conversions(raw, labelled)), labelled, carry)
 
     def screen(
         self,
@@ -63,19 +62,17 @@ class ColumnRoles:
 
         With `integer_key`, the key is text too and must be readable as a 64-bit integer.
         """
-        values = self._conversions(labelled)
+        values = self.conversions(raw, labelled)
         if integer_key:
-            values = {self.key: readable_integer(column(self.key))} | values
+            values = _conversions(raw, {self.key: "bigint"}) | values
         screened = screen(raw, {name: column(name) for name in carry} | values, list(values))
         return Screened(self._arrange(screened.accepted, labelled, carry), screened.rejected)
 
-    def _conversions(self, labelled: bool) -> dict[str, Column]:
+    def conversions(self, raw: DataFrame, labelled: bool) -> dict[str, Column]:
+        """Each role column of a raw table in the type that its role needs."""
         texts = (self.label, *self.categorical) if labelled else self.categorical
-        return {
-            self.time: readable_time(column(self.time)),
-            **{name: column(name).cast("string") for name in texts},
-            **{name: readable_number(column(name)) for name in self.numeric},
-        }
+        types = dict.fromkeys(texts, "string") | dict.fromkeys(self.numeric, "double")
+        return _conversions(raw, {self.time: "timestamp_ntz"} | types)
 
     def _arrange(self, converted: DataFrame, labelled: bool, carry: Sequence[str]) -> DataFrame:
         time = column(self.time)
@@ -90,17 +87,14 @@ class ColumnRoles:
 
 def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Convert text columns in place to the given SQL types; bad text becomes null."""
-    require_columns(rows, types)
-    return rows.withColumns({name: parse_as(column(name), kind) for name, kind in types.items()})
+    return rows.withColumns(_conversions(rows, types))
 
 
 def conform(rows: DataFrame, record: StructType | str) -> Screened:
     """Bind columns by name to a typed record, rejecting rows that break a `NOT NULL` field."""
     if isinstance(record, str):
         record = StructType.fromDDL(record)
-    values = {
-        field.name: parse_as(column(field.name), field.dataType.simpleString()) for field in record
-    }
+    values = _conversions(rows, {field.name: field.dataType.simpleString() for field in record})
     return screen(rows, values, [field.name for field in record if not field.nullable])
 
 
@@ -110,3 +104,8 @@ def with_missing_columns(rows: DataFrame, requested: Mapping[str, Column]) -> Da
     return rows.select(
         "*", *[value.alias(name) for name, value in requested.items() if name not in present]
     )
+
+
+def _conversions(rows: DataFrame, types: Mapping[str, str]) -> dict[str, Column]:
+    require_columns(rows, types)
+    return {name: read_as(rows.schema[name], type_name) for name, type_name in types.items()}

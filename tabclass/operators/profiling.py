@@ -6,10 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabclass.functions.columns import column, evaluated_once, stack_as_text
-from tabclass.functions.parsing import readable_number, readable_time
 from tabclass.operators.ordering import running_totals
 from tabclass.operators.preparation import ColumnRoles
-from tabclass.operators.screening import require_columns
 from tabclass.operators.splits import Folds
 from tabclass.runtime import checkpointed, report_table
 
@@ -22,13 +20,7 @@ def count_faults(
     ranges: Mapping[str, tuple[float, float]] | None = None,
 ) -> DataFrame:
     """Per role column: `n_rows`, `n_null`, `n_unreadable` and `n_out_of_range`, from one scan."""
-    texts = (roles.label, *roles.categorical) if labelled else roles.categorical
-    values = {
-        roles.time: readable_time(column(roles.time)),
-        **{name: column(name) for name in texts},
-        **{name: readable_number(column(name)) for name in roles.numeric},
-    }
-    require_columns(raw, values)
+    values = roles.conversions(raw, labelled)
     ranges = ranges or {}
     reports = []
     for place, name in enumerate(values):

@@ -80,6 +80,16 @@ class Holdout:
         training, reserved = split_by_key(rows, key, (1 - self.share, self.share), self.seed)
         return training, reserved
 
+    def write_sides(self, rows: DataFrame, key: str, path: str) -> DataFrame:
+        """Write the tables `<path>/side=train` and `<path>/side=holdout` in one pass.
+
+        Returns both as one table with a `side` column. They replace those of an earlier run.
+        """
+        sided = rows.withColumn("side", self.side(key))
+        writer = sided.write.option("partitionOverwriteMode", "static")
+        writer.parquet(path, mode="overwrite", partitionBy="side")
+        return rows.sparkSession.read.schema(sided.schema).parquet(path)
+
 
 @storable
 @dataclass(frozen=True)

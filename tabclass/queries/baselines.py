@@ -2,8 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabclass.incidents import training_rows
+from tabclass.incidents import ROLES, labelled_incidents, training_rows
 from tabclass.models.baseline import compare_groupings, score_holdout
+from tabclass.models.candidates import forest, logistic
+from tabclass.models.classifier import fit_candidates
+from tabclass.operators.metrics import compare_models
+from tabclass.operators.splits import Holdout
 
 GROUPINGS = {
     "district": ["pd_district"],
@@ -24,3 +28,15 @@ def frequency_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequency_baseline_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated baselines on four groupings, which show cheaply where the signal is."""
     return compare_groupings(training_rows(spark, data_dir, "address"), "id", GROUPINGS)
+
+
+def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout metrics of a forest and a regression next to two baselines: does training pay?"""
+    table = labelled_incidents(spark, data_dir, Holdout())
+    scored = {
+        "class_shares": score_holdout(table.rows, "id", [], table.holdout),
+        "district_shares": score_holdout(table.rows, "id", ["pd_district"], table.holdout),
+    }
+    for classifier in fit_candidates(table, [forest(ROLES), logistic(ROLES)]):
+        scored[classifier.learner.family] = classifier.predict(table.reserved)
+    return compare_models(scored)

@@ -17,6 +17,7 @@ from tabclass.models.forest import RandomForest
 from tabclass.operators.dictionaries import cardinalities
 from tabclass.operators.preparation import CALENDAR_COLUMNS
 from tabclass.operators.profiling import count_faults, drift, unseen_values
+from tabclass.operators.screening import REASON
 from tabclass.operators.sketches import (
     equal_count_thresholds,
     estimate_cardinalities,
@@ -35,6 +36,18 @@ def input_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(INCIDENTS, labelled=True).unionByName(report(SCORING_INCIDENTS, labelled=False))
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows training and scoring would set aside for each combination of faults."""
+
+    def summary(table: Table, labelled: bool) -> DataFrame:
+        rejected = ROLES.screen(table.read(spark, data_dir), labelled=labelled).rejected
+        return rejected.groupBy(F.lit(table.name).alias("table_name"), REASON).agg(
+            F.count("*").alias("n_rows"), F.min(ROLES.key).alias("first_id")
+        )
+
+    return summary(INCIDENTS, labelled=True).unionByName(summary(SCORING_INCIDENTS, labelled=False))
+
+
 def unseen_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of the scoring rows that training never saw and a strict encoder would refuse."""
     return unseen_values(

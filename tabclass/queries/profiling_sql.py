@@ -5,26 +5,45 @@ from tabclass.queries.shared_sql import SCORING, TRAINING, readable_number, read
 _MODEL_COLUMNS = ("dates", "day_of_week", "pd_district", "x", "y")
 _DISCRETE = ("day_of_week", "pd_district", "hour", "month")
 
-INPUT_FAULTS = f"""
-WITH cells AS (
-    SELECT 'incidents' AS table_name, column_name, column_value
-    FROM {stacked("incidents", "category", *_MODEL_COLUMNS)}
+
+def _faults(table: str, name: str) -> str:
+    limit = {"x": 180, "y": 90}.get(name)
+    value = readable_number(name) if limit else readable_time(name) if name == "dates" else name
+    outside = f"abs({value}) > {limit}" if limit else "false"
+    return f"""
+        SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS n_rows,
+            count(*) FILTER ({name} IS NULL) AS n_null,
+            count({name}) FILTER ({value} IS NULL) AS n_unreadable,
+            count(*) FILTER ({outside}) AS n_out_of_range
+        FROM {table}"""
+
+
+def _rejections(table: str, *texts: str) -> str:
+    values = {"dates": readable_time("dates")} | {name: name for name in texts}
+    values |= {name: readable_number(name) for name in ("x", "y")}
+    faults = [
+        f"""CASE WHEN {name} IS NULL THEN '{name}: missing'
+            WHEN {value} IS NULL THEN '{name}: unreadable' END"""
+        for name, value in values.items()
+    ]
+    return f"""
+        SELECT '{table}' AS table_name, concat_ws('; ', {", ".join(faults)}) AS reason, id
+        FROM {table}"""
+
+
+INPUT_FAULTS = " UNION ALL ".join(
+    [_faults("incidents", name) for name in ("category", *_MODEL_COLUMNS)]
+    + [_faults("scoring_incidents", name) for name in _MODEL_COLUMNS]
+)
+
+REJECTION_REASONS = f"""
+SELECT table_name, reason, count(*) AS n_rows, min(id) AS first_id
+FROM (
+    {_rejections("incidents", "category", "day_of_week", "pd_district")}
     UNION ALL
-    SELECT 'scoring_incidents', column_name, column_value
-    FROM {stacked("scoring_incidents", *_MODEL_COLUMNS)}),
-readings AS (
-    SELECT *, {readable_number("column_value")} AS number, {readable_time("column_value")} AS moment
-    FROM cells)
-SELECT table_name, column_name, count(*) AS n_rows,
-    count(*) FILTER (column_value IS NULL) AS n_null,
-    count(column_value) FILTER (
-        column_name = 'dates' AND moment IS NULL OR column_name IN ('x', 'y') AND number IS NULL
-    ) AS n_unreadable,
-    count(*) FILTER (
-        column_name = 'x' AND abs(number) > 180 OR column_name = 'y' AND abs(number) > 90
-    ) AS n_out_of_range
-FROM readings
-GROUP BY table_name, column_name
+    {_rejections("scoring_incidents", "day_of_week", "pd_district")})
+WHERE reason <> ''
+GROUP BY table_name, reason
 """
 
 UNSEEN_VALUES = f"""

@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabclass.incidents import ROLES, SCORING_INCIDENTS, SCORING_UPDATES, UPDATE_VERSION
+from tabclass.incidents import (
+    ROLES,
+    SCORING_INCIDENTS,
+    SCORING_UPDATES,
+    UPDATE_VERSION,
+    labelled_incidents,
+)
 from tabclass.models.candidates import forest, logistic
 from tabclass.models.classifier import fit_candidate
 from tabclass.models.store import load_classifier, save_classifier
 from tabclass.plans.rescoring import PredictionStore
 from tabclass.plans.scoring import read_probability_cells, score_to_csv
-from tabclass.queries.training import labelled_incidents
 from tabclass.runtime import new_work_folder
 from tabclass.sources.keyed_table import as_first_version
 
@@ -41,8 +46,8 @@ def saved_model_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     matches = (F.col("predicted_label") == F.col("after.predicted_label")) & F.forall(
         gaps, lambda gap: gap <= RELOAD_TOLERANCE
     )
-    return both.select(
-        "id", "after.predicted_label", "after.predicted_probability", matches.alias("reload_matches")
+    return both.withColumn("reload_matches", matches).select(
+        "id", "after.predicted_label", "after.predicted_probability", "reload_matches"
     )
 
 

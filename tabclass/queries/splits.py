@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabclass.incidents import INCIDENTS, ROLES, training_rows
-from tabclass.operators.labels import cut_labels, label_index, rows_of_classes
+from tabclass.operators.labels import cut_and_split
 from tabclass.operators.ordering import first_rows
 from tabclass.operators.preparation import CALENDAR_COLUMNS, LABEL
 from tabclass.operators.profiling import coverage_by_fold
-from tabclass.operators.splits import HOLDOUT, TRAIN, Folds, Holdout, sample_by_key
+from tabclass.operators.splits import Folds, Holdout, sample_by_key
 from tabclass.plans.automatic import AutoSettings
+from tabclass.runtime import new_work_folder
 
 
 def limit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,10 +25,9 @@ def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The side of the 90/10 split on which each incident lies."""
-    training, reserved = Holdout().split(INCIDENTS.read(spark, data_dir), "id")
-    sides = training.withColumn("side", F.lit(TRAIN)).unionByName(
-        reserved.withColumn("side", F.lit(HOLDOUT))
+    """Store both sides of the 90/10 split, and return the side on which each incident lies."""
+    sides = Holdout().write_sides(
+        INCIDENTS.read(spark, data_dir), "id", new_work_folder(spark, "sides")
     )
     return sides.select("id", "category", "side")
 
@@ -47,9 +47,6 @@ def fold_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_cut_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The description as a response: its 100 commonest values, indexed, with a 20% holdout."""
-    settings = AutoSettings()
     rows = INCIDENTS.read(spark, data_dir).select("id", F.col("descript").alias(LABEL))
-    cut = cut_labels(rows, settings.max_labels, settings.min_label_share)
-    return rows_of_classes(rows, cut.class_names).withColumns(
-        {"label_index": label_index(cut.class_names), "side": settings.holdout.side("id")}
-    )
+    indexed, _ = cut_and_split(rows, "id", AutoSettings().holdout, max_labels=100)
+    return indexed

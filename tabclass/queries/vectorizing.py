@@ -69,4 +69,5 @@ def auto_vectorize(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{new_work_folder(spark, 'encoder')}/automatic.json"
     encoder = fit_and_save(AutoFeatures(), training, path)
     raw = SCORING_INCIDENTS.read(spark, data_dir)
-    return slot_values(encoder.transform(DECLARATIONS.prepare(raw, labelled=False, carry=["id"])), "id")
+    scoring = DECLARATIONS.prepare(raw, labelled=False, carry=["id"])
+    return slot_values(encoder.transform(scoring), "id")

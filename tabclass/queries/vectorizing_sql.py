@@ -36,7 +36,8 @@ FROM {parsed("scoring_incidents")}
 
 PICK_LIST_SLOTS = f"""
 WITH kept AS (
-    SELECT * FROM {dictionaries("incidents", *_PICK_LISTS)} WHERE n_rows >= 10 AND value_index < 20),
+    SELECT * FROM {dictionaries("incidents", *_PICK_LISTS)}
+    WHERE n_rows >= 10 AND value_index < 20),
 cells AS (
     SELECT *, (SELECT count(*) FROM kept WHERE kept.column_name = cell.column_name)::INT AS k
     FROM {stacked("scoring_incidents", *_PICK_LISTS)} AS cell)

@@ -65,4 +65,6 @@ def start_daily_metrics(
     table = daily_metrics_table(log.sparkSession, output_folder, model_key)
     scored = evaluable(decode_log(log, models, model_key))
     daily = row_averages(scored.withColumn("score_date", column(time).cast("date")), table.key)
-    return start_batches(daily, lambda days, _: table.upsert(days), output_folder, "update", interval)
+    return start_batches(
+        daily, lambda changed, _: table.upsert(changed), output_folder, "update", interval
+    )

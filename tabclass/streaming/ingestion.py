@@ -47,4 +47,6 @@ def start_upserts(
     """
     if initial is not None and not table.exists():
         table.replace(as_first_version(initial, updates, table.version))
-    return start_batches(updates, lambda batch, _: table.upsert(batch), table.path, interval=interval)
+    return start_batches(
+        updates, lambda batch, _: table.upsert(batch), table.path, interval=interval
+    )
