@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, TimestampNTZType, TimestampType
 
-from tabclass.functions.columns import column, evaluated_once
+from tabclass.functions.columns import column
 from tabclass.functions.geo import geo_point
 from tabclass.functions.parsing import read_as, standard_time
 from tabclass.functions.times import epoch_millis
@@ -108,9 +108,7 @@ def extract_features(
                 value = sources[0].cast("string")
         metadata = {TYPE_KEY: feature.semantic_type, ROLE_KEY: feature.role}
         extracted.append(value.alias(feature.name, metadata=metadata))
-    if parsed:
-        raw = raw.select("*", evaluated_once(*parsed))
-    return raw.select(*map(column, carry), *extracted)
+    return raw.select("*", *parsed).select(*map(column, carry), *extracted)
 
 
 @storable

@@ -1,13 +1,17 @@
-"""Feature sets for which the caller says how each column is to be encoded."""
+"""Feature sets for which the caller says how each column is to be encoded.
 
-from collections.abc import Sequence
+Both know three kinds of column: `numeric` ones, `categorical` ones, whose text is indexed by
+frequency, and `ordinal` ones, which hold a few small integers such as the hours of a day.
+"""
+
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tabclass.features.encoder import FeatureEncoder
 from tabclass.features.encodings import (
+    Encoding,
     NumberCategories,
     NumberIndicators,
     RawNumber,
@@ -15,22 +19,19 @@ from tabclass.features.encodings import (
     TextIndex,
     TextIndicators,
 )
+from tabclass.features.summary import TableSummary, summarize
 from tabclass.functions.columns import column
-from tabclass.operators.dictionaries import collect_dictionaries
+from tabclass.operators.dictionaries import MAX_EMBEDDED_VALUES
 from tabclass.operators.preparation import CALENDAR_COLUMNS, ColumnRoles
-from tabclass.operators.sketches import estimate_cardinalities
-from tabclass.runtime import run_concurrently
 from tabclass.serialization import storable
 
 
 @storable
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class OneHotFeatures:
-    """Features for linear models and networks: scaled numbers, then indicator blocks.
+    """Features for linear models and networks: min-max scaled numbers, then indicator blocks.
 
-    `numeric` columns are min-max scaled. `categorical` ones are indexed by frequency, and
-    `ordinal` ones, small integers such as an hour, are their own index. Each block drops its last
-    category.
+    An ordinal value is its own index. Each block drops its last category.
     """
 
     numeric: tuple[str, ...] = ()
@@ -40,74 +41,65 @@ class OneHotFeatures:
     @classmethod
     def for_roles(cls, roles: ColumnRoles) -> "OneHotFeatures":
         """The features of rows that these roles prepared."""
-        return cls(roles.numeric, roles.categorical, CALENDAR_COLUMNS)
+        return cls(numeric=roles.numeric, categorical=roles.categorical, ordinal=CALENDAR_COLUMNS)
 
     def fit(self, rows: DataFrame) -> FeatureEncoder:
-        """Learn all ranges in one aggregation and all dictionaries in another."""
-        ranges, dictionaries = run_concurrently(
-            rows.sparkSession,
-            lambda: _ranges(rows, (*self.numeric, *self.ordinal)),
-            lambda: collect_dictionaries(rows, self.categorical),
-        )
-        return FeatureEncoder(
-            (
-                *(ScaledNumber(name, *ranges[name]) for name in self.numeric),
-                *(TextIndicators(name, dictionaries[name]) for name in self.categorical),
-                *(NumberIndicators(name, int(ranges[name][1] or 0)) for name in self.ordinal),
-            )
+        """Learn all ranges and dictionaries in one scan."""
+        return self.from_summary(summarize(rows, self.categorical, (*self.numeric, *self.ordinal)))
+
+    def from_summary(self, summary: TableSummary) -> FeatureEncoder:
+        """The encoder for a table that has been summarized already."""
+        numbers = summary.numbers
+        widths = {name: int(numbers[name].high or 0) for name in self.ordinal}
+        if any(width > MAX_EMBEDDED_VALUES for width in widths.values()):
+            raise ValueError(f"ordinal columns must hold small integers; their maxima are {widths}")
+        encodings = (
+            *(ScaledNumber(name, numbers[name].low, numbers[name].high) for name in self.numeric),
+            *(TextIndicators(name, summary.dictionaries[name]) for name in self.categorical),
+            *(NumberIndicators(name, width) for name, width in widths.items()),
         )
+        return FeatureEncoder(encodings)
 
 
 @storable
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class TreeFeatures:
-    """Features for trees: one slot per column, marked as categorical if it has few values.
+    """Features for trees: one slot per categorical, numeric and ordinal column, in that order.
 
-    `categorical` columns are indexed by frequency. A `numeric` column with at most
-    `max_categories` distinct numbers is indexed too: zero first, then ascending.
+    A slot with at most `max_categories` distinct values is marked as categorical. If it holds
+    numbers, they are replaced by their index: zero first, then ascending.
     """
 
     categorical: tuple[str, ...] = ()
     numeric: tuple[str, ...] = ()
+    ordinal: tuple[str, ...] = ()
     max_categories: int = 40
 
     @classmethod
     def for_roles(cls, roles: ColumnRoles) -> "TreeFeatures":
         """The features of rows that these roles prepared."""
-        return cls(roles.categorical, (*roles.numeric, *CALENDAR_COLUMNS))
+        return cls(categorical=roles.categorical, numeric=roles.numeric, ordinal=CALENDAR_COLUMNS)
 
     def fit(self, rows: DataFrame) -> FeatureEncoder:
-        """Learn the dictionaries and find the categorical numbers.
-
-        A sketch first rules out the columns that are far above the limit, so that the distinct
-        values of a continuous column are never shuffled. The rest are counted exactly.
-        """
-        few_valued = self._few_valued(rows)
-        dictionaries = collect_dictionaries(rows, (*self.categorical, *few_valued))
-        encodings = [
-            TextIndex(name, dictionaries[name], len(dictionaries[name]) <= self.max_categories)
-            for name in self.categorical
-        ]
+        """Learn from one scan, plus one for each numeric column that may have few values."""
+        summary = summarize(rows, (*self.categorical, *self.ordinal), self.numeric)
+        encodings: list[Encoding] = []
+        for name in self.categorical:
+            dictionary = summary.dictionaries[name]
+            encodings.append(TextIndex(name, dictionary, len(dictionary) <= self.max_categories))
         for name in self.numeric:
-            numbers = {float(text) + 0.0 for text in dictionaries.get(name, ())}
-            if name in few_valued and len(numbers) <= self.max_categories:
-                ordered = sorted(numbers, key=lambda number: (number != 0, number))
-                encodings.append(NumberCategories(name, tuple(ordered)))
-            else:
+            if summary.numbers[name].min_distinct > self.max_categories:
                 encodings.append(RawNumber(name))
+            else:
+                distinct = rows.select(column(name).cast("double")).dropna().distinct()
+                found = distinct.take(self.max_categories + 1)
+                encodings.append(self._number_encoding(name, (number for (number,) in found)))
+        for name in self.ordinal:
+            encodings.append(self._number_encoding(name, map(float, summary.dictionaries[name])))
         return FeatureEncoder(tuple(encodings))
 
-    def _few_valued(self, rows: DataFrame) -> list[str]:
-        if not self.numeric:
-            return []
-        estimates = estimate_cardinalities(rows, self.numeric).collect()
-        generous_limit = 2 * self.max_categories + 10
-        return [entry.column_name for entry in estimates if entry.approx_distinct <= generous_limit]
-
-
-def _ranges(rows: DataFrame, columns: Sequence[str]) -> dict[str, tuple]:
-    if not columns:
-        return {}
-    numbers = [column(name).cast("double") for name in columns]
-    found = rows.agg(*[F.struct(F.min(number), F.max(number)) for number in numbers]).first()
-    return {name: tuple(extremes) for name, extremes in zip(columns, found, strict=True)}
+    def _number_encoding(self, name: str, distinct: Iterable[float]) -> Encoding:
+        ordered = tuple(sorted(distinct, key=lambda number: (number != 0, number)))
+        if len(ordered) > self.max_categories:
+            return RawNumber(name)
+        return NumberCategories(name, ordered)

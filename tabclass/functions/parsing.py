@@ -14,6 +14,8 @@ _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _READABLE_TIME = rf"^ *+{_DATE}(?:[ T]\d\d:\d\d(?::\d\d)?)? *+\z"
 _STANDARD_TIME = rf"^{_DATE} \d\d:\d\d:\d\d\z"
 _DECIMAL = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
+# The usual form, which is quick to match and too short to overflow.
+_PLAIN_DECIMAL = r"^-?\d{1,300}+(?:\.\d*+)?\z"
 _INTEGER = r"^ *+[+-]?\d++ *+\z"
 
 
@@ -32,7 +34,8 @@ def standard_time(text: Column) -> Column:
 
 def readable_number(text: Column) -> Column:
     """A finite double from a decimal with optional sign, exponent and surrounding spaces."""
-    return _finite(F.when(text.rlike(_DECIMAL), text.try_cast("double")))
+    number = text.try_cast("double")
+    return F.when(text.rlike(_PLAIN_DECIMAL), number).when(text.rlike(_DECIMAL), _finite(number))
 
 
 def readable_integer(text: Column) -> Column:

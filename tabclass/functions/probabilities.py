@@ -33,10 +33,11 @@ def probability_of(label: Column, probability: Column, class_names: Column) -> C
 
 
 def rank_of(index: Column, probability: Column) -> Column:
-    """The zero-based rank of a class by descending probability, ties by index."""
+    """The zero-based rank of a class by descending probability, ties by index; null for null."""
     own = F.get(probability, index)
-    ahead = F.filter(probability, lambda p, place: (p > own) | ((p == own) & (place < index)))
-    return F.when(index.isNotNull(), F.size(ahead))
+    n_likelier = F.array_position(F.sort_array(probability, asc=False), own) - 1
+    n_tied_before = index - F.size(F.array_remove(F.slice(probability, F.lit(1), index), own))
+    return n_likelier + n_tied_before
 
 
 def surprise(probability: Column) -> Column:

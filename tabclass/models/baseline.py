@@ -4,7 +4,9 @@ All rows with the same group and label get the same score, so training, scoring
 work on a table of counts. A window over one group of that table holds one row per class at most.
 """
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from tabclass.operators.preparation import LABEL
 from tabclass.operators.splits import Folds, Holdout
 from tabclass.runtime import checkpointed, report_table, stored
 
-_GROUP = "_group"
+_CELL = "_cell"
 
 
 def frequency_model(counts: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -46,15 +48,17 @@ def score_holdout(
     rows: DataFrame, key: str, group: Sequence[str], holdout: Holdout = Holdout()
 ) -> DataFrame:
     """The reserved rows as a scored table, from the counts of the training rows."""
-    grouped = rows.withColumn(_GROUP, _group_value(group))
     counts = checkpointed(
-        grouped.groupBy(_GROUP, LABEL).agg(
+        rows.groupBy(*map(column, group), LABEL).agg(
             F.count("*").alias("n_rows"), F.count_if(~holdout.contains(key)).alias("n_fit")
         )
     )
-    scores = _score_cells(counts, [_GROUP], class_names_of(counts, weight="n_rows"))
-    scores = stored(scores.drop("n_rows", "n_fit"))
-    return lookup(grouped.where(holdout.contains(key)), scores, [_GROUP, LABEL]).drop(_GROUP)
+    scores = _score_cells(counts, group, class_names_of(counts, weight="n_rows"))
+    # Arrays compare their nulls as equal, so with this join key null is a group like any other.
+    group_key = F.array(*[column(name).cast("string") for name in (*group, LABEL)])
+    scores = stored(scores.withColumn(_CELL, group_key).drop(*counts.columns))
+    reserved = rows.where(holdout.contains(key)).withColumn(_CELL, group_key)
+    return lookup(reserved, scores, [_CELL]).drop(_CELL)
 
 
 def compare_groupings(
@@ -68,27 +72,27 @@ def compare_groupings(
 
     Gives `candidate`, `mean_f1`, `mean_log_loss` and `winner` (best F1, ties by name).
     """
-    memberships = [
-        F.struct(F.lit(name).alias("candidate"), _group_value(group).alias(_GROUP))
-        for name, group in groupings.items()
-    ]
-    fold = F.when(~holdout.contains(key), folds.number(key))
+    columns = list(dict.fromkeys(name for group in groupings.values() for name in group))
+    sets = {frozenset(group): [*map(column, group), LABEL] for group in groupings.values()}
+    owners = [F.when(_grouped_by(group, columns), name) for name, group in groupings.items()]
     per_fold = [F.count_if(F.col("_fold") == number) for number in range(folds.k)]
     counts = checkpointed(
-        rows.withColumn("_fold", fold)
-        .select(LABEL, "_fold", F.inline(F.array(*memberships)))
-        .groupBy("candidate", _GROUP, LABEL)
+        rows.withColumn("_fold", F.when(~holdout.contains(key), folds.number(key)))
+        .groupingSets(list(sets.values()), *map(column, columns), LABEL)
         .agg(
+            F.array(*owners).alias("owners"),
             F.count("*").alias("n_all"),
             F.count("_fold").alias("n_training"),
             F.array(*per_fold).alias("per_fold"),
         )
+        .withColumn("candidate", F.explode(F.array_compact("owners")))
+        .drop("owners")
     )
     cells = counts.select("*", F.posexplode("per_fold").alias("fold", "n_rows"))
     cells = cells.withColumn("n_fit", F.col("n_training") - F.col("n_rows"))
     class_names = class_names_of(counts, weight="n_all")
     validated = (
-        _score_cells(cells, ["candidate", "fold", _GROUP], class_names)
+        _score_cells(cells, ["candidate", "fold", *columns], class_names)
         .where(F.col("n_rows") > 0)
         .withColumn("loss", -F.col("n_rows") * F.log("label_probability"))
     )
@@ -107,9 +111,10 @@ def compare_groupings(
     )
 
 
-def _group_value(group: Sequence[str]) -> Column:
-    """The group as one value. Arrays compare their nulls as equal, so null is a group too."""
-    return F.array(*[column(name).cast("string") for name in group]).cast("array<string>")
+def _grouped_by(group: Sequence[str], columns: Sequence[str]) -> Column:
+    """Whether a row of grouping sets over `columns` belongs to the set `group`."""
+    matches = [F.grouping(column(name)) == int(name not in group) for name in columns]
+    return reduce(operator.and_, matches, F.lit(True))
 
 
 def _smoothed(n_rows: Column, n_group: Column, class_names: Sequence[str]) -> Column:
@@ -118,7 +123,7 @@ def _smoothed(n_rows: Column, n_group: Column, class_names: Sequence[str]) -> Co
 
 def _score_cells(cells: DataFrame, group: Sequence[str], class_names: Sequence[str]) -> DataFrame:
     """Add the columns of a scored table to counts `n_fit` per group and label."""
-    same_group = Window.partitionBy(*group)
+    same_group = Window.partitionBy(*map(column, group))
     n_fit = F.col("n_fit")
     n_group, n_best = F.sum(n_fit).over(same_group), F.max(n_fit).over(same_group)
     preference = F.struct((-n_fit).alias("rarity"), label_index(class_names).alias("index"))

@@ -74,7 +74,10 @@ class Classifier:
 
         This is a projection, with no shuffle and no Python, of a batch or a stream.
         """
-        encoded = self.encoder.transform(prepared, VECTOR)
+        return self.predict_encoded(self.encoder.transform(prepared, VECTOR))
+
+    def predict_encoded(self, encoded: DataFrame) -> DataFrame:
+        """As `predict`, for rows that several classifiers with this encoder share."""
         scored = self.model.add_probabilities(encoded, PROBABILITY).drop(VECTOR)
         if len(self.class_names) == 1:
             scored = scored.withColumn(PROBABILITY, F.array(F.lit(1.0)))

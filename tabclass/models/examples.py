@@ -17,6 +17,8 @@ VECTOR = "_features"
 
 # The number of rows whose processing costs about as much as scheduling one more task.
 _ROWS_PER_TASK_OVERHEAD = 2_500
+# Below this, merging the results of several tasks takes longer than a pass over the rows.
+_MIN_ROWS_TO_SPREAD = 12_000
 _MAX_PARTITION_ROWS = 1_000_000
 
 
@@ -55,14 +57,13 @@ def encode_examples(
         raise ValueError("there are no rows to train on")
     n_partitions = training_partitions(n_rows)
     predictors = [column(name) for name in encoder.sources]
-    spread = (
-        rows.select(label_index(class_names).alias(TARGET), *predictors)
-        .repartition(n_partitions)
-        .sortWithinPartitions(F.xxhash64(TARGET, *predictors))
-    )
+    rows = rows.select(label_index(class_names).alias(TARGET), *predictors)
+    if n_rows >= _MIN_ROWS_TO_SPREAD:
+        rows = rows.repartition(n_partitions)
+    ordered = rows.sortWithinPartitions(F.xxhash64(TARGET, *predictors))
     # Declaring the classes keeps an output for any that these rows lack. Learners need two.
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(class_names))}}
-    encoded = encoder.transform(spread, VECTOR).select(
+    encoded = encoder.transform(ordered, VECTOR).select(
         F.col(TARGET).cast("double").alias(TARGET, metadata=classes), VECTOR
     )
     return Examples(checkpointed(encoded), encoder, n_rows, len(class_names), n_partitions)

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from tabclass.features.encoder import FeatureSet
 from tabclass.models.candidates import Candidate
 from tabclass.models.classifier import Classifier, LabelledTable, fit_candidate, fit_examples
-from tabclass.models.examples import Examples, encode_examples
+from tabclass.models.examples import VECTOR, Examples, encode_examples
 from tabclass.operators.metrics import Metrics, evaluate
 from tabclass.operators.splits import Folds
-from tabclass.runtime import checkpointed, map_concurrently, report_table
+from tabclass.runtime import checkpointed, map_concurrently, report_table, stored
 from tabclass.serialization import from_json, storable, to_json
 from tabclass.sources import files
 
@@ -27,6 +27,7 @@ logger = logging.getLogger(__name__)
 
 # The metrics that a search can select by, and the sign that makes a higher value better.
 METRIC_SIGNS = {"weighted_f1": 1, "accuracy": 1, "log_loss": -1}
+_FOLD = "_fold"
 
 
 @dataclass(frozen=True)
@@ -152,12 +153,12 @@ def cross_validate(
     missing = [trial for trial in trials if results[trial] is None]
     missing.sort(key=lambda trial: -trial[0].learner.relative_cost)
     needed = list(dict.fromkeys((candidate.features, fold) for candidate, fold in missing))
-    encoded = map_concurrently(spark, lambda pair: folded.examples(*pair), needed)
-    examples = dict(zip(needed, encoded, strict=True))
+    encoded_folds = map_concurrently(spark, lambda pair: folded.encode(*pair), needed)
+    encoded = dict(zip(needed, encoded_folds, strict=True))
 
     def run(trial: tuple[Candidate, int]) -> FoldResult:
         candidate, fold = trial
-        result = folded.validate(candidate, fold, examples[candidate.features, fold])
+        result = folded.validate(candidate, fold, encoded[candidate.features, fold])
         progress.save(candidate, result)
         logger.info("%s on fold %d: %s", candidate.name, fold, result.metrics)
         return result
@@ -177,15 +178,22 @@ def _distinct(candidates: Sequence[Candidate]) -> tuple[Candidate, ...]:
     return tuple(by_pipeline.values())
 
 
+@dataclass(frozen=True)
+class _EncodedFold:
+    """One fold's validation rows and the examples from the other folds, encoded alike."""
+
+    examples: Examples
+    validation: DataFrame
+
+
 class _FoldedRows:
-    """The training rows of a table, divided into folds."""
+    """The training rows of a table, stored with their fold so that keys are hashed only once."""
 
     def __init__(self, table: LabelledTable, folds: Folds) -> None:
         self.table = table
-        self.rows = table.training
-        self.fold = folds.number(table.inputs.key)
+        self.rows = stored(table.training.withColumn(_FOLD, folds.number(table.inputs.key)))
         checksum = F.sum(F.xxhash64("*").cast("decimal(38,0)")).cast("string")
-        census = sorted(self.rows.groupBy(self.fold).agg(F.count("*"), checksum).collect())
+        census = sorted(self.rows.groupBy(_FOLD).agg(F.count("*"), checksum).collect())
         self.sizes = {fold: n_rows for fold, n_rows, _ in census}
         if len(self.sizes) < 2:
             raise ValueError("too few training keys: at least two folds must have rows")
@@ -200,16 +208,20 @@ class _FoldedRows:
             return None
         return FoldResult(candidate.name, fold, self.n_fit(fold), Metrics(n_rows=0))
 
-    def examples(self, features: FeatureSet, fold: int) -> Examples:
-        rows = self.rows.where(self.fold != fold)
-        return encode_examples(rows, features.fit(rows), self.table.class_names, self.n_fit(fold))
+    def encode(self, features: FeatureSet, fold: int) -> _EncodedFold:
+        others = self.rows.where(F.col(_FOLD) != fold)
+        encoder = features.fit(others)
+        return _EncodedFold(
+            encode_examples(others, encoder, self.table.class_names, self.n_fit(fold)),
+            encoder.transform(self.rows.where(F.col(_FOLD) == fold), VECTOR),
+        )
 
-    def validate(self, candidate: Candidate, fold: int, examples: Examples) -> FoldResult:
-        classifier = fit_examples(self.table, examples, candidate.learner)
-        scored = classifier.predict(self.rows.where(self.fold == fold))
+    def validate(self, candidate: Candidate, fold: int, encoded: _EncodedFold) -> FoldResult:
+        classifier = fit_examples(self.table, encoded.examples, candidate.learner)
+        scored = classifier.predict_encoded(encoded.validation)
         # Without this cut, every later stage of the evaluation would carry the model along.
         scored = checkpointed(scored.select("label", "predicted_label", "label_probability"))
-        return FoldResult(candidate.name, fold, examples.n_rows, evaluate(scored))
+        return FoldResult(candidate.name, fold, self.n_fit(fold), evaluate(scored))
 
 
 class _Progress:

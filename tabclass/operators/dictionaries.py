@@ -7,13 +7,12 @@ embed, is always bounded.
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabclass.functions.columns import column, literal_array, stack_as_text
+from tabclass.functions.columns import column, literal_array
 from tabclass.operators.joins import lookup
-from tabclass.operators.ordering import running_totals
-from tabclass.runtime import stored
+from tabclass.runtime import checkpointed, stored
 
 MAX_EMBEDDED_VALUES = 10_000
 INVALID_POLICIES = ("error", "skip", "keep")
@@ -25,9 +24,15 @@ def check_policy(on_invalid: str) -> None:
         raise ValueError(f"on_invalid must be one of {INVALID_POLICIES}, not {on_invalid!r}")
 
 
+def stack_as_text(rows: DataFrame, columns: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """One row of `column_name` and `column_value` per row and column, to count all in one scan."""
+    texts = [column(name).cast("string").alias(name) for name in columns]
+    return rows.unpivot([*map(column, carry)], texts, "column_name", "column_value")
+
+
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """`n_rows` per `column_name` and `column_value` (as text, null included), from one scan."""
-    stacked = rows.select(stack_as_text({name: column(name) for name in columns}))
+    """`n_rows` per `column_name` and `column_value`, null included."""
+    stacked = stack_as_text(rows, columns)
     return stacked.groupBy("column_name", "column_value").agg(F.count("*").alias("n_rows"))
 
 
@@ -46,11 +51,29 @@ def cardinalities(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def build_dictionaries(
     rows: DataFrame, columns: Sequence[str], path: str | None = None
 ) -> DataFrame:
-    """Store and return a table of `column_name`, `column_value`, `value_index` and `n_rows`."""
-    counts = value_counts(rows, columns).where(F.col("column_value").isNotNull())
-    order = [F.desc("n_rows"), F.asc("column_value")]
-    numbered = running_totals(counts, ["column_name"], order, {"rank": F.lit(1)})
-    index = (F.col("rank") - 1).alias("value_index")
+    """Store and return a table of `column_name`, `column_value`, `value_index` and `n_rows`.
+
+    A window would sort each column's values in one task. Here the order is cut into ranges that
+    number their own values, and the sizes of the earlier ranges supply the offsets.
+    """
+    order = [F.col("column_name"), F.desc("n_rows"), F.col("column_value")]
+    ranged = checkpointed(
+        value_counts(rows, columns)
+        .where(F.col("column_value").isNotNull())
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
+    )
+    up_to_here = Window.partitionBy("column_name").orderBy("range")
+    n_before = F.sum("n_values").over(up_to_here) - F.col("n_values")
+    offsets = (
+        ranged.groupBy("column_name", "range")
+        .agg(F.count("*").alias("n_values"), F.min("serial").alias("first_serial"))
+        .select("column_name", "range", (n_before - F.col("first_serial")).alias("offset"))
+    )
+    # There are fewer offsets than shuffle partitions plus columns.
+    numbered = ranged.join(F.broadcast(offsets), ["column_name", "range"])
+    index = (F.col("serial") + F.col("offset")).alias("value_index")
     return stored(numbered.select("column_name", "column_value", index, "n_rows"), path)
 
 
@@ -80,28 +103,6 @@ def apply_dictionary(
     )
 
 
-def collect_dictionaries(
-    rows: DataFrame, columns: Sequence[str], max_values: int = MAX_EMBEDDED_VALUES
-) -> dict[str, tuple[str, ...]]:
-    """Each column's whole dictionary as text, from one scan. Fails if one exceeds `max_values`."""
-    if not columns:
-        return {}
-    counts = value_counts(rows, columns).where(F.col("column_value").isNotNull())
-    entries = counts.limit(len(columns) * max_values + 1).collect()
-    entries.sort(key=lambda entry: (-entry.n_rows, entry.column_value))
-    dictionaries = {
-        name: tuple(entry.column_value for entry in entries if entry.column_name == name)
-        for name in columns
-    }
-    for name, values in dictionaries.items():
-        if len(values) > max_values:
-            raise ValueError(
-                f"{name!r} has more than {max_values} distinct values, too many to embed in a "
-                "model; index it with build_dictionaries or declare it as a pick list"
-            )
-    return dictionaries
-
-
 def commonest_values(
     rows: DataFrame, columns: Sequence[str], top_k: int, min_count: int = 1
 ) -> dict[str, tuple[str, ...]]:

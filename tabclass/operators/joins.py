@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabclass.functions.columns import column
 from tabclass.operators.sketches import frequent_values
+from tabclass.runtime import shuffle_partitions, size_in_bytes
 
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 HOT_KEY_SHARE = 0.002
@@ -36,18 +37,13 @@ def lookup(
     return _salted_lookup(rows, table, keys)
 
 
-def size_in_bytes(table: DataFrame) -> int:
-    """The planner's figure for a table's size; no job runs."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def _salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Copy the table's entries for the hot keys once per salt. Null keys can be hot too."""
     key_hash = F.xxhash64(*map(column, keys))
     # No more than 2 / HOT_KEY_SHARE hashes can pass this threshold.
     hot = frequent_values(rows, key_hash, HOT_KEY_SHARE, HOT_KEY_SHARE / 2).collect()
     is_hot = key_hash.isin([entry.value for entry in hot])
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = shuffle_partitions(rows.sparkSession)
 
     # The input partition is a salt that also spreads exact copies and is stable across retries.
     salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)

@@ -1,39 +1,11 @@
-"""Order-dependent results that no single task has to compute."""
+"""Taking the head of a sort order without sorting the table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabclass.functions.columns import column
-from tabclass.runtime import checkpointed
-
-_RANGE = "_range"
-
-
-def running_totals(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column], amounts: Mapping[str, Column]
-) -> DataFrame:
-    """Add, under each name in `amounts`, its sum over the group's rows up to and including this.
-
-    A plain window would sort each group in one task. Here the sort order is cut into ranges, each
-    range sums its own rows, and a table of one subtotal per range supplies the offsets.
-    """
-    ranged = checkpointed(
-        rows.repartitionByRange(*group, *order).withColumn(_RANGE, F.spark_partition_id())
-    )
-    piece = [*group, _RANGE]
-    earlier_ranges = (
-        Window.partitionBy(*group).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = (
-        ranged.groupBy(*piece)
-        .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-        .withColumns({name: F.zeroifnull(F.sum(name).over(earlier_ranges)) for name in amounts})
-    )
-    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {name: F.col(name) + F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    return ranged.join(offsets, piece).withColumns(totals).drop(_RANGE)
 
 
 def first_rows(rows: DataFrame, n: int, order: Sequence[str]) -> DataFrame:

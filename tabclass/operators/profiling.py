@@ -2,14 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabclass.functions.columns import column, evaluated_once, stack_as_text
-from tabclass.operators.ordering import running_totals
+from tabclass.functions.columns import column, evaluated_once
+from tabclass.operators.dictionaries import stack_as_text
 from tabclass.operators.preparation import ColumnRoles
 from tabclass.operators.splits import Folds
-from tabclass.runtime import checkpointed, report_table
+from tabclass.runtime import report_table, shuffle_partitions, stored
 
 
 def count_faults(
@@ -50,16 +50,15 @@ def unseen_values(
 
     Both tables go through one aggregation, so no join can be skewed by a common value.
     """
-    stack = stack_as_text({name: column(name) for name in columns})
-    values = scoring.select(stack, column(key).alias("key"), F.lit(False).alias("trained"))
-    known = training.select(stack, F.lit(True).alias("trained"))
+    values = stack_as_text(scoring, columns, [key]).withColumn("trained", F.lit(False))
+    known = stack_as_text(training, columns).withColumn("trained", F.lit(True))
     return (
         values.unionByName(known, allowMissingColumns=True)
         .where(F.col("column_value").isNotNull())
         .groupBy("column_name", F.col("column_value").alias("unseen_value"))
         .agg(
             F.count("*").alias("n_rows"),
-            F.min("key").alias("first_id"),
+            F.min(column(key)).alias("first_id"),
             F.bool_or("trained").alias("trained"),
         )
         .where(~F.col("trained"))
@@ -74,12 +73,10 @@ def coverage_by_fold(
 
     `unseen` marks a value that the fold's model would never be trained on.
     """
-    stack = stack_as_text({name: column(name) for name in columns})
     per_fold = [F.count_if(F.col("_fold") == fold) for fold in range(folds.k)]
     n_fit = F.col("n_rows") - F.col("n_validation")
     return (
-        training.withColumn("_fold", folds.number(key))
-        .select("_fold", stack)
+        stack_as_text(training.withColumn("_fold", folds.number(key)), columns, ["_fold"])
         .groupBy("column_name", "column_value")
         .agg(F.count("*").alias("n_rows"), F.array(*per_fold).alias("per_fold"))
         .select("*", F.posexplode("per_fold").alias("fold", "n_validation"))
@@ -103,32 +100,19 @@ def drift(
     statistic for numeric ones. It is null if either table is empty.
     """
     predictors = [*categorical, *numeric]
-    counts = checkpointed(_paired_counts(training, scoring, categorical, numeric))
+    counts = stored(_paired_counts(training, scoring, categorical, numeric))
     n_training, n_scoring = (
         counts.where(F.col("predictor") == predictors[0])
         .agg(F.zeroifnull(F.sum("in_training")), F.zeroifnull(F.sum("in_scoring")))
         .first()
     )
-
-    def gap(in_training: str, in_scoring: str) -> Column:
-        return F.abs(F.col(in_training) / n_training - F.col(in_scoring) / n_scoring)
-
     if n_training and n_scoring:
+        gap = F.col("in_training") / n_training - F.col("in_scoring") / n_scoring
+        gaps = counts.select("predictor", "number", gap.alias("gap"))
         is_numeric = F.col("predictor").isin(*numeric)
-        variation = F.least(F.sum(gap("in_training", "in_scoring")) / 2, F.lit(1.0))
-        cumulative = running_totals(
-            counts.where(is_numeric).drop("text"),
-            ["predictor"],
-            [F.col("number")],
-            {"training_so_far": F.col("in_training"), "scoring_so_far": F.col("in_scoring")},
-        )
-        largest_gap = F.max(gap("training_so_far", "scoring_so_far"))
-        distances = (
-            counts.where(~is_numeric)
-            .groupBy("predictor")
-            .agg(variation.alias("distance"))
-            .unionByName(cumulative.groupBy("predictor").agg(largest_gap.alias("distance")))
-        )
+        variation = gaps.where(~is_numeric).groupBy("predictor").agg(F.sum(F.abs("gap")) / 2)
+        distances = _largest_cumulative_gap(gaps.where(is_numeric)).union(variation)
+        distances = distances.withColumn("distance", F.least("distance", F.lit(1.0)))
     else:
         unknown = [(name, None) for name in predictors]
         distances = report_table(counts.sparkSession, unknown, "predictor string, distance double")
@@ -143,27 +127,47 @@ def drift(
 def _paired_counts(
     training: DataFrame, scoring: DataFrame, categorical: Sequence[str], numeric: Sequence[str]
 ) -> DataFrame:
-    """The rows of either table per predictor and value, which is a `text` or a `number`."""
+    """The rows of either table per predictor and value. A numeric value is kept as `number`."""
+    names = [*categorical, *numeric]
+    columns = [column(name) for name in names]
+    both = training.select(*columns, F.lit(True).alias("_trained")).unionByName(
+        scoring.select(*columns, F.lit(False).alias("_trained"))
+    )
+    predictor = F.coalesce(*[F.when(F.grouping(column(name)) == 0, name) for name in names])
+    number = F.coalesce(*map(column, numeric), F.lit(None)).cast("double")
+    counts = both.groupingSets([[value] for value in columns], *columns).agg(
+        predictor.alias("predictor"),
+        F.count_if("_trained").alias("in_training"),
+        F.count_if(~F.col("_trained")).alias("in_scoring"),
+    )
+    return counts.select("predictor", number.alias("number"), "in_training", "in_scoring")
 
-    def entry(name: str, text: Column, number: Column) -> Column:
-        return F.struct(
-            F.lit(name).alias("predictor"),
-            text.cast("string").alias("text"),
-            number.cast("double").alias("number"),
-        )
 
-    stack = F.inline(
-        F.array(
-            *[entry(name, column(name), F.lit(None)) for name in categorical],
-            *[entry(name, F.lit(None), column(name)) for name in numeric],
-        )
+def _largest_cumulative_gap(gaps: DataFrame) -> DataFrame:
+    """Per predictor, the largest size that the running sum of `gap` reaches along `number`.
+
+    One window would sort all numbers of a predictor in one task. Here each range of numbers finds
+    its own total and extremes, and only those few figures are chained together.
+    """
+    n_ranges = shuffle_partitions(gaps.sparkSession)
+    within_range = (
+        Window.partitionBy("range", "predictor")
+        .orderBy("number")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    peaks = F.array(F.min("running"), F.max("running"))
+    ranges = (
+        gaps.repartitionByRange(n_ranges, "number")
+        .withColumn("range", F.spark_partition_id())
+        .repartitionById(n_ranges, "range")
+        .withColumn("running", F.sum("gap").over(within_range))
+        .groupBy("predictor", "range")
+        .agg(F.sum("gap").alias("total"), peaks.alias("peaks"))
+    )
+    up_to_here = Window.partitionBy("predictor").orderBy("range")
     return (
-        training.select(stack, F.lit(True).alias("trained"))
-        .unionByName(scoring.select(stack, F.lit(False).alias("trained")))
-        .groupBy("predictor", "text", "number")
-        .agg(
-            F.count_if("trained").alias("in_training"),
-            F.count_if(~F.col("trained")).alias("in_scoring"),
-        )
+        ranges.withColumn("start", F.sum("total").over(up_to_here) - F.col("total"))
+        .withColumn("peak", F.explode("peaks"))
+        .groupBy("predictor")
+        .agg(F.max(F.abs(F.col("start") + F.col("peak"))).alias("distance"))
     )

@@ -10,7 +10,7 @@ from tabclass.functions.columns import column
 from tabclass.models.classifier import Classifier
 from tabclass.models.store import pinned_classifier
 from tabclass.operators.predictions import PREDICTION_COLUMNS
-from tabclass.runtime import stored
+from tabclass.runtime import spread_if_small, stored
 from tabclass.sources.keyed_table import REMOVED, KeyedTable
 
 
@@ -60,7 +60,7 @@ class PredictionStore:
         self.predictions.upsert(self._changes(scores, removing=rejected))
 
     def _score(self, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-        screened = self.classifier.score(raw, carry=self.predictions.version)
+        screened = self.classifier.score(spread_if_small(raw), carry=self.predictions.version)
         return screened.accepted.select(*self._identity(), *PREDICTION_COLUMNS), screened.rejected
 
     def _changes(self, rows: DataFrame, removing: DataFrame) -> DataFrame:

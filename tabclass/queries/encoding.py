@@ -14,13 +14,13 @@ from tabclass.features.inspection import (
     slot_table,
     slot_values,
 )
+from tabclass.features.summary import summarize
 from tabclass.functions.columns import literal_array
 from tabclass.functions.vectors import slot_attributes
 from tabclass.incidents import INCIDENTS, ROLES, SCORING_INCIDENTS, scoring_rows, training_rows
 from tabclass.operators.dictionaries import apply_dictionary, build_dictionaries
-from tabclass.operators.labels import class_names_of
-from tabclass.operators.preparation import CALENDAR_COLUMNS, conform
-from tabclass.runtime import new_work_folder, run_concurrently
+from tabclass.operators.preparation import CALENDAR_COLUMNS, LABEL, conform
+from tabclass.runtime import new_work_folder
 
 
 def category_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,11 +74,13 @@ def vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every slot of the one-hot vector, with the width and class count that size the network."""
-    rows = training_rows(spark, data_dir)
-    encoder, class_names = run_concurrently(
-        spark, lambda: OneHotFeatures.for_roles(ROLES).fit(rows), lambda: class_names_of(rows)
+    summary = summarize(
+        training_rows(spark, data_dir),
+        counted=(LABEL, *ROLES.categorical),
+        measured=(*ROLES.numeric, *CALENDAR_COLUMNS),
     )
-    return slot_table(spark, encoder).withColumn("n_classes", F.lit(len(class_names)))
+    layout = slot_table(spark, OneHotFeatures.for_roles(ROLES).from_summary(summary))
+    return layout.withColumn("n_classes", F.lit(len(summary.dictionaries[LABEL])))
 
 
 def onehot_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tabclass.functions.parsing import readable_time, standard_time
 from tabclass.functions.times import epoch_millis, weekday_name
 from tabclass.incidents import INCIDENTS, RECORD, ROLES, SCORING_INCIDENTS
 from tabclass.operators.preparation import conform, with_missing_columns
-from tabclass.runtime import new_work_folder, stored
+from tabclass.runtime import new_work_folder, spread_if_small, stored
 from tabclass.sources.csv_output import read_gzip_csv, write_gzip_csv
 
 
@@ -63,5 +63,5 @@ def export_gzip_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the incidents as gzip CSV, and return what the files hold."""
     incidents = INCIDENTS.read(spark, data_dir)
     path = new_work_folder(spark, "export")
-    write_gzip_csv(incidents, path)
+    write_gzip_csv(spread_if_small(incidents), path)
     return read_gzip_csv(spark, path, incidents.schema)

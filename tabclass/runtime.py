@@ -17,6 +17,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_MIN_SPLIT_BYTES = 4 * 1024**2
+_MIN_COSTLY_TASK_BYTES = 256 * 1024
 _setup_lock = threading.Lock()
 
 
@@ -42,6 +44,27 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tabclass/{purpose}-{uuid.uuid4().hex}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def size_in_bytes(rows: DataFrame) -> int:
+    """The planner's figure for a table's size, which for a stored one is that of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Repartition a table that is too small to give every core a file split.
+
+    Spark sizes splits for scanning, and scoring or compressing costs many times more per byte.
+    A large table is left alone.
+    """
+    n_cores, size = rows.sparkSession.sparkContext.defaultParallelism, size_in_bytes(rows)
+    n_tasks = min(n_cores, size // _MIN_COSTLY_TASK_BYTES)
+    return rows.repartition(n_tasks) if n_tasks > 2 * max(1, size // _MIN_SPLIT_BYTES) else rows
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, keeping their partitions and their order."""
     shared_folder(rows.sparkSession)

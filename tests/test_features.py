@@ -96,10 +96,9 @@ def test_the_category_limit_is_exact_and_zero_comes_first(spark):
     assert [few for few, _ in vectors(encoder.transform(rows))[:5]] == [1, 2, 3, 0, 4]
 
 
-@pytest.mark.parametrize(
-    "features", [OneHotFeatures((), ("text",), ("n",)), TreeFeatures(("text",), ("n",))]
-)
-def test_unseen_values_are_kept_skipped_or_refused(table, features):
+@pytest.mark.parametrize("kind", [OneHotFeatures, TreeFeatures])
+def test_unseen_values_are_kept_skipped_or_refused(table, kind):
+    features = kind(categorical=("text",), ordinal=("n",))
     encoder = features.fit(table("text string, n int", [("a", 1), ("b", 2)]))
     rows = table("text string, n int", [("b", 2), ("new", 1), (None, 1), ("a", 3), ("a", None)])
     assert len(vectors(encoder.transform(rows))) == 5

@@ -2,15 +2,16 @@
 
 import random
 from collections import Counter
-from itertools import accumulate
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from tabclass.features.summary import summarize
 from tabclass.operators import dictionaries, sketches
 from tabclass.operators.joins import lookup
-from tabclass.operators.ordering import first_rows, running_totals
+from tabclass.operators.ordering import first_rows
+from tabclass.operators.profiling import drift
 from tabclass.runtime import stored
 from tests.sample_data import ASTRAL_LETTER, LATE_BASIC_LETTER
 from tests.support import assert_same_rows, physical_plan, session_settings, values
@@ -54,15 +55,17 @@ def test_a_small_table_is_broadcast(spark, skewed):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
-def test_running_totals_span_partitions(table):
+def test_the_distance_between_numeric_distributions_is_exact_across_ranges(table):
     rng = random.Random(3)
-    amounts = {"large": rng.choices(range(9), k=900), "small": [4, 0, 1]}
-    rows = [(group, *entry) for group in amounts for entry in enumerate(amounts[group])]
-    shuffled = table("g string, place int, amount int", rng.sample(rows, len(rows)))
-    totals = running_totals(shuffled, ["g"], [F.col("place")], {"sum": F.col("amount")})
-    expected = [(g, *entry) for g in amounts for entry in enumerate(accumulate(amounts[g]))]
-    assert_same_rows(totals.select("g", "place", "sum"), expected)
-    assert "SinglePartition" not in physical_plan(totals)
+    one = [rng.gauss(0, 1) for _ in range(600)] + [0.0] * 300
+    other = [round(rng.gauss(0.2, 2), 1) for _ in range(500)]
+    expected = max(
+        abs(sum(x <= t for x in one) / len(one) - sum(x <= t for x in other) / len(other))
+        for t in one + other
+    )
+    distances = drift(table("x double", one), table("x double", other), [], ["x"])
+    assert_same_rows(distances, [("x", 900, 500, expected)])
+    assert "SinglePartition" not in physical_plan(distances)
 
 
 @pytest.mark.parametrize("n", [0, 1, 40, 400, 5000])
@@ -79,16 +82,17 @@ def test_all_forms_of_a_dictionary_break_ties_by_code_point(table):
     rows = table("v string", [None, None, None, "z", *reversed(expected)])
     built = dictionaries.build_dictionaries(rows, ["v"]).orderBy("value_index")
     assert tuple(values(built, "column_value")) == expected
-    assert dictionaries.collect_dictionaries(rows, ["v"]) == {"v": expected}
+    assert summarize(rows, ["v"], []).dictionaries == {"v": expected}
     assert dictionaries.commonest_values(rows, ["v"], top_k=5) == {"v": expected[:5]}
     assert dictionaries.commonest_values(rows, ["v"], top_k=5, min_count=2) == {"v": ("z",)}
 
 
 def test_a_large_dictionary_has_no_gaps_but_cannot_be_embedded(skewed):
-    indices = values(dictionaries.build_dictionaries(skewed, ["key"]), "value_index")
-    assert sorted(indices) == list(range(8001))
+    built = dictionaries.build_dictionaries(skewed, ["id", "key"]).where("column_name = 'key'")
+    expected = ["0", *sorted(map(str, range(2, 24_000, 3)))]
+    assert_same_rows(built.select("value_index", "column_value"), enumerate(expected))
     with pytest.raises(ValueError, match="more than 100 distinct"):
-        dictionaries.collect_dictionaries(skewed, ["key"], max_values=100)
+        summarize(skewed, ["key"], [], max_values=100)
 
 
 def test_null_and_unseen_values_are_kept_skipped_or_refused(table):
