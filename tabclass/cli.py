@@ -13,7 +13,7 @@ from tabclass.models.selection import METRIC_SIGNS, Search
 from tabclass.operators.preparation import ColumnRoles
 from tabclass.operators.splits import Folds, Holdout, with_content_key
 from tabclass.plans.automatic import AutoSettings, train_and_score
-from tabclass.plans.ingestion import load_csv
+from tabclass.plans.ingestion import load_csv, read_source
 from tabclass.plans.run_modes import Mode, run_mode
 from tabclass.plans.scoring import score_to_csv
 from tabclass.plans.submission import build_submission
@@ -52,8 +52,7 @@ def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> str:
 
 def _train(spark: SparkSession, arguments: argparse.Namespace) -> str:
     roles = _roles(arguments)
-    raw = _table(spark, arguments)
-    keyed = with_content_key(raw, roles.key, raw.columns)
+    keyed = with_content_key(_table(spark, arguments), roles.key)
     selection = _selection(arguments, roles)
     return _outcome(train_and_evaluate(keyed, roles, arguments.models, arguments.work, **selection))
 
@@ -98,8 +97,7 @@ def _source(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | C
 
 
 def _table(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    source = _source(spark, arguments)
-    return load_csv(spark, source, f"{arguments.work}/input") if arguments.csv else source
+    return read_source(spark, _source(spark, arguments), f"{arguments.work}/input")
 
 
 def _roles(arguments: argparse.Namespace) -> ColumnRoles:

@@ -8,7 +8,12 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabclass.functions.columns import index_in, literal_array
-from tabclass.operators.dictionaries import MAX_EMBEDDED_VALUES
+from tabclass.operators.dictionaries import (
+    MAX_EMBEDDED_VALUES,
+    apply_dictionary,
+    build_dictionaries,
+    commonest_values,
+)
 from tabclass.operators.preparation import LABEL
 from tabclass.operators.splits import Holdout
 from tabclass.runtime import checkpointed
@@ -65,6 +70,19 @@ def cut_and_split(
     return rows_of_classes(rows, cut.class_names).withColumns(added), cut
 
 
+def index_labels(rows: DataFrame, max_embedded: int = 256) -> DataFrame:
+    """The rows that have a `label`, with its `label_index` among all labels.
+
+    Up to `max_embedded` labels are looked up in a constant array, and more through a join.
+    """
+    labelled = rows.where(F.col(LABEL).isNotNull())
+    head = commonest_values(labelled, [LABEL], max_embedded + 1)[LABEL]
+    if len(head) <= max_embedded:
+        return labelled.withColumn("label_index", label_index(head))
+    indexed = apply_dictionary(labelled, build_dictionaries(labelled, [LABEL]), LABEL)
+    return indexed.withColumn("label_index", F.col("label_index").cast("int")).drop("label_known")
+
+
 def label_index(class_names: Sequence[str]) -> Column:
     """The class index of a row's `label`; null if it is none of the classes."""
     return index_in(literal_array(class_names, "string"), F.col(LABEL))

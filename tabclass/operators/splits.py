@@ -5,6 +5,7 @@ is retried. A keyed one needs no shuffle, never moves a row as the table grows,
 of one key together, so that copies cannot leak from training into evaluation.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -17,17 +18,20 @@ from tabclass.functions.columns import column
 from tabclass.functions.hashing import key_bucket
 from tabclass.serialization import storable
 
+logger = logging.getLogger(__name__)
+
 TRAIN, HOLDOUT = "train", "holdout"
 
 # Keys fall into the smallest of these numbers of buckets that can express the requested shares.
 _RESOLUTIONS = (100, 10_000, 1_000_000)
 
 
-def with_content_key(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Give a table that lacks the column `key` a hash of `columns` under that name."""
+def with_content_key(rows: DataFrame, key: str, columns: Sequence[str] = ()) -> DataFrame:
+    """Give a table that lacks the column `key` a hash of `columns` (default: all) to split by."""
     if key in rows.columns:
         return rows
-    return rows.withColumn(key, F.xxhash64(*map(column, columns)))
+    logger.info("there is no column %r; rows are split by their content", key)
+    return rows.withColumn(key, F.xxhash64(*map(column, columns or rows.columns)))
 
 
 def part_of(key: Column, weights: Sequence[float], seed: str | int) -> Column:

@@ -12,9 +12,11 @@ from tabclass.models.store import load_classifier, save_classifier
 from tabclass.operators.labels import rows_of_classes
 from tabclass.operators.metrics import Metrics, evaluate
 from tabclass.operators.predictions import PREDICTION_COLUMNS
-from tabclass.plans.automatic import AutoSettings, auto_train, read_source
+from tabclass.operators.splits import with_content_key
+from tabclass.plans.automatic import AutoSettings, auto_train
+from tabclass.plans.ingestion import read_source
 from tabclass.plans.training import REPORT, write_report
-from tabclass.runtime import stored
+from tabclass.runtime import spread_if_small, stored
 from tabclass.serialization import to_json
 from tabclass.sources import files
 from tabclass.sources.csv_input import CsvFiles
@@ -52,15 +54,14 @@ def run_mode(
     if mode == Mode.TRAIN:
         if schema is None:
             raise ValueError("the train mode needs the feature declarations")
-        raw = read_source(spark, source, schema.key, f"{folder}/input")
+        raw = with_content_key(read_source(spark, source, f"{folder}/input"), schema.key)
         return Metrics(_train(raw, schema, settings, model_folder, folder))
 
     classifier = load_classifier(spark, model_folder)
-    key = classifier.inputs.key
-    raw = read_source(spark, source, key, f"{folder}/input")
-    prepared = classifier.inputs.screen(raw, labelled=mode == Mode.EVALUATE, carry=[key]).accepted
+    key, raw = classifier.inputs.key, read_source(spark, source, f"{folder}/input")
     if mode == Mode.EVALUATE:
-        return _evaluate(classifier, prepared, folder)
+        return _evaluate(classifier, with_content_key(raw, key), folder)
+    prepared = classifier.inputs.screen(spread_if_small(raw), labelled=False, carry=[key]).accepted
     if mode == Mode.FEATURES:
         output = classifier.encoder.transform(prepared).select(column(key), FEATURES)
     else:
@@ -84,8 +85,9 @@ def _train(
     return model.table.training.count()
 
 
-def _evaluate(classifier: Classifier, prepared: DataFrame, folder: str) -> Metrics:
-    reserved = prepared.where(classifier.holdout.contains(classifier.inputs.key))
-    metrics = evaluate(classifier.predict(rows_of_classes(reserved, classifier.class_names)))
-    files.write_text(prepared.sparkSession, f"{folder}/metrics.json", to_json(metrics))
+def _evaluate(classifier: Classifier, raw: DataFrame, folder: str) -> Metrics:
+    reserved = raw.where(classifier.holdout.contains(classifier.inputs.key))
+    scored = classifier.score(reserved, labelled=True).accepted
+    metrics = evaluate(rows_of_classes(scored, classifier.class_names))
+    files.write_text(raw.sparkSession, f"{folder}/metrics.json", to_json(metrics))
     return metrics

@@ -10,7 +10,7 @@ from tabclass.features.encodings import CyclicTime, MissingFlag, TokenCounts
 from tabclass.features.inspection import hot_slots, scalar_columns, slot_values
 from tabclass.functions.vectors import stored_entries
 from tabclass.incidents import DECLARATIONS, INCIDENTS, POSITION, SCORING_INCIDENTS, TIME
-from tabclass.operators.labels import class_names_of, label_index
+from tabclass.operators.labels import index_labels
 from tabclass.operators.preparation import LABEL
 from tabclass.runtime import new_work_folder
 
@@ -25,8 +25,7 @@ def typed_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def response_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class index of each incident that has a category, the commonest category being 0."""
     responses = extract_features(INCIDENTS.read(spark, data_dir), [DECLARATIONS.response], ["id"])
-    labelled = responses.where(F.col(LABEL).isNotNull())
-    return labelled.withColumn("label_index", label_index(class_names_of(labelled)))
+    return index_labels(responses)
 
 
 def datetime_vectorize(spark: SparkSession, data_dir: str) -> DataFrame:

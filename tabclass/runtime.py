@@ -3,12 +3,13 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -65,6 +66,15 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     return rows.repartition(n_tasks) if n_tasks > 2 * max(1, size // _MIN_SPLIT_BYTES) else rows
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while a block reads them several times."""
+    try:
+        yield rows.persist(StorageLevel.MEMORY_AND_DISK)
+    finally:
+        rows.unpersist()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, keeping their partitions and their order."""
     shared_folder(rows.sparkSession)

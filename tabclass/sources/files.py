@@ -17,13 +17,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
-def folders_holding(spark: SparkSession, root: str, marker: str) -> list[str]:
-    """The sorted names of the folders directly in `root` that hold a file named `marker`."""
-    system, location = _resolve(spark, root)
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's entries; none if it does not exist."""
+    system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if exists(spark, f"{root}/{name}/{marker}"))
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def folders_holding(spark: SparkSession, root: str, marker: str) -> list[str]:
+    """The sorted names of the folders directly in `root` that hold an entry named `marker`."""
+    return [name for name in list_names(spark, root) if exists(spark, f"{root}/{name}/{marker}")]
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -5,6 +5,7 @@ a snapshot folder plus one folder per later upsert, and is folded into a new sna
 time. A folder counts only once its marker exists, so a stopped write is never read.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabclass.functions.columns import column
-from tabclass.serialization import from_json
 from tabclass.sources import files
 
 REMOVED = "_removed"
@@ -97,12 +97,16 @@ class KeyedTable:
 
     def _live_folders(self) -> list[str]:
         """The latest snapshot, then the upserts after it."""
-        names = files.folders_holding(self.spark, self.path, _MARKER)
-        snapshots = [place for place, name in enumerate(names) if name.endswith("snapshot")]
-        return names[snapshots[-1] :] if snapshots else []
+        live: list[str] = []
+        for name in reversed(files.list_names(self.spark, self.path)):
+            if files.exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
+                live.insert(0, name)
+                if name.endswith("snapshot"):
+                    break
+        return live
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = from_json(files.read_text(self.spark, f"{self.path}/{folders[0]}/{_MARKER}"))
+        schema = json.loads(files.read_text(self.spark, f"{self.path}/{folders[0]}/{_MARKER}"))
         paths = [f"{self.path}/{name}" for name in folders]
         return self.spark.read.schema(StructType.fromJson(schema)).parquet(*paths)
 

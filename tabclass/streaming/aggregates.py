@@ -16,7 +16,7 @@ from tabclass.models.baseline import frequency_model
 from tabclass.operators.metrics import row_averages
 from tabclass.operators.predictions import decode_log, evaluable
 from tabclass.operators.preparation import LABEL, ColumnRoles
-from tabclass.runtime import checkpointed
+from tabclass.runtime import cached
 from tabclass.sources.keyed_table import KeyedTable
 from tabclass.streaming.batches import start_batches
 
@@ -43,7 +43,8 @@ def start_frequency_model(
     counts = complete.groupBy(*map(column, group), LABEL).agg(F.count("*").alias("n_rows"))
 
     def publish(totals: DataFrame, _: int) -> None:
-        table.replace(frequency_model(checkpointed(totals), group))
+        with cached(totals):
+            table.replace(frequency_model(totals, group))
 
     return start_batches(counts, publish, output_folder, "complete", interval)
 

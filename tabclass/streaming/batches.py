@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tabclass.operators.screening import Screened
-from tabclass.runtime import run_concurrently
+from tabclass.runtime import cached, run_concurrently
 from tabclass.sources import files
 
 MAX_BATCH_BYTES = 64 * 1024**3
@@ -61,16 +61,13 @@ def start_screened_append(
         def write(rows: DataFrame, name: str) -> None:
             rows.write.parquet(f"{output_folder}/{name}/batch={number}", mode="overwrite")
 
-        batch.persist()
-        try:
+        with cached(batch):
             screened = screen(batch)
             run_concurrently(
                 batch.sparkSession,
                 lambda: write(screened.accepted, "table"),
                 lambda: write(screened.rejected, "quarantine"),
             )
-        finally:
-            batch.unpersist()
 
     return start_batches(stream, append, output_folder, interval=interval)
 

@@ -85,7 +85,8 @@ def test_seven_weekdays_ten_districts_and_a_full_calendar_give_52_slots(spark):
 def test_scaling_does_not_clip_and_constant_columns_carry_nothing(table):
     schema = "a double, b double, only string, n int"
     training = table(schema, [(0.0, 5.0, "v", 0), (4.0, 5.0, "v", 0)])
-    encoder = OneHotFeatures(("a", "b"), ("only",), ("n",)).fit(training)
+    features = OneHotFeatures(numeric=("a", "b"), categorical=("only",), ordinal=("n",))
+    encoder = features.fit(training)
     assert vectors(encoder.transform(table(schema, [(8.0, 9.0, "w", 3)]))) == [[2.0, 0.5]]
 
 

@@ -2,9 +2,9 @@
 
 import pytest
 
-from tabclass.operators.labels import LabelCut, cut_labels
+from tabclass.operators.labels import LabelCut, cut_labels, index_labels
 from tabclass.operators.splits import Folds, Holdout, sample_by_key, split_by_key, with_content_key
-from tests.support import physical_plan, values
+from tests.support import assert_same_rows, physical_plan, values
 
 
 @pytest.mark.parametrize("weights", [(9, 1), (0.5, 0.25, 0.25), (1, 1, 1), (0, 1), (1, 0)])
@@ -57,3 +57,10 @@ def test_the_label_cut_reports_what_it_leaves_out(table):
     rows = table("label string", [*"ccccbbaad", "", None])
     assert cut_labels(rows, max_labels=2) == LabelCut(("c", "a"), 6, 3, 4)
     assert cut_labels(rows, max_labels=None, min_share=0.2) == LabelCut(("c", "a", "b"), 8, 2, 2)
+
+
+@pytest.mark.parametrize("max_embedded", [1, 3])
+def test_labels_get_the_same_index_from_an_array_and_from_a_join(table, max_embedded):
+    indexed = index_labels(table("label string", [*"ccba", None]), max_embedded)
+    assert indexed.dtypes == [("label", "string"), ("label_index", "int")]
+    assert_same_rows(indexed, [("c", 0), ("c", 0), ("a", 1), ("b", 2)])
