@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tabclass.features import declarations
@@ -29,7 +30,7 @@ _CANDIDATES = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command and print a line about its outcome."""
+    """Run one command and print its outcome."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -41,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     )
     try:
         print(arguments.run(spark, arguments))
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         parser.exit(1, f"tabclass {arguments.command}: {error}\n")
 
 
@@ -85,9 +86,11 @@ def _auto(spark: SparkSession, arguments: argparse.Namespace) -> str:
     schema = _schema(arguments) if arguments.mode in ("all", Mode.TRAIN) else None
     if arguments.mode == "all":
         run = train_and_score(spark, source, schema, arguments.work, settings)
-        return f"{run.model.leaderboard.winner.name} won: {run.metrics}"
+        lines = [f"{side}: {metrics}" for side, metrics in run.metrics.items()]
+        return "\n".join([f"{run.model.leaderboard.winner.name} won", *lines])
     models = arguments.models or f"{arguments.work}/models"
-    return str(run_mode(spark, arguments.mode, source, models, arguments.work, schema, settings))
+    done = run_mode(spark, arguments.mode, source, models, arguments.work, schema, settings)
+    return f"{arguments.mode}: {done}; see {arguments.work}/{arguments.mode}"
 
 
 def _source(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | CsvFiles:
@@ -126,8 +129,8 @@ def _selection(arguments: argparse.Namespace, roles: ColumnRoles) -> dict:
 
 
 def _outcome(run: TrainingRun) -> str:
-    winner, error = run.leaderboard.winner.name, run.holdout_metrics.error
-    return f"{winner} won with holdout error {error}; saved as {run.model_path}"
+    winner = run.leaderboard.winner.name
+    return f"{winner} won; holdout: {run.holdout_metrics}; saved as {run.model_path}"
 
 
 def _parser() -> argparse.ArgumentParser:

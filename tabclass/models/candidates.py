@@ -73,10 +73,14 @@ def standard_candidates(roles: ColumnRoles, seed: int = DEFAULT_SEED) -> list[Ca
 
 
 def automatic_candidates(features: AutoFeatures, seed: int) -> list[Candidate]:
-    """The default search of the automatic workflow: two forests and two regressions."""
-    trees = RandomForest(trees=20, bins=32, min_leaf_rows=10, seed=seed)
-    regression = LogisticRegression(l1_share=0.1, iterations=50, tolerance=1e-4)
+    """The default search of the automatic workflow.
+
+    The forest finds interactions. Of the regressions, the one with little L1 suits narrow vectors,
+    and the sparser one suits wide vectors such as hashed text.
+    """
+    trees = RandomForest(trees=20, depth=8, bins=32, min_leaf_rows=10, seed=seed)
+    regression = LogisticRegression(penalty=0.01, iterations=50, tolerance=1e-4)
     return [
-        *expand_grid("forest_{depth}", features, trees, depth=(4, 8)),
-        *expand_grid("logistic_{penalty}", features, regression, penalty=(0.01, 0.1)),
+        Candidate("forest", features, trees),
+        *expand_grid("logistic_l1_{l1_share}", features, regression, l1_share=(0.1, 0.5)),
     ]

@@ -8,7 +8,7 @@ by the data: fewer than 15,626 per class at the default settings.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabclass.features.encoder import FeatureEncoder, FeatureSet
@@ -16,6 +16,7 @@ from tabclass.features.encodings import NumberIndicators
 from tabclass.models.classifier import Classifier, LabelledTable, fit_examples
 from tabclass.models.examples import encode_examples
 from tabclass.models.logistic import LogisticRegression
+from tabclass.models.store import load_classifier
 from tabclass.operators.dictionaries import apply_dictionary, build_dictionaries
 
 MAX_WEIGHTS = 20_000_000
@@ -29,6 +30,13 @@ class WideClassifier:
     dictionary: DataFrame
     classifier: Classifier
 
+    @classmethod
+    def load(cls, spark: SparkSession, model_path: str, dictionary_path: str) -> "WideClassifier":
+        """Reunite the saved `classifier` with the dictionary that its fit stored."""
+        classifier = load_classifier(spark, model_path)
+        wide_column = classifier.encoder.encodings[-1].source.removesuffix("_index")
+        return cls(wide_column, spark.read.parquet(dictionary_path), classifier)
+
     def predict(self, prepared: DataFrame) -> DataFrame:
         """As `Classifier.predict`, also adding `<wide_column>_index` and `<wide_column>_known`."""
         indexed = apply_dictionary(prepared, self.dictionary, self.wide_column, "keep")
@@ -42,7 +50,10 @@ def fit_wide_logistic(
     learner: LogisticRegression = LogisticRegression(),
     dictionary_path: str | None = None,
 ) -> WideClassifier:
-    """Train on `features` plus one category per training value of `wide_column`."""
+    """Train on `features` plus one category per training value of `wide_column`.
+
+    Give a `dictionary_path` if the model is to be saved; otherwise the dictionary is scratch data.
+    """
     training = table.training
     n_rows = training.count()
     dictionary = build_dictionaries(training, [wide_column], dictionary_path)

@@ -10,9 +10,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabclass.functions.columns import column, literal_array
+from tabclass.functions.columns import column
 from tabclass.operators.joins import lookup
-from tabclass.runtime import checkpointed, stored
+from tabclass.runtime import checkpointed, report_table, stored
 
 MAX_EMBEDDED_VALUES = 10_000
 INVALID_POLICIES = ("error", "skip", "keep")
@@ -38,10 +38,12 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def cardinalities(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The exact `n_distinct` and `n_null` per `column_name`, also of an empty table."""
-    names = rows.sparkSession.range(0, 1, 1, 1).select(
-        F.explode(literal_array(columns, "string")).alias("column_name"), F.lit(0).alias("n_rows")
+    no_nulls = report_table(
+        rows.sparkSession,
+        [(name, None, 0) for name in columns],
+        "column_name string, column_value string, n_rows bigint",
     )
-    counts = value_counts(rows, columns).unionByName(names, allowMissingColumns=True)
+    counts = value_counts(rows, columns).unionByName(no_nulls)
     return counts.groupBy("column_name").agg(
         F.count("column_value").alias("n_distinct"),
         F.sum(F.when(F.col("column_value").isNull(), F.col("n_rows"))).alias("n_null"),

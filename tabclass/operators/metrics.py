@@ -27,6 +27,14 @@ class Metrics:
     weighted_f1: float | None = None
     log_loss: float | None = None
 
+    def __str__(self) -> str:
+        if self.accuracy is None:
+            return f"{self.n_rows} rows"
+        return (
+            f"{self.n_rows} rows, accuracy {self.accuracy:.4f}, "
+            f"weighted F1 {self.weighted_f1:.4f}, log loss {self.log_loss:.4f}"
+        )
+
     @property
     def error(self) -> float | None:
         """One minus the weighted F1, which is not one minus the accuracy."""

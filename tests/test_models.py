@@ -17,7 +17,7 @@ from tabclass.models.classifier import fit_candidate, fit_candidates, fit_exampl
 from tabclass.models.examples import encode_examples, training_partitions
 from tabclass.models.logistic import LogisticRegression
 from tabclass.models.store import find_classifier, load_classifier, save_classifier
-from tabclass.models.wide import fit_wide_logistic
+from tabclass.models.wide import WideClassifier, fit_wide_logistic
 from tabclass.operators.dictionaries import apply_dictionary
 from tabclass.operators.metrics import evaluate
 from tabclass.operators.splits import Holdout
@@ -153,12 +153,12 @@ def test_the_loss_history_holds_the_mean_loss_at_the_start_of_each_iteration(tri
     assert history[2] == pytest.approx(loss, rel=1e-3)
 
 
-def test_leaving_out_rare_values_does_not_change_the_wide_regression(trips):
+def test_leaving_out_rare_values_does_not_change_the_wide_regression(spark, trips, tmp_path):
     stop = F.when(F.col("trip") % 2 == 0, F.col("mode")).otherwise(F.col("trip").cast("string"))
     rows = labelled_trips(trips.withColumn("stop", stop), "stop")
     features = OneHotFeatures(numeric=("km",), categorical=("zone",))
     learner = LogisticRegression(penalty=0.07, tolerance=1e-10)
-    wide = fit_wide_logistic(rows, features, "stop", learner)
+    wide = fit_wide_logistic(rows, features, "stop", learner, f"{tmp_path}/stops")
 
     every_value = NumberIndicators("stop_index", wide.dictionary.count())
     encoder = FeatureEncoder((*features.fit(rows.training).encodings, every_value))
@@ -170,7 +170,9 @@ def test_leaving_out_rare_values_does_not_change_the_wide_regression(trips):
     shared, left_out = np.hsplit(full.model.weights(), [width])
     assert not left_out.any()
     assert wide.classifier.model.weights() == pytest.approx(shared, abs=5e-3)
-    scored = wide.predict(rows.reserved).collect()
+    path = save_classifier(spark, wide.classifier, str(tmp_path))
+    scored = WideClassifier.load(spark, path, f"{tmp_path}/stops").predict(rows.reserved).collect()
+    assert scored == wide.predict(rows.reserved).collect()
     assert all(row.stop_known == (row.trip % 2 == 0) for row in scored)
 
 

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from tabclass.operators.splits import Holdout
-from tabclass.runtime import map_concurrently, shared_folder
+from tabclass.runtime import map_concurrently, shared_folder, spread_if_small
 from tabclass.serialization import from_json, to_json
 
 
@@ -40,6 +40,12 @@ def test_concurrent_actions_keep_their_order_and_the_callers_job_group(spark):
     assert found == [(n, "nightly") for n in range(3)]
 
 
+def test_only_a_table_with_too_few_splits_is_spread(spark):
+    tiny, small, large = (spark.range(n_rows) for n_rows in (10, 200_000, 10**10))
+    assert spread_if_small(tiny) is tiny and spread_if_small(large) is large
+    assert (spread_if_small(small) is small) == (spark.sparkContext.defaultParallelism <= 2)
+
+
 def test_only_marked_classes_are_saved_and_loaded():
     assert from_json(to_json({"split": Holdout(0.2, 7)})) == {"split": Holdout(0.2, 7)}
     with pytest.raises(TypeError, match="storable"):
