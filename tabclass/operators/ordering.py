@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabclass.functions.columns import column
+from tabclass.runtime import shuffle_partitions
 
 
 def first_rows(rows: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
@@ -23,4 +24,6 @@ def first_rows(rows: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
     # Other types, such as timestamps, may not survive the trip through Python unchanged.
     if found == n and isinstance(bound, (int, str)):
         rows = rows.where(leading.isNull() | (leading <= bound))
+    # Many rows remain if one leading value dominates, so also bound the tasks that send theirs.
+    rows = rows.coalesce(shuffle_partitions(rows.sparkSession))
     return rows.orderBy(*map(column, order)).limit(n)

@@ -1,8 +1,10 @@
 """Upserts by key on plain Parquet folders.
 
 Rewriting a large table for every small batch would dominate a stream's cost. A table is therefore
-a snapshot folder plus one folder per later upsert, and is folded into a new snapshot from time to
-time. A folder counts only once its marker exists, so a stopped write is never read.
+a `snapshot` folder plus one `upsert` folder per later batch. Once those are many they become one
+`merged` folder, and the snapshot is rewritten only when the changes are large next to it.
+
+A folder counts only once its marker exists, so a stopped write is never read.
 """
 
 import json
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabclass.functions.columns import column
+from tabclass.runtime import size_in_bytes
 from tabclass.sources import files
 
 REMOVED = "_removed"
@@ -49,6 +52,7 @@ class KeyedTable:
     key: tuple[str, ...]
     version: tuple[str, ...]
     max_pending_upserts: int = 16
+    max_change_share: float = 0.25
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -86,8 +90,15 @@ class KeyedTable:
             self.compact()
 
     def compact(self) -> None:
-        """Fold the upserts into a new snapshot."""
-        self.replace(self._resolved(self._live_folders()))
+        """Fold the changes into one folder, or into a new snapshot if they have grown large."""
+        folders = self._live_folders()
+        if len(folders) < 2:
+            return
+        snapshot, changes = self._scan(folders[:1]), self._scan(folders[1:])
+        if size_in_bytes(changes) > self.max_change_share * size_in_bytes(snapshot):
+            self._commit(self._resolved(folders), "snapshot", folders)
+        else:
+            self._commit(latest_versions(changes, self.key, self.version), "merged", folders)
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader needs, for the owner's retention job to expire."""
@@ -96,10 +107,11 @@ class KeyedTable:
         return [f"{self.path}/{name}" for name in committed if name not in live]
 
     def _live_folders(self) -> list[str]:
-        """The latest snapshot, then the upserts after it."""
+        """The latest snapshot, then the changes after it that no merge has absorbed."""
         live: list[str] = []
         for name in reversed(files.list_names(self.spark, self.path)):
-            if files.exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
+            absorbed = live and live[0].endswith("merged") and not name.endswith("snapshot")
+            if not absorbed and files.exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
                 live.insert(0, name)
                 if name.endswith("snapshot"):
                     break

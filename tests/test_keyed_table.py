@@ -1,5 +1,6 @@
 """Upserts into a keyed table."""
 
+import dataclasses
 import random
 
 import pytest
@@ -15,7 +16,9 @@ def keyed(spark, tmp_path):
     return KeyedTable(spark, str(tmp_path), ("key",), ("version",), max_pending_upserts=3)
 
 
-def test_the_greatest_version_wins_in_any_order_and_across_compactions(keyed, table):
+@pytest.mark.parametrize("max_change_share", [0, 1000])
+def test_the_greatest_version_wins_across_compactions(keyed, table, max_change_share):
+    keyed = dataclasses.replace(keyed, max_change_share=max_change_share)
     rng = random.Random(1)
     changes = [(rng.randrange(12), n, rng.choice([None, f"v{n}"]), n % 5 == 0) for n in range(60)]
     rng.shuffle(changes)
@@ -25,11 +28,14 @@ def test_the_greatest_version_wins_in_any_order_and_across_compactions(keyed, ta
         keyed.upsert(table(f"{SCHEMA}, _removed boolean", changes[start : start + 10]))
     expected |= {row[0]: row for row in sorted(changes, key=lambda row: row[1])}
     assert_same_rows(keyed.read(), [row[:3] for row in expected.values() if not row[3]])
-    assert keyed.superseded_folders()
+    superseded = keyed.superseded_folders()
+    assert superseded[0].endswith("upsert" if max_change_share else "snapshot")
+    assert not any(folder in path for folder in superseded for path in keyed.read().inputFiles())
 
 
 def test_a_removed_key_returns_only_with_a_newer_version(keyed, table):
     keyed.upsert(table(f"{SCHEMA}, _removed boolean", [(1, 5, None, True), (2, 5, None, True)]))
+    keyed.upsert(table(SCHEMA, []))
     keyed.compact()
     keyed.upsert(table(SCHEMA, [(1, 4, "late"), (2, 6, "new")]))
     assert_same_rows(keyed.read(), [(2, 6, "new")])

@@ -1,5 +1,7 @@
 """Each query whose result SQL can state, compared with DuckDB on ordinary and on odd tables."""
 
+import re
+
 import pytest
 
 from tabclass.queries import (
@@ -21,7 +23,7 @@ from tabclass.queries import (
     vectorizing_sql,
 )
 from tests import sample_data
-from tests.support import assert_matches_sql, data_folder
+from tests.support import assert_matches_sql, data_folder, physical_plan
 
 EXPECTED = {
     preparation.export_gzip_csv: preparation_sql.EXPORTED_INCIDENTS,
@@ -77,7 +79,9 @@ EXPECTED = {
 @pytest.mark.parametrize("query", EXPECTED)
 def test_on_the_shared_tables(spark, query):
     data_dir = data_folder("sf0.01")
-    assert_matches_sql(query(spark, data_dir), EXPECTED[query], data_dir)
+    result = query(spark, data_dir)
+    assert not re.search("Python|Pandas|Cartesian|NestedLoop", physical_plan(result))
+    assert_matches_sql(result, EXPECTED[query], data_dir)
 
 
 @pytest.mark.parametrize("query", EXPECTED)
@@ -103,3 +107,18 @@ def test_with_scoring_rows_but_no_training_rows(spark, tmp_path, query):
     rows = sample_data.awkward_rows()["scoring_incidents"]
     data_dir = sample_data.write_tables(tmp_path, {"scoring_incidents": rows})
     assert_matches_sql(query(spark, data_dir), EXPECTED[query], data_dir)
+
+
+@pytest.mark.parametrize(
+    ("query", "columns"),
+    [
+        (splits.kfold_assign, "id:bigint,category:string"),
+        (encoding.min_max_scale, "id:bigint,x:string,y:string"),
+        (encoding.assemble_vector, "id:bigint,dates:string,x:string,y:string"),
+        (vectorizing.datetime_vectorize, "id:bigint,dates:string"),
+        (profiling.approx_frequent_addresses, "address:string"),
+        (evaluation.log_loss, "model_id:bigint,category:string,probability:array<double>"),
+    ],
+)
+def test_only_the_needed_columns_are_read(spark, awkward_dir, query, columns):
+    assert f"ReadSchema: struct<{columns}>" in physical_plan(query(spark, awkward_dir))
