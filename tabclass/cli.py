@@ -104,8 +104,9 @@ def _table(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _roles(arguments: argparse.Namespace) -> ColumnRoles:
-    categorical, numeric = tuple(arguments.categorical), tuple(arguments.numeric)
-    return ColumnRoles(arguments.key, arguments.label, arguments.time, categorical, numeric)
+    return ColumnRoles(
+        arguments.key, arguments.label, arguments.time, arguments.categorical, arguments.numeric
+    )
 
 
 def _schema(arguments: argparse.Namespace) -> declarations.FeatureSchema:

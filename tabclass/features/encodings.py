@@ -4,6 +4,7 @@ An encoding is a few numbers or names and the SQL expression that applies them.
 JSON, needs no join, and works on streams as it does on tables.
 """
 
+import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
@@ -91,7 +92,10 @@ class ScaledNumber(RawNumber):
     def values(self) -> list[Column]:
         if self.low == self.high:
             return [F.lit(0.5)]
-        return [(column(self.source) - self.low) / (self.high - self.low)]
+        # Halving changes no ratio, and keeps the span of two extreme numbers finite.
+        factor = 0.5 if math.isinf(self.high - self.low) else 1.0
+        low, high = self.low * factor, self.high * factor
+        return [(column(self.source) * factor - low) / (high - low)]
 
 
 @storable

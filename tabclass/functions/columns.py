@@ -1,4 +1,4 @@
-"""Column references and literals for names and values that come from data."""
+"""Columns and literals for names and values that come from data."""
 
 import json
 from collections.abc import Sequence

@@ -126,9 +126,9 @@ def _score_cells(cells: DataFrame, group: Sequence[str], class_names: Sequence[s
     same_group = Window.partitionBy(*map(column, group))
     n_fit = F.col("n_fit")
     n_group, n_best = F.sum(n_fit).over(same_group), F.max(n_fit).over(same_group)
-    preference = F.struct((-n_fit).alias("rarity"), label_index(class_names).alias("index"))
+    ranking = F.struct((-n_fit).alias("rarity"), label_index(class_names).alias("index"))
     # In a group without training rows all classes tie, including those that have no cell.
-    likeliest = F.when(n_group > 0, F.min(preference).over(same_group)["index"]).otherwise(0)
+    likeliest = F.when(n_group > 0, F.min(ranking).over(same_group)["index"]).otherwise(0)
     return cells.withColumns(
         {
             "predicted_label": F.get(literal_array(class_names, "string"), likeliest),

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabclass.models.base import DEFAULT_SEED, ESTIMATOR_COLUMNS, FittedModel, Learner, apply_stage
@@ -50,10 +50,13 @@ class ForestModel(FittedModel):
         if len(self.groves) == 1:
             return apply_stage(self.groves[0], encoded, output)
         names = [f"_grove_{number}" for number in range(len(self.groves))]
+        votes = []
         for grove, name in zip(self.groves, names, strict=True):
             encoded = apply_stage(grove, encoded, name)
-        total = reduce(lambda a, b: F.zip_with(a, b, lambda x, y: x + y), map(F.col, names))
-        return encoded.withColumn(output, F.transform(total, lambda p: p / len(names))).drop(*names)
+            votes.append(_times(F.col(name), grove.getNumTrees))
+        total = reduce(lambda one, other: F.zip_with(one, other, lambda x, y: x + y), votes)
+        shares = F.transform(total, lambda n_votes: n_votes / self.n_trees)
+        return encoded.withColumn(output, shares).drop(*names)
 
     def save(self, spark: SparkSession, path: str) -> None:
         def save_grove(number: int) -> None:
@@ -65,7 +68,7 @@ class ForestModel(FittedModel):
 @storable
 @dataclass(frozen=True)
 class RandomForest(Learner):
-    """Gini trees on bootstrap samples, each split choosing among a random root of the slots."""
+    """Gini trees on bootstrap samples. Of n slots, each split considers sqrt(n) random ones."""
 
     family = "random_forest"
 
@@ -89,25 +92,25 @@ class RandomForest(Learner):
         self._check_bins(examples)
         worthwhile = math.ceil(examples.n_rows / (_ROWS_PER_LEAF * 2**self.depth))
         rows, n_groves = examples.rows, 1
-        if self.depth >= _DEEP and worthwhile <= examples.n_partitions:
-            rows = rows.coalesce(worthwhile)
-            n_groves = max(n for n in range(1, _MAX_GROVES + 1) if self.trees % n == 0)
+        large_trees = self.depth >= _DEEP and examples.n_rows >= 2**_DEEP
+        if large_trees and worthwhile <= examples.n_partitions:
+            rows, n_groves = rows.coalesce(max(2, worthwhile)), min(self.trees, _MAX_GROVES)
+        # Spark adds the partition number to a seed, so neighbouring seeds would share samples.
+        seeds = random.Random(self.seed).sample(range(2**62), n_groves)
 
-        def fit_grove(seed: int) -> RandomForestClassificationModel:
+        def fit_grove(number: int) -> RandomForestClassificationModel:
             return RandomForestClassifier(
-                numTrees=self.trees // n_groves,
+                numTrees=len(range(number, self.trees, n_groves)),
                 maxDepth=self.depth,
                 maxBins=self.bins,
                 minInstancesPerNode=self.min_leaf_rows,
                 featureSubsetStrategy="sqrt",
-                cacheNodeIds=self.depth >= _DEEP,
-                seed=seed,
+                cacheNodeIds=large_trees,
+                seed=seeds[number],
                 **ESTIMATOR_COLUMNS,
             ).fit(rows)
 
-        # Spark adds the partition number to a seed, so neighbouring seeds would share samples.
-        seeds = random.Random(self.seed).sample(range(2**62), n_groves)
-        return ForestModel(tuple(map_concurrently(rows.sparkSession, fit_grove, seeds)))
+        return ForestModel(tuple(map_concurrently(rows.sparkSession, fit_grove, range(n_groves))))
 
     def load(self, spark: SparkSession, path: str) -> ForestModel:
         def load_grove(name: str) -> RandomForestClassificationModel:
@@ -123,3 +126,7 @@ class RandomForest(Learner):
                     f"the categorical predictor {slot.name!r} needs {slot.n_categories} bins but "
                     f"the forest allows {self.bins}; raise bins or lower max_categories"
                 )
+
+
+def _times(numbers: Column, factor: int) -> Column:
+    return F.transform(numbers, lambda number: number * factor)

@@ -28,10 +28,12 @@ class ColumnRoles:
     key: str
     label: str
     time: str
-    categorical: tuple[str, ...]
-    numeric: tuple[str, ...]
+    categorical: Sequence[str] = ()
+    numeric: Sequence[str] = ()
 
     def __post_init__(self) -> None:
+        for role in ("categorical", "numeric"):
+            object.__setattr__(self, role, tuple(getattr(self, role)))
         for names in (
             (self.key, self.label, self.time, *self.categorical, *self.numeric),
             (self.key, LABEL, *self.predictors),
@@ -48,7 +50,7 @@ class ColumnRoles:
     def prepare(self, raw: DataFrame, *, labelled: bool, carry: Sequence[str] = ()) -> DataFrame:
         """Prepare every row; what cannot be read becomes null."""
         require_columns(raw, carry)
-        return self._arrange(raw.withColumns(self.conversions(raw, labelled)), labelled, carry)
+        return self._arrange(cast_columns(raw, self.types(labelled)), labelled, carry)
 
     def screen(
         self,
@@ -62,17 +64,16 @@ class ColumnRoles:
 
         With `integer_key`, the key is text too and must be readable as a 64-bit integer.
         """
-        values = self.conversions(raw, labelled)
-        if integer_key:
-            values = _conversions(raw, {self.key: "bigint"}) | values
+        key_type = {self.key: "bigint"} if integer_key else {}
+        values = conversions(raw, key_type | self.types(labelled))
         screened = screen(raw, {name: column(name) for name in carry} | values, list(values))
         return Screened(self._arrange(screened.accepted, labelled, carry), screened.rejected)
 
-    def conversions(self, raw: DataFrame, labelled: bool) -> dict[str, Column]:
-        """Each role column of a raw table in the type that its role needs."""
+    def types(self, labelled: bool) -> dict[str, str]:
+        """The SQL type that each raw column needs for its role."""
         texts = (self.label, *self.categorical) if labelled else self.categorical
         types = dict.fromkeys(texts, "string") | dict.fromkeys(self.numeric, "double")
-        return _conversions(raw, {self.time: "timestamp_ntz"} | types)
+        return {self.time: "timestamp_ntz"} | types
 
     def _arrange(self, converted: DataFrame, labelled: bool, carry: Sequence[str]) -> DataFrame:
         time = column(self.time)
@@ -85,16 +86,22 @@ class ColumnRoles:
         )
 
 
+def conversions(rows: DataFrame, types: Mapping[str, str]) -> dict[str, Column]:
+    """An expression per named column that reads it as the given SQL type."""
+    require_columns(rows, types)
+    return {name: read_as(rows.schema[name], type_name) for name, type_name in types.items()}
+
+
 def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Convert text columns in place to the given SQL types; bad text becomes null."""
-    return rows.withColumns(_conversions(rows, types))
+    return rows.withColumns(conversions(rows, types))
 
 
 def conform(rows: DataFrame, record: StructType | str) -> Screened:
     """Bind columns by name to a typed record, rejecting rows that break a `NOT NULL` field."""
     if isinstance(record, str):
         record = StructType.fromDDL(record)
-    values = _conversions(rows, {field.name: field.dataType.simpleString() for field in record})
+    values = conversions(rows, {field.name: field.dataType.simpleString() for field in record})
     return screen(rows, values, [field.name for field in record if not field.nullable])
 
 
@@ -104,8 +111,3 @@ def with_missing_columns(rows: DataFrame, requested: Mapping[str, Column]) -> Da
     return rows.select(
         "*", *[value.alias(name) for name, value in requested.items() if name not in present]
     )
-
-
-def _conversions(rows: DataFrame, types: Mapping[str, str]) -> dict[str, Column]:
-    require_columns(rows, types)
-    return {name: read_as(rows.schema[name], type_name) for name, type_name in types.items()}

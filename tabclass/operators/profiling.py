@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabclass.functions.columns import column, evaluated_once
 from tabclass.operators.dictionaries import stack_as_text
-from tabclass.operators.preparation import ColumnRoles
+from tabclass.operators.preparation import ColumnRoles, conversions
 from tabclass.operators.splits import Folds
 from tabclass.runtime import report_table, shuffle_partitions, stored
 
@@ -20,7 +20,7 @@ def count_faults(
     ranges: Mapping[str, tuple[float, float]] | None = None,
 ) -> DataFrame:
     """Per role column: `n_rows`, `n_null`, `n_unreadable` and `n_out_of_range`, from one scan."""
-    values = roles.conversions(raw, labelled)
+    values = conversions(raw, roles.types(labelled))
     ranges = ranges or {}
     reports = []
     for place, name in enumerate(values):

@@ -40,7 +40,7 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def trips(table):
     """Raw rows of another data set, in which the label follows from the predictors."""
-    return table(sample_data.TRIP_SCHEMA, sample_data.trip_rows(600))
+    return table(sample_data.TRIP_SCHEMA, sample_data.trip_rows(sample_data.N_TRIPS))
 
 
 @pytest.fixture(scope="session")

@@ -13,6 +13,7 @@ from tabclass.models.classifier import LabelledTable
 from tabclass.operators.preparation import ColumnRoles
 from tabclass.operators.splits import Holdout
 
+N_TRIPS = 1400
 TRIP_SCHEMA = "trip bigint, mode string, started string, zone string, km string"
 TRIP_ROLES = ColumnRoles("trip", "mode", "started", categorical=("zone",), numeric=("km",))
 

@@ -90,6 +90,11 @@ def test_scaling_does_not_clip_and_constant_columns_carry_nothing(table):
     assert vectors(encoder.transform(table(schema, [(8.0, 9.0, "w", 3)]))) == [[2.0, 0.5]]
 
 
+def test_the_widest_range_can_be_scaled(table):
+    rows = table("a double", [-1e308, 0.0, 1e308])
+    assert vectors(OneHotFeatures(numeric=("a",)).fit(rows).transform(rows)) == [[0], [0.5], [1]]
+
+
 def test_the_category_limit_is_exact_and_zero_comes_first(spark):
     rows = spark.range(41).selectExpr("least(id, 39) - 3 AS few", "id AS many")
     encoder = TreeFeatures(numeric=("few", "many")).fit(rows)

@@ -19,7 +19,7 @@ from tabclass.plans.training import train_and_evaluate
 from tabclass.serialization import from_json
 from tabclass.sources.csv_input import CsvFiles
 from tests import brute_force
-from tests.sample_data import TRIP_ROLES, TRIP_SCHEMA, trip_rows
+from tests.sample_data import N_TRIPS, TRIP_ROLES, TRIP_SCHEMA, trip_rows
 from tests.support import assert_same_rows, values
 
 DECLARED = FeatureSchema("trip", (date_time("started"), pick_list("zone"), response("mode")))
@@ -99,7 +99,7 @@ def test_the_score_command_needs_only_the_saved_model(spark, trips, saved_forest
     )
     assert len(list((tmp_path / "out").glob("*.csv.gz"))) == 3
     sums = read_probability_cells(spark, f"{tmp_path}/out").groupBy("id").sum("probability")
-    assert_same_rows(sums, [(key, 1.0) for key in range(600)])
+    assert_same_rows(sums, [(key, 1.0) for key in range(N_TRIPS)])
 
 
 def test_logged_probabilities_are_exported_only_for_models_that_have_some(spark, table, tmp_path):
@@ -153,8 +153,8 @@ def test_later_modes_share_only_files_with_training(spark, trips, tmp_path, monk
 
     monkeypatch.delattr(AutoFeatures, "fit")
     evaluated = run("evaluate", trips)
-    assert trained.n_rows + evaluated.n_rows == 600 and evaluated.accuracy > 0.6
+    assert trained.n_rows + evaluated.n_rows == N_TRIPS and evaluated.accuracy > 0.6
     assert from_json((tmp_path / "evaluate/metrics.json").read_text()) == evaluated
     for mode in ("features", "score"):
-        assert run(mode, trips.drop("mode")).n_rows == 600
+        assert run(mode, trips.drop("mode")).n_rows == N_TRIPS
         assert run(mode, trips.drop("mode").limit(5)).n_rows == 5
