@@ -1,4 +1,4 @@
-"""The batch jobs as commands. Cluster settings come from `spark-submit` or Spark's defaults."""
+"""The main jobs as commands. Cluster settings come from `spark-submit` or Spark's defaults."""
 
 import argparse
 import logging
@@ -20,6 +20,8 @@ from tabclass.plans.scoring import score_to_csv
 from tabclass.plans.submission import build_submission
 from tabclass.plans.training import TrainingRun, train_and_evaluate
 from tabclass.sources.csv_input import CsvFiles
+from tabclass.streaming.batches import read_table_stream
+from tabclass.streaming.scoring import start_scoring
 
 _CANDIDATES = {
     "forest_5": lambda roles, seed: candidates.forest(roles, depth=5, seed=seed),
@@ -64,6 +66,13 @@ def _score(spark: SparkSession, arguments: argparse.Namespace) -> str:
     return f"wrote {arguments.output}"
 
 
+def _watch(spark: SparkSession, arguments: argparse.Namespace) -> str:
+    schema = arguments.schema or spark.read.parquet(arguments.input).schema
+    arriving = read_table_stream(spark, arguments.input, schema)
+    start_scoring(arriving, arguments.models, arguments.output, arguments.every).awaitTermination()
+    return f"{arguments.output}/table is up to date"
+
+
 def _submit(spark: SparkSession, arguments: argparse.Namespace) -> str:
     roles = _roles(arguments)
     run = build_submission(
@@ -166,6 +175,15 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--files", type=int, help="number of files (default: one per task)")
     score.set_defaults(run=_score)
 
+    watch = commands.add_parser(
+        "watch", parents=[models], help="score the Parquet files that arrive in a folder"
+    )
+    watch.add_argument("--input", required=True)
+    watch.add_argument("--schema", help="the files' columns in DDL (default: as those present)")
+    watch.add_argument("--output", required=True, help="folder for scores and the checkpoint")
+    watch.add_argument("--every", metavar="INTERVAL", help="keep running, as in '1 minute'")
+    watch.set_defaults(run=_watch)
+
     submit = commands.add_parser(
         "submit", parents=[models, work], help="train on CSV files and score others"
     )

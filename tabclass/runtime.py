@@ -4,7 +4,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from contextlib import contextmanager
 from typing import Any, TypeVar
 
@@ -105,11 +105,13 @@ def map_concurrently(
 ) -> list[Result]:
     """Run a Spark action per item, up to `limit` at once, and return the results in order.
 
-    The threads inherit the caller's job group and tags. After a failure no further item starts.
+    The threads inherit the caller's job group and tags. A failure cancels the waiting items.
     """
     pool = ThreadPoolExecutor(max_workers=limit)
     try:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        for future in as_completed(futures):
+            future.result()
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

@@ -19,7 +19,7 @@ from tabclass.plans.training import train_and_evaluate
 from tabclass.serialization import from_json
 from tabclass.sources.csv_input import CsvFiles
 from tests import brute_force
-from tests.sample_data import N_TRIPS, TRIP_ROLES, TRIP_SCHEMA, trip_rows
+from tests.sample_data import N_TRIPS, TRIP_ROLES, TRIP_SCHEMA, trip_rows, write_parquet
 from tests.support import assert_same_rows, values
 
 DECLARED = FeatureSchema("trip", (date_time("started"), pick_list("zone"), response("mode")))
@@ -102,6 +102,24 @@ def test_the_score_command_needs_only_the_saved_model(spark, trips, saved_forest
     assert_same_rows(sums, [(key, 1.0) for key in range(N_TRIPS)])
 
 
+def test_the_watch_command_scores_each_arriving_file_once(spark, saved_forest, tmp_path):
+    for first_key in (0, 10):
+        write_parquet(tmp_path / f"in/{first_key}.parquet", TRIP_SCHEMA, trip_rows(10, first_key))
+        run_command(f"watch --input {tmp_path}/in --models {saved_forest} --output {tmp_path}/out")
+    assert sorted(values(spark.read.parquet(f"{tmp_path}/out/table"), "trip")) == list(range(20))
+
+
+def test_the_train_command_takes_what_the_ingest_command_loads(spark, tmp_path, capsys):
+    write_csv(tmp_path / "a.csv", "trip,mode,started,zone,km", trip_rows(200))
+    run_command(f"ingest --input {tmp_path}/a.csv --output {tmp_path}/loaded")
+    run_command(
+        f"train --input {tmp_path}/loaded/table {ROLE_OPTIONS} --candidates forest_5 --folds 2 "
+        f"--models {tmp_path}/m --work {tmp_path}/w"
+    )
+    loaded, trained = capsys.readouterr().out.splitlines()
+    assert loaded.startswith("loaded 200 rows") and f"{tmp_path}/m/random_forest_" in trained
+
+
 def test_logged_probabilities_are_exported_only_for_models_that_have_some(spark, table, tmp_path):
     models = table("m int, class_names array<string>", [(1, ["a", "b"]), (2, ["id"])])
     log = table("k int, m int, probability array<double>", [(7, 1, [0.25, 0.75]), (8, 2, [1.0])])

@@ -1,5 +1,6 @@
 """The shared folder, concurrent actions and saved settings."""
 
+import time
 from types import SimpleNamespace
 
 import pytest
@@ -40,6 +41,20 @@ def test_concurrent_actions_keep_their_order_and_the_callers_job_group(spark):
     assert found == [(n, "nightly") for n in range(3)]
 
 
+def test_a_failure_cancels_the_waiting_actions_even_behind_a_slow_one(spark):
+    started = []
+
+    def action(number):
+        started.append(number)
+        if number == 1:
+            raise InterruptedError
+        time.sleep(2 if number == 0 else 0.2)
+
+    with pytest.raises(InterruptedError):
+        map_concurrently(spark, action, range(8), limit=2)
+    assert len(started) <= 3
+
+
 def test_only_a_table_with_too_few_splits_is_spread(spark):
     tiny, small, large = (spark.range(n_rows) for n_rows in (10, 200_000, 10**10))
     assert spread_if_small(tiny) is tiny and spread_if_small(large) is large
