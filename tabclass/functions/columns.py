@@ -1,6 +1,7 @@
 """Columns and literals for names and values that come from data."""
 
 import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -12,6 +13,11 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def scratch_name() -> str:
+    """A column name that no table has."""
+    return f"_{uuid.uuid4().hex}"
+
+
 def literal_array(values: Sequence, element_type: str) -> Column:
     """A constant array. It reaches the JVM in one call, where `F.lit` makes one per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -5,13 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabclass.functions.columns import column
+from tabclass.functions.columns import column, scratch_name
 from tabclass.operators.sketches import frequent_values
 from tabclass.runtime import shuffle_partitions, size_in_bytes
 
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 HOT_KEY_SHARE = 0.002
-_SALT = "_salt"
 
 
 def lookup(
@@ -27,7 +26,7 @@ def lookup(
     limit the join shuffles, with the hot keys of `rows` spread over all tasks.
     """
     for key in keys:
-        if rows.schema[key].dataType != table.schema[key].dataType:
+        if rows.schema[key].dataType.simpleString() != table.schema[key].dataType.simpleString():
             raise ValueError(f"the key {key!r} has different types on the two sides")
     if size_in_bytes(table) <= max_broadcast_bytes:
         return rows.join(F.broadcast(table), list(keys), "left")
@@ -48,5 +47,6 @@ def _salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Da
     # The input partition is a salt that also spreads exact copies and is stable across retries.
     salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
-    copies = table.withColumn(_SALT, F.explode(all_salts))
-    return rows.withColumn(_SALT, salt).join(copies, [*keys, _SALT], "left").drop(_SALT)
+    name = scratch_name()
+    copies = table.withColumn(name, F.explode(all_salts))
+    return rows.withColumn(name, salt).join(copies, [*keys, name], "left").drop(name)
