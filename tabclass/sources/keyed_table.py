@@ -1,8 +1,9 @@
 """Upserts by key on plain Parquet folders.
 
 Rewriting a large table for every small batch would dominate a stream's cost. A table is therefore
-a `snapshot` folder plus one `upsert` folder per later batch. Once those are many they become one
-`merged` folder, and the snapshot is rewritten only when the changes are large next to it.
+a `snapshot` folder plus one `upsert` folder per later batch, which is written without a look at the
+table; readers settle competing versions. Once the upserts are many they become one `merged`
+folder, and the snapshot is rewritten only when the changes are large next to it.
 
 A folder counts only once its marker exists, so a stopped write is never read.
 """
@@ -10,16 +11,19 @@ A folder counts only once its marker exists, so a stopped write is never read.
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabclass.functions.columns import column
-from tabclass.runtime import size_in_bytes
+from tabclass.operators.joins import MAX_BROADCAST_BYTES, lookup
+from tabclass.runtime import size_in_bytes, stored
 from tabclass.sources import files
 
 REMOVED = "_removed"
+_SENIORITY = "_seniority"
 _MARKER = "_COMMITTED"
 
 
@@ -67,8 +71,11 @@ class KeyedTable:
         self._commit(rows, "snapshot", self._live_folders())
 
     def newer(self, changes: DataFrame) -> DataFrame:
-        """The latest change per key, where it is newer than what the table holds."""
-        latest = latest_versions(changes, self.key, self.version)
+        """The latest change per key, where it is newer than what the table holds.
+
+        The table is cut down to the keys of the changes as it is scanned, if those are few.
+        """
+        latest = stored(latest_versions(changes, self.key, self.version))
         folders = self._live_folders()
         if not folders:
             return latest
@@ -79,13 +86,14 @@ class KeyedTable:
             .where(F.col(self.version[0]).isNotNull())
             .select(key.alias("_key"), version.alias("_version"))
         )
-        outdated = (key == F.col("_key")) & (version <= F.col("_version"))
-        return latest.join(known, outdated, "left_anti")
+        offered = latest.select(key.alias("_key"), version.alias("_offered"))
+        outdated = lookup(known, offered, ["_key"]).where("_offered <= _version").select("_key")
+        return latest.join(stored(outdated), key == F.col("_key"), "left_anti")
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert, replace or remove rows by key. Repeated and outdated changes do nothing."""
-        folders = self._live_folders()
-        self._commit(self.newer(changes), "upsert" if folders else "snapshot", folders)
+        folders, latest = self._live_folders(), latest_versions(changes, self.key, self.version)
+        self._commit(latest, "upsert" if folders else "snapshot", folders)
         if len(folders) >= self.max_pending_upserts:
             self.compact()
 
@@ -98,7 +106,7 @@ class KeyedTable:
         if size_in_bytes(changes) > self.max_change_share * size_in_bytes(snapshot):
             self._commit(self._resolved(folders), "snapshot", folders)
         else:
-            self._commit(latest_versions(changes, self.key, self.version), "merged", folders)
+            self._commit(self._settled(folders[1:]), "merged", folders)
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader needs, for the owner's retention job to expire."""
@@ -128,11 +136,22 @@ class KeyedTable:
         snapshot = self._scan(folders[:1])
         if len(folders) == 1:
             return snapshot
-        changes = self._scan(folders[1:])
-        untouched = snapshot.join(changes.select(*self.key), list(self.key), "left_anti")
-        if len(folders) > 2:
-            changes = latest_versions(changes, self.key, self.version)
-        return untouched.unionByName(changes).select(*map(column, snapshot.columns))
+        changed = self._scan(folders[1:]).select(*self.key)
+        if size_in_bytes(changed) <= MAX_BROADCAST_BYTES:
+            changed = F.broadcast(changed)
+        untouched = snapshot.join(changed, list(self.key), "left_anti")
+        # A row without a version loses to every change, and Parquet statistics skip such rows.
+        versioned = snapshot.where(F.col(self.version[0]).isNotNull())
+        contested = versioned.join(changed, list(self.key), "left_semi")
+        current = untouched.unionByName(self._settled(folders[1:], contested))
+        return current.select(*map(column, snapshot.columns))
+
+    def _settled(self, folders: Sequence[str], *earlier: DataFrame) -> DataFrame:
+        """The greatest version of each key; of equal ones, the first that was committed."""
+        tables = [*earlier, *(self._scan([name]) for name in folders)]
+        ranked = [rows.withColumn(_SENIORITY, F.lit(-age)) for age, rows in enumerate(tables)]
+        rivals = reduce(DataFrame.unionByName, ranked)
+        return latest_versions(rivals, self.key, (*self.version, _SENIORITY)).drop(_SENIORITY)
 
     def _commit(self, rows: DataFrame, kind: str, earlier: Sequence[str]) -> None:
         if REMOVED not in rows.columns:

@@ -4,9 +4,10 @@ import dataclasses
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tabclass.sources.keyed_table import KeyedTable
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, physical_plan, session_settings
 
 SCHEMA = "key int, version int, text string"
 
@@ -49,12 +50,30 @@ def test_an_unfinished_write_is_not_read_and_does_not_block_the_next(keyed, tabl
     assert_same_rows(keyed.read(), [(1, 1, "kept"), (2, 1, "added")])
 
 
-def test_a_small_upsert_neither_rewrites_nor_shuffles_the_snapshot(keyed, table):
+def test_older_and_equal_versions_do_not_replace_a_row(keyed, table):
+    keyed.replace(table(SCHEMA, [(1, 5, "first"), (2, 5, "first")]))
+    keyed.upsert(table(SCHEMA, [(1, 4, "older"), (2, 5, "equal"), (3, 5, "first")]))
+    keyed.upsert(table(SCHEMA, [(3, 5, "equal")]))
+    assert_same_rows(keyed.read(), [(key, 5, "first") for key in (1, 2, 3)])
+
+
+def test_a_small_batch_never_shuffles_the_snapshot(spark, keyed, table, monkeypatch):
     keyed.replace(table(SCHEMA, [(key, 1, "old") for key in range(100)]))
-    snapshot = set(keyed.read().inputFiles())
-    keyed.upsert(table(SCHEMA, [(1, 2, "new")]))
-    assert snapshot < set(keyed.read().inputFiles())
-    assert "hashpartitioning" not in physical_plan(keyed.read())
+    snapshot, plans, write = set(keyed.read().inputFiles()), [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options):
+        if snapshot & set(writer._df.inputFiles()):
+            plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    batch = table(SCHEMA, [(1, 2, "new"), (2, 1, "repeated")])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(keyed.newer(batch), [(1, 2, "new")])
+        assert len(plans) == 1 and "hashpartitioning" not in plans.pop()
+        keyed.upsert(batch)
+        assert not plans and snapshot < set(keyed.read().inputFiles())
+        assert "SortMergeJoin" not in physical_plan(keyed.read())
 
 
 def test_reading_a_missing_table_fails_clearly(keyed):
