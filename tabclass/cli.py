@@ -6,15 +6,19 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabclass.features import declarations
+from tabclass.functions.parsing import STANDARD_FORMAT
 from tabclass.models import candidates
 from tabclass.models.base import DEFAULT_SEED
 from tabclass.models.selection import METRIC_SIGNS, Search
+from tabclass.models.store import load_classifier
 from tabclass.operators.preparation import ColumnRoles
 from tabclass.operators.splits import Folds, Holdout, with_content_key
 from tabclass.plans.automatic import AutoSettings, train_and_score
-from tabclass.plans.ingestion import load_csv, read_source
+from tabclass.plans.ingestion import load_csv, loaded_path, read_source
+from tabclass.plans.retraining import retrain
 from tabclass.plans.run_modes import Mode, run_mode
 from tabclass.plans.scoring import score_to_csv
 from tabclass.plans.submission import build_submission
@@ -28,6 +32,7 @@ _CANDIDATES = {
     "forest_15": lambda roles, seed: candidates.forest(roles, depth=15, seed=seed),
     "perceptron": lambda roles, seed: candidates.perceptron(roles, seed=seed),
     "logistic": lambda roles, seed: candidates.logistic(roles),
+    "wide_logistic": lambda roles, seed: candidates.wide_logistic(roles),
 }
 
 
@@ -49,8 +54,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> str:
-    table = load_csv(spark, CsvFiles.named_by_header(spark, arguments.input), arguments.output)
-    return f"loaded {table.count()} rows into {arguments.output}/table"
+    source = CsvFiles.named_by_header(spark, arguments.input)
+    table = load_csv(spark, source, arguments.output)
+    return f"loaded {table.count()} rows into {loaded_path(source, arguments.output)}"
 
 
 def _train(spark: SparkSession, arguments: argparse.Namespace) -> str:
@@ -60,6 +66,18 @@ def _train(spark: SparkSession, arguments: argparse.Namespace) -> str:
     return _outcome(train_and_evaluate(keyed, roles, arguments.models, arguments.work, **selection))
 
 
+def _retrain(spark: SparkSession, arguments: argparse.Namespace) -> str:
+    roles = load_classifier(spark, arguments.models).inputs
+    if not isinstance(roles, ColumnRoles):
+        raise ValueError("this command retrains the models of the commands train and submit")
+    raw = with_content_key(_table(spark, arguments), roles.key)
+    is_test = F.expr(arguments.recent) & Holdout(arguments.holdout).contains(roles.key)
+    candidate = _CANDIDATES[arguments.candidate](roles, arguments.seed)
+    outcome = retrain(raw, is_test, candidate, arguments.models)
+    serving = outcome.new_path if outcome.promoted else outcome.old_path
+    return f"weighted F1 {outcome.old_f1} before and {outcome.new_f1} now; {serving} is in service"
+
+
 def _score(spark: SparkSession, arguments: argparse.Namespace) -> str:
     raw, quarantine = _table(spark, arguments), f"{arguments.work}/quarantine"
     score_to_csv(raw, arguments.models, arguments.output, quarantine, arguments.files)
@@ -91,7 +109,11 @@ def _submit(spark: SparkSession, arguments: argparse.Namespace) -> str:
 
 def _auto(spark: SparkSession, arguments: argparse.Namespace) -> str:
     source = _source(spark, arguments)
-    settings = AutoSettings(seed=arguments.seed)
+    settings = AutoSettings(
+        seed=arguments.seed,
+        max_labels=arguments.max_labels or None,
+        n_partitions=arguments.partitions,
+    )
     schema = _schema(arguments) if arguments.mode in ("all", Mode.TRAIN) else None
     if arguments.mode == "all":
         run = train_and_score(spark, source, schema, arguments.work, settings)
@@ -113,14 +135,14 @@ def _table(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _roles(arguments: argparse.Namespace) -> ColumnRoles:
-    return ColumnRoles(
-        arguments.key, arguments.label, arguments.time, arguments.categorical, arguments.numeric
-    )
+    predictors = (arguments.time, arguments.categorical, arguments.numeric, arguments.optional)
+    return ColumnRoles(arguments.key, arguments.label, *predictors)
 
 
 def _schema(arguments: argparse.Namespace) -> declarations.FeatureSchema:
+    formats = arguments.time_formats
     features = (
-        *map(declarations.date_time, arguments.date_time),
+        *(declarations.date_time(name, formats=formats) for name in arguments.date_time),
         *map(declarations.pick_list, arguments.pick_list),
         *(declarations.geolocation(*pair, "_".join(pair)) for pair in arguments.geolocation),
         *map(declarations.free_text, arguments.text),
@@ -135,6 +157,7 @@ def _selection(arguments: argparse.Namespace, roles: ColumnRoles) -> dict:
         "candidates": chosen or candidates.standard_candidates(roles, arguments.seed),
         "holdout": Holdout(arguments.holdout),
         "search": Search(Folds(arguments.folds), arguments.metric),
+        "n_partitions": arguments.partitions,
     }
 
 
@@ -168,8 +191,17 @@ def _parser() -> argparse.ArgumentParser:
     _add_training_options(train)
     train.set_defaults(run=_train)
 
+    again = commands.add_parser(
+        "retrain", parents=[source, models, work], help="replace the model in service by a better one"
+    )
+    again.add_argument("--candidate", required=True, choices=list(_CANDIDATES))
+    again.add_argument("--recent", required=True, metavar="SQL", help="rows new to the old model")
+    again.add_argument("--holdout", type=float, default=Holdout.share, help="their share to test on")
+    again.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    again.set_defaults(run=_retrain)
+
     score = commands.add_parser(
-        "score", parents=[source, models, work], help="export the newest model's probabilities"
+        "score", parents=[source, models, work], help="export a saved model's probabilities"
     )
     score.add_argument("--output", required=True, help="folder to replace with gzip CSV files")
     score.add_argument("--files", type=int, help="number of files (default: one per task)")
@@ -209,12 +241,14 @@ def _add_training_options(parser: argparse.ArgumentParser) -> None:
     roles.add_argument("--time", required=True, help="gives the predictors hour and month")
     roles.add_argument("--categorical", nargs="+", default=[], metavar="COLUMN")
     roles.add_argument("--numeric", nargs="+", default=[], metavar="COLUMN")
+    roles.add_argument("--optional", nargs="+", default=[], help="text columns for wide_logistic")
     search = parser.add_argument_group("model selection")
     search.add_argument("--candidates", nargs="+", default=[], choices=list(_CANDIDATES))
     search.add_argument("--metric", default=Search.metric, choices=list(METRIC_SIGNS))
     search.add_argument("--folds", type=int, default=Folds.k)
     search.add_argument("--holdout", type=float, default=Holdout.share, metavar="SHARE")
     search.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    search.add_argument("--partitions", type=int, help="of a fit (default: by rows and cores)")
 
 
 def _add_declaration_options(parser: argparse.ArgumentParser) -> None:
@@ -226,4 +260,7 @@ def _add_declaration_options(parser: argparse.ArgumentParser) -> None:
     group.add_argument(
         "--geolocation", nargs=2, action="append", default=[], metavar=("LATITUDE", "LONGITUDE")
     )
+    group.add_argument("--time-formats", nargs="+", default=[STANDARD_FORMAT], metavar="PATTERN")
+    group.add_argument("--max-labels", type=int, default=AutoSettings.max_labels, help="0: all")
+    group.add_argument("--partitions", type=int, help="of a fit (default: by rows and cores)")
     group.add_argument("--seed", type=int, default=AutoSettings.seed)

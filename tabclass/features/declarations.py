@@ -1,16 +1,17 @@
 """Features declared by what they mean, leaving their encoding to the library."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import StrEnum
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, TimestampNTZType, TimestampType
 
 from tabclass.functions.columns import column
 from tabclass.functions.geo import geo_point
-from tabclass.functions.parsing import read_as, standard_time
+from tabclass.functions.parsing import STANDARD_FORMAT, formatted_millis, read_as, standard_time
 from tabclass.functions.times import epoch_millis
 from tabclass.operators.preparation import LABEL
 from tabclass.operators.screening import REASON, Screened, require_columns
@@ -40,21 +41,34 @@ class Role(StrEnum):
 @storable
 @dataclass(frozen=True)
 class Feature:
-    """A named feature and the raw `columns` that it comes from."""
+    """A named feature and the raw `columns` that it comes from, directly or by an `expression`."""
 
     name: str
     semantic_type: str
     columns: tuple[str, ...]
     role: str = Role.PREDICTOR
+    expression: str | None = None
+    time_formats: tuple[str, ...] = (STANDARD_FORMAT,)
 
+    def derived_by(self, expression: str, *columns: str) -> "Feature":
+        """This feature, read from the result of a Spark SQL expression over these raw columns.
 
-def date_time(source: str, name: str | None = None) -> Feature:
+        The expression is saved with the model, which computes it again whenever it scores.
+        """
+        if self.semantic_type == SemanticType.GEOLOCATION:
+            raise ValueError("a geolocation takes two columns and cannot be one expression")
+        return replace(self, expression=expression, columns=columns or self.columns)
+
+
+def date_time(
+    source: str, name: str | None = None, formats: Sequence[str] = (STANDARD_FORMAT,)
+) -> Feature:
     """A time, held as epoch milliseconds.
 
-    The source is `yyyy-MM-dd HH:mm:ss` text, a timestamp, a date or epoch milliseconds. Times
-    without a zone are taken as UTC.
+    The source is a timestamp, a date, epoch milliseconds, or text in the first of the `formats`
+    that fits exactly. Times without a zone are taken as UTC.
     """
-    return Feature(name or source, SemanticType.DATE_TIME, (source,))
+    return Feature(name or source, SemanticType.DATE_TIME, (source,), time_formats=tuple(formats))
 
 
 def pick_list(source: str, name: str | None = None) -> Feature:
@@ -81,7 +95,8 @@ def extract_features(
     raw: DataFrame, features: Sequence[Feature], carry: Sequence[str] = ()
 ) -> DataFrame:
     """The carried columns and one typed column per feature, tagged with its type and role."""
-    require_columns(raw, [*carry, *(name for feature in features for name in feature.columns)])
+    require_columns(raw, carry)
+    raw, features = _with_derivations(raw, features)
     parsed, extracted = [], []
 
     def parse_once(value: Column) -> Column:
@@ -94,8 +109,11 @@ def extract_features(
             case SemanticType.GEOLOCATION, _:
                 degrees = [read_as(raw.schema[name], "double") for name in feature.columns]
                 value = geo_point(*map(parse_once, degrees))
-            case SemanticType.DATE_TIME, StringType():
+            case SemanticType.DATE_TIME, StringType() if feature.time_formats == (STANDARD_FORMAT,):
                 value = epoch_millis(parse_once(standard_time(sources[0])))
+            case SemanticType.DATE_TIME, StringType():
+                readings = [formatted_millis(sources[0], form) for form in feature.time_formats]
+                value = parse_once(F.coalesce(*readings))
             case SemanticType.DATE_TIME, TimestampNTZType() | DateType():
                 value = epoch_millis(sources[0].cast("timestamp_ntz"))
             case SemanticType.DATE_TIME, TimestampType():
@@ -111,6 +129,41 @@ def extract_features(
     return raw.select("*", *parsed).select(*map(column, carry), *extracted)
 
 
+def count_unread_times(raw: DataFrame, features: Sequence[Feature]) -> dict[str, int]:
+    """Per date-time feature: how many values are not null and yet fit none of its formats."""
+    times = [feature for feature in features if feature.semantic_type == SemanticType.DATE_TIME]
+    if not times:
+        return {}
+    raw, times = _with_derivations(raw, times)
+    given = {f"_given_{i}": column(feature.columns[0]) for i, feature in enumerate(times)}
+    extracted = extract_features(raw.withColumns(given), times, list(given))
+    unread = [
+        (F.count(source) - F.count(column(feature.name))).alias(feature.name)
+        for source, feature in zip(given, times, strict=True)
+    ]
+    return extracted.agg(*unread).first().asDict()
+
+
+def _with_derivations(
+    raw: DataFrame, features: Sequence[Feature]
+) -> tuple[DataFrame, list[Feature]]:
+    """The rows with a column for each expression, and the features as reading those columns."""
+    require_columns(raw, [name for feature in features for name in feature.columns])
+    derived, plain = {}, []
+    for feature in features:
+        if feature.expression is not None:
+            name, value = f"_derived_{len(derived)}", F.expr(feature.expression)
+            try:
+                # An expression must make do with its declared columns, or it could read the label.
+                raw.select(*map(column, feature.columns)).select(value)
+            except AnalysisException as error:
+                message = f"{feature.name!r} cannot be derived from {list(feature.columns)}"
+                raise ValueError(f"{message}: {error.getMessage()}") from error
+            derived[name], feature = value, replace(feature, columns=(name,), expression=None)
+        plain.append(feature)
+    return raw.withColumns(derived), plain
+
+
 @storable
 @dataclass(frozen=True)
 class FeatureSchema:

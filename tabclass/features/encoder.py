@@ -1,7 +1,8 @@
 """Applying a list of fitted encodings to give one vector per row."""
 
 import operator
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Protocol
 
@@ -19,7 +20,7 @@ from tabclass.features.encodings import (
     TokenCounts,
 )
 from tabclass.functions.columns import column
-from tabclass.operators.dictionaries import check_policy
+from tabclass.operators.dictionaries import check_policy, with_index
 from tabclass.operators.screening import require_columns
 from tabclass.serialization import from_json, storable, to_json
 from tabclass.sources import files
@@ -55,7 +56,17 @@ class FeatureEncoder:
     @property
     def width(self) -> int:
         """The length of the vector."""
-        return len(self.slots)
+        return sum(encoding.n_slots for encoding in self.encodings)
+
+    @property
+    def scalar_slots(self) -> dict[int, Slot]:
+        """The slots that are no indicators or counts, by their place."""
+        slots, start = {}, 0
+        for encoding in self.encodings:
+            if isinstance(encoding, ScalarEncoding):
+                slots.update(enumerate(encoding.slots(), start))
+            start += encoding.n_slots
+        return slots
 
     @property
     def dictionary_sizes(self) -> dict[str, int]:
@@ -66,11 +77,26 @@ class FeatureEncoder:
             if isinstance(encoding, DictionaryEncoding)
         }
 
+    def with_indices(self, rows: DataFrame) -> DataFrame:
+        """Join the dictionary tables, if there are any and the rows lack their indices."""
+        for encoding in filter(_is_joined, self.encodings):
+            if encoding.index_column not in rows.columns:
+                entries = encoding.dictionary.read(rows.sparkSession)
+                rows = with_index(rows, entries, encoding.source, encoding.index_column)
+        return rows
+
+    def is_known(self, source: str) -> Column:
+        """For rows `with_indices`: whether fitting saw the value of a column."""
+        return ~next(e for e in self.encodings if e.source == source).is_invalid()
+
     def transform(self, rows: DataFrame, output: str = FEATURES) -> DataFrame:
-        """Add the vector to a batch or stream, without a shuffle. It is sparse where that pays."""
+        """Add the vector to a batch or stream. It is sparse where that pays.
+
+        Nothing is shuffled, unless a dictionary table is too large to broadcast.
+        """
         require_columns(rows, self.sources)
         kept = [column(name) for name in rows.columns if name != output]
-        rows = self._apply_policy(rows)
+        rows = self._apply_policy(self.with_indices(rows))
         parts, expressions, indicators = [], [], []
         for number, encoding in enumerate(self.encodings):
             part = f"_part_{number}"
@@ -81,7 +107,7 @@ class FeatureEncoder:
             elif isinstance(encoding, TokenCounts):
                 parts.append(part)
                 rows = encoding.add_counts(rows, part)
-            elif isinstance(encoding, IndicatorEncoding) and encoding.slots():
+            elif isinstance(encoding, IndicatorEncoding) and encoding.n_slots:
                 parts.append(part)
                 indicators.append(part)
                 expressions.append(_category_code(encoding, f"{part}_code"))
@@ -93,13 +119,30 @@ class FeatureEncoder:
         return rows.select(*kept, F.col("_vector").alias(output, metadata=self._metadata()))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the encodings to one JSON file."""
-        files.write_text(spark, path, to_json(self))
+        """Write the encodings to a JSON file, and copies of their dictionary tables next to it."""
+
+        def copy(number: int, encoding: DictionaryEncoding) -> str:
+            suffix = f".dictionaries/{number}"
+            encoding.dictionary.read(spark).write.parquet(path + suffix, mode="overwrite")
+            return suffix
+
+        files.write_text(spark, path, to_json(self._with_table_paths(copy)))
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "FeatureEncoder":
-        """Read what `save` wrote."""
-        return from_json(files.read_text(spark, path))
+        """Read what `save` wrote, also after its folder has been moved."""
+        saved = from_json(files.read_text(spark, path))
+        return saved._with_table_paths(lambda _, encoding: path + encoding.dictionary.path)
+
+    def _with_table_paths(
+        self, path_of: Callable[[int, DictionaryEncoding], str]
+    ) -> "FeatureEncoder":
+        encodings = list(self.encodings)
+        for number, encoding in enumerate(encodings):
+            if _is_joined(encoding):
+                dictionary = replace(encoding.dictionary, path=path_of(number, encoding))
+                encodings[number] = replace(encoding, dictionary=dictionary)
+        return replace(self, encodings=tuple(encodings))
 
     def _apply_policy(self, rows: DataFrame) -> DataFrame:
         if self.on_invalid == "keep":
@@ -114,13 +157,8 @@ class FeatureEncoder:
 
     def _metadata(self) -> dict:
         """Describe the scalar slots only. Metadata travels with tasks, and indicators are many."""
-        attributes, start = {}, 0
-        for encoding in self.encodings:
-            slots = encoding.slots()
-            if isinstance(encoding, ScalarEncoding):
-                attributes |= {start + i: _attribute(slot) for i, slot in enumerate(slots)}
-            start += len(slots)
-        return vector_metadata(start, attributes)
+        attributes = {place: _attribute(slot) for place, slot in self.scalar_slots.items()}
+        return vector_metadata(self.width, attributes)
 
 
 class FeatureSet(Protocol):
@@ -137,12 +175,16 @@ def fit_and_save(features: FeatureSet, rows: DataFrame, path: str) -> FeatureEnc
     return encoder
 
 
+def _is_joined(encoding: Encoding) -> bool:
+    return isinstance(encoding, DictionaryEncoding) and encoding.is_joined
+
+
 def _category_code(encoding: IndicatorEncoding, name: str) -> Column:
     """The input of the one-hot stage, whose last category sets no slot.
 
     Declaring the number of categories spares that stage a pass over the data.
     """
-    width = len(encoding.slots())
+    width = encoding.n_slots
     metadata = {"ml_attr": {"type": "nominal", "num_vals": width + 1}}
     return F.coalesce(encoding.hot_slot(), F.lit(width)).alias(name, metadata=metadata)
 

@@ -1,7 +1,7 @@
 """Fitted encodings of one column each.
 
 An encoding is a few numbers or names and the SQL expression that applies them. It is saved as
-JSON, needs no join, and works on streams as it does on tables.
+JSON and works on streams as it does on tables. Only a large dictionary needs a join.
 """
 
 import math
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tabclass.functions.columns import column, index_in, literal_array
 from tabclass.functions.times import CYCLE_PERIODS, cyclic_coordinates
+from tabclass.operators.dictionaries import Dictionary, StoredDictionary
 from tabclass.serialization import storable
 
 MISSING = "missing"
@@ -45,6 +46,11 @@ class Encoding(ABC):
     def slots(self) -> list[Slot]:
         """The slots that this encoding fills."""
 
+    @property
+    def n_slots(self) -> int:
+        """The number of slots."""
+        return len(self.slots())
+
     def is_invalid(self) -> Column:
         """Whether a value is one that a strict encoder refuses."""
         return F.lit(False)
@@ -122,12 +128,24 @@ class NumberCategories(ScalarEncoding):
 class DictionaryEncoding(Encoding):
     """An encoding of text by its place in a fitted `dictionary`."""
 
-    dictionary: tuple[str, ...]
+    dictionary: Dictionary
+
+    @property
+    def is_joined(self) -> bool:
+        """Whether the dictionary is a table, from which rows must first get `index_column`."""
+        return isinstance(self.dictionary, StoredDictionary)
+
+    @property
+    def index_column(self) -> str:
+        """The name under which `FeatureEncoder.with_indices` adds the index."""
+        return f"_index_of_{self.source}"
 
     def is_invalid(self) -> Column:
         return self._index().isNull()
 
     def _index(self) -> Column:
+        if self.is_joined:
+            return column(self.index_column).cast("int")
         text = column(self.source).cast("string")
         return index_in(literal_array(self.dictionary, "string"), text)
 
@@ -149,13 +167,24 @@ class TextIndex(DictionaryEncoding, ScalarEncoding):
 @storable
 @dataclass(frozen=True)
 class TextIndicators(DictionaryEncoding, IndicatorEncoding):
-    """One slot per dictionary value but the last, which, like unseen text, sets none."""
+    """One slot per dictionary value. Null, unseen text and, with `drop_last`, the last set none.
+
+    The slots of a dictionary table are named by index; `slot_table` has their values.
+    """
+
+    drop_last: bool = True
+
+    @property
+    def n_slots(self) -> int:
+        return max(len(self.dictionary) - self.drop_last, 0)
 
     def slots(self) -> list[Slot]:
-        return [Slot(self.source, value) for value in self.dictionary[:-1]]
+        if self.is_joined:
+            return [Slot(self.source, f"#{index}") for index in range(self.n_slots)]
+        return [Slot(self.source, value) for value in self.dictionary[: self.n_slots]]
 
     def hot_slot(self) -> Column:
-        return F.nullif(self._index(), F.lit(len(self.dictionary) - 1))
+        return F.nullif(self._index(), F.lit(self.n_slots))
 
 
 @storable

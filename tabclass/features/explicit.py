@@ -31,12 +31,16 @@ from tabclass.serialization import storable
 class OneHotFeatures:
     """Features for linear models and networks: min-max scaled numbers, then indicator blocks.
 
-    An ordinal value is its own index. Each block drops its last category.
+    An ordinal value is its own index. Each block drops its last category, except those of the
+    `optional` text columns, where it is null that sets no slot. An ordinal above `max_ordinal` is
+    an error, since every smaller number would get a slot too.
     """
 
     numeric: tuple[str, ...] = ()
     categorical: tuple[str, ...] = ()
     ordinal: tuple[str, ...] = ()
+    optional: tuple[str, ...] = ()
+    max_ordinal: int = 10_000
 
     @classmethod
     def for_roles(cls, roles: ColumnRoles) -> "OneHotFeatures":
@@ -44,19 +48,21 @@ class OneHotFeatures:
         return cls(numeric=roles.numeric, categorical=roles.categorical, ordinal=CALENDAR_COLUMNS)
 
     def fit(self, rows: DataFrame) -> FeatureEncoder:
-        """Learn all ranges and dictionaries in one scan."""
-        return self.from_summary(summarize(rows, self.categorical, (*self.numeric, *self.ordinal)))
+        """Learn all ranges and dictionaries in one scan, plus one per large dictionary."""
+        texts, numbers = (*self.categorical, *self.optional), (*self.numeric, *self.ordinal)
+        return self.from_summary(summarize(rows, texts, numbers))
 
     def from_summary(self, summary: TableSummary) -> FeatureEncoder:
         """The encoder for a table that has been summarized already."""
-        numbers = summary.numbers
+        numbers, dictionaries = summary.numbers, summary.dictionaries
         widths = {name: int(numbers[name].high or 0) for name in self.ordinal}
-        if any(width > MAX_EMBEDDED_VALUES for width in widths.values()):
-            raise ValueError(f"ordinal columns must hold small integers; their maxima are {widths}")
+        if any(width > self.max_ordinal for width in widths.values()):
+            raise ValueError(f"the ordinal columns reach {widths}; max_ordinal is {self.max_ordinal}")
         encodings = (
             *(ScaledNumber(name, numbers[name].low, numbers[name].high) for name in self.numeric),
-            *(TextIndicators(name, summary.dictionaries[name]) for name in self.categorical),
+            *(TextIndicators(name, dictionaries[name]) for name in self.categorical),
             *(NumberIndicators(name, width) for name, width in widths.items()),
+            *(TextIndicators(name, dictionaries[name], drop_last=False) for name in self.optional),
         )
         return FeatureEncoder(encodings)
 
@@ -82,7 +88,8 @@ class TreeFeatures:
 
     def fit(self, rows: DataFrame) -> FeatureEncoder:
         """Learn from one scan, plus one for each numeric column that may have few values."""
-        summary = summarize(rows, (*self.categorical, *self.ordinal), self.numeric)
+        max_embedded = max(self.max_categories, MAX_EMBEDDED_VALUES)
+        summary = summarize(rows, (*self.categorical, *self.ordinal), self.numeric, max_embedded)
         encodings: list[Encoding] = []
         for name in self.categorical:
             dictionary = summary.dictionaries[name]
@@ -95,7 +102,11 @@ class TreeFeatures:
                 found = distinct.take(self.max_categories + 1)
                 encodings.append(self._number_encoding(name, (number for (number,) in found)))
         for name in self.ordinal:
-            encodings.append(self._number_encoding(name, map(float, summary.dictionaries[name])))
+            dictionary = summary.dictionaries[name]
+            if len(dictionary) > self.max_categories:
+                encodings.append(RawNumber(name))
+            else:
+                encodings.append(self._number_encoding(name, map(float, dictionary)))
         return FeatureEncoder(tuple(encodings))
 
     def _number_encoding(self, name: str, distinct: Iterable[float]) -> Encoding:

@@ -1,12 +1,18 @@
 """Encoders and their vectors as plain tables, for people and tools that do not read vectors."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabclass.features.encoder import FEATURES, FeatureEncoder
-from tabclass.features.encodings import IndicatorEncoding, NumberCategories, ScalarEncoding
+from tabclass.features.encodings import (
+    IndicatorEncoding,
+    NumberCategories,
+    ScalarEncoding,
+    TextIndicators,
+)
 from tabclass.functions.columns import column
 from tabclass.functions.vectors import slot_value, stored_entries, vector_width
 from tabclass.runtime import report_table
@@ -14,12 +20,18 @@ from tabclass.runtime import report_table
 
 def slot_table(spark: SparkSession, encoder: FeatureEncoder) -> DataFrame:
     """One row per `slot`: its `source_column` and `source_value`, and the vector's `width`."""
-    slots = encoder.slots
-    return report_table(
-        spark,
-        [(i, slot.source_column, slot.source_value, len(slots)) for i, slot in enumerate(slots)],
-        "slot int, source_column string, source_value string, width int",
-    )
+    records, tables, start = [], [], 0
+    for encoding in encoder.encodings:
+        if isinstance(encoding, TextIndicators) and encoding.is_joined:
+            entries = encoding.dictionary.read(spark).where(F.col("value_index") < encoding.n_slots)
+            place = (F.col("value_index") + start).cast("int")
+            tables.append(entries.select(place, F.lit(encoding.source), "column_value"))
+        else:
+            places = enumerate(encoding.slots(), start)
+            records += [(i, slot.source_column, slot.source_value) for i, slot in places]
+        start += encoding.n_slots
+    listed = report_table(spark, records, "slot int, source_column string, source_value string")
+    return reduce(DataFrame.union, tables, listed).withColumn("width", F.lit(start))
 
 
 def category_table(spark: SparkSession, encoder: FeatureEncoder) -> DataFrame:
@@ -55,13 +67,13 @@ def hot_slots(rows: DataFrame, key: str, encoder: FeatureEncoder) -> DataFrame:
     blocks = [
         F.struct(
             F.lit(encoding.source).alias("column_name"),
-            F.lit(len(encoding.slots())).alias("width"),
+            F.lit(encoding.n_slots).alias("width"),
             encoding.hot_slot().alias("hot_slot"),
         )
         for encoding in encoder.encodings
         if isinstance(encoding, IndicatorEncoding)
     ]
-    return rows.select(column(key), F.inline(F.array(*blocks)))
+    return encoder.with_indices(rows).select(column(key), F.inline(F.array(*blocks)))
 
 
 def slot_values(encoded: DataFrame, key: str, n_always_shown: int = 0) -> DataFrame:

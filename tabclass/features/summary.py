@@ -4,11 +4,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabclass.functions.columns import column
-from tabclass.operators.dictionaries import MAX_EMBEDDED_VALUES, stack_as_text
+from tabclass.operators.dictionaries import (
+    MAX_EMBEDDED_VALUES,
+    Dictionary,
+    StoredDictionary,
+    stack_as_text,
+)
 
 _WHOLE_TABLE = "_whole_table"
 
@@ -25,7 +30,7 @@ class NumberSummary(NamedTuple):
 class TableSummary:
     """The dictionaries (as text, commonest first) and number summaries of a table's columns."""
 
-    dictionaries: dict[str, tuple[str, ...]]
+    dictionaries: dict[str, Dictionary]
     numbers: dict[str, NumberSummary]
 
 
@@ -33,12 +38,13 @@ def summarize(
     rows: DataFrame,
     counted: Sequence[str],
     measured: Sequence[str],
-    max_values: int = MAX_EMBEDDED_VALUES,
+    max_embedded: int = MAX_EMBEDDED_VALUES,
 ) -> TableSummary:
     """Summarize `counted` columns by their values and `measured` ones as numbers.
 
-    Fails if a counted column has more than `max_values` values. The distinct values of a measured
-    column are never shuffled: each sets one bit of a 64-bit mask, chosen by its hash.
+    A counted column with more than `max_embedded` values takes another scan and gets a dictionary
+    table. The distinct values of a measured column are never shuffled: each sets one bit of a
+    64-bit mask, chosen by its hash.
     """
     measures, merges = [], []
     for name in measured:
@@ -53,23 +59,24 @@ def summarize(
     combinations = rows.groupBy(*map(column, counted)).agg(F.count("*").alias("_n"), *measures)
     carried = combinations.columns[len(counted) :]
     whole = combinations.withColumn(_WHOLE_TABLE, F.lit(""))
+    # Spark applies the limit on this rank in every task, before it gathers a column's values.
+    by_frequency = Window.partitionBy("column_name").orderBy(F.desc("n_rows"), "column_value")
     entries = (
         stack_as_text(whole, [*counted, _WHOLE_TABLE], carried)
         .where(F.col("column_value").isNotNull())
         .groupBy("column_name", "column_value")
         .agg(F.sum("_n").alias("n_rows"), *merges)
-        .orderBy(F.desc("n_rows"), "column_value")
-        .take(len(counted) * max_values + 2)
+        .withColumn("rank", F.row_number().over(by_frequency))
+        .where(F.col("rank") <= max_embedded + 1)
+        .collect()
     )
+    entries.sort(key=lambda entry: entry.rank)
 
     dictionaries = {}
     for name in counted:
-        dictionaries[name] = tuple(e.column_value for e in entries if e.column_name == name)
-        if len(dictionaries[name]) > max_values:
-            raise ValueError(
-                f"{name!r} has more than {max_values} distinct values, too many to embed in a "
-                "model; index it with build_dictionaries or declare it as a pick list"
-            )
+        head = tuple(entry.column_value for entry in entries if entry.column_name == name)
+        is_whole = len(head) <= max_embedded
+        dictionaries[name] = head if is_whole else StoredDictionary.build(rows, name)
     totals = next((entry[3:] for entry in entries if entry.column_name == _WHOLE_TABLE), ())
     numbers = {name: _number_summary(*totals[3 * i : 3 * i + 3]) for i, name in enumerate(measured)}
     return TableSummary(dictionaries, numbers)

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,14 @@ def scratch_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """The name, with as many underscores added as make it differ, in any case, from the taken."""
+    taken = {other.lower() for other in taken}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def literal_array(values: Sequence, element_type: str) -> Column:
     """A constant array. It reaches the JVM in one call, where `F.lit` makes one per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -4,11 +4,16 @@ Spark's casts accept more than a data team should (`NaN`, `1d`, `2021`, zone suf
 pattern decides what is readable and the cast only converts it.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from tabclass.functions.columns import column
+from tabclass.functions.times import epoch_millis
+
+STANDARD_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _READABLE_TIME = rf"^ *+{_DATE}(?:[ T]\d\d:\d\d(?::\d\d)?)? *+\z"
@@ -17,6 +22,9 @@ _DECIMAL = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 # The usual form, which is quick to match and too short to overflow.
 _PLAIN_DECIMAL = r"^-?\d{1,300}+(?:\.\d*+)?\z"
 _INTEGER = r"^ *+[+-]?\d++ *+\z"
+_ZONE_LETTERS = frozenset("OVXZxz")
+# The first and last epoch millisecond of the years 1 to 9999.
+_MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
 
 def readable_time(text: Column) -> Column:
@@ -32,6 +40,16 @@ def standard_time(text: Column) -> Column:
     return F.when(text.rlike(_STANDARD_TIME), text.try_cast("timestamp_ntz"))
 
 
+def formatted_millis(text: Column, time_format: str) -> Column:
+    """Epoch milliseconds from text in one of Spark's datetime patterns; UTC if that has no zone."""
+    if time_format == STANDARD_FORMAT:
+        return epoch_millis(standard_time(text))
+    if _ZONE_LETTERS.isdisjoint(re.sub("'[^']*'", "", time_format)):
+        text, time_format = F.concat(text, F.lit("|Z")), f"{time_format}|X"
+    millis = F.unix_millis(F.try_to_timestamp(text, F.lit(time_format)))
+    return F.when(millis.between(*_MILLIS_RANGE), millis)
+
+
 def readable_number(text: Column) -> Column:
     """A finite double from a decimal with optional sign, exponent and surrounding spaces."""
     number = text.try_cast("double")

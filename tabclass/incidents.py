@@ -3,7 +3,7 @@
 The rest of the library knows nothing of incidents. Another data set needs only a module like this.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +29,7 @@ ROLES = ColumnRoles(
     categorical=("day_of_week", "pd_district"),
     numeric=("x", "y"),
 )
+ROLES_WITH_ADDRESS = replace(ROLES, optional=("address",))
 COORDINATE_RANGES = {"x": (-MAX_LONGITUDE, MAX_LONGITUDE), "y": (-MAX_LATITUDE, MAX_LATITUDE)}
 
 TIME = date_time("dates", name="date_time")
@@ -45,6 +46,15 @@ DECLARATIONS = FeatureSchema(
 )
 DECLARATIONS_WITH_ADDRESS = FeatureSchema("id", (*DECLARATIONS.features, free_text("address")))
 
+# A corner, or else the last word of the address, such as `ST` or `AV`.
+STREET_KIND = pick_list("address", name="street_kind").derived_by(
+    "if(contains(address, ' / '), 'corner', substring_index(trim(address), ' ', -1))"
+)
+TIME_IN_TWO_FORMATS = date_time("dates", "date_time", ["yyyy-MM-dd HH:mm:ss", "dd/MM/yyyy HH:mm"])
+DECLARATIONS_WITH_STREET_KIND = FeatureSchema(
+    "id", (TIME_IN_TWO_FORMATS, *DECLARATIONS.features[1:], STREET_KIND)
+)
+
 RECORD = (
     "dates string, category string, day_of_week string, pd_district string, "
     "x double NOT NULL, y double NOT NULL"
@@ -142,7 +152,8 @@ def scoring_rows(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
 
 
 def labelled_incidents(
-    spark: SparkSession, data_dir: str, holdout: Holdout = NO_HOLDOUT, *carry: str
+    spark: SparkSession, data_dir: str, holdout: Holdout = NO_HOLDOUT, roles: ColumnRoles = ROLES
 ) -> LabelledTable:
     """The complete labelled incidents, stored once for the fits that follow."""
-    return LabelledTable.store(training_rows(spark, data_dir, *carry), ROLES, holdout)
+    screened = roles.screen(INCIDENTS.read(spark, data_dir), labelled=True, carry=[roles.key])
+    return LabelledTable.store(screened.accepted, roles, holdout)

@@ -13,18 +13,19 @@ from pyspark.sql import functions as F
 
 from tabclass.functions.columns import column, literal_array
 from tabclass.operators.joins import lookup
-from tabclass.operators.labels import class_names_of, label_index
+from tabclass.operators.labels import class_names_of
 from tabclass.operators.metrics import metrics_from_cells
 from tabclass.operators.preparation import LABEL
 from tabclass.operators.splits import Folds, Holdout
 from tabclass.runtime import checkpointed, report_table, stored
 
 _CELL = "_cell"
+_CLASS_SIZE = "_class_size"
 
 
 def frequency_model(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     """From `n_rows` per group and `label`: every class's count and probability in every group."""
-    class_names = class_names_of(counts, weight="n_rows")
+    class_names = class_names_of(counts, weight="n_rows", max_classes=None)
     n_rows = F.zeroifnull(F.try_element_at("by_class", F.col("class_name")))
     classes = F.posexplode(literal_array(class_names, "string"))
     return (
@@ -39,7 +40,7 @@ def frequency_model(counts: DataFrame, group: Sequence[str]) -> DataFrame:
             "class_name",
             "class_index",
             n_rows.alias("n_rows"),
-            _smoothed(n_rows, F.col("n_group"), class_names).alias("probability"),
+            _smoothed(n_rows, F.col("n_group"), len(class_names)).alias("probability"),
         )
     )
 
@@ -53,7 +54,7 @@ def score_holdout(
             F.count("*").alias("n_rows"), F.count_if(~holdout.contains(key)).alias("n_fit")
         )
     )
-    scores = _score_cells(counts, group, class_names_of(counts, weight="n_rows"))
+    scores = _score_cells(counts, group, _class_sizes(counts, "n_rows"))
     # Arrays compare their nulls as equal, so with this join key null is a group like any other.
     group_key = F.array(*[column(name).cast("string") for name in (*group, LABEL)])
     scores = stored(scores.withColumn(_CELL, group_key).drop(*counts.columns))
@@ -90,9 +91,8 @@ def compare_groupings(
     )
     cells = counts.select("*", F.posexplode("per_fold").alias("fold", "n_rows"))
     cells = cells.withColumn("n_fit", F.col("n_training") - F.col("n_rows"))
-    class_names = class_names_of(counts, weight="n_all")
     validated = (
-        _score_cells(cells, ["candidate", "fold", *columns], class_names)
+        _score_cells(cells, ["candidate", "fold", *columns], _class_sizes(counts, "n_all"))
         .where(F.col("n_rows") > 0)
         .withColumn("loss", -F.col("n_rows") * F.log("label_probability"))
     )
@@ -117,22 +117,29 @@ def _grouped_by(group: Sequence[str], columns: Sequence[str]) -> Column:
     return reduce(operator.and_, matches, F.lit(True))
 
 
-def _smoothed(n_rows: Column, n_group: Column, class_names: Sequence[str]) -> Column:
-    return (n_rows + 1) / (n_group + len(class_names))
+def _smoothed(n_rows: Column, n_group: Column, n_classes: int) -> Column:
+    return (n_rows + 1) / (n_group + n_classes)
 
 
-def _score_cells(cells: DataFrame, group: Sequence[str], class_names: Sequence[str]) -> DataFrame:
-    """Add the columns of a scored table to counts `n_fit` per group and label."""
+def _class_sizes(counts: DataFrame, weight: str) -> DataFrame:
+    return stored(counts.groupBy(LABEL).agg(F.sum(weight).alias(_CLASS_SIZE)).dropna(subset=LABEL))
+
+
+def _score_cells(cells: DataFrame, group: Sequence[str], class_sizes: DataFrame) -> DataFrame:
+    """Add the columns of a scored table to counts `n_fit` per group and label.
+
+    Of classes that tie in a group, the commonest overall wins, and then the first by name.
+    """
+    tie_break = (-F.col(_CLASS_SIZE), LABEL)
+    n_classes, commonest = class_sizes.agg(F.count("*"), F.min(F.struct(*tie_break))[LABEL]).first()
     same_group = Window.partitionBy(*map(column, group))
     n_fit = F.col("n_fit")
     n_group, n_best = F.sum(n_fit).over(same_group), F.max(n_fit).over(same_group)
-    ranking = F.struct((-n_fit).alias("rarity"), label_index(class_names).alias("index"))
-    # In a group without training rows all classes tie, including those that have no cell.
-    likeliest = F.when(n_group > 0, F.min(ranking).over(same_group)["index"]).otherwise(0)
-    return cells.withColumns(
-        {
-            "predicted_label": F.get(literal_array(class_names, "string"), likeliest),
-            "predicted_probability": _smoothed(n_best, n_group, class_names),
-            "label_probability": _smoothed(n_fit, n_group, class_names),
-        }
-    )
+    likeliest = F.min(F.struct(-n_fit, *tie_break)).over(same_group)[LABEL]
+    added = {
+        # In a group without training rows all classes tie, including those that have no cell.
+        "predicted_label": F.when(n_group > 0, likeliest).otherwise(commonest),
+        "predicted_probability": _smoothed(n_best, n_group, n_classes),
+        "label_probability": _smoothed(n_fit, n_group, n_classes),
+    }
+    return lookup(cells, class_sizes, [LABEL]).withColumns(added).drop(_CLASS_SIZE)

@@ -63,6 +63,13 @@ def logistic(roles: ColumnRoles, **settings) -> Candidate:
     return Candidate("logistic", OneHotFeatures.for_roles(roles), LogisticRegression(**settings))
 
 
+def wide_logistic(roles: ColumnRoles, **settings) -> Candidate:
+    """As `logistic`, with one more indicator for every value of the optional columns."""
+    features = dataclasses.replace(OneHotFeatures.for_roles(roles), optional=roles.optional)
+    name = "_".join(["logistic", *roles.optional])
+    return Candidate(name, features, LogisticRegression(**settings))
+
+
 def standard_candidates(roles: ColumnRoles, seed: int = DEFAULT_SEED) -> list[Candidate]:
     """A shallow forest, a deep forest and a network trained by gradient descent."""
     indexed = TreeFeatures.for_roles(roles)

@@ -12,7 +12,7 @@ from tabclass.functions.columns import literal_array
 from tabclass.models.base import FittedModel, Learner
 from tabclass.models.candidates import Candidate
 from tabclass.models.examples import VECTOR, Examples, encode_examples
-from tabclass.operators.labels import class_names_of
+from tabclass.operators.labels import MAX_CLASSES, class_names_of
 from tabclass.operators.predictions import PROBABILITY, name_predictions
 from tabclass.operators.preparation import ColumnRoles
 from tabclass.operators.screening import Screened
@@ -27,13 +27,15 @@ class LabelledTable:
     """Prepared rows with a key and a `label`, stored once for all the fits that read them.
 
     The class names cover both sides of the `holdout`, so that every model of a run has the same
-    outputs. Nothing else is learned from the reserved side.
+    outputs. Nothing else is learned from the reserved side. Fits spread the rows over
+    `n_partitions`, which by default follows the number of rows and of cores.
     """
 
     rows: DataFrame
     inputs: ColumnRoles | FeatureSchema
     class_names: tuple[str, ...]
     holdout: Holdout = NO_HOLDOUT
+    n_partitions: int | None = None
 
     @classmethod
     def store(
@@ -42,10 +44,12 @@ class LabelledTable:
         inputs: ColumnRoles | FeatureSchema,
         holdout: Holdout = NO_HOLDOUT,
         path: str | None = None,
+        n_partitions: int | None = None,
+        max_classes: int | None = MAX_CLASSES,
     ) -> "LabelledTable":
         """Store prepared rows, by default in the shared folder, and find their classes."""
         rows = stored(prepared, path)
-        return cls(rows, inputs, class_names_of(rows), holdout)
+        return cls(rows, inputs, class_names_of(rows, None, max_classes), holdout, n_partitions)
 
     @property
     def training(self) -> DataFrame:
@@ -57,6 +61,11 @@ class LabelledTable:
         """The rows to evaluate on."""
         return self.holdout.split(self.rows, self.inputs.key)[1]
 
+    def examples(self, features: FeatureSet, rows: DataFrame, n_rows: int) -> Examples:
+        """Fit the features on some of the table's rows, and encode those rows."""
+        encoder = features.fit(rows)
+        return encode_examples(rows, encoder, self.class_names, n_rows, self.n_partitions)
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -72,12 +81,9 @@ class Classifier:
     def predict(self, prepared: DataFrame) -> DataFrame:
         """Add `probability` (one per class) and the columns of `name_predictions`.
 
-        This is a projection, with no shuffle and no Python, of a batch or a stream.
+        This runs no Python, and joins only large dictionaries, on a batch or a stream.
         """
-        return self.predict_encoded(self.encoder.transform(prepared, VECTOR))
-
-    def predict_encoded(self, encoded: DataFrame) -> DataFrame:
-        """As `predict`, for rows that several classifiers with this encoder share."""
+        encoded = self.encoder.transform(prepared, VECTOR)
         scored = self.model.add_probabilities(encoded, PROBABILITY).drop(VECTOR)
         if len(self.class_names) == 1:
             scored = scored.withColumn(PROBABILITY, F.array(F.lit(1.0)))
@@ -109,7 +115,7 @@ def fit_candidates(table: LabelledTable, candidates: Sequence[Candidate]) -> lis
     n_rows = training.count()
 
     def encode(features: FeatureSet) -> Examples:
-        return encode_examples(training, features.fit(training), table.class_names, n_rows)
+        return table.examples(features, training, n_rows)
 
     def fit(candidate: Candidate) -> Classifier:
         return fit_examples(table, examples[candidate.features], candidate.learner)

@@ -15,10 +15,8 @@ from tabclass.runtime import checkpointed
 TARGET = "_target"
 VECTOR = "_features"
 
-# The number of rows whose processing costs about as much as scheduling one more task.
-_ROWS_PER_TASK_OVERHEAD = 2_500
-# Below this, merging the results of several tasks takes longer than a pass over the rows.
-_MIN_ROWS_TO_SPREAD = 12_000
+# Fewer rows take less time than merging one more task's result, and more outgrow a task's memory.
+_MIN_PARTITION_ROWS = 25_000
 _MAX_PARTITION_ROWS = 1_000_000
 
 
@@ -28,42 +26,54 @@ class Examples:
 
     rows: DataFrame
     encoder: FeatureEncoder
-    n_rows: int
     n_classes: int
-    n_partitions: int
 
 
-def training_partitions(n_rows: int) -> int:
-    """How many partitions an iterative fit should have.
-
-    A pass costs about rows / partitions of work plus a fixed overhead per partition, which is
-    least at the square root. The cluster's size plays no part, so it does not alter the model.
-    """
-    balanced = math.sqrt(n_rows / _ROWS_PER_TASK_OVERHEAD)
-    return max(1, math.ceil(balanced), math.ceil(n_rows / _MAX_PARTITION_ROWS))
+def training_partitions(n_rows: int, n_cores: int) -> int:
+    """One partition per core, as far as that keeps partitions between the two row limits."""
+    worthwhile = min(n_cores, math.ceil(n_rows / _MIN_PARTITION_ROWS))
+    return max(worthwhile, math.ceil(n_rows / _MAX_PARTITION_ROWS))
 
 
 def encode_examples(
-    rows: DataFrame, encoder: FeatureEncoder, class_names: Sequence[str], n_rows: int | None = None
+    rows: DataFrame,
+    encoder: FeatureEncoder,
+    class_names: Sequence[str],
+    n_rows: int | None = None,
+    n_partitions: int | None = None,
 ) -> Examples:
     """Spread labelled rows evenly, encode them and checkpoint the result.
 
-    Round-robin spreads even a mass of identical rows. The checkpoint fixes the order on which
-    bootstrap samples depend, so a lost executor's partitions return as they were, and it keeps the
-    query plan out of the tasks of every iteration.
+    Bootstrap samples depend on the rows' order, which here follows from their content and
+    `n_partitions` alone; fix that number to get the same model on any cluster. The checkpoint
+    brings back a lost executor's partitions, and keeps the query plan out of every iteration.
     """
     n_rows = rows.count() if n_rows is None else n_rows
     if n_rows == 0:
         raise ValueError("there are no rows to train on")
-    n_partitions = training_partitions(n_rows)
-    predictors = [column(name) for name in encoder.sources]
-    rows = rows.select(label_index(class_names).alias(TARGET), *predictors)
-    if n_rows >= _MIN_ROWS_TO_SPREAD:
-        rows = rows.repartition(n_partitions)
-    ordered = rows.sortWithinPartitions(F.xxhash64(TARGET, *predictors))
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    rows = rows.select(label_index(class_names).alias(TARGET), *map(column, encoder.sources))
+    dealt = _dealt(encoder.with_indices(rows), n_partitions or training_partitions(n_rows, n_cores))
     # Declaring the classes keeps an output for any that these rows lack. Learners need two.
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(class_names))}}
-    encoded = encoder.transform(ordered, VECTOR).select(
+    encoded = encoder.transform(dealt, VECTOR).select(
         F.col(TARGET).cast("double").alias(TARGET, metadata=classes), VECTOR
     )
-    return Examples(checkpointed(encoded), encoder, n_rows, len(class_names), n_partitions)
+    return Examples(checkpointed(encoded), encoder, len(class_names))
+
+
+def _dealt(rows: DataFrame, n_partitions: int) -> DataFrame:
+    """Place each row by its hash, and its further copies in the following partitions in turn."""
+    n_copies, turn, digest = F.col("n_copies"), F.col("turn"), F.xxhash64("row")
+    partition = F.pmod(F.pmod(digest, n_partitions) + turn, n_partitions).cast("int")
+    return (
+        rows.groupBy(*map(column, rows.columns))
+        .agg(F.count("*").alias("_n_copies"))
+        .select(F.struct(*map(column, rows.columns)), "_n_copies")
+        .toDF("row", "n_copies")
+        .withColumn("turn", F.explode(F.sequence(F.lit(1), F.least(n_copies, F.lit(n_partitions)))))
+        .repartitionById(n_partitions, partition)
+        .withColumn("copy", F.explode(F.sequence(turn, n_copies, F.lit(n_partitions))))
+        .sortWithinPartitions(F.xxhash64("row", "copy"))
+        .select("row.*")
+    )

@@ -1,74 +1,50 @@
 """Random forests."""
 
-import math
-import random
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tabclass.models.base import DEFAULT_SEED, ESTIMATOR_COLUMNS, FittedModel, Learner, apply_stage
 from tabclass.models.examples import Examples
-from tabclass.runtime import map_concurrently
 from tabclass.serialization import storable
-from tabclass.sources import files
-
-# A partition should bring this many rows per possible leaf to be worth the statistics it sends.
-_ROWS_PER_LEAF = 8
-_DEEP = 10
-_MAX_GROVES = 6
 
 
 @dataclass(frozen=True)
 class ForestModel(FittedModel):
-    """The trees of one forest, held as one or more groves. Every tree has an equal vote."""
-
-    groves: tuple[RandomForestClassificationModel, ...]
+    """A trained forest. Every tree has an equal vote."""
 
-    @property
-    def n_trees(self) -> int:
-        """The number of trees in all groves."""
-        return sum(grove.getNumTrees for grove in self.groves)
+    forest: RandomForestClassificationModel
 
     @property
     def settings(self) -> str:
-        first = self.groves[0]
-        return f"trees={self.n_trees},depth={first.getMaxDepth()},bins={first.getMaxBins()}"
+        forest = self.forest
+        return f"trees={forest.getNumTrees},depth={forest.getMaxDepth()},bins={forest.getMaxBins()}"
 
     @property
     def size(self) -> int:
-        return sum(grove.totalNumNodes for grove in self.groves)
+        return self.forest.totalNumNodes
 
     def importances(self) -> list[float]:
         """Each slot's share of the Gini decrease, averaged over trees; zeros if none splits."""
-        total = sum(grove.getNumTrees * grove.featureImportances.toArray() for grove in self.groves)
-        return (total / (total.sum() or 1)).tolist()
+        return self.forest.featureImportances.toArray().tolist()
 
     def add_probabilities(self, encoded: DataFrame, output: str) -> DataFrame:
-        if len(self.groves) == 1:
-            return apply_stage(self.groves[0], encoded, output)
-        names = [f"_grove_{number}" for number in range(len(self.groves))]
-        votes = []
-        for grove, name in zip(self.groves, names, strict=True):
-            encoded = apply_stage(grove, encoded, name)
-            votes.append(_times(F.col(name), grove.getNumTrees))
-        total = reduce(lambda one, other: F.zip_with(one, other, lambda x, y: x + y), votes)
-        shares = F.transform(total, lambda n_votes: n_votes / self.n_trees)
-        return encoded.withColumn(output, shares).drop(*names)
+        return apply_stage(self.forest, encoded, output)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        def save_grove(number: int) -> None:
-            self.groves[number].write().session(spark).save(f"{path}/grove_{number}")
-
-        map_concurrently(spark, save_grove, range(len(self.groves)))
+        self.forest.write().session(spark).save(path)
 
 
 @storable
 @dataclass(frozen=True)
 class RandomForest(Learner):
-    """Gini trees on bootstrap samples. Of n slots, each split considers sqrt(n) random ones."""
+    """Gini trees on bootstrap samples. Of n slots, each split considers sqrt(n) random ones.
+
+    A pass over the rows splits as many nodes as have their statistics fit in `memory_mb` per task.
+    With `cache_node_ids` a row remembers its node, so that deep trees need not travel to the tasks,
+    and those ids are checkpointed every `checkpoint_interval` passes.
+    """
 
     family = "random_forest"
 
@@ -77,56 +53,37 @@ class RandomForest(Learner):
     bins: int = 40
     min_leaf_rows: int = 1
     seed: int = DEFAULT_SEED
+    memory_mb: int = 256
+    cache_node_ids: bool = True
+    checkpoint_interval: int = 10
 
     @property
     def relative_cost(self) -> float:
         return self.trees * self.depth**2 / 20
 
     def fit(self, examples: Examples) -> ForestModel:
-        """Train the forest, as several concurrent groves if its trees are large for the table.
-
-        Every partition sends split statistics for every open node. For deep trees on a modest
-        table that traffic outweighs the rows, so it is cheaper to use few partitions and to draw
-        the parallelism from the trees, which are independent of each other.
-        """
         self._check_bins(examples)
-        worthwhile = math.ceil(examples.n_rows / (_ROWS_PER_LEAF * 2**self.depth))
-        rows, n_groves = examples.rows, 1
-        large_trees = self.depth >= _DEEP and examples.n_rows >= 2**_DEEP
-        if large_trees and worthwhile <= examples.n_partitions:
-            rows, n_groves = rows.coalesce(max(2, worthwhile)), min(self.trees, _MAX_GROVES)
-        # Spark adds the partition number to a seed, so neighbouring seeds would share samples.
-        seeds = random.Random(self.seed).sample(range(2**62), n_groves)
-
-        def fit_grove(number: int) -> RandomForestClassificationModel:
-            return RandomForestClassifier(
-                numTrees=len(range(number, self.trees, n_groves)),
-                maxDepth=self.depth,
-                maxBins=self.bins,
-                minInstancesPerNode=self.min_leaf_rows,
-                featureSubsetStrategy="sqrt",
-                cacheNodeIds=large_trees,
-                seed=seeds[number],
-                **ESTIMATOR_COLUMNS,
-            ).fit(rows)
-
-        return ForestModel(tuple(map_concurrently(rows.sparkSession, fit_grove, range(n_groves))))
+        estimator = RandomForestClassifier(
+            numTrees=self.trees,
+            maxDepth=self.depth,
+            maxBins=self.bins,
+            minInstancesPerNode=self.min_leaf_rows,
+            featureSubsetStrategy="sqrt",
+            maxMemoryInMB=self.memory_mb,
+            cacheNodeIds=self.cache_node_ids,
+            checkpointInterval=self.checkpoint_interval,
+            seed=self.seed,
+            **ESTIMATOR_COLUMNS,
+        )
+        return ForestModel(estimator.fit(examples.rows))
 
     def load(self, spark: SparkSession, path: str) -> ForestModel:
-        def load_grove(name: str) -> RandomForestClassificationModel:
-            return RandomForestClassificationModel.read().session(spark).load(f"{path}/{name}")
-
-        names = files.folders_holding(spark, path, "metadata")
-        return ForestModel(tuple(map_concurrently(spark, load_grove, names)))
+        return ForestModel(RandomForestClassificationModel.read().session(spark).load(path))
 
     def _check_bins(self, examples: Examples) -> None:
-        for slot in examples.encoder.slots:
+        for slot in examples.encoder.scalar_slots.values():
             if (slot.n_categories or 0) > self.bins:
                 raise ValueError(
                     f"the categorical predictor {slot.name!r} needs {slot.n_categories} bins but "
                     f"the forest allows {self.bins}; raise bins or lower max_categories"
                 )
-
-
-def _times(numbers: Column, factor: int) -> Column:
-    return F.transform(numbers, lambda number: number * factor)

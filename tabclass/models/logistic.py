@@ -1,5 +1,6 @@
 """Multinomial logistic regression with an elastic-net penalty."""
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,6 +11,8 @@ from tabclass.models.base import ESTIMATOR_COLUMNS, FittedModel, Learner, apply_
 from tabclass.models.examples import Examples
 from tabclass.serialization import storable
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LogisticModel(FittedModel):
@@ -46,7 +49,11 @@ class LogisticModel(FittedModel):
 @storable
 @dataclass(frozen=True)
 class LogisticRegression(Learner):
-    """The `penalty` applies to standardized weights; `l1_share` of it is L1 and the rest L2."""
+    """The `penalty` applies to standardized weights; `l1_share` of it is L1 and the rest L2.
+
+    There are 8 bytes of weights per slot and class. Each task holds two copies of them, and the
+    solver, which runs where the job is submitted, about thirty.
+    """
 
     family = "logistic_regression"
 
@@ -59,17 +66,6 @@ class LogisticRegression(Learner):
     def relative_cost(self) -> float:
         return min(self.iterations, 60)
 
-    @property
-    def negligible_share(self) -> float:
-        """An indicator set in at most this share of the rows has weight 0 in every class.
-
-        For a share f, the slope of the mean loss in such a weight is below f in size. The L1 term
-        holds the weight at 0 against any slope up to l1 * sqrt(f * (1 - f)), the root being the
-        indicator's standard deviation. So it stays 0 whenever f <= l1^2 / (1 + l1^2).
-        """
-        l1 = self.penalty * self.l1_share
-        return l1**2 / (1 + l1**2)
-
     def fit(self, examples: Examples) -> LogisticModel:
         estimator = classification.LogisticRegression(
             family="multinomial",
@@ -79,7 +75,10 @@ class LogisticRegression(Learner):
             tol=self.tolerance,
             **ESTIMATOR_COLUMNS,
         )
-        return LogisticModel(estimator.fit(examples.rows))
+        regression = estimator.fit(examples.rows)
+        if regression.summary.totalIterations >= self.iterations:
+            logger.warning("%s used all its iterations without converging", self)
+        return LogisticModel(regression)
 
     def load(self, spark: SparkSession, path: str) -> LogisticModel:
         reader = classification.LogisticRegressionModel.read().session(spark)

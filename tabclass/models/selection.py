@@ -6,7 +6,9 @@ before it starts the next. Here every (candidate, fold) pair is a unit of work o
 
 import hashlib
 import logging
-from collections.abc import Sequence
+import threading
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from statistics import fmean, pstdev
 
@@ -16,10 +18,10 @@ from pyspark.sql import functions as F
 from tabclass.features.encoder import FeatureSet
 from tabclass.models.candidates import Candidate
 from tabclass.models.classifier import Classifier, LabelledTable, fit_candidate, fit_examples
-from tabclass.models.examples import VECTOR, Examples, encode_examples
-from tabclass.operators.metrics import Metrics, evaluate
+from tabclass.models.examples import Examples
+from tabclass.operators.metrics import Metrics, loss_cells, metrics_from_cells
 from tabclass.operators.splits import Folds
-from tabclass.runtime import checkpointed, map_concurrently, report_table, stored
+from tabclass.runtime import checkpointed, map_concurrently, report_table
 from tabclass.serialization import from_json, storable, to_json
 from tabclass.sources import files
 
@@ -27,7 +29,6 @@ logger = logging.getLogger(__name__)
 
 # The metrics that a search can select by, and the sign that makes a higher value better.
 METRIC_SIGNS = {"weighted_f1": 1, "accuracy": 1, "log_loss": -1}
-_FOLD = "_fold"
 
 
 @dataclass(frozen=True)
@@ -152,13 +153,11 @@ def cross_validate(
 
     missing = [trial for trial in trials if results[trial] is None]
     missing.sort(key=lambda trial: -trial[0].learner.relative_cost)
-    needed = list(dict.fromkeys((candidate.features, fold) for candidate, fold in missing))
-    encoded_folds = map_concurrently(spark, lambda pair: folded.encode(*pair), needed)
-    encoded = dict(zip(needed, encoded_folds, strict=True))
+    examples = _SharedExamples(folded, [(candidate.features, fold) for candidate, fold in missing])
 
     def run(trial: tuple[Candidate, int]) -> FoldResult:
         candidate, fold = trial
-        result = folded.validate(candidate, fold, encoded[candidate.features, fold])
+        result = folded.validate(candidate, fold, examples.take(candidate.features, fold))
         progress.save(candidate, result)
         logger.info("%s on fold %d: %s", candidate.name, fold, result.metrics)
         return result
@@ -178,22 +177,15 @@ def _distinct(candidates: Sequence[Candidate]) -> tuple[Candidate, ...]:
     return tuple(by_pipeline.values())
 
 
-@dataclass(frozen=True)
-class _EncodedFold:
-    """One fold's validation rows and the examples from the other folds, encoded alike."""
-
-    examples: Examples
-    validation: DataFrame
-
-
 class _FoldedRows:
-    """The training rows of a table, stored with their fold so that keys are hashed only once."""
+    """The training rows of a table, divided into folds by filters and not by copies."""
 
     def __init__(self, table: LabelledTable, folds: Folds) -> None:
         self.table = table
-        self.rows = stored(table.training.withColumn(_FOLD, folds.number(table.inputs.key)))
+        self.rows = table.training
+        self.fold = folds.number(table.inputs.key)
         checksum = F.sum(F.xxhash64("*").cast("decimal(38,0)")).cast("string")
-        census = sorted(self.rows.groupBy(_FOLD).agg(F.count("*"), checksum).collect())
+        census = sorted(self.rows.groupBy(self.fold).agg(F.count("*"), checksum).collect())
         self.sizes = {fold: n_rows for fold, n_rows, _ in census}
         if len(self.sizes) < 2:
             raise ValueError("too few training keys: at least two folds must have rows")
@@ -208,20 +200,37 @@ class _FoldedRows:
             return None
         return FoldResult(candidate.name, fold, self.n_fit(fold), Metrics(n_rows=0))
 
-    def encode(self, features: FeatureSet, fold: int) -> _EncodedFold:
-        others = self.rows.where(F.col(_FOLD) != fold)
-        encoder = features.fit(others)
-        return _EncodedFold(
-            encode_examples(others, encoder, self.table.class_names, self.n_fit(fold)),
-            encoder.transform(self.rows.where(F.col(_FOLD) == fold), VECTOR),
-        )
+    def encode(self, features: FeatureSet, fold: int) -> Examples:
+        return self.table.examples(features, self.rows.where(self.fold != fold), self.n_fit(fold))
 
-    def validate(self, candidate: Candidate, fold: int, encoded: _EncodedFold) -> FoldResult:
-        classifier = fit_examples(self.table, encoded.examples, candidate.learner)
-        scored = classifier.predict_encoded(encoded.validation)
+    def validate(self, candidate: Candidate, fold: int, examples: Examples) -> FoldResult:
+        classifier = fit_examples(self.table, examples, candidate.learner)
         # Without this cut, every later stage of the evaluation would carry the model along.
-        scored = checkpointed(scored.select("label", "predicted_label", "label_probability"))
-        return FoldResult(candidate.name, fold, self.n_fit(fold), evaluate(scored))
+        cells = checkpointed(loss_cells(classifier.predict(self.rows.where(self.fold == fold))))
+        metrics = Metrics(*metrics_from_cells(cells, ()).first())
+        return FoldResult(candidate.name, fold, self.n_fit(fold), metrics)
+
+
+class _SharedExamples:
+    """Encodes a fold when its first trial starts, and lets go of it when its last one has.
+
+    With `spark.cleaner.referenceTracking.cleanCheckpoints`, Spark then frees the checkpoint.
+    """
+
+    def __init__(self, folded: _FoldedRows, uses: Iterable[tuple[FeatureSet, int]]) -> None:
+        self.folded = folded
+        self.n_waiting = Counter(uses)
+        self.locks = {use: threading.Lock() for use in self.n_waiting}
+        self.held: dict[tuple[FeatureSet, int], Examples] = {}
+
+    def take(self, features: FeatureSet, fold: int) -> Examples:
+        use = features, fold
+        with self.locks[use]:
+            examples = self.held.pop(use, None) or self.folded.encode(features, fold)
+            self.n_waiting[use] -= 1
+            if self.n_waiting[use]:
+                self.held[use] = examples
+        return examples
 
 
 class _Progress:

@@ -1,23 +1,50 @@
 """Dictionaries that number a column's values: commonest first, ties by code point, from 0.
 
-A dictionary table has no size limit and is applied by a join. The in-memory form, which models
-embed, is always bounded.
+A dictionary table has no size limit and is applied by a join. One of up to `MAX_EMBEDDED_VALUES`
+can be a constant of the plan instead, which gives the same indices.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabclass.functions.columns import column
+from tabclass.functions.columns import column, scratch_name
 from tabclass.operators.joins import lookup
-from tabclass.runtime import checkpointed, report_table, stored
+from tabclass.runtime import checkpointed, new_work_folder, report_table, stored
+from tabclass.serialization import storable
 
-MAX_EMBEDDED_VALUES = 10_000
+MAX_EMBEDDED_VALUES = 64
 INVALID_POLICIES = ("error", "skip", "keep")
 
 
+@storable
+@dataclass(frozen=True)
+class StoredDictionary:
+    """Where the dictionary table of one column lies, and how many values it has."""
+
+    path: str
+    size: int
+
+    @classmethod
+    def build(cls, rows: DataFrame, name: str) -> "StoredDictionary":
+        """Number all values of a column, into the shared folder."""
+        path = new_work_folder(rows.sparkSession, "dictionary")
+        return cls(path, build_dictionaries(rows, [name], path).count())
+
+    def __len__(self) -> int:
+        return self.size
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table of `column_value` and `value_index`."""
+        return spark.read.schema("column_value string, value_index bigint").parquet(self.path)
+
+
+Dictionary = tuple[str, ...] | StoredDictionary
+
+
 def check_policy(on_invalid: str) -> None:
     """Reject a misspelt policy for null and unseen values."""
     if on_invalid not in INVALID_POLICIES:
@@ -88,21 +115,24 @@ def apply_dictionary(
     dictionary's size as its index (`keep`).
     """
     check_policy(on_invalid)
-    entries = dictionaries.where(F.col("column_name") == name).select(
-        F.col("column_value").alias("_value"), F.col("value_index").alias("_index")
-    )
-    joined = lookup(rows.withColumn("_value", column(name).cast("string")), entries, ["_value"])
-    index, known = F.col("_index"), F.col("_index").isNotNull()
+    entries, found = dictionaries.where(F.col("column_name") == name), scratch_name()
+    joined = with_index(rows, entries, name, found)
+    index, known = F.col(found), F.col(found).isNotNull()
     if on_invalid == "skip":
         joined = joined.where(known)
     elif on_invalid == "keep":
         index = F.coalesce(index, F.lit(entries.count()))
     else:
-        value = F.coalesce(F.col("_value"), F.lit("null"))
+        value = F.coalesce(column(name).cast("string"), F.lit("null"))
         index = F.coalesce(index, F.raise_error(F.concat(F.lit(f"unseen {name}: "), value)))
-    return joined.withColumns({f"{name}_index": index, f"{name}_known": known}).drop(
-        "_value", "_index"
-    )
+    return joined.withColumns({f"{name}_index": index, f"{name}_known": known}).drop(found)
+
+
+def with_index(rows: DataFrame, entries: DataFrame, name: str, output: str) -> DataFrame:
+    """Add the `value_index` that one column's entries give to `name`; null if they have none."""
+    key = scratch_name()
+    entries = entries.select(F.col("column_value").alias(key), F.col("value_index").alias(output))
+    return lookup(rows.withColumn(key, column(name).cast("string")), entries, [key]).drop(key)
 
 
 def commonest_values(

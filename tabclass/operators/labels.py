@@ -21,6 +21,8 @@ from tabclass.serialization import storable
 
 logger = logging.getLogger(__name__)
 
+MAX_CLASSES = 10_000
+
 
 @storable
 @dataclass(frozen=True)
@@ -33,12 +35,18 @@ class LabelCut:
     n_rows_cut: int
 
 
-def class_names_of(rows: DataFrame, weight: str | None = None) -> tuple[str, ...]:
+def class_names_of(
+    rows: DataFrame, weight: str | None = None, max_classes: int | None = MAX_CLASSES
+) -> tuple[str, ...]:
     """Every non-null `label`, commonest first; a name's place is its class index.
 
-    For rows that are already aggregated, `weight` names the column with their counts.
+    For rows that are already aggregated, `weight` names the column with their counts. A model has
+    to hold all its classes in memory, so more than `max_classes` (None: no limit) are an error.
     """
-    return tuple(label for label, _ in _commonest(_label_counts(rows, weight), None))
+    found = _commonest(_label_counts(rows, weight), max_classes and max_classes + 1)
+    if max_classes and len(found) > max_classes:
+        raise ValueError(f"more than {max_classes} classes; cut the rare ones or raise max_classes")
+    return tuple(label for label, _ in found)
 
 
 def cut_labels(rows: DataFrame, max_labels: int | None = 100, min_share: float = 0.0) -> LabelCut:
@@ -70,7 +78,7 @@ def cut_and_split(
     return rows_of_classes(rows, cut.class_names).withColumns(added), cut
 
 
-def index_labels(rows: DataFrame, max_embedded: int = 256) -> DataFrame:
+def index_labels(rows: DataFrame, max_embedded: int = MAX_EMBEDDED_VALUES) -> DataFrame:
     """The rows that have a `label`, with its `label_index` among all labels.
 
     Up to `max_embedded` labels are looked up in a constant array, and more through a join.
@@ -99,9 +107,5 @@ def _label_counts(rows: DataFrame, weight: str | None) -> DataFrame:
 
 
 def _commonest(counts: DataFrame, max_labels: int | None) -> list[Row]:
-    too_many = MAX_EMBEDDED_VALUES + 1
-    limit = too_many if max_labels is None else min(max_labels, too_many)
-    commonest = counts.orderBy(F.desc("n_rows"), LABEL).take(limit)
-    if len(commonest) == too_many:
-        raise ValueError(f"a model holds at most {MAX_EMBEDDED_VALUES} classes; cut the rare ones")
-    return commonest
+    ordered = counts.orderBy(F.desc("n_rows"), LABEL)
+    return ordered.collect() if max_labels is None else ordered.take(max_labels)

@@ -20,18 +20,25 @@ from tabclass.serialization import storable
 @storable
 @dataclass(frozen=True)
 class Metrics:
-    """The quality of predictions. The three measures are None if nothing was evaluated."""
+    """The quality of predictions. The three measures are None if nothing was evaluated.
+
+    `n_left_out` counts further rows that were not evaluated because the model lacks their label.
+    """
 
     n_rows: int
     accuracy: float | None = None
     weighted_f1: float | None = None
     log_loss: float | None = None
+    n_left_out: int = 0
 
     def __str__(self) -> str:
+        rows = f"{self.n_rows} rows"
+        if self.n_left_out:
+            rows += f" ({self.n_left_out} more have a label that the model lacks)"
         if self.accuracy is None:
-            return f"{self.n_rows} rows"
+            return rows
         return (
-            f"{self.n_rows} rows, accuracy {self.accuracy:.4f}, "
+            f"{rows}, accuracy {self.accuracy:.4f}, "
             f"weighted F1 {self.weighted_f1:.4f}, log loss {self.log_loss:.4f}"
         )
 
@@ -48,10 +55,14 @@ def evaluate(scored: DataFrame) -> Metrics:
 
 def metrics_by(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`n_rows`, `accuracy`, `weighted_f1` and `log_loss` per group; null is a group too."""
-    cells = scored.groupBy(*by, "label", "predicted_label").agg(
+    return metrics_from_cells(loss_cells(scored, by), by)
+
+
+def loss_cells(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`n_rows` and their summed `loss` per group, `label` and `predicted_label`."""
+    return scored.groupBy(*by, "label", "predicted_label").agg(
         F.count("*").alias("n_rows"), F.sum(surprise(F.col("label_probability"))).alias("loss")
     )
-    return metrics_from_cells(cells, by)
 
 
 def compare_models(scored: Mapping[str, DataFrame]) -> DataFrame:

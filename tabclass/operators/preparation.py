@@ -23,6 +23,7 @@ class ColumnRoles:
 
     A prepared row holds any carried columns, `label` (in training data), the categorical columns
     as they are, the numeric ones as doubles, and the `hour` and `month` of the time column.
+    `optional` columns, such as an address, follow as text; a row is complete without them.
     """
 
     key: str
@@ -30,12 +31,13 @@ class ColumnRoles:
     time: str
     categorical: Sequence[str] = ()
     numeric: Sequence[str] = ()
+    optional: Sequence[str] = ()
 
     def __post_init__(self) -> None:
-        for role in ("categorical", "numeric"):
+        for role in ("categorical", "numeric", "optional"):
             object.__setattr__(self, role, tuple(getattr(self, role)))
         for names in (
-            (self.key, self.label, self.time, *self.categorical, *self.numeric),
+            (self.key, self.label, self.time, *self.categorical, *self.numeric, *self.optional),
             (self.key, LABEL, *self.predictors),
         ):
             repeated = sorted({name for name in names if names.count(name) > 1})
@@ -45,35 +47,25 @@ class ColumnRoles:
     @property
     def predictors(self) -> tuple[str, ...]:
         """The predictor columns of a prepared row."""
-        return (*self.categorical, *self.numeric, *CALENDAR_COLUMNS)
+        return (*self.categorical, *self.numeric, *CALENDAR_COLUMNS, *self.optional)
 
     def prepare(self, raw: DataFrame, *, labelled: bool, carry: Sequence[str] = ()) -> DataFrame:
         """Prepare every row; what cannot be read becomes null."""
         require_columns(raw, carry)
         return self._arrange(cast_columns(raw, self.types(labelled)), labelled, carry)
 
-    def screen(
-        self,
-        raw: DataFrame,
-        *,
-        labelled: bool,
-        carry: Sequence[str] = (),
-        integer_key: bool = False,
-    ) -> Screened:
-        """Prepare the complete rows, and reject those with a null or unreadable role column.
-
-        With `integer_key`, the key is text too and must be readable as a 64-bit integer.
-        """
-        key_type = {self.key: "bigint"} if integer_key else {}
-        values = conversions(raw, key_type | self.types(labelled))
-        screened = screen(raw, {name: column(name) for name in carry} | values, list(values))
+    def screen(self, raw: DataFrame, *, labelled: bool, carry: Sequence[str] = ()) -> Screened:
+        """Prepare the complete rows, and reject those with a null or unreadable role column."""
+        values = conversions(raw, self.types(labelled))
+        required = [name for name in values if name not in self.optional]
+        screened = screen(raw, {name: column(name) for name in carry} | values, required)
         return Screened(self._arrange(screened.accepted, labelled, carry), screened.rejected)
 
     def types(self, labelled: bool) -> dict[str, str]:
         """The SQL type that each raw column needs for its role."""
         texts = (self.label, *self.categorical) if labelled else self.categorical
         types = dict.fromkeys(texts, "string") | dict.fromkeys(self.numeric, "double")
-        return {self.time: "timestamp_ntz"} | types
+        return {self.time: "timestamp_ntz"} | types | dict.fromkeys(self.optional, "string")
 
     def _arrange(self, converted: DataFrame, labelled: bool, carry: Sequence[str]) -> DataFrame:
         time = column(self.time)
@@ -83,6 +75,7 @@ class ColumnRoles:
             *map(column, (*self.categorical, *self.numeric)),
             F.hour(time).alias("hour"),
             F.month(time).alias("month"),
+            *map(column, self.optional),
         )
 
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabclass.functions.columns import column, evaluated_once
+from tabclass.functions.columns import column, evaluated_once, unused_name
 
 REASON = "reason"
 
@@ -40,7 +40,8 @@ def screen(rows: DataFrame, values: Mapping[str, Column], required: Sequence[str
     """Convert columns, and reject the rows in which a required one ends up null.
 
     `values` maps input columns to their converted form and makes up the accepted table. Rejected
-    rows keep their raw columns and get a reason such as `dates: unreadable; x: missing`.
+    rows keep their raw columns and get a reason such as `dates: unreadable; x: missing`. A raw
+    column that is itself called `reason` is kept there as `reason_`.
     """
     require_columns(rows, values)
     converted = [values[name].alias(f"_checked_{i}") for i, name in enumerate(required)]
@@ -48,19 +49,24 @@ def screen(rows: DataFrame, values: Mapping[str, Column], required: Sequence[str
     rows_checked = rows.select("*", evaluated_once(*converted)) if required else rows
 
     complete = F.lit(True)
-    faults = []
-    for name, value in checked.items():
+    for value in checked.values():
         complete &= value.isNotNull()
-        faults.append(
-            F.when(column(name).isNull(), f"{name}: missing").when(
-                value.isNull(), f"{name}: unreadable"
-            )
-        )
+    reason = describe_faults({name: (column(name), value) for name, value in checked.items()})
+    names = [unused_name(n, rows.columns) if n.lower() == REASON else n for n in rows.columns]
     return Screened(
         accepted=rows_checked.where(complete).select(
             *[checked.get(name, value).alias(name) for name, value in values.items()]
         ),
         rejected=rows_checked.where(~complete)
-        .withColumn(REASON, F.concat_ws("; ", *faults))
-        .drop(*checked.values()),
+        .select(*map(column, rows.columns), reason)
+        .toDF(*names, REASON),
     )
+
+
+def describe_faults(required: Mapping[str, tuple[Column, Column]]) -> Column:
+    """Which named values, each given raw and converted, are missing or unreadable; else null."""
+    faults = [
+        F.when(raw.isNull(), f"{name}: missing").when(value.isNull(), f"{name}: unreadable")
+        for name, (raw, value) in required.items()
+    ]
+    return F.nullif(F.concat_ws("; ", *faults), F.lit(""))

@@ -3,6 +3,7 @@
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabclass.features.declarations import FeatureSchema
 from tabclass.features.encoder import FEATURES
@@ -10,8 +11,9 @@ from tabclass.functions.columns import column
 from tabclass.models.classifier import Classifier
 from tabclass.models.store import load_classifier, save_classifier
 from tabclass.operators.labels import rows_of_classes
-from tabclass.operators.metrics import Metrics, evaluate
+from tabclass.operators.metrics import Metrics, loss_cells, metrics_from_cells
 from tabclass.operators.predictions import PREDICTION_COLUMNS
+from tabclass.operators.preparation import LABEL
 from tabclass.operators.splits import with_content_key
 from tabclass.plans.automatic import AutoSettings, auto_train
 from tabclass.plans.ingestion import read_source
@@ -44,7 +46,8 @@ def run_mode(
 
     - `train` selects and saves a model, and writes `report.json`. Only it needs the `schema`.
     - `features` and `score` write a `table` of feature vectors or of predictions.
-    - `evaluate` writes `metrics.json` for the rows that the model's own holdout reserves.
+    - `evaluate` writes `metrics.json` for the rows that the model's own holdout reserves. Those
+      with a label that the model lacks are only counted, as `n_left_out`.
 
     The result counts the rows trained on, written or evaluated; only `evaluate` has measures.
     """
@@ -80,6 +83,7 @@ def _train(
         model.leaderboard,
         f"{folder}/{REPORT}",
         label_cut=model.cut,
+        n_unread_times=model.n_unread_times,
         model_path=model_path,
     )
     return model.table.training.count()
@@ -88,6 +92,9 @@ def _train(
 def _evaluate(classifier: Classifier, raw: DataFrame, folder: str) -> Metrics:
     reserved = raw.where(classifier.holdout.contains(classifier.inputs.key))
     scored = classifier.score(reserved, labelled=True).accepted
-    metrics = evaluate(rows_of_classes(scored, classifier.class_names))
+    cells = stored(loss_cells(scored.dropna(subset=LABEL)))
+    known = metrics_from_cells(rows_of_classes(cells, classifier.class_names), ()).first()
+    (n_labelled,) = cells.agg(F.zeroifnull(F.sum("n_rows"))).first()
+    metrics = Metrics(*known, n_left_out=n_labelled - known.n_rows)
     files.write_text(raw.sparkSession, f"{folder}/metrics.json", to_json(metrics))
     return metrics

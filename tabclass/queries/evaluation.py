@@ -15,7 +15,7 @@ from tabclass.incidents import PREDICTION_LOG, SAVED_MODELS
 from tabclass.operators import metrics
 from tabclass.operators.predictions import PROBABILITY, decode_log, evaluable
 from tabclass.operators.preparation import LABEL
-from tabclass.plans.scoring import export_logged_probabilities, read_probability_cells
+from tabclass.plans.scoring import export_blend, export_logged_probabilities, read_probability_cells
 from tabclass.runtime import map_concurrently, new_work_folder, report_table
 
 MODEL_KEY = "model_id"
@@ -44,6 +44,14 @@ def probability_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, tables, report_table(spark, [], columns))
 
 
+def blend_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export each incident's mean probabilities over the models that scored it; return the cells."""
+    path = new_work_folder(spark, "blend")
+    log, models = PREDICTION_LOG.read(spark, data_dir), SAVED_MODELS.read(spark, data_dir)
+    export_blend(log, models, "incident_id", MODEL_KEY, ("scored_at", "score_id"), path)
+    return read_probability_cells(spark, path).drop("class_index")
+
+
 def weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's weighted F1, by which models are selected, and 1 minus it as the test error."""
     by_model = metrics.metrics_by(_scored(spark, data_dir), [MODEL_KEY])

@@ -116,3 +116,14 @@ SELECT model_id, least(9, floor(10 * confidence))::INT AS confidence_bin, count(
 FROM scored
 GROUP BY model_id, confidence_bin
 """
+
+BLENDED_PROBABILITIES = f"""
+WITH {_CELLS},
+latest AS (
+    SELECT incident_id, score_id FROM prediction_log SEMI JOIN cells USING (score_id)
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY incident_id, model_id ORDER BY scored_at DESC, score_id DESC)),
+classes AS (SELECT DISTINCT unnest(class_names) AS class_name FROM saved_models)
+SELECT incident_id AS id, class_name, avg(coalesce(p, 0)) AS probability
+FROM latest CROSS JOIN classes LEFT JOIN cells USING (score_id, class_name)
+GROUP BY ALL"""

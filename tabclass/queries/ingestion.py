@@ -1,15 +1,12 @@
 """Loading the three kinds of incident CSV export.
 
-These jobs read a folder of CSV files and not a data folder. Each replaces the `table` and the
-`quarantine` under its output folder, and returns the table.
+These jobs read a folder of CSV files and not a data folder. Each replaces the `lines` and the
+`quarantine` under its output folder, and returns the loaded rows.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tabclass.incidents import HEADERLESS_CSV, RECORD, SCORING_CSV, SCORING_RECORD, TRAINING_CSV
-from tabclass.operators.preparation import conform
 from tabclass.plans.ingestion import load_csv
 from tabclass.sources.csv_input import CsvFiles
 
@@ -21,11 +18,9 @@ def load_training_csv(spark: SparkSession, csv_path: str, output_folder: str) ->
 
 def load_scoring_csv(spark: SparkSession, csv_path: str, output_folder: str) -> DataFrame:
     """Unlabelled files with a header. An unreadable id or coordinate becomes null."""
-    convert = partial(conform, record=SCORING_RECORD)
-    return load_csv(spark, CsvFiles(csv_path, SCORING_CSV), output_folder, convert)
+    return load_csv(spark, CsvFiles(csv_path, SCORING_CSV), output_folder, SCORING_RECORD)
 
 
 def load_headerless_csv(spark: SparkSession, csv_path: str, output_folder: str) -> DataFrame:
     """Six-field records without a header. Those with an unreadable coordinate are quarantined."""
-    convert = partial(conform, record=RECORD)
-    return load_csv(spark, CsvFiles(csv_path, HEADERLESS_CSV), output_folder, convert)
+    return load_csv(spark, CsvFiles(csv_path, HEADERLESS_CSV), output_folder, RECORD)

@@ -6,14 +6,21 @@ from pyspark.sql import functions as F
 from tabclass.functions.parsing import readable_number
 from tabclass.incidents import (
     COORDINATE_RANGES,
+    HEADERLESS_CSV,
+    HEADERLESS_LINES,
     INCIDENTS,
     ROLES,
+    SCORING_CSV,
     SCORING_INCIDENTS,
+    SCORING_LINES,
+    TRAINING_CSV,
+    TRAINING_LINES,
     Table,
     scoring_rows,
     training_rows,
 )
 from tabclass.models.forest import RandomForest
+from tabclass.operators.association import label_association
 from tabclass.operators.dictionaries import cardinalities
 from tabclass.operators.preparation import CALENDAR_COLUMNS
 from tabclass.operators.profiling import count_faults, drift, unseen_values
@@ -23,6 +30,8 @@ from tabclass.operators.sketches import (
     estimate_cardinalities,
     frequent_values,
 )
+from tabclass.plans.line_audit import audit_lines, line_outcomes
+from tabclass.runtime import new_work_folder
 
 
 def input_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +45,27 @@ def input_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(INCIDENTS, labelled=True).unionByName(report(SCORING_INCIDENTS, labelled=False))
 
 
+def rejected_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of every line of the three CSV exports, and why the rejected ones are."""
+    exports = [
+        (TRAINING_LINES, TRAINING_CSV, ()),
+        (SCORING_LINES, SCORING_CSV, ()),
+        (HEADERLESS_LINES, HEADERLESS_CSV, ROLES.numeric),
+    ]
+    outcomes = {
+        table.name: line_outcomes(table.read(spark, data_dir), layout, coordinates)
+        for table, layout, coordinates in exports
+    }
+    return audit_lines(outcomes, new_work_folder(spark, "audit"))
+
+
+def predictor_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each categorical column goes with the category, up to giving it away."""
+    further = ("descript", "resolution", "address")
+    rows = ROLES.prepare(INCIDENTS.read(spark, data_dir), labelled=True, carry=further)
+    return label_association(rows, (*further, *ROLES.categorical, *CALENDAR_COLUMNS))
+
+
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows training and scoring would set aside for each combination of faults."""
 

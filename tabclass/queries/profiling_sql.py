@@ -1,9 +1,20 @@
 """What the exact queries of `profiling` return."""
 
-from tabclass.queries.shared_sql import SCORING, TRAINING, readable_number, readable_time, stacked
+from tabclass.incidents import HEADERLESS_CSV, SCORING_CSV, TRAINING_CSV
+from tabclass.queries.shared_sql import (
+    SCORING,
+    TRAINING,
+    csv_records,
+    parsed,
+    readable_number,
+    readable_time,
+    stacked,
+)
+from tabclass.sources.csv_input import CsvLayout
 
 _MODEL_COLUMNS = ("dates", "day_of_week", "pd_district", "x", "y")
 _DISCRETE = ("day_of_week", "pd_district", "hour", "month")
+_SCREENED = ("descript", "resolution", "address", *_DISCRETE)
 
 
 def _faults(table: str, name: str) -> str:
@@ -87,3 +98,54 @@ CARDINALITIES = " UNION ALL ".join(
         count(*) - count({name}) AS n_null FROM incidents"""
     for name in ("category", "day_of_week", "pd_district", "address")
 )
+
+LABEL_ASSOCIATIONS = f"""
+WITH labelled AS (SELECT * FROM {parsed("incidents")} WHERE category IS NOT NULL),
+observed AS (
+    SELECT column_name, column_value, category, count(*) AS n
+    FROM {stacked("labelled", *_SCREENED)} GROUP BY ALL),
+classes AS (SELECT category, count(*) / sum(count(*)) OVER () AS share FROM labelled GROUP BY 1),
+expected AS (
+    SELECT column_name, column_value, category, n * share AS e
+    FROM (SELECT column_name, column_value, sum(n) AS n FROM observed GROUP BY ALL), classes),
+sums AS (
+    SELECT expected.column_name, sum((coalesce(n, 0) - e) ** 2 / e) AS total,
+        count(*) // count(DISTINCT expected.category) AS n_values
+    FROM expected LEFT JOIN observed
+        ON expected.column_name = observed.column_name AND expected.category = observed.category
+        AND expected.column_value IS NOT DISTINCT FROM observed.column_value
+    GROUP BY 1),
+sizes AS (
+    SELECT column_name, (SELECT count(*) FROM labelled) AS n_rows, total,
+        coalesce(n_values, 0) AS n_values, (SELECT count(*) FROM classes) AS n_classes
+    FROM (SELECT unnest({list(_SCREENED)}) AS column_name) LEFT JOIN sums USING (column_name))
+SELECT column_name, n_rows, n_values, n_classes, if(m > 1, total, 0.0) AS chi_square,
+    if(m > 1, sqrt(total / (n_rows * (m - 1))), 0.0) AS cramers_v
+FROM (SELECT *, least(n_values, n_classes) AS m FROM sizes)"""
+
+
+def _line_faults(table: str, layout: CsvLayout, has_coordinates: str = "true") -> str:
+    field, n_fields = """("([^"]|"")*"|[^",]*)""", len(layout.columns)
+    n_commas = """length(regexp_replace(line_text, '"[^"]*"|[^,]', '', 'g'))"""
+    return f"""
+    SELECT '{table}' AS table_name, file_name, line_no, line_text, CASE
+        WHEN line_no = 1 AND {layout.header is not None} THEN 'header'
+        WHEN line_text = '' THEN 'empty'
+        WHEN NOT regexp_full_match(line_text, '{field}(,{field})*') THEN 'bad_quoting'
+        WHEN {n_commas} + 1 < {n_fields} THEN 'too_few_fields'
+        WHEN {n_commas} + 1 > {n_fields} THEN 'too_many_fields'
+        WHEN NOT ({has_coordinates}) THEN 'bad_coordinate'
+        ELSE 'loaded' END AS finding
+    FROM {table} LEFT JOIN {csv_records(table, layout)} USING (file_name, line_no)"""
+
+
+_HAS_COORDINATES = " AND ".join(f"{readable_number(name)} IS NOT NULL" for name in "xy")
+
+LINE_OUTCOMES = f"""
+SELECT table_name, file_name, line_no, if(is_fault, 'rejected', finding) AS outcome,
+    if(is_fault, finding, NULL) AS reason, if(is_fault, line_text, NULL) AS line_text
+FROM (
+    SELECT *, finding NOT IN ('header', 'empty', 'loaded') AS is_fault
+    FROM ({_line_faults("training_lines", TRAINING_CSV)}
+        UNION ALL {_line_faults("scoring_lines", SCORING_CSV)}
+        UNION ALL {_line_faults("headerless_lines", HEADERLESS_CSV, _HAS_COORDINATES)}))"""

@@ -6,12 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabclass.operators.preparation import ColumnRoles
 from tabclass.operators.screening import Screened
-from tabclass.sources.csv_input import FILE_NAME, CsvLayout, split_lines
+from tabclass.sources.csv_input import FILE_NAME, LINE_NUMBER, CsvLayout, split_lines
 from tabclass.sources.keyed_table import KeyedTable, as_first_version
 from tabclass.streaming.batches import start_batches, start_screened_append
 
-LINE_NUMBER = "line_no"
-
 
 def start_line_ingestion(
     lines: DataFrame,

@@ -87,12 +87,13 @@ def test_all_forms_of_a_dictionary_break_ties_by_code_point(table):
     assert dictionaries.commonest_values(rows, ["v"], top_k=5, min_count=2) == {"v": ("z",)}
 
 
-def test_a_large_dictionary_has_no_gaps_but_cannot_be_embedded(skewed):
+def test_a_large_dictionary_has_no_gaps_and_stays_a_table(spark, skewed):
     built = dictionaries.build_dictionaries(skewed, ["id", "key"]).where("column_name = 'key'")
     expected = ["0", *sorted(map(str, range(2, 24_000, 3)))]
     assert_same_rows(built.select("value_index", "column_value"), enumerate(expected))
-    with pytest.raises(ValueError, match="more than 100 distinct"):
-        summarize(skewed, ["key"], [], max_values=100)
+    summarized = summarize(skewed, ["key"], []).dictionaries["key"]
+    assert len(summarized) == len(expected)
+    assert_same_rows(summarized.read(spark), built.select("column_value", "value_index"))
 
 
 def test_null_and_unseen_values_are_kept_skipped_or_refused(table):

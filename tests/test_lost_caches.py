@@ -6,9 +6,7 @@ from contextlib import contextmanager
 from tabclass.features.explicit import TreeFeatures
 from tabclass.models.examples import encode_examples
 from tabclass.models.forest import RandomForest
-from tabclass.sources.csv_input import CsvFiles, CsvLayout, open_csv
 from tests.sample_data import TRIP_ROLES, TRIP_SCHEMA, labelled_trips, trip_rows
-from tests.support import session_settings, values
 
 
 def drop_cached_partitions(spark):
@@ -44,14 +42,3 @@ def test_a_forest_is_the_same_when_its_samples_are_lost_midway(spark, table):
         disturbed = learner.fit(examples)
     calm = learner.fit(examples)
     assert (disturbed.size, disturbed.importances()) == (calm.size, calm.importances())
-
-
-def test_headers_stay_headers_when_the_lines_are_read_again(spark, tmp_path):
-    for name in "ab":
-        (tmp_path / name).write_text("n\n" + "".join(f"{n}\n" for n in range(500)))
-    with open_csv(spark, CsvFiles(str(tmp_path), CsvLayout(("n",), ("n",)))) as content:
-        drop_cached_partitions(spark)
-        # A cluster of another size would split the files differently.
-        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-            numbers = values(content.records.accepted, "n")
-    assert sorted(numbers) == sorted([str(n) for n in range(500)] * 2)

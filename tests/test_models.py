@@ -2,28 +2,25 @@
 
 import dataclasses
 import re
+import shutil
 from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabclass.features.encoder import FeatureEncoder
-from tabclass.features.encodings import NumberIndicators
-from tabclass.features.explicit import OneHotFeatures, TreeFeatures
+from tabclass.features.explicit import TreeFeatures
 from tabclass.models import inspection
-from tabclass.models.candidates import forest, logistic, perceptron
-from tabclass.models.classifier import fit_candidate, fit_candidates, fit_examples
+from tabclass.models.candidates import forest, logistic, perceptron, wide_logistic
+from tabclass.models.classifier import LabelledTable, fit_candidate, fit_candidates
 from tabclass.models.examples import encode_examples, training_partitions
-from tabclass.models.logistic import LogisticRegression
 from tabclass.models.store import find_classifier, load_classifier, save_classifier
-from tabclass.models.wide import WideClassifier, fit_wide_logistic
-from tabclass.operators.dictionaries import apply_dictionary
 from tabclass.operators.metrics import evaluate
 from tabclass.operators.splits import Holdout
+from tabclass.plans.scoring import read_probability_cells, score_to_csv
 from tests import brute_force
 from tests.sample_data import TRIP_ROLES, TRIP_SCHEMA, labelled_trips, trip_rows
-from tests.support import physical_plan, values
+from tests.support import assert_same_rows, physical_plan, values
 
 CANDIDATES = {
     "shallow": forest(TRIP_ROLES, trees=10),
@@ -89,8 +86,8 @@ def test_the_newest_complete_save_is_loaded(spark, fitted, tmp_path):
 
 def test_a_deep_forest_has_all_its_trees_and_they_differ(fitted):
     model = fitted["deep"].model
-    assert len(model.groves) > 1 and model.settings == "trees=12,depth=12,bins=40"
-    shapes = {t.toDebugString.split("\n", 1)[1] for grove in model.groves for t in grove.trees}
+    assert model.settings == "trees=12,depth=12,bins=40"
+    shapes = {tree.toDebugString.split("\n", 1)[1] for tree in model.forest.trees}
     assert len(shapes) > 8
     zone, km, hour, month = model.importances()
     assert min(zone, km) > max(hour, month) and zone + km + hour + month == pytest.approx(1)
@@ -145,40 +142,50 @@ def test_exported_weights_reproduce_the_network(spark, fitted, trip_table):
 
 
 def test_the_loss_history_holds_the_mean_loss_at_the_start_of_each_iteration(trip_table):
-    steps = [perceptron(TRIP_ROLES, solver="gd", iterations=n, step_size=0.5) for n in (2, 3)]
+    settings = {"solver": "gd", "step_size": 0.5, "block_rows": trip_table.training.count()}
+    steps = [perceptron(TRIP_ROLES, iterations=n, **settings) for n in (2, 3)]
     after_two, after_three = fit_candidates(trip_table, steps)
     history = after_three.model.loss_history()
     assert len(history) == 3
     loss = evaluate(after_two.predict(trip_table.training)).log_loss
-    assert history[2] == pytest.approx(loss, rel=1e-3)
+    assert history[2] == pytest.approx(loss, rel=1e-9)
 
 
-def test_leaving_out_rare_values_does_not_change_the_wide_regression(spark, trips, tmp_path):
-    stop = F.when(F.col("trip") % 2 == 0, F.col("mode")).otherwise(F.col("trip").cast("string"))
-    rows = labelled_trips(trips.withColumn("stop", stop), "stop")
-    features = OneHotFeatures(numeric=("km",), categorical=("zone",))
-    learner = LogisticRegression(penalty=0.07, tolerance=1e-10)
-    wide = fit_wide_logistic(rows, features, "stop", learner, f"{tmp_path}/stops")
+def test_every_optional_value_has_a_slot_and_is_saved_with_the_model(spark, table, tmp_path):
+    roles, trip = dataclasses.replace(TRIP_ROLES, optional=("stop",)), F.col("trip")
+    stop = F.when(trip % 3 == 0, F.col("mode")).when(trip % 3 == 1, trip.cast("string"))
+    raw = table(TRIP_SCHEMA, trip_rows(18_000)).withColumn("stop", stop)
+    rows = LabelledTable.store(roles.screen(raw, labelled=True, carry=["trip"]).accepted, roles)
+    narrow, wide = fit_candidates(rows, [make(roles, iterations=10) for make in (logistic, wide_logistic)])
+    assert wide.model.weights().shape[1] == wide.encoder.width == narrow.encoder.width + 3 + 6000
 
-    every_value = NumberIndicators("stop_index", wide.dictionary.count())
-    encoder = FeatureEncoder((*features.fit(rows.training).encodings, every_value))
-    indexed = apply_dictionary(rows.training, wide.dictionary, "stop")
-    full = fit_examples(rows, encode_examples(indexed, encoder, rows.class_names), learner)
+    path = save_classifier(spark, wide, f"{tmp_path}/models")
+    moved = shutil.copytree(path, f"{tmp_path}/moved")
+    assert load_classifier(spark, moved).encoder.encodings[-1].dictionary.path.startswith(moved)
+    unseen = raw.where(trip < 30).drop("mode").replace("1", "never seen", "stop")
+    score_to_csv(unseen, moved, f"{tmp_path}/out", f"{tmp_path}/quarantine")
+    expected = wide.score(unseen).accepted.select("trip", F.posexplode("probability"))
+    assert_same_rows(read_probability_cells(spark, f"{tmp_path}/out").drop("class_name"), expected)
+    assert expected.count() == 30 * 3
 
-    width = wide.classifier.encoder.width
-    assert width == 6 and encoder.width > 200
-    shared, left_out = np.hsplit(full.model.weights(), [width])
-    assert not left_out.any()
-    assert wide.classifier.model.weights() == pytest.approx(shared, abs=5e-3)
-    path = save_classifier(spark, wide.classifier, str(tmp_path))
-    scored = WideClassifier.load(spark, path, f"{tmp_path}/stops").predict(rows.reserved).collect()
-    assert scored == wide.predict(rows.reserved).collect()
-    assert all(row.stop_known == (row.trip % 2 == 0) for row in scored)
+
+def test_a_model_does_not_depend_on_how_its_rows_are_stored(table, trips):
+    raw, scores = table(TRIP_SCHEMA, trip_rows(20_000) * 2), []
+    for n_files in (1, 3):
+        rows = labelled_trips(raw.repartition(n_files))
+        assert len(rows.rows.inputFiles()) == n_files
+        scores.append(fit_candidate(rows, CANDIDATES["shallow"]).score(trips).accepted.collect())
+    assert scores[0] == scores[1]
 
 
 def test_identical_rows_are_spread_evenly_for_training(spark):
-    copies = spark.range(40_000).select(F.lit("a").alias("label"), F.lit(1.0).alias("x"))
-    examples = encode_examples(copies, TreeFeatures(numeric=("x",)).fit(copies), ["a"])
+    copies = spark.range(40_002).select(F.lit("a").alias("label"), F.lit(1.0).alias("x"))
+    encoder = TreeFeatures(numeric=("x",)).fit(copies)
+    examples = encode_examples(copies, encoder, ["a"], n_partitions=4)
     sizes = values(examples.rows.groupBy(F.spark_partition_id()).count(), "count")
-    assert sizes == pytest.approx([10_000] * 4, abs=50)
-    assert training_partitions(10**12) == 10**6
+    assert sorted(sizes) == [10_000, 10_000, 10_001, 10_001]
+
+
+def test_training_uses_the_cores_that_its_rows_are_worth():
+    by_rows = [training_partitions(n_rows, n_cores=4000) for n_rows in (1, 10**6, 10**8, 10**12)]
+    assert by_rows == [1, 40, 4000, 10**6]

@@ -1,6 +1,7 @@
 """The batch jobs and their commands, end to end on a small data set of trips."""
 
 import csv
+import dataclasses
 import gzip
 import json
 
@@ -10,8 +11,11 @@ from pyspark.sql import functions as F
 from tabclass import cli
 from tabclass.features.automatic import AutoFeatures
 from tabclass.features.declarations import FeatureSchema, date_time, pick_list, response
-from tabclass.models.candidates import Candidate, forest
+from tabclass.models.candidates import Candidate, forest, perceptron
+from tabclass.models.classifier import fit_candidate
 from tabclass.models.forest import RandomForest
+from tabclass.models.store import find_classifier, load_classifier, save_classifier
+from tabclass.plans import retraining
 from tabclass.plans.automatic import AutoSettings, auto_train, score_and_evaluate, train_and_score
 from tabclass.plans.run_modes import run_mode
 from tabclass.plans.scoring import export_logged_probabilities, read_probability_cells
@@ -19,7 +23,14 @@ from tabclass.plans.training import train_and_evaluate
 from tabclass.serialization import from_json
 from tabclass.sources.csv_input import CsvFiles
 from tests import brute_force
-from tests.sample_data import N_TRIPS, TRIP_ROLES, TRIP_SCHEMA, trip_rows, write_parquet
+from tests.sample_data import (
+    N_TRIPS,
+    TRIP_ROLES,
+    TRIP_SCHEMA,
+    labelled_trips,
+    trip_rows,
+    write_parquet,
+)
 from tests.support import assert_same_rows, values
 
 DECLARED = FeatureSchema("trip", (date_time("started"), pick_list("zone"), response("mode")))
@@ -40,13 +51,16 @@ def run_command(line):
 def test_training_quarantines_reports_and_saves(spark, table, tmp_path):
     raw = table(TRIP_SCHEMA, [*trip_rows(300), (-1, "bus", "2021-01-01", "hill", "far")])
     candidates = [forest(TRIP_ROLES, trees=5, depth=depth) for depth in (1, 4)]
+    candidates.append(perceptron(TRIP_ROLES, solver="gd", iterations=1))
     run = train_and_evaluate(
         raw, TRIP_ROLES, f"{tmp_path}/models", str(tmp_path), candidates=candidates
     )
     assert values(spark.read.parquet(f"{tmp_path}/quarantine"), "reason") == ["km: unreadable"]
     report = json.loads((tmp_path / "report.json").read_text())
     assert (report["dictionary_sizes"], report["feature_width"]) == ({"zone": 3}, 4)
-    assert [entry["candidate"]["name"] for entry in report["standings"]] == ["forest_4", "forest_1"]
+    assert report["candidate_widths"] == {"forest_1": 4, "forest_4": 4, "perceptron": 38}
+    ranking = [entry["candidate"]["name"] for entry in report["standings"]]
+    assert ranking == ["forest_4", "forest_1", "perceptron"]
     assert report["winner"]["settings"] == "trees=5,depth=4,bins=40"
     assert report["model_path"] == run.model_path
     f1 = brute_force.weighted_f1(run.holdout_scores.collect())
@@ -113,8 +127,8 @@ def test_the_train_command_takes_what_the_ingest_command_loads(spark, tmp_path,
     write_csv(tmp_path / "a.csv", "trip,mode,started,zone,km", trip_rows(200))
     run_command(f"ingest --input {tmp_path}/a.csv --output {tmp_path}/loaded")
     run_command(
-        f"train --input {tmp_path}/loaded/table {ROLE_OPTIONS} --candidates forest_5 --folds 2 "
-        f"--models {tmp_path}/m --work {tmp_path}/w"
+        f"train --input {tmp_path}/loaded/lines/outcome=loaded {ROLE_OPTIONS} --folds 2 "
+        f"--candidates forest_5 --models {tmp_path}/m --work {tmp_path}/w"
     )
     loaded, trained = capsys.readouterr().out.splitlines()
     assert loaded.startswith("loaded 200 rows") and f"{tmp_path}/m/random_forest_" in trained
@@ -176,3 +190,64 @@ def test_later_modes_share_only_files_with_training(spark, trips, tmp_path, monk
     for mode in ("features", "score"):
         assert run(mode, trips.drop("mode")).n_rows == N_TRIPS
         assert run(mode, trips.drop("mode").limit(5)).n_rows == 5
+
+
+def test_the_label_cut_can_be_lifted_and_evaluation_counts_what_it_left_out(spark, tmp_path):
+    rows = [(n, f"class {n % 120}", "", f"zone {n % 3}", "1") for n in range(1200)]
+    write_parquet(tmp_path / "in.parquet", TRIP_SCHEMA, rows)
+    raw, n_reserved = spark.read.parquet(f"{tmp_path}/in.parquet"), set()
+    for max_labels, n_classes in ((100, 100), (None, 120)):
+        settings = dataclasses.replace(QUICK, max_labels=max_labels)
+        folders = f"{tmp_path}/models", str(tmp_path)
+        run_mode(spark, "train", raw, *folders, DECLARED, settings)
+        metrics = run_mode(spark, "evaluate", raw, *folders)
+        assert len(load_classifier(spark, folders[0]).class_names) == n_classes
+        assert (metrics.n_left_out > 0) == (n_classes == 100) == ("lacks" in str(metrics))
+        n_reserved.add(metrics.n_rows + metrics.n_left_out)
+    assert n_reserved == {raw.where(QUICK.holdout.contains("trip")).count()}
+
+
+def test_a_reloaded_workflow_derives_features_and_reads_its_formats(spark, table, trips, tmp_path):
+    far = pick_list("far").derived_by("try_cast(km AS double) >= 4", "km")
+    time = date_time("started", formats=["dd.MM.yyyy HH:mm", "yyyy-MM-dd HH:mm:ss"])
+    schema = FeatureSchema("trip", (time, pick_list("zone"), far, response("mode")))
+    times = ["14.03.2021 02:30", "31.02.2021 10:00", " 14.03.2021 02:30", "1.3.2021 02:30", None]
+    odd = table(TRIP_SCHEMA, [(-1, "bus", started, "hill", "9") for started in times])
+    deeper = Candidate("deeper", AutoFeatures(), RandomForest(trees=10, depth=8))
+    settings = dataclasses.replace(QUICK, candidates=(deeper,))
+    run_mode(spark, "train", trips.union(odd), f"{tmp_path}/m", str(tmp_path), schema, settings)
+    report = json.loads((tmp_path / "train/report.json").read_text())
+    assert report["n_unread_times"] == {"started": 3}
+
+    workflow = load_classifier(spark, f"{tmp_path}/m")
+    scored = workflow.score(odd.drop("mode")).accepted.select("started", "far", "predicted_label")
+    assert_same_rows(scored, [(ms, "true", "bus") for ms in (1615689000000, *[None] * 4)])
+    with pytest.raises(ValueError, match=r"lacks the column\(s\) \['km'\]"):
+        workflow.score(odd.drop("km"))
+    leaking = FeatureSchema("trip", (far.derived_by("upper(mode)"), response("mode")))
+    with pytest.raises(ValueError, match="'far' cannot be derived from"):
+        auto_train(trips, leaking)
+
+
+def test_only_a_better_model_is_promoted_and_a_stop_changes_nothing(
+    spark, trips, tmp_path, monkeypatch, capsys
+):
+    folder, is_test = f"{tmp_path}/m", F.col("trip") % 5 == 0
+    stump = forest(TRIP_ROLES, trees=1, depth=1)
+    first = save_classifier(spark, fit_candidate(labelled_trips(trips), stump), folder)
+    with monkeypatch.context() as stopped, pytest.raises(NameError):
+        stopped.delattr(retraining, "evaluate")
+        retraining.retrain(trips, is_test, forest(TRIP_ROLES), folder)
+    assert find_classifier(spark, folder) == first
+
+    trips.write.parquet(f"{tmp_path}/in")
+    run_command(
+        f"retrain --input {tmp_path}/in --recent trip>700 --candidate forest_5 "
+        f"--models {folder} --work {tmp_path}/w"
+    )
+    better = find_classifier(spark, folder)
+    assert better != first and f"{better} is in service" in capsys.readouterr().out
+    worse = retraining.retrain(trips, is_test, stump, folder)
+    assert not worse.promoted and worse.new_f1 < worse.old_f1 and worse.n_new == 1120
+    assert find_classifier(spark, folder) == better
+    assert from_json(max(tmp_path.glob("m/service/*.json")).read_text())["retraining"] == worse

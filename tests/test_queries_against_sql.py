@@ -34,6 +34,8 @@ EXPECTED = {
     preparation.parse_incident_times: preparation_sql.INCIDENT_TIMES,
     profiling.input_validation_report: profiling_sql.INPUT_FAULTS,
     profiling.quarantine_summary: profiling_sql.REJECTION_REASONS,
+    profiling.rejected_csv_lines: profiling_sql.LINE_OUTCOMES,
+    profiling.predictor_screening: profiling_sql.LABEL_ASSOCIATIONS,
     profiling.unseen_value_report: profiling_sql.UNSEEN_VALUES,
     profiling.predictor_drift: profiling_sql.PREDICTOR_DISTANCES,
     profiling.category_cardinality: profiling_sql.CARDINALITIES,
@@ -62,6 +64,7 @@ EXPECTED = {
     vectorizing.auto_vectorize: vectorizing_sql.AUTOMATIC_VECTORS,
     evaluation.index_to_label: evaluation_sql.PREDICTED_LABELS,
     evaluation.probability_table: evaluation_sql.PROBABILITY_CELLS,
+    evaluation.blend_predictions: evaluation_sql.BLENDED_PROBABILITIES,
     evaluation.weighted_f1: evaluation_sql.WEIGHTED_F1,
     evaluation.top_k_accuracy: evaluation_sql.TOP_K_ACCURACY,
     evaluation.log_loss: evaluation_sql.LOG_LOSS,
@@ -109,6 +112,41 @@ def test_with_scoring_rows_but_no_training_rows(spark, tmp_path, query):
     assert_matches_sql(query(spark, data_dir), EXPECTED[query], data_dir)
 
 
+@pytest.fixture(scope="module")
+def many_districts_dir(tmp_path_factory):
+    def predictors(n):
+        return f"2022-{n % 12 + 1:02}-01 12:00", "Monday", f"district {n}", "A ST", str(n % 7), "1"
+
+    def labelled(n):
+        dates, weekday, district, *place = predictors(n % 20_000)
+        return n, dates, f"class {n % 11_000}", "", weekday, district, "", *place
+
+    rows = {
+        "incidents": [labelled(n) for n in range(25_000)],
+        "scoring_incidents": [(n, *predictors(n)) for n in range(0, 21_000, 3)],
+    }
+    return sample_data.write_tables(tmp_path_factory.mktemp("districts"), rows)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        encoding.one_hot_encode,
+        encoding.vector_index,
+        encoding.feature_layout,
+        encoding.onehot_features,
+        encoding.tree_features,
+    ],
+)
+def test_with_twenty_thousand_districts(spark, many_districts_dir, query):
+    assert_matches_sql(query(spark, many_districts_dir), EXPECTED[query], many_districts_dir)
+
+
+def test_baselines_take_any_number_of_classes(spark, many_districts_dir):
+    scores = baselines.frequency_baseline_scores(spark, many_districts_dir).collect()
+    assert scores and all(0 < row.label_probability < 3 / 11_000 for row in scores)
+
+
 @pytest.mark.parametrize(
     ("query", "columns"),
     [

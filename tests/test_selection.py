@@ -4,6 +4,8 @@ import threading
 import time
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.sql import DataFrameWriter
 
 from tabclass.features.explicit import TreeFeatures
 from tabclass.models.candidates import Candidate, expand_grid, forest, logistic, perceptron
@@ -21,11 +23,11 @@ WEAK = Candidate("month_only", TreeFeatures(numeric=("month",)), RandomForest(tr
 
 @pytest.fixture
 def fits(monkeypatch):
-    """Counts forest fits and the most that ran at once. Fits beyond `allowed` fail."""
+    """Counts Spark's forest fits and the most that ran at once. Fits beyond `allowed` fail."""
     log = {"started": 0, "running": 0, "peak": 0, "allowed": 99}
-    lock, fit = threading.Lock(), RandomForest.fit
+    lock, fit = threading.Lock(), RandomForestClassifier.fit
 
-    def counted(learner, examples):
+    def counted(estimator, rows):
         with lock:
             if log["started"] >= log["allowed"]:
                 raise InterruptedError
@@ -33,12 +35,12 @@ def fits(monkeypatch):
             log["running"] += 1
             log["peak"] = max(log["peak"], log["running"])
         time.sleep(0.2)
-        model = fit(learner, examples)
+        model = fit(estimator, rows)
         with lock:
             log["running"] -= 1
         return model
 
-    monkeypatch.setattr(RandomForest, "fit", counted)
+    monkeypatch.setattr(RandomForestClassifier, "fit", counted)
     return log
 
 
@@ -71,6 +73,21 @@ def test_a_stopped_search_runs_only_the_missing_fits(trips, fits, tmp_path):
     assert fits["started"] == 12
 
 
+def test_a_search_keeps_to_its_limit_and_stores_only_examples_and_cells(trips, fits, monkeypatch):
+    rows, cut, checkpoint = labelled_trips(trips), [], type(trips).checkpoint
+
+    def recorded(table):
+        cut.append(table.columns)
+        return checkpoint(table)
+
+    monkeypatch.setattr(type(trips), "checkpoint", recorded)
+    monkeypatch.delattr(DataFrameWriter, "parquet")
+    cross_validate(rows, [STRONG, forest(TRIP_ROLES, trees=6, depth=15)], Search(parallelism=2))
+    assert (fits["started"], fits["peak"]) == (6, 2)
+    cells = ["label", "predicted_label", "n_rows", "loss"]
+    assert sorted(cut) == [["_target", "_features"]] * 3 + [cells] * 6
+
+
 def test_a_repeated_candidate_is_fitted_once_per_fold(trips, fits):
     twin = Candidate("twin", WEAK.features, WEAK.learner)
     assert cross_validate(labelled_trips(trips), [WEAK, twin, WEAK]).candidates == (WEAK,)
