@@ -31,31 +31,6 @@ class DigestIndex:
     n_ranges: int
     digest_bits: int
 
-    @classmethod
-    def build(
-        cls, entries: DataFrame, entries_per_file: int = 1_000_000, digest_bits: int = 64
-    ) -> "DigestIndex":
-        """Index a table by its unique `key`, and hand the files to every executor.
-
-        Shorter digests collide more often, which costs time and never changes an answer.
-        """
-        spark = entries.sparkSession
-        n_ranges = entries.count() // entries_per_file + 1
-        folder = new_work_folder(spark, "digests")
-        files = (
-            entries.withColumn("digest", F.shiftright(F.xxhash64("key"), 64 - digest_bits))
-            .withColumn("range", F.pmod("digest", F.lit(n_ranges)))
-            .groupBy("range")
-            .applyInArrow(_serialized, "content binary")
-        )
-        # The text writer stores a value's bytes as they are, on any file system that Spark knows.
-        writer = files.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
-        writer.text(folder, compression="none")
-        paths = sorted(spark.read.text(folder).inputFiles())
-        for path in paths:
-            spark.sparkContext.addFile(path)
-        return cls(tuple(path.rpartition("/")[2] for path in paths), n_ranges, digest_bits)
-
     def find(self, keys: Sequence[bytes], field: str) -> dict[bytes, object]:
         """Within a task: the value of `field` for each of the UTF-8 keys that has an entry."""
         digests = np.fromiter(map(xxhash.xxh64_intdigest, keys, repeat(_SEED)), np.uint64)
@@ -77,6 +52,31 @@ class DigestIndex:
         return found
 
 
+def build_index(
+    entries: DataFrame, entries_per_file: int = 1_000_000, digest_bits: int = 64
+) -> DigestIndex:
+    """Index a table by its unique `key`, and hand the files to every executor.
+
+    Shorter digests collide more often, which costs time and never changes an answer.
+    """
+    spark = entries.sparkSession
+    n_ranges = entries.count() // entries_per_file + 1
+    folder = new_work_folder(spark, "digests")
+    files = (
+        entries.withColumn("digest", F.shiftright(F.xxhash64("key"), 64 - digest_bits))
+        .withColumn("range", F.pmod("digest", F.lit(n_ranges)))
+        .groupBy("range")
+        .applyInArrow(_serialized, "content binary")
+    )
+    # The text writer stores a value's bytes as they are, on any file system that Spark knows.
+    writer = files.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
+    writer.text(folder, compression="none")
+    paths = sorted(spark.read.text(folder).inputFiles())
+    for path in paths:
+        spark.sparkContext.addFile(path)
+    return DigestIndex(tuple(path.rpartition("/")[2] for path in paths), n_ranges, digest_bits)
+
+
 def _serialized(entries: pa.Table) -> pa.Table:
     """One range as an Arrow stream of a single batch, whose reader ignores what follows it."""
     metadata = {"range": str(entries["range"][0].as_py())}

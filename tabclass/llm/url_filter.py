@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tabclass.functions.columns import column
 from tabclass.llm.batches import per_chunk
-from tabclass.llm.digest_index import DigestIndex
+from tabclass.llm.digest_index import DigestIndex, build_index
 from tabclass.llm.frames import with_fields, with_looked_up
 from tabclass.operators.joins import lookup
 from tabclass.runtime import stored
@@ -54,7 +54,7 @@ def judge_urls(
     located = pages.withColumns({"host": _lower_cased(host), "path": path})
     domains = _domains(F.col("host"), max_labels or 1)
     if (n_bytes or 0) <= max_index_bytes:
-        probe = functools.partial(_probe, DigestIndex.build(entries))
+        probe = functools.partial(_probe, build_index(entries))
         inputs = F.col("path").cast("binary"), domains.cast("array<binary>")
         judged = with_fields(located, per_chunk(probe, "rule string, verdict string", *inputs))
     else:

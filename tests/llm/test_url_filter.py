@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabclass.llm.batches import per_chunk
-from tabclass.llm.digest_index import DigestIndex
+from tabclass.llm.digest_index import build_index
 from tabclass.llm.url_filter import drop_blocked, judge_urls
 from tests.llm.corpus import assert_extra_columns_survive, with_clashing_columns
 from tests.support import assert_same_rows, physical_plan, values
@@ -48,7 +48,7 @@ def test_the_longest_fitting_rule_decides(table, max_bytes):
 
 def test_colliding_digests_are_told_apart_across_several_files(spark):
     numbers = spark.range(600).select(F.col("id").cast("string").alias("key"), "id")
-    index = DigestIndex.build(numbers.where("id % 2 = 0"), entries_per_file=100, digest_bits=4)
+    index = build_index(numbers.where("id % 2 = 0"), entries_per_file=100, digest_bits=4)
     assert len(index.file_names) > 1
 
     def probe(keys):
