@@ -1,59 +1,33 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
-If two lines are at most t edits apart and the shorter is split into t + 1 segments, the other
-holds one of them unchanged and close to its place (Li et al., Pass-Join). So each distinct line
-enters its segments in an index by length, and probes it with the few substrings that could match.
-Lines that meet in a bucket are verified by a banded bit-parallel edit distance.
+Equal lines are found by their hash. Each distinct line is split into segments, one more than the
+edits allowed, which go into a substring index by length (see `segments`). Lines that meet in a
+bucket of that index are verified by a banded bit-parallel edit distance.
 
 Everything runs as Spark SQL. The index holds hashes; text is fetched only for lines that meet.
 """
 
 import functools
-import json
-from collections.abc import Iterator
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabclass.functions.columns import column
-from tabclass.llm.edit_distance import MAX_LIMIT, edit_distance
+from tabclass.llm.edit_distance import edit_distance
 from tabclass.llm.expressions import bind, code_length, code_points, code_slice, quotient
 from tabclass.llm.frames import document_key, with_looked_up
+from tabclass.llm.segments import EditThreshold, segments_and_probes, split_crowds
 from tabclass.operators.joins import lookup
-from tabclass.runtime import stored
+from tabclass.runtime import shuffle_partitions, stored
 
 _BLANKS = " \t\r\x0b\f"
 _TILE = 256
 _FIRST_WAVE = 32
 _WAVE_GROWTH = 64
+_CROWD = 2048
 _BIGRAMS_PER_EDIT = 4
 
 
-@dataclass(frozen=True)
-class EditThreshold:
-    """Two lines may differ by one edit per `chars_per_edit` of the shorter, up to `max_edits`.
-
-    Lines below `chars_per_edit` thus match only exactly, since a few edits turn any short line
-    into any other.
-    """
-
-    max_edits: int = 3
-    chars_per_edit: int = 16
-
-    def __post_init__(self):
-        if not 0 <= self.max_edits <= min(MAX_LIMIT, self.chars_per_edit - 1):
-            raise ValueError(f"expected 0 <= max_edits < chars_per_edit, and at most {MAX_LIMIT}")
-
-    def length_class(self, length: Column) -> Column:
-        """Lines of one class are allowed the same edits and are split alike."""
-        return quotient(length, self.chars_per_edit).cast("int")
-
-    def edits(self, length_class: Column) -> Column:
-        """The edits allowed if the shorter line is of this class."""
-        return F.least(length_class, F.lit(self.max_edits))
-
-
 def remove_duplicate_lines(
     docs: DataFrame,
     threshold: EditThreshold = EditThreshold(),
@@ -103,18 +77,7 @@ def _occurrences(keyed: DataFrame) -> DataFrame:
 
 def _distinct_lines(occurrences: DataFrame, threshold: EditThreshold) -> DataFrame:
     """Per distinct `line`: `n_copies`, the first `place`, and its `segments` and `probes`."""
-    code = F.col("code")
-    length = code_length(code)
-    own = threshold.length_class(length)
-    # A line near the lower end of its class can also match the longest lines of the class below.
-    reaches_below = threshold.length_class(length - threshold.edits(own - 1)) < own
-    below = F.when(reaches_below, own - 1).otherwise(0)
-
-    def keys(length_class: Column, wanted) -> Column:
-        return bind(length_class, lambda bound: _segment_keys(code, bound, threshold, wanted))
-
-    segments = keys(own, lambda shift: shift == 0)
-    probes = F.concat(keys(own, lambda shift: shift != 0), keys(below, lambda shift: True))
+    segments, probes = segments_and_probes(F.col("code"), threshold)
     entry = F.struct("place", segments.alias("segments"), probes.alias("probes"))
     return (
         occurrences.withColumn("code", code_points(F.col("content")))
@@ -125,37 +88,8 @@ def _distinct_lines(occurrences: DataFrame, threshold: EditThreshold) -> DataFra
     )
 
 
-def _segment_keys(code: Column, length_class: Column, threshold: EditThreshold, wanted) -> Column:
-    """Hashes of the substrings that may be a segment of a line of that class, by their shift.
-
-    Of t + 1 segments, some unchanged one, number i, has at most i edits before it and t - i after
-    it. The first half is laid from the start of the line and the rest from its end, so that one
-    is shifted by at most min(i, t - i). What a line has beyond the shortest of its class lies
-    between the halves. Class 0 allows no edit and has no keys.
-    """
-    layouts = [
-        [
-            {"segment": i, "shift": shift}
-            for i in range(t + 1)
-            for shift in range(-min(i, t - i), min(i, t - i) + 1)
-            if t > 0 and wanted(shift)
-        ]
-        for t in range(threshold.max_edits + 1)
-    ]
-    layouts = F.from_json(F.lit(json.dumps(layouts)), "array<array<struct<segment:int,shift:int>>>")
-    edits = threshold.edits(length_class)
-    width = quotient(length_class * threshold.chars_per_edit, edits + 1)
-
-    def key(part: Column) -> Column:
-        from_end = code_length(code) - (edits + 1 - part.segment) * width
-        start = F.when(2 * part.segment <= edits, part.segment * width).otherwise(from_end)
-        return F.xxhash64(length_class, part.segment, code_slice(code, start + part.shift, width))
-
-    return F.transform(layouts[edits], key)
-
-
 def _suspects(lines: DataFrame, keyed: DataFrame) -> DataFrame:
-    """One row per line and `bucket` that it shares, with the bucket's `size` and the line's text."""
+    """One row per line and shared `bucket`, with the bucket's `size` and the line's text."""
     keys = F.posexplode(F.array_union("segments", "probes")).alias("number", "bucket")
     is_segment = (F.col("number") < F.size("segments")).alias("is_segment")
     entries = lines.select("place", "segments", keys).select("place.*", "bucket", is_segment)
@@ -204,63 +138,85 @@ def _bigram_parity(code: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), code_length(code) - 2), F.lit(0).cast("long"), flip)
 
 
-def _similar_lines(suspects: DataFrame, threshold: EditThreshold) -> Iterator[DataFrame]:
+def _similar_lines(members: DataFrame, threshold: EditThreshold) -> list[DataFrame]:
     """Tables that together hold, once each, the `place` of every line with a similar earlier one.
 
     One match settles a line. So a bucket is searched in waves of ever more of its members, and
-    only unsettled lines go on: a crowd of near copies is done after the first, small wave.
+    only open lines go on: a crowd of near copies is done after the first, small waves. A crowd of
+    different lines is then split into finer buckets, and only what no split helps is searched on.
     """
-    members = suspects.withColumn("rank", F.pmod(F.xxhash64("place", "bucket"), F.col("size")))
-    largest = suspects.agg(F.max("size")).first()[0] or 0
-    settled, low, high = [], 0, _FIRST_WAVE
-    while low < largest:
-        waiting = members.where(F.col("size") > low)
-        if settled:
-            waiting = waiting.join(functools.reduce(DataFrame.union, settled), "place", "left_anti")
-        settled.append(stored(_matched(waiting, members, low, high, threshold)))
-        yield settled[-1]
-        low, high = high, high * _WAVE_GROWTH
-
-
-def _matched(
-    waiting: DataFrame, members: DataFrame, low: int, high: int, threshold: EditThreshold
-) -> DataFrame:
-    """The waiting lines that match an earlier member of their bucket ranked in [low, high).
+    settled = []
+
+    def search(buckets: DataFrame, low: int, end: int) -> None:
+        while low < end:
+            high = min(max(low * _WAVE_GROWTH, _FIRST_WAVE), end)
+            reached = _with_openness(buckets.where(F.col("size") > low), settled)
+            settled.append(stored(_matched(reached, low, high, threshold)))
+            low = high
+
+    while (largest := _largest_size(members)) > _CROWD:
+        search(members, 0, _CROWD)
+        crowds = _with_openness(members.where(F.col("size") > _CROWD), settled).drop("n_open")
+        members, unsplit = split_crowds(crowds, threshold)
+        search(unsplit, _CROWD, _largest_size(unsplit))
+    search(members, 0, largest)
+    return settled
+
+
+def _largest_size(members: DataFrame) -> int:
+    return members.agg(F.max("size")).first()[0] or 0
+
+
+def _with_openness(members: DataFrame, settled: list[DataFrame]) -> DataFrame:
+    """Add whether a line `is_open`, and its bucket's `n_open` lines; buckets with none are done."""
+    if not settled:
+        return members.withColumns({"is_open": F.lit(True), "n_open": F.col("size")})
+    closed = functools.reduce(DataFrame.union, settled).withColumn("is_open", F.lit(False))
+    marked = stored(lookup(members.drop("is_open"), closed, ["place"]).fillna({"is_open": True}))
+    counts = stored(marked.where("is_open").groupBy("bucket").agg(F.count("*").alias("n_open")))
+    return lookup(marked, counts, ["bucket"]).where(F.col("n_open").isNotNull())
+
+
+def _matched(members: DataFrame, low: int, high: int, threshold: EditThreshold) -> DataFrame:
+    """The open lines that match an earlier member of their bucket ranked in [low, high).
 
     Both sides are cut into tiles, so a crowded bucket is spread over many tasks. The join is a
     semi-join: it stops at a line's first match and produces no pairs.
     """
-
-    def tiles(first: int, end: Column) -> Column:
-        return F.explode(F.sequence(F.lit(first // _TILE), quotient(end - 1, _TILE)))
-
-    own_tile, size = quotient(F.col("rank"), _TILE), F.col("size")
-    lines = waiting.select(
-        "bucket",
-        own_tile.alias("line_tile"),
-        tiles(low, F.least(size, F.lit(high))).alias("other_tile"),
-        F.struct("place", "content", "length", "bigrams", "is_segment").alias("line"),
+    draw, tile = F.xxhash64("place", "bucket"), ["bucket", "line_tile", "other_tile"]
+    rank, n_line_tiles = F.pmod(draw, F.col("size")), quotient(F.col("n_open") - 1, _TILE) + 1
+    last_other_tile = quotient(F.least("size", F.lit(high)) - 1, _TILE)
+
+    def tiled(rows: DataFrame, name: str, line_tile: Column, other_tile: Column) -> DataFrame:
+        edits = threshold.edits(threshold.length_class(F.col("length"))).alias("edits")
+        described = ("place", "content", "length", "bigrams", "is_segment", edits)
+        tiles = ("bucket", line_tile.alias("line_tile"), other_tile.alias("other_tile"))
+        # Tiles are small but costly, so Spark must neither broadcast them nor merge their tasks.
+        n_tasks = shuffle_partitions(rows.sparkSession)
+        return rows.select(*tiles, *described).repartition(n_tasks, *tile).hint("merge").alias(name)
+
+    lines = tiled(
+        members.where("is_open"),
+        "line",
+        F.pmod(draw, n_line_tiles),
+        F.explode(F.sequence(F.lit(low // _TILE), last_other_tile)),
     )
-    others = members.where(F.col("rank").between(low, high - 1)).select(
-        "bucket",
-        tiles(0, size).alias("line_tile"),
-        own_tile.alias("other_tile"),
-        F.struct("place", "content", "length", "bigrams", "is_segment").alias("other"),
+    others = tiled(
+        members.where(rank.between(low, high - 1)),
+        "other",
+        F.explode(F.sequence(F.lit(0), n_line_tiles - 1)),
+        quotient(rank, _TILE),
     )
-
-    line, other = F.col("line"), F.col("other")
-    allowed = threshold.edits(threshold.length_class(F.least(line.length, other.length)))
+    allowed = F.least("line.edits", "other.edits")
     is_candidate = (
-        (F.bit_count(line.bigrams.bitwiseXOR(other.bigrams)) <= _BIGRAMS_PER_EDIT * allowed)
-        & (F.abs(line.length - other.length) <= allowed)
-        & (line.is_segment | other.is_segment)
-        & (other.place < line.place)
+        (F.expr("bit_count(line.bigrams ^ other.bigrams)") <= _BIGRAMS_PER_EDIT * allowed)
+        & (F.expr("abs(line.length - other.length)") <= allowed)
+        & F.expr("(line.is_segment OR other.is_segment) AND other.place < line.place")
     )
-    distance = edit_distance(line.content, other.content, threshold.max_edits)
-    same_tile = [F.col(f"a.{k}") == F.col(f"b.{k}") for k in ("bucket", "line_tile", "other_tile")]
-    condition = [*same_tile, F.when(is_candidate, distance) <= allowed]
-    matched = lines.alias("a").join(others.alias("b"), condition, "left_semi")
-    return matched.select("line.place").distinct()
+    distance = edit_distance(F.col("line.content"), F.col("other.content"), threshold.max_edits)
+    same_tile = [F.col(f"line.{key}") == F.col(f"other.{key}") for key in tile]
+    is_match = F.when(is_candidate, distance) <= allowed
+    return lines.join(others, [*same_tile, is_match], "left_semi").select("place").distinct()
 
 
 def _rewritten(text_column: str, removals: Column) -> Column:

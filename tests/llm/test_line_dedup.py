@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tabclass.llm import line_dedup
 from tabclass.llm.edit_distance import edit_distance
-from tabclass.llm.line_dedup import EditThreshold, remove_duplicate_lines
+from tabclass.llm.line_dedup import remove_duplicate_lines
+from tabclass.llm.segments import EditThreshold, split_crowds
 from tests.llm.corpus import (
     DOCS,
     assert_extra_columns_survive,
@@ -62,7 +63,8 @@ def test_the_lines_that_go_are_those_of_an_all_pairs_search(table, threshold):
     originals = ["".join(chance.choices("abcdé😀", k=length)) for length in lengths]
     lines = [edited(line, n, chance) for line in originals for n in (0, 0, 1, 1, 2, 2, 3, 3, 4, 5)]
     docs = documents_of([*lines, "", "", " \t"], chance)
-    assert_same_rows(remove_duplicate_lines(table(DOCS, docs), threshold), brute_force(docs, threshold))
+    result = remove_duplicate_lines(table(DOCS, docs), threshold)
+    assert_same_rows(result, brute_force(docs, threshold))
 
 
 def test_no_pair_within_the_threshold_is_missed(table):
@@ -76,7 +78,7 @@ def test_no_pair_within_the_threshold_is_missed(table):
 
 
 def test_a_crowded_bucket_is_searched_whole_in_tiles_and_waves(table, monkeypatch, either_join):
-    for name, value in (("_TILE", 16), ("_FIRST_WAVE", 3), ("_WAVE_GROWTH", 8)):
+    for name, value in (("_TILE", 16), ("_FIRST_WAVE", 3), ("_WAVE_GROWTH", 8), ("_CROWD", 99)):
         monkeypatch.setattr(line_dedup, name, value)
     chance = random.Random(3)
     lines = [f"Printed on page {chance.randrange(300):04}" for _ in range(60)]
@@ -85,6 +87,26 @@ def test_a_crowded_bucket_is_searched_whole_in_tiles_and_waves(table, monkeypatc
     assert_same_rows(remove_duplicate_lines(table(DOCS, docs)), brute_force(docs, EditThreshold()))
 
 
+def test_a_crowd_with_one_template_is_split_where_its_lines_differ(table, monkeypatch):
+    chance, docs, sizes = random.Random(4), [], []
+    for i in range(1500):
+        user, code = ("".join(chance.choices("abcdefgh", k=n)) for n in (chance.randint(9, 11), 12))
+        line = f"{user} wrote in the forum for growers of old kinds of apples, under entry {code}"
+        docs.append((i, "\n".join(chance.sample([line, edited(line, 3, chance)], 2))))
+
+    def recorded(members, threshold):
+        parts = split_crowds(members, threshold)
+        sizes.append([part.agg(F.max("size")).first()[0] or 0 for part in (members, *parts)])
+        return parts
+
+    monkeypatch.setattr(line_dedup, "_CROWD", 200)
+    monkeypatch.setattr(line_dedup, "split_crowds", recorded)
+    result = remove_duplicate_lines(table(DOCS, docs)).select("doc_id", "text")
+    assert_same_rows(result, [(i, text.partition("\n")[0]) for i, text in docs])
+    before, split, unsplit = zip(*sizes, strict=True)
+    assert before[0] > 1500 and split[-1] <= 200 and not any(unsplit)
+
+
 def test_very_long_lines_are_compared_whole(table):
     line = prose(4, 30_000)
     docs = [(1, line), (2, f"X{line[1:90_000]}{line[90_001:]}!"), (3, f"{line[:-4]}WXYZ")]
