@@ -10,8 +10,8 @@ from tabclass.runtime import shuffle_partitions, stored
 def component_roots(links: DataFrame) -> DataFrame:
     """Each `node` that is not the smallest of its component, with that smallest one as `root`.
 
-    `links` has two columns of nodes. No step adds links, their number grows with the logarithm of
-    a component's size, and each step is stored, so a lost executor repeats only the current one.
+    `links` has two columns of nodes. No step adds links, and the steps needed grow with the
+    logarithm of a component's size. Each is stored, so a lost executor repeats only the last.
     """
     first, second = links.columns
     ends = [F.greatest(first, second).alias("node"), F.least(first, second).alias("other")]
@@ -53,11 +53,10 @@ def _with_smallest_neighbour(links: DataFrame) -> DataFrame:
     """Add the `smallest` of each link's node and all its others. The join spreads a hub's links."""
     n_salts = shuffle_partitions(links.sparkSession)
     salted = links.withColumn("salt", F.pmod(F.xxhash64("other"), F.lit(n_salts)))
-    smallest = (
-        salted.groupBy("node")
-        .agg(F.least("node", F.min("other")).alias("smallest"), F.collect_set("salt").alias("salts"))
-        .select("node", "smallest", F.explode("salts").alias("salt"))
+    by_node = salted.groupBy("node").agg(
+        F.least("node", F.min("other")).alias("smallest"), F.collect_set("salt").alias("salts")
     )
+    smallest = by_node.select("node", "smallest", F.explode("salts").alias("salt"))
     return salted.join(smallest, ["node", "salt"])
 
 

@@ -27,7 +27,9 @@ _TILE = 256
 _COMPARISONS_AT_ONCE = 2**20
 
 
-def connecting_links(fingerprints: DataFrame, max_distance: int, segment_bits: int = 2) -> DataFrame:
+def connecting_links(
+    fingerprints: DataFrame, max_distance: int, segment_bits: int = 2
+) -> DataFrame:
     """Links (`left`, `right`) that connect all that a chain of close `fingerprint`s connects.
 
     Each task reduces the close pairs that it finds to a spanning forest, so a crowd of near copies

@@ -55,7 +55,7 @@ _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*+")
 
 @dataclass
 class _Element:
-    """An element and the zone that its own tag suggests. `may_wrap` if that could be mere layout."""
+    """An element and the zone that its own tag suggests; `may_wrap` if it may be mere layout."""
 
     name: str
     number: int

@@ -61,6 +61,7 @@ def levenshtein(left: str, right: str) -> int:
 def edited(text: str, n_edits: int, chance: random.Random, letters: str = "abé😀") -> str:
     """The text after random insertions, deletions and replacements."""
     for _ in range(n_edits):
-        place, (n_cut, n_new) = chance.randint(0, len(text)), chance.choice([(0, 1), (1, 0), (1, 1)])
+        place = chance.randint(0, len(text))
+        n_cut, n_new = chance.choice([(0, 1), (1, 0), (1, 1)])
         text = text[:place] + chance.choice(letters) * n_new + text[place + n_cut :]
     return text

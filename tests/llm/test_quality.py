@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from tabclass.llm.quality import drop_low_quality, judge_quality, measure_texts, sketch_signals
 from tabclass.llm.quantile_sketch import build_sketches, merge_sketches, sketch_quantiles
-from tests.llm.corpus import assert_extra_columns_survive, odd_documents, prose, with_clashing_columns
+from tests.llm.corpus import (
+    assert_extra_columns_survive,
+    odd_documents,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import assert_same_rows, values
 
 GROUPED = "doc_id long, text string, lang string, source string"
@@ -66,7 +71,8 @@ def test_limits_follow_the_source_and_small_sources_borrow_them(table, either_jo
 
 def test_junk_is_caught_even_if_it_is_a_third_of_its_source(table):
     words = prose(1, 30).split()
-    junk = [" ".join(words).upper(), " ".join(f"{word} {word}" for word in words), *[tabular(1)] * 60]
+    junk = [" ".join(words).upper(), " ".join(f"{word} {word}" for word in words)]
+    junk += [tabular(1)] * 60
     docs = [(i, prose(i, 60), "en", "news") for i in range(120)]
     docs += [(1000 + i, text, "en", "news") for i, text in enumerate(junk)]
     assert sorted(values(drop_low_quality(table(GROUPED, docs)))) == list(range(120))
@@ -76,7 +82,8 @@ def test_the_base_rule_on_its_edges(table):
     texts = [prose(1, 19), prose(1, 20)]
     texts += [f"{prose(2, 9)} {prose(3, n)} {prose(2, 9)}" for n in (41, 42)]
     rows = judged(table(GROUPED, [(i, text, "en", "news") for i, text in enumerate(texts)]))
-    assert [(rows[i].base_failed, rows[i].kept) for i in range(4)] == [(True, False), (False, True)] * 2
+    verdicts = [(rows[i].base_failed, rows[i].kept) for i in range(4)]
+    assert verdicts == [(True, False), (False, True)] * 2
 
 
 def test_odd_rows_clashing_names_and_an_empty_table(table):

@@ -87,4 +87,4 @@ def test_shards_are_written_as_folders(spark, table, tmp_path):
     assigned = shard(table(DOCS, [(i, f"{i:03}") for i in range(30)]), 3)
     write_shards(assigned, str(tmp_path / "shards"))
     assert len(list(tmp_path.glob("shards/shard=*"))) == 3
-    assert_same_rows(spark.read.parquet(str(tmp_path / "shards")).select(assigned.columns), assigned)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/shards").select(assigned.columns), assigned)

@@ -65,7 +65,8 @@ def test_crowded_cells_are_tiled_and_do_not_produce_their_pairs(table, monkeypat
     monkeypatch.setattr(hamming_join, "_TILE", 16)
     chance = random.Random(1)
     prints = [*range(512), *(flipped(-1, chance.sample(range(24), 4)) for _ in range(300))]
-    links, pairs = connecting_links(table("fingerprint long", prints), 3).collect(), close_pairs(prints, 3)
+    links = connecting_links(table("fingerprint long", prints), 3).collect()
+    pairs = close_pairs(prints, 3)
     assert roots_of(prints, links) == roots_of(prints, pairs)
     assert len(links) < len(pairs) / 4
 
