@@ -192,11 +192,11 @@ def _parser() -> argparse.ArgumentParser:
     train.set_defaults(run=_train)
 
     again = commands.add_parser(
-        "retrain", parents=[source, models, work], help="replace the model in service by a better one"
+        "retrain", parents=[source, models, work], help="put a new model in service if better"
     )
     again.add_argument("--candidate", required=True, choices=list(_CANDIDATES))
     again.add_argument("--recent", required=True, metavar="SQL", help="rows new to the old model")
-    again.add_argument("--holdout", type=float, default=Holdout.share, help="their share to test on")
+    again.add_argument("--holdout", type=float, default=Holdout.share, help="share to test on")
     again.add_argument("--seed", type=int, default=DEFAULT_SEED)
     again.set_defaults(run=_retrain)
 

@@ -57,7 +57,7 @@ class OneHotFeatures:
         numbers, dictionaries = summary.numbers, summary.dictionaries
         widths = {name: int(numbers[name].high or 0) for name in self.ordinal}
         if any(width > self.max_ordinal for width in widths.values()):
-            raise ValueError(f"the ordinal columns reach {widths}; max_ordinal is {self.max_ordinal}")
+            raise ValueError(f"ordinal columns reach {widths}; max_ordinal is {self.max_ordinal}")
         encodings = (
             *(ScaledNumber(name, numbers[name].low, numbers[name].high) for name in self.numeric),
             *(TextIndicators(name, dictionaries[name]) for name in self.categorical),

@@ -16,7 +16,9 @@ from tabclass.runtime import stored
 from tabclass.sources.csv_input import FILE_NAME, LINE_NUMBER, LINE_TEXT, CsvLayout
 
 
-def line_outcomes(lines: DataFrame, layout: CsvLayout, coordinates: Sequence[str] = ()) -> DataFrame:
+def line_outcomes(
+    lines: DataFrame, layout: CsvLayout, coordinates: Sequence[str] = ()
+) -> DataFrame:
     """The `outcome` of each numbered line; rejected ones have a `reason` and keep their text.
 
     The columns named as `coordinates` must hold readable numbers.

@@ -45,7 +45,7 @@ def probability_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blend_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export each incident's mean probabilities over the models that scored it; return the cells."""
+    """Export each incident's mean probabilities over all its models, and return the cells."""
     path = new_work_folder(spark, "blend")
     log, models = PREDICTION_LOG.read(spark, data_dir), SAVED_MODELS.read(spark, data_dir)
     export_blend(log, models, "incident_id", MODEL_KEY, ("scored_at", "score_id"), path)

@@ -156,7 +156,8 @@ def test_every_optional_value_has_a_slot_and_is_saved_with_the_model(spark, tabl
     stop = F.when(trip % 3 == 0, F.col("mode")).when(trip % 3 == 1, trip.cast("string"))
     raw = table(TRIP_SCHEMA, trip_rows(18_000)).withColumn("stop", stop)
     rows = LabelledTable.store(roles.screen(raw, labelled=True, carry=["trip"]).accepted, roles)
-    narrow, wide = fit_candidates(rows, [make(roles, iterations=10) for make in (logistic, wide_logistic)])
+    candidates = [logistic(roles, iterations=10), wide_logistic(roles, iterations=10)]
+    narrow, wide = fit_candidates(rows, candidates)
     assert wide.model.weights().shape[1] == wide.encoder.width == narrow.encoder.width + 3 + 6000
 
     path = save_classifier(spark, wide, f"{tmp_path}/models")
