@@ -111,11 +111,12 @@ def revealing_terms(
         .agg(n_cases.alias("entity_cases"), (n_rows - n_cases).alias("entity_copies"))
         .where(F.col("entity_cases") >= policy.min_contexts)
     )
+    # Spark would move a semi-join ahead of the count, and so shuffle every word of the corpus.
     frequencies = stored(
         texts.select(F.explode(_terms(F.col("text"))).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("term_rows"))
-        .join(pairs.select("term").distinct(), "term", "left_semi")
+        .join(pairs.select("term").distinct(), "term")
     )
 
     prior = F.col("entity_cases") / (texts.count() - F.col("entity_copies"))
