@@ -34,6 +34,7 @@ REMOVED = "[REMOVED]"
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
+_MAX_COMMON_TERMS = 500_000
 
 
 @dataclass(frozen=True)
@@ -42,8 +43,8 @@ class DisclosurePolicy:
 
     Terms are runs of letters and digits, lower-cased. A term occurs with an identifier if it lies
     within `context_chars` of it. It is revealing if it gives away `max_disclosure` or more of the
-    identifier's information. One meeting says nothing about a rare word, so it takes
-    `min_contexts` different contexts.
+    identifier's information. A term that occurs nowhere else, such as a unique name, gives away
+    all of it. For any other, one meeting may be chance, and it takes `min_contexts` different ones.
     """
 
     identifiers: Sequence[Identifier] = STANDARD_IDENTIFIERS
@@ -69,30 +70,36 @@ def sanitise(
     A null or empty text has no spans and stays as it is.
     """
     text = column(text_column)
-    revealing = stored(revealing_terms(docs, policy, text_column))
-    replacements = stored(_replacements(revealing, taxonomy))
+    disclosures = stored(term_disclosures(docs, policy, text_column))
+    replacements = stored(_replacements(disclosures.where("is_revealing"), taxonomy))
     key = F.struct(F.xxhash64(text).alias("high"), F.xxhash64(F.lit(1), text).alias("low"))
-    terms = docs.select(key.alias("key"), _terms(text).alias("terms"))
-    entries = F.collect_set(F.struct("term", "replacement"))
+    uncommon = (
+        docs.select(key.alias("key"), _words(text).alias("words"))
+        .select("key", F.posexplode_outer("words").alias("word_no", "word"))
+        .select("key", "word_no", F.lower("word").alias("term"))
+        .withColumn("hash", F.xxhash64("term"))
+        .join(F.broadcast(_harmless_common_hashes(disclosures)), "hash", "left_anti")
+    )
     per_text = stored(
-        lookup(terms.select("key", F.explode_outer("terms").alias("term")), replacements, ["term"])
+        lookup(uncommon, replacements, ["term"])
         .where(F.col("replacement").isNotNull())
         .groupBy("key")
-        .agg(F.map_from_entries(entries).alias("value"))
+        .agg(F.collect_set(F.struct("word_no", "replacement")).alias("value"))
     )
 
-    def record(replacement_of: Column) -> Column:
-        spans = _spans(F.coalesce(text, F.lit("")), replacement_of, policy.identifiers)
+    def record(revealing: Column) -> Column:
+        spans = _spans(F.coalesce(text, F.lit("")), revealing, policy.identifiers)
         return bind(spans, lambda bound: _sanitised(text, bound))
 
     return with_looked_up(docs, key, per_text, record)
 
 
-def revealing_terms(
+def term_disclosures(
     docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy(), text_column: str = "text"
 ) -> DataFrame:
-    """Each revealing `term`, with the largest share of an identifier's information: `disclosure`.
+    """For each `term` near an identifier: `term_rows`, `disclosure` and whether it `is_revealing`.
 
+    The disclosure is the largest share of an identifier's information that the term gives away.
     Probabilities are shares of all rows. Copies are no new evidence, so rows that repeat a context
     of the identifier count once. An identifier that is in every row has nothing to reveal.
     """
@@ -104,16 +111,15 @@ def revealing_terms(
         mentions.select("entity", "row", "context", F.explode("terms").alias("term"))
         .groupBy("entity", "term")
         .agg(n_cases.alias("pair_cases"), (n_rows - n_cases).alias("pair_copies"))
-        .where(F.col("pair_cases") >= policy.min_contexts)
     )
     entities = stored(
-        mentions.groupBy("entity")
-        .agg(n_cases.alias("entity_cases"), (n_rows - n_cases).alias("entity_copies"))
-        .where(F.col("entity_cases") >= policy.min_contexts)
+        mentions.groupBy("entity").agg(
+            n_cases.alias("entity_cases"), (n_rows - n_cases).alias("entity_copies")
+        )
     )
     # Spark would move a semi-join ahead of the count, and so shuffle every word of the corpus.
     frequencies = stored(
-        texts.select(F.explode(_terms(F.col("text"))).alias("term"))
+        texts.select(F.explode(_terms(_words(F.col("text")))).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("term_rows"))
         .join(pairs.select("term").distinct(), "term")
@@ -122,24 +128,37 @@ def revealing_terms(
     prior = F.col("entity_cases") / (texts.count() - F.col("entity_copies"))
     posterior = F.col("pair_cases") / (F.col("term_rows") - F.col("pair_copies"))
     disclosure = F.try_divide(F.log(posterior) - F.log(prior), -F.log(prior))
+    is_evident = (posterior == 1) | (F.col("pair_cases") >= policy.min_contexts)
+    is_revealing = F.count_if(is_evident & (disclosure >= policy.max_disclosure)) > 0
     return (
         lookup(lookup(pairs, entities, ["entity"]), frequencies, ["term"])
-        .groupBy("term")
-        .agg(F.max(disclosure).alias("disclosure"))
-        .where(F.col("disclosure") >= policy.max_disclosure)
+        .groupBy("term", "term_rows")
+        .agg(F.max(disclosure).alias("disclosure"), is_revealing.alias("is_revealing"))
     )
 
 
-def _lower_cased(words: Column) -> Column:
-    return F.array_distinct(F.transform(words, lambda word: F.lower(word)))
+def _harmless_common_hashes(disclosures: DataFrame) -> DataFrame:
+    """The `hash` of the terms that make up most of any text and need not be looked up.
+
+    No more than `_MAX_COMMON_TERMS` can each have that share of all occurrences.
+    """
+    (total,) = disclosures.agg(F.zeroifnull(F.sum("term_rows"))).first()
+    is_common = F.max("term_rows") > total / _MAX_COMMON_TERMS
+    by_hash = disclosures.groupBy(F.xxhash64("term").alias("hash"))
+    judged = by_hash.agg((is_common & ~F.bool_or("is_revealing")).alias("is_harmless"))
+    return stored(judged.where("is_harmless").select("hash"))
 
 
-def _terms(text: Column) -> Column:
-    return _lower_cased(F.regexp_extract_all(text, F.lit(_WORD), 0))
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+
+
+def _terms(words: Column) -> Column:
+    return F.array_distinct(F.transform(words, lambda word: F.lower(word)))
 
 
 def _mentions(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """Per identifier found: its `row`, hashes of the `entity` and its `context`, and the `terms`."""
+    """Per identifier found: its `row`, hashes of its `entity` and `context`, and the `terms`."""
 
     def with_contexts(found: Column) -> Column:
         def cut(code: Column) -> Column:
@@ -161,7 +180,7 @@ def _mentions(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     return (
         texts.withColumn("row", F.monotonically_increasing_id())
         .select("row", F.inline(bind(found, with_contexts)))
-        .withColumns({"context": F.xxhash64("passage"), "terms": _lower_cased(words)})
+        .withColumns({"context": F.xxhash64("passage"), "terms": _terms(words)})
         .drop("passage")
     )
 
@@ -175,7 +194,7 @@ def _replacements(revealing: DataFrame, taxonomy: DataFrame | None) -> DataFrame
     nearest = F.min(F.struct(F.isnull("level"), "level", "broader")).broader
     safe = (
         lookup(options, revealing, ["term"])
-        .where(F.col("disclosure").isNull())
+        .where(F.col("is_revealing").isNull())
         .groupBy(F.col("narrower").alias("term"))
         .agg(nearest.alias("broader"))
     )
@@ -183,21 +202,23 @@ def _replacements(revealing: DataFrame, taxonomy: DataFrame | None) -> DataFrame
     return revealing.join(safe, "term", "left").select("term", replacement)
 
 
-def _spans(text: Column, replacement_of: Column, identifiers: Sequence[Identifier]) -> Column:
+def _spans(text: Column, revealing: Column, identifiers: Sequence[Identifier]) -> Column:
     """All spans in order, with the replacement as `value` and the end of all before as `after`."""
 
     def generalised(match: Column) -> Column:
         return match.withField("value", F.concat(F.lit("["), F.upper(match.kind), F.lit("]")))
 
-    def as_term(word: Column) -> Column:
-        return span(word, len(identifiers), TERM_KIND, replacement_of[F.lower(word.value)])
+    def among(words: Column) -> Column:
+        def as_span(term: Column) -> Column:
+            return span(words[term.word_no], len(identifiers), TERM_KIND, term.replacement)
+
+        return F.transform(revealing, as_span)
 
     def with_reach(spans: Column) -> Column:
         reach = running(spans.end, F.lit(0), lambda left, right: F.greatest(left, right))
         return F.zip_with(spans, reach, lambda found, end: found.withField("after", end))
 
-    words = F.transform(located_matches(text, _WORD), as_term)
-    terms = F.when(replacement_of.isNotNull(), F.filter(words, lambda w: w.value.isNotNull()))
+    terms = F.when(revealing.isNotNull(), bind(located_matches(text, _WORD), among))
     named = F.transform(find_identifiers(text, identifiers), generalised)
     spans = bind(F.sort_array(F.concat(named, terms.otherwise(F.array()))), with_reach)
     return F.filter(spans, lambda s: (s.rank < len(identifiers)) | (s.end > s.after))

@@ -2,16 +2,24 @@
 
 import hashlib
 import html
+import io
+import pickle
 import re
 import zlib
 
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tabclass.llm import queries, queries_sql
 from tabclass.runtime import stored
-from tests.llm.corpus import assert_extra_columns_survive, odd_documents, prose, with_clashing_columns
+from tests.llm.corpus import (
+    assert_extra_columns_survive,
+    odd_documents,
+    prose,
+    with_clashing_columns,
+)
 from tests.llm.test_sanitisation import plain_spans
 from tests.llm.test_simhash import plain_fingerprint
 from tests.support import assert_matches_sql, assert_same_rows, data_folder, values
@@ -33,6 +41,22 @@ def beside(spark):
     return run
 
 
+@pytest.fixture(autouse=True)
+def tasks_need_no_package(monkeypatch):
+    """Fails a test if a function sent to the executors would import this library there."""
+
+    class Executor(pickle.Unpickler):
+        def find_class(self, module, name):
+            assert not module.startswith("tabclass"), f"tasks would import {module}.{name}"
+            return id if module.endswith(".broadcast") else super().find_class(module, name)
+
+    def checked(serializer, value, dumps=CloudPickleSerializer.dumps):
+        Executor(io.BytesIO(payload := dumps(serializer, value))).load()
+        return payload
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", checked)
+
+
 @pytest.fixture
 def folder_of(table, tmp_path):
     """A folder with the given documents and a benchmark of one item."""
@@ -75,7 +99,8 @@ def test_personal_data_digests(beside):
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert row.n_email + row.n_ip + row.n_card + row.n_phone == len(spans)
         assert set(spans) <= set(row.spans.split(",")) and not plain_spans(row.sanitised)
-    assert sum(row.n_term > 0 for row in rows) < 0.02 * len(rows)
+        assert spans or row.sanitised == row.given.text
+    assert any(row.n_term for row in rows)
 
 
 def test_page_texts_are_the_articles(beside):
@@ -93,7 +118,8 @@ def test_fingerprints_are_unsigned_hex(beside):
 def test_no_line_is_left_twice(beside):
     rows = beside(queries.deduplicated_lines)
     lines = [line for row in rows for line in row.text.split("\n") if line.strip()]
-    assert len(set(lines)) == len(lines) == sum(r.n_lines - r.n_repeated - r.n_similar for r in rows)
+    n_kept = sum(row.n_lines - row.n_repeated - row.n_similar for row in rows)
+    assert len(set(lines)) == len(lines) == n_kept
 
 
 def test_pieces_are_lossless(beside):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabclass.llm.identifiers import STANDARD_IDENTIFIERS, Identifier, find_identifiers
-from tabclass.llm.sanitisation import DisclosurePolicy, revealing_terms, sanitise
+from tabclass.llm.sanitisation import DisclosurePolicy, sanitise, term_disclosures
 from tests.llm.corpus import DOCS, assert_extra_columns_survive, with_clashing_columns
 from tests.support import assert_same_rows, physical_plan, values
 
@@ -34,7 +34,7 @@ LETTERS = [
     (2, "ZORVATH the beekeeper moved, mail ZQ@example.org"),
     (3, "the hives of Zorvath: zq@example.org"),
     (4, "We met Zorvath in the park"),
-    *[(i, f"the weather today is number {i}") for i in range(10, 400)],
+    *[(i, f"write or mail to us at {i} today: the hives of Ann moved") for i in range(10, 400)],
 ]
 
 
@@ -72,11 +72,11 @@ def test_long_runs_neither_overflow_nor_stall(table):
 
 
 def test_disclosure_is_mutual_information_as_a_share_of_the_identifiers_own(table):
-    found = dict(revealing_terms(table(DOCS, LETTERS), DisclosurePolicy(max_disclosure=0)).collect())
+    found = dict(term_disclosures(table(DOCS, LETTERS)).select("term", "disclosure").collect())
     n = len(LETTERS)
     assert found["zorvath"] == pytest.approx(math.log(3 * n / (3 * 4)) / math.log(n / 3))
     assert found["beekeeper"] == pytest.approx(1)
-    assert found["the"] == pytest.approx(0) and "hives" not in found
+    assert found["the"] == pytest.approx(0)
 
 
 def test_revealing_terms_go_also_where_the_identifier_is_absent(table, either_join):
@@ -96,11 +96,18 @@ def test_terms_are_generalised_to_the_nearest_safe_level(table):
     assert values(result, "sanitised") == ["farmer the [REMOVED] moved, mail [EMAIL]"]
 
 
-def test_copies_and_distant_words_are_no_evidence(table):
-    copies = [(i, "quince a@b.example") for i in range(5)]
-    distant = [(i, f"medlar {' ' * 200} {i} c@d.example") for i in range(5, 8)]
-    found = values(revealing_terms(table(DOCS, [*copies, *distant, *LETTERS[4:]])))
-    assert not {"quince", "medlar"} & set(found)
+def test_unique_names_reveal_but_copies_and_distant_words_are_no_evidence(table):
+    copies = [(i, "Ulmbrook quince a@b.example") for i in range(9)] + [(9, "quince")]
+    distant = [(i, f"medlar {' ' * 200} {i} c@d.example") for i in range(3)]
+    found = term_disclosures(table(DOCS, [*copies, *distant, *LETTERS[4:]])).where("is_revealing")
+    assert {"ulmbrook", "quince", "medlar"} & set(values(found)) == {"ulmbrook"}
+
+
+def test_a_very_long_directory_is_sanitised_whole(table):
+    directory = "\n".join(f"Name{i} at u{i}@h.example" for i in range(8000))
+    docs, policy = table(DOCS, [(0, directory), *LETTERS[4:]]), DisclosurePolicy(context_chars=20)
+    result = sanitise(docs, policy).where("doc_id = 0")
+    assert values(result, "sanitised") == ["\n".join(["[REMOVED] at [EMAIL]"] * 8000)]
 
 
 def test_overlapping_and_custom_identifiers_are_hidden(table):
