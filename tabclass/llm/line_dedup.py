@@ -53,9 +53,8 @@ def remove_duplicate_lines(
     for similar in _similar_lines(_suspects(lines, keyed), threshold):
         removed = removed.union(similar.select("place.*", F.lit(False)))
 
-    summary = F.struct(
-        F.collect_list("line_no").alias("line_nos"), F.count_if("is_exact").alias("n_exact")
-    )
+    n_exact = F.size(F.collect_set(F.when(F.col("is_exact"), F.col("line_no")))).cast("long")
+    summary = F.struct(F.collect_set("line_no").alias("line_nos"), n_exact.alias("n_exact"))
     removals = stored(removed.groupBy(F.col("doc").alias("key")).agg(summary.alias("value")))
     return with_looked_up(docs, key, removals, lambda gone: _rewritten(text_column, gone))
 

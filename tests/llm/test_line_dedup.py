@@ -115,6 +115,14 @@ def test_very_long_lines_are_compared_whole(table):
     assert "Python" not in physical_plan(result)
 
 
+def test_repeated_rows_are_one_document_and_equal_ids_are_not(table):
+    line = prose(5, 12)
+    docs = [*[(1, f"a\na\n{line}\n{line}!")] * 3, (2, "b\nc"), (2, "b\nd")]
+    result = remove_duplicate_lines(table(DOCS, docs))
+    assert_same_rows(result.where("doc_id = 1"), [(1, f"a\n{line}", 4, 1, 1)] * 3)
+    assert_same_rows(result.where("doc_id = 2").select("n_repeated"), [(0,), (1,)])
+
+
 def test_odd_rows_clashing_names_and_an_empty_table(odd_docs, no_docs):
     result = remove_duplicate_lines(with_clashing_columns(odd_docs, "N_lines"))
     assert_extra_columns_survive(result)
