@@ -2,6 +2,7 @@
 
 import html
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -10,7 +11,7 @@ from dataclasses import dataclass
 FURNITURE, TITLE_AREA, PAGE, MAIN, ARTICLE = range(-2, 3)
 
 BLOCK_FIELDS = (
-    "text: string, link_share: double, stop_share: double, zone: int, heading: int, parent: int"
+    "text: string, link_share: double, stop_share: double, zone: int, heading: int, parent: long"
 )
 
 # Elements that run on within a line, and those without an end tag.
@@ -26,6 +27,8 @@ _RAW_END = {
 }
 # Elements that the next one of their name closes.
 _SELF_ENDING = frozenset("a dd dt li option td th tr".split())
+# Elements that say nothing of their content, so that only their attributes make two of them alike.
+_GENERIC = frozenset("div section td".split())
 # Elements, and words in a class, id or role, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select svg template".split())
 _FURNITURE_WORDS = frozenset(
@@ -64,12 +67,13 @@ class _Element:
     may_wrap: bool = False
     heading: int = 0
     container: int = 0
+    has_headline: bool = False
 
 
 def split_blocks(page: str, stop_words: frozenset[str]) -> list[tuple]:
     """The page's blocks that hold text, in order, with the fields of `BLOCK_FIELDS`.
 
-    `heading` is the level of a heading and else 0. Sibling blocks have the same `parent`.
+    `heading` is the level of a heading and else 0. Siblings of a kind have the same `parent`.
     """
     elements, runs = _read(page)
     zones = [PAGE]
@@ -142,6 +146,7 @@ def _read(page: str) -> tuple[list[_Element], list[tuple[_Element, list[tuple[st
         if closes or name in _VOID or (name != "a" and attributes.endswith("/")):
             continue
         element = _opened(name, attributes, len(elements), stack[-1])
+        _note_child(stack[-1], name)
         elements.append(element)
         stack.append(element)
         n_open[name] += 1
@@ -156,9 +161,19 @@ def _read(page: str) -> tuple[list[_Element], list[tuple[_Element, list[tuple[st
     return elements, runs
 
 
+def _note_child(parent: _Element, name: str) -> None:
+    """An element with a headline and then paragraphs looks like the main text, whatever its tag."""
+    parent.has_headline |= name == "h1"
+    if name == "p" and parent.has_headline and parent.name in _GENERIC and parent.zone == PAGE:
+        parent.zone = MAIN
+
+
 def _opened(name: str, attributes: str, number: int, parent: _Element) -> _Element:
     zone, may_wrap = _own_zone(name, attributes)
     container = parent.container if name in _INLINE or name == "li" else parent.number
+    if name in _GENERIC:
+        is_top_level = parent.name in ("", "html", "body")
+        container = number if is_top_level else zlib.crc32(f"{container} {attributes}".encode())
     heading = _HEADINGS.get(name, parent.heading if name in _INLINE else 0)
     return _Element(name, number, parent.number, zone, may_wrap, heading, container)
 

@@ -77,19 +77,21 @@ def _prose(block: Column) -> Column:
 
 
 def _article_zone(blocks: Column) -> Column:
-    """The narrowest zone that holds a quarter of the prose, or the headline and something more."""
+    """The narrowest zone that holds most of the prose; an article may have the headline instead."""
 
     def prose_from(zone: int) -> Column:
         inside = F.filter(blocks, lambda block: block.zone >= zone)
         return F.aggregate(inside, F.lit(0.0), lambda total, block: total + _prose(block))
 
-    def holds_article(zone: int) -> Column:
-        def has(heading: int) -> Column:
-            return F.exists(blocks, lambda b: (b.zone >= zone) & (b.heading == heading))
+    def article_has(heading: int) -> Column:
+        return F.exists(blocks, lambda block: (block.zone == ARTICLE) & (block.heading == heading))
 
-        return (has(1) & has(0)) | (4 * prose_from(zone) > prose_from(PAGE))
-
-    return F.when(holds_article(ARTICLE), ARTICLE).when(holds_article(MAIN), MAIN).otherwise(PAGE)
+    return (
+        F.when(article_has(1) & article_has(0), ARTICLE)
+        .when(2 * prose_from(ARTICLE) > prose_from(PAGE), ARTICLE)
+        .when(2 * prose_from(MAIN) > prose_from(PAGE), MAIN)
+        .otherwise(PAGE)
+    )
 
 
 def _main_text(blocks: Column, zone: Column, rules: BlockRules) -> Column:
@@ -146,7 +148,7 @@ def _second_pass(blocks: Column, is_marked: Column) -> Column:
         return F.when(block.label.isin(_BAD, _GOOD), verdict)
 
     def nearest_before(ordered: Column) -> Column:
-        none = F.lit(None).cast("struct<is_good: boolean, parent: int>")
+        none = F.lit(None).cast("struct<is_good: boolean, parent: long>")
         return running(F.transform(ordered, decided), none, lambda a, b: F.coalesce(b, a))
 
     def kept_text(block: Column, around: Column) -> Column:

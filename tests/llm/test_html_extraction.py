@@ -1,5 +1,7 @@
 """Main-text extraction. The pages, broken ones included, are made up for the tests."""
 
+import random
+
 import pytest
 
 from tabclass.llm.html_blocks import split_blocks
@@ -38,6 +40,20 @@ CASES = {
         f"<div><p>{FLUENT}</p><p>{LONGER}</p></div>{LINKS}<article>Read on</article>",
         [FLUENT, LONGER],
     ),
+    "a headline and its paragraphs among unnamed notices": (
+        f"<div class=a>{MODEST}</div><div class=b><h1>Flood</h1><p>{FLUENT}<p>{LONGER}<p>End."
+        f"</div><div class=c><p>{FLUENT}</div><div class=d>Imprint</div>",
+        ["Flood", FLUENT, LONGER, "End."],
+    ),
+    "the name of the site is not the article": (
+        f"<div><h1>Site</h1><p>All the news</div>{LINKS}<div><p>{FLUENT}</div>",
+        [FLUENT],
+    ),
+    "paragraphs as divisions": (
+        f"<div><div class=a>Log in</div><div class=t>{FLUENT}</div><div class=t>End.</div>"
+        "<div class=z>Imprint</div></div>",
+        [FLUENT, "End."],
+    ),
     "layout around the article": (
         f"<form><div class='sidebar-left'><main class=has-ads><p>{FLUENT}</main></div></form>",
         [FLUENT],
@@ -69,6 +85,15 @@ def test_broken_markup_is_read_in_linear_time(unit):
     assert split_blocks(unit * 50_000, frozenset()) == []
 
 
+def test_no_nesting_of_tags_loses_or_reorders_text():
+    chance, names = random.Random(1), "a article b br div form h1 header li main nav p".split()
+    tags = [form.format(name) for name in names for form in ("<{}>", "</{}>", "<{} class=ad>")]
+    words = list(map(str, range(40)))
+    for _ in range(2000):
+        page = "".join(f"{chance.choice(tags)} {word} " for word in words)
+        assert " ".join(block[0] for block in split_blocks(page, frozenset())).split() == words
+
+
 def test_a_very_long_page_is_kept_whole(table):
     blocks = [text for i in range(5000) for text in (FLUENT, f"Part {i}.")]
     page = "<article><p>" + "<p>".join(blocks)
