@@ -1,6 +1,7 @@
 """Applying a list of fitted encodings to give one vector per row."""
 
 import operator
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -20,7 +21,7 @@ from tabclass.features.encodings import (
     TokenCounts,
 )
 from tabclass.functions.columns import column
-from tabclass.operators.dictionaries import check_policy, with_index
+from tabclass.operators.dictionaries import StoredDictionary, check_policy, with_index
 from tabclass.operators.screening import require_columns
 from tabclass.serialization import from_json, storable, to_json
 from tabclass.sources import files
@@ -121,9 +122,9 @@ class FeatureEncoder:
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the encodings to a JSON file, and copies of their dictionary tables next to it."""
 
-        def copy(number: int, encoding: DictionaryEncoding) -> str:
-            suffix = f".dictionaries/{number}"
-            encoding.dictionary.read(spark).write.parquet(path + suffix, mode="overwrite")
+        def copy(dictionary: StoredDictionary) -> str:
+            suffix = f".dictionaries/{uuid.uuid4().hex}"
+            dictionary.read(spark).write.parquet(path + suffix)
             return suffix
 
         files.write_text(spark, path, to_json(self._with_table_paths(copy)))
@@ -132,15 +133,13 @@ class FeatureEncoder:
     def load(spark: SparkSession, path: str) -> "FeatureEncoder":
         """Read what `save` wrote, also after its folder has been moved."""
         saved = from_json(files.read_text(spark, path))
-        return saved._with_table_paths(lambda _, encoding: path + encoding.dictionary.path)
+        return saved._with_table_paths(lambda dictionary: path + dictionary.path)
 
-    def _with_table_paths(
-        self, path_of: Callable[[int, DictionaryEncoding], str]
-    ) -> "FeatureEncoder":
+    def _with_table_paths(self, path_of: Callable[[StoredDictionary], str]) -> "FeatureEncoder":
         encodings = list(self.encodings)
         for number, encoding in enumerate(encodings):
             if _is_joined(encoding):
-                dictionary = replace(encoding.dictionary, path=path_of(number, encoding))
+                dictionary = replace(encoding.dictionary, path=path_of(encoding.dictionary))
                 encodings[number] = replace(encoding, dictionary=dictionary)
         return replace(self, encodings=tuple(encodings))
 
