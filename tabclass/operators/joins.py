@@ -13,6 +13,11 @@ MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 HOT_KEY_SHARE = 0.002
 
 
+def is_broadcastable(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether a stored table is small enough to send to every executor."""
+    return size_in_bytes(table) <= max_bytes
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -28,7 +33,7 @@ def lookup(
     for key in keys:
         if rows.schema[key].dataType.simpleString() != table.schema[key].dataType.simpleString():
             raise ValueError(f"the key {key!r} has different types on the two sides")
-    if size_in_bytes(table) <= max_broadcast_bytes:
+    if is_broadcastable(table, max_broadcast_bytes):
         return rows.join(F.broadcast(table), list(keys), "left")
     if rows.isStreaming:
         # A stream cannot be sampled ahead, but the size of its batches is bounded at the source.

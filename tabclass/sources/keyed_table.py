@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabclass.functions.columns import column
-from tabclass.operators.joins import MAX_BROADCAST_BYTES, lookup
+from tabclass.operators.joins import is_broadcastable, lookup
 from tabclass.runtime import size_in_bytes, stored
 from tabclass.sources import files
 
@@ -137,7 +137,7 @@ class KeyedTable:
         if len(folders) == 1:
             return snapshot
         changed = self._scan(folders[1:]).select(*self.key)
-        if size_in_bytes(changed) <= MAX_BROADCAST_BYTES:
+        if is_broadcastable(changed):
             changed = F.broadcast(changed)
         untouched = snapshot.join(changed, list(self.key), "left_anti")
         # A row without a version loses to every change, and Parquet statistics skip such rows.
