@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabclass.functions.columns import column, scratch_name
@@ -11,6 +11,7 @@ from tabclass.runtime import shuffle_partitions, size_in_bytes
 
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 HOT_KEY_SHARE = 0.002
+_STREAM_SALTS = 8
 
 
 def is_broadcastable(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
@@ -36,22 +37,23 @@ def lookup(
     if is_broadcastable(table, max_broadcast_bytes):
         return rows.join(F.broadcast(table), list(keys), "left")
     if rows.isStreaming:
-        # A stream cannot be sampled ahead, but the size of its batches is bounded at the source.
-        return rows.join(table, list(keys), "left")
-    return _salted_lookup(rows, table, keys)
-
-
-def _salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Copy the table's entries for the hot keys once per salt. Null keys can be hot too."""
+        # A stream cannot be sampled ahead, so every key is taken to be hot.
+        return _salted_lookup(rows, table, keys, F.lit(True), _STREAM_SALTS)
     key_hash = F.xxhash64(*map(column, keys))
     # No more than 2 / HOT_KEY_SHARE hashes can pass this threshold.
     hot = frequent_values(rows, key_hash, HOT_KEY_SHARE, HOT_KEY_SHARE / 2).collect()
     is_hot = key_hash.isin([entry.value for entry in hot])
-    n_salts = shuffle_partitions(rows.sparkSession)
+    return _salted_lookup(rows, table, keys, is_hot, shuffle_partitions(rows.sparkSession))
 
+
+def _salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], is_hot: Column, n_salts: int
+) -> DataFrame:
+    """Copy the table's entries for the hot keys once per salt. Null keys can be hot too."""
     # The input partition is a salt that also spreads exact copies and is stable across retries.
     salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
     name = scratch_name()
     copies = table.withColumn(name, F.explode(all_salts))
-    return rows.withColumn(name, salt).join(copies, [*keys, name], "left").drop(name)
+    # Spark does not count the copies in its estimate, and might broadcast them after all.
+    return rows.withColumn(name, salt).join(copies.hint("merge"), [*keys, name], "left").drop(name)

@@ -25,5 +25,5 @@ def first_rows(rows: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
     if found == n and isinstance(bound, (int, str)):
         rows = rows.where(leading.isNull() | (leading <= bound))
     # Many rows remain if one leading value dominates, so also bound the tasks that send theirs.
-    rows = rows.coalesce(shuffle_partitions(rows.sparkSession))
+    rows = rows.repartition(shuffle_partitions(rows.sparkSession))
     return rows.orderBy(*map(column, order)).limit(n)

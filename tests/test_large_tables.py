@@ -50,6 +50,16 @@ def test_a_lookup_without_hot_keys(spark):
     assert (joined.count(), joined.where("found").count()) == (5000, 3)
 
 
+def test_a_stream_joins_a_large_table_with_salt(spark, skewed, tmp_path):
+    entries = stored(spark.range(0, 24_000, 2).selectExpr("id AS key", "-id AS found"))
+    skewed.write.parquet(f"{tmp_path}/in")
+    arriving = spark.readStream.schema("id long, key long").parquet(f"{tmp_path}/in")
+    writer = lookup(arriving, entries, ["key"], max_broadcast_bytes=0).writeStream
+    writer = writer.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/state")
+    writer.start(f"{tmp_path}/out").awaitTermination()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), skewed.join(entries, "key", "left"))
+
+
 def test_a_small_table_is_broadcast(spark, skewed):
     plan = physical_plan(lookup(skewed, stored(spark.range(5).toDF("key")), ["key"]))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
