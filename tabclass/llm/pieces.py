@@ -21,6 +21,8 @@ _SPACE_MARK = "▁"
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 # So unlikely that a character is spelled in bytes only if no piece covers it.
 _BYTE_LOG_WEIGHT = -1000.0
+# The lattice takes about 40 bytes of memory per byte of text.
+_CHUNK_BYTES = 2**19
 
 
 @dataclass(frozen=True)
@@ -105,7 +107,7 @@ def encode_pieces(
 
     inputs = column(text_column).cast("binary"), F.xxhash64(F.lit(seed), column(id_column))
     fields = "piece_ids array<int>, lossless boolean"
-    return with_fields(docs, per_chunk(encode, fields, *inputs, max_size=2**21))
+    return with_fields(docs, per_chunk(encode, fields, *inputs, max_size=_CHUNK_BYTES))
 
 
 def decode_pieces(
