@@ -7,7 +7,7 @@ sketch it gives the same quantiles however the rows were split, ordered or retri
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.01
@@ -32,12 +32,19 @@ def sketch_quantiles(
     sketches: DataFrame, keys: Sequence[str], shares: Mapping[str, float]
 ) -> DataFrame:
     """Per key: `n_values` and the named quantiles, each within `RELATIVE_ERROR` of the true one."""
-    whole = Window.partitionBy(*keys)
-    reached = F.sum("n_values").over(whole.orderBy("bucket")) / F.sum("n_values").over(whole)
-    value = 2 * F.pow(F.lit(_GROWTH), "bucket") / (_GROWTH + 1)
-    quantiles = [
-        F.min(F.when(F.col("reached") >= share, value)).alias(name)
-        for name, share in shares.items()
-    ]
-    cumulative = sketches.withColumn("reached", reached)
-    return cumulative.groupBy(*keys).agg(F.sum("n_values").alias("n_values"), *quantiles)
+
+    def quantile(share: float) -> Column:
+        def step(state: Column, entry: Column) -> Column:
+            n_left = state.n_left - entry.n_values
+            onward = F.struct(n_left.alias("n_left"), entry.bucket.alias("bucket"))
+            return F.when(state.bucket.isNull() | (state.n_left > 0), onward).otherwise(state)
+
+        n_left, none = share * F.col("n_values"), F.lit(None).cast("long")
+        start = F.struct(n_left.alias("n_left"), none.alias("bucket"))
+        return 2 * F.pow(F.lit(_GROWTH), F.aggregate("entries", start, step).bucket) / (_GROWTH + 1)
+
+    # A sketch has at most 116 buckets per power of ten.
+    entries = F.sort_array(F.collect_list(F.struct("bucket", "n_values"))).alias("entries")
+    gathered = sketches.groupBy(*keys).agg(F.sum("n_values").alias("n_values"), entries)
+    quantiles = {name: quantile(share) for name, share in shares.items()}
+    return gathered.withColumns(quantiles).drop("entries")
