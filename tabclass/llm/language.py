@@ -15,7 +15,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabclass.functions.columns import column
@@ -92,7 +92,9 @@ def fit_language_model(
     return LanguageModel(languages, settings.max_gram, grams, weights.astype(np.float32))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, text_column: str = "text"
+) -> DataFrame:
     """Add `lang_pred` and its `score`: the winner's share of the positive regression outputs.
 
     The whole text is read, and nothing else. A text that is null or has no letter gets `und` and
@@ -133,21 +135,26 @@ def _examples(
     # Thinning by hash first leaves little more than the sample itself to shuffle and to rank.
     rates = [(name, i, 1.1 * settings.max_examples / n) for i, (name, n) in enumerate(sizes)]
     rates = report_table(labelled.sparkSession, rates, "language string, label int, rate double")
-    rank = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    examples = stored(
+    thinned = stored(
         usable.join(F.broadcast(rates), "language")
         .where(F.col("draw") / 2.0**64 + 0.5 <= F.col("rate"))
+        .select("label", "draw", "text")
         .dropDuplicates(["label", "draw"])
-        .select("label", "draw", "text", rank.alias("rank"))
-        .where(F.col("rank") <= settings.max_examples)
     )
-    return examples, tuple(name for name, _ in sizes)
+    return _first_draws(thinned, settings.max_examples), tuple(name for name, _ in sizes)
+
+
+def _first_draws(sample: DataFrame, n: int) -> DataFrame:
+    """The `n` rows of each language with the smallest draws. Only the draws are shuffled."""
+    last = F.array_max(F.slice(F.sort_array(F.collect_list("draw")), 1, n))
+    limits = sample.groupBy("label").agg(last.alias("last"))
+    return sample.join(F.broadcast(limits), "label").where("draw <= last").drop("last")
 
 
 def _landmarks(examples: DataFrame, per_language: int, max_chars: int) -> list[str]:
     start = F.pmod("draw", F.greatest(F.length("text") - max_chars + 1, F.lit(1))).cast("int")
     passage = F.substring("text", start + 1, F.lit(max_chars))
-    chosen = examples.where(F.col("rank") <= per_language).select("label", "rank", passage)
+    chosen = _first_draws(examples, per_language).select("label", "draw", passage)
     return [text for _, _, text in sorted(chosen.collect())]
 
 
