@@ -1,4 +1,4 @@
-"""Adding results to a caller's table without touching its other columns."""
+"""Joining results to large tables, and adding them without touching a caller's other columns."""
 
 from collections.abc import Callable
 
@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabclass.functions.columns import column, scratch_name
-from tabclass.operators.joins import lookup
+from tabclass.operators.joins import is_broadcastable, lookup
+from tabclass.runtime import stored
+
+# A Bloom filter with these settings takes at most 16 MB and passes about 2% of absent keys.
+_MAX_FILTER_WORDS = 2**21
+_KEYS_PER_WORD = 6
+_BITS_PER_KEY = 4
 
 
 def document_key(id_column: str, text_column: str) -> Column:
@@ -45,6 +51,32 @@ def where_looked_up(
     return joined.where(condition(F.col(value))).drop(value)
 
 
+def with_entries(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Inner-join rows, of which few match, to a stored table that has one row per key.
+
+    For a table that is too large to broadcast, a Bloom filter of bounded size first sets most other
+    rows aside, so that they are not shuffled. With more keys than that can hold, all rows are.
+    """
+    if not is_broadcastable(table):
+        n_words = table.count() // _KEYS_PER_WORD + 1
+        if n_words <= _MAX_FILTER_WORDS:
+            rows = stored(_possibly_among(rows, table, key, n_words))
+    found = scratch_name()
+    joined = lookup(rows, table.withColumn(found, F.lit(True)), [key])
+    return joined.where(F.col(found)).drop(found)
+
+
+def _possibly_among(rows: DataFrame, table: DataFrame, key: str, n_words: int) -> DataFrame:
+    digest, word, bits = F.xxhash64(key), scratch_name(), scratch_name()
+    one, mask = F.lit(1).cast("long"), F.lit(0)
+    for number in range(1, _BITS_PER_KEY + 1):
+        place = F.shiftright(digest, 64 - 6 * number).bitwiseAND(63).cast("int")
+        mask = mask.bitwiseOR(F.call_function("shiftleft", one, place))
+    words = table.groupBy(F.pmod(digest, n_words).alias(word)).agg(F.bit_or(mask).alias(bits))
+    probed = rows.withColumn(word, F.pmod(digest, n_words)).join(F.broadcast(words), word)
+    return probed.where(F.col(bits).bitwiseAND(mask) == mask).drop(word, bits)
+
+
 def _joined(rows: DataFrame, key: Column, table: DataFrame) -> tuple[DataFrame, str]:
     key_name, value_name = scratch_name(), scratch_name()
     renamed = table.select(F.col("key").alias(key_name), F.col("value").alias(value_name))

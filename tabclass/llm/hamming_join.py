@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tabclass.llm.batches import bounded_slices, lengths_of, starts_of
 from tabclass.llm.components import spanning_links
 from tabclass.llm.expressions import quotient
-from tabclass.operators.joins import lookup
+from tabclass.llm.frames import with_entries
 from tabclass.runtime import stored
 
 FINGERPRINT_BITS = 64
@@ -46,7 +46,7 @@ def connecting_links(
         .agg(F.count_if("is_home").alias("n_residents"), F.count("*").alias("n_visitors"))
         .where("n_residents > 0 AND n_visitors > 1")
     )
-    tiles = _tiles(lookup(visits, meetings, ["cell"]).where(F.col("n_residents").isNotNull()))
+    tiles = _tiles(with_entries(visits, meetings, "cell"))
     link = functools.partial(_link_tiles, max_distance=max_distance)
     return tiles.mapInArrow(link, "left long, right long")
 

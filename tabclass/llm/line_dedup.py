@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tabclass.functions.columns import column
 from tabclass.llm.edit_distance import edit_distance
 from tabclass.llm.expressions import bind, code_length, code_points, code_slice, quotient
-from tabclass.llm.frames import document_key, with_looked_up
+from tabclass.llm.frames import document_key, with_entries, with_looked_up
 from tabclass.llm.segments import EditThreshold, segments_and_probes, split_crowds
 from tabclass.operators.joins import lookup
 from tabclass.runtime import shuffle_partitions, stored
@@ -47,7 +47,7 @@ def remove_duplicate_lines(
     lines = stored(_distinct_lines(occurrences, threshold))
 
     repeated = stored(lines.where("n_copies > 1").select("line", F.col("place").alias("first")))
-    repeats = lookup(occurrences.select("line", "place"), repeated, ["line"])
+    repeats = with_entries(occurrences.select("line", "place"), repeated, "line")
     removed = repeats.where(F.col("place") != F.col("first")).select("place.*")
     removed = removed.withColumn("is_exact", F.lit(True))
     for similar in _similar_lines(_suspects(lines, keyed), threshold):
@@ -99,8 +99,7 @@ def _suspects(lines: DataFrame, keyed: DataFrame) -> DataFrame:
         .select("bucket", "size")
     )
     wanted = stored(
-        lookup(entries, shared, ["bucket"])
-        .where(F.col("size").isNotNull())
+        with_entries(entries, shared, "bucket")
         .repartition("doc")
         .groupBy("doc", "line_no")
         .agg(F.collect_list(F.struct("bucket", "is_segment", "size")).alias("buckets"))
@@ -112,8 +111,7 @@ def _suspects(lines: DataFrame, keyed: DataFrame) -> DataFrame:
         return F.transform("wanted", lambda line: line.withField("content", texts[line.line_no]))
 
     suspects = stored(
-        lookup(keyed, wanted, ["doc"])
-        .where(F.col("wanted").isNotNull())
+        with_entries(keyed, wanted, "doc")
         .select("doc", F.inline(bind(F.split("text", "\n"), with_content)))
         .dropDuplicates(["doc", "line_no"])
         .select(

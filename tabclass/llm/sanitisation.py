@@ -24,7 +24,7 @@ from tabclass.llm.expressions import (
     located_matches,
     running,
 )
-from tabclass.llm.frames import with_looked_up
+from tabclass.llm.frames import with_entries, with_looked_up
 from tabclass.llm.identifiers import STANDARD_IDENTIFIERS, Identifier, find_identifiers, span
 from tabclass.operators.joins import lookup
 from tabclass.runtime import stored
@@ -81,8 +81,7 @@ def sanitise(
         .join(F.broadcast(_harmless_common_hashes(disclosures)), "hash", "left_anti")
     )
     per_text = stored(
-        lookup(uncommon, replacements, ["term"])
-        .where(F.col("replacement").isNotNull())
+        with_entries(uncommon, replacements, "term")
         .groupBy("key")
         .agg(F.collect_set(F.struct("word_no", "replacement")).alias("value"))
     )
