@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tabclass.llm import line_dedup
+from tabclass.llm import edit_join
 from tabclass.llm.edit_distance import edit_distance
 from tabclass.llm.line_dedup import remove_duplicate_lines
 from tabclass.llm.segments import EditThreshold, split_crowds
@@ -79,7 +79,7 @@ def test_no_pair_within_the_threshold_is_missed(table):
 
 def test_a_crowded_bucket_is_searched_whole_in_tiles_and_waves(table, monkeypatch, either_join):
     for name, value in (("_TILE", 16), ("_FIRST_WAVE", 3), ("_WAVE_GROWTH", 8), ("_CROWD", 99)):
-        monkeypatch.setattr(line_dedup, name, value)
+        monkeypatch.setattr(edit_join, name, value)
     chance = random.Random(3)
     lines = [f"Printed on page {chance.randrange(300):04}" for _ in range(60)]
     lines += [f"Printed on page {chance.randrange(10**4):04}" for _ in range(120)]
@@ -99,8 +99,8 @@ def test_a_crowd_with_one_template_is_split_where_its_lines_differ(table, monkey
         sizes.append([part.agg(F.max("size")).first()[0] or 0 for part in (members, *parts)])
         return parts
 
-    monkeypatch.setattr(line_dedup, "_CROWD", 200)
-    monkeypatch.setattr(line_dedup, "split_crowds", recorded)
+    monkeypatch.setattr(edit_join, "_CROWD", 200)
+    monkeypatch.setattr(edit_join, "split_crowds", recorded)
     result = remove_duplicate_lines(table(DOCS, docs)).select("doc_id", "text")
     assert_same_rows(result, [(i, text.partition("\n")[0]) for i, text in docs])
     before, split, unsplit = zip(*sizes, strict=True)
