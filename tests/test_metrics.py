@@ -33,7 +33,7 @@ def scored(table):
 
 def test_known_values(scored):
     metrics = evaluate(scored)
-    assert dataclasses.astuple(metrics) == pytest.approx((6, 0.5, 0.452381, 6.322001))
+    assert dataclasses.astuple(metrics) == pytest.approx((6, 0.5, 0.452381, 6.322001, 0))
     assert metrics.error == pytest.approx(0.547619)
 
 
@@ -47,7 +47,7 @@ def test_agreement_with_sparks_evaluator(scored):
         MulticlassClassificationEvaluator(metricName=name).evaluate(indexed)
         for name in ("accuracy", "f1", "logLoss")
     ]
-    assert dataclasses.astuple(evaluate(scored))[1:] == pytest.approx(expected)
+    assert dataclasses.astuple(evaluate(scored))[1:] == pytest.approx([*expected, 0])
 
 
 def test_a_class_that_is_never_predicted_scores_zero(scored):
