@@ -13,13 +13,15 @@ from tabclass.llm.expressions import bind, located_matches
 class Identifier:
     """A `kind` of identifier: the leftmost matches of a Java `pattern` for which `is_valid` holds.
 
-    `canonical` maps the spellings of one identifier to one text.
+    `canonical` maps the spellings of one identifier to one text. Every match contains `marker`, so
+    texts without it are not searched.
     """
 
     kind: str
     pattern: str
     is_valid: Callable[[Column], Column] = F.isnotnull
     canonical: Callable[[Column], Column] = F.lower
+    marker: str = ""
 
 
 def _digits(value: Column) -> Column:
@@ -51,10 +53,11 @@ def _is_phone_number(value: Column) -> Column:
 EMAIL = Identifier(
     "email",
     r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    marker="@",
 )
 IP_ADDRESS = Identifier("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_address)
 CARD = Identifier("card", r"[0-9](?:[ -]?[0-9])++", _is_card_number, _digits)
-PHONE = Identifier("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone_number, _digits)
+PHONE = Identifier("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone_number, _digits, marker="+")
 STANDARD_IDENTIFIERS = (EMAIL, IP_ADDRESS, CARD, PHONE)
 
 
@@ -70,6 +73,7 @@ def find_identifiers(text: Column, identifiers: Sequence[Identifier]) -> Column:
             return span(match, rank, identifier.kind, value)
 
         matches = located_matches(text, identifier.pattern)
+        matches = F.when(text.contains(identifier.marker), matches).otherwise(F.array())
         return F.transform(F.filter(matches, lambda m: identifier.is_valid(m.value)), described)
 
     return F.sort_array(F.concat(*[of_kind(*entry) for entry in enumerate(identifiers)]))
