@@ -24,7 +24,7 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
 def running(values: Column, zero: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """For each element, the combination of all before it. `combine` must be associative.
 
-    Appending to an array copies it, so the elements are folded in short blocks.
+    Appending to an array or slicing it copies it whole, so elements are folded in short blocks.
     """
 
     def prefixes(items: Column, start: Column) -> Column:
@@ -34,8 +34,12 @@ def running(values: Column, zero: Column, combine: Callable[[Column, Column], Co
         return F.slice(F.aggregate(items, F.array(start), extend), 1, F.size(items))
 
     def in_blocks(items: Column) -> Column:
-        firsts = F.sequence(F.lit(1), F.size(items) + 1, F.lit(_BLOCK))
-        return F.transform(firsts, lambda first: F.slice(items, first, _BLOCK))
+        def block(first: Column) -> Column:
+            places = F.sequence(first, F.least(first + _BLOCK, F.size(items)) - 1)
+            return F.transform(places, lambda place: items[place])
+
+        firsts = F.sequence(F.lit(0), F.size(items) - 1, F.lit(_BLOCK))
+        return F.when(F.size(items) > 0, F.transform(firsts, block)).otherwise(F.array())
 
     def fold(blocks: Column) -> Column:
         totals = F.transform(blocks, lambda block: F.aggregate(block, zero, combine))
