@@ -4,7 +4,7 @@ A fingerprint is embedded as the number of set bits in each of its segments. A d
 one count by at most one, so the Manhattan distance of two embeddings is a lower bound of the
 Hamming distance. The coordinates are dealt to d // 2 + 1 grids of unit cells; points within d
 then lie in the same or in adjacent cells of some grid. Points that meet there are checked against
-the lower bound and then exactly.
+the lower bound and then exactly. A crowded cell is first divided by finer grids.
 """
 
 import functools
@@ -24,6 +24,7 @@ from tabclass.runtime import stored
 FINGERPRINT_BITS = 64
 
 _TILE = 256
+_CROWD = 512
 _COMPARISONS_AT_ONCE = 2**20
 
 
@@ -40,13 +41,7 @@ def connecting_links(
         raise ValueError("expected segments of 2, 4, 8 or 16 bits, and a distance that they cover")
     points = fingerprints.select("fingerprint").distinct()
     points = stored(points.withColumn("counts", _embedding(F.col("fingerprint"), segment_bits)))
-    visits = _visits(points, n_grids, segment_bits)
-    meetings = stored(
-        visits.groupBy("cell")
-        .agg(F.count_if("is_home").alias("n_residents"), F.count("*").alias("n_visitors"))
-        .where("n_residents > 0 AND n_visitors > 1")
-    )
-    tiles = _tiles(with_entries(visits, meetings, "cell"))
+    tiles = _tiles(_meetings(_visits(points, n_grids, segment_bits), max_distance))
     link = functools.partial(_link_tiles, max_distance=max_distance)
     return tiles.mapInArrow(link, "left long, right long")
 
@@ -89,6 +84,40 @@ def _visits(points: DataFrame, n_grids: int, segment_bits: int) -> DataFrame:
     )
 
 
+def _meetings(visits: DataFrame, max_distance: int) -> DataFrame:
+    """The visits that meet another point, with the `n_residents` and `n_visitors` of their cell."""
+    cells = _shared_cells(visits)
+    is_crowded = F.col("n_residents").cast("double") * F.col("n_visitors") > _CROWD**2
+    met = with_entries(visits, cells, "cell")
+    if cells.where(is_crowded).isEmpty():
+        return met
+    finer = stored(_finer_visits(met.where(is_crowded), max_distance))
+    return met.where(~is_crowded).unionByName(with_entries(finer, _shared_cells(finer), "cell"))
+
+
+def _shared_cells(visits: DataFrame) -> DataFrame:
+    return stored(
+        visits.groupBy("cell")
+        .agg(F.count_if("is_home").alias("n_residents"), F.count("*").alias("n_visitors"))
+        .where("n_residents > 0 AND n_visitors > 1")
+    )
+
+
+def _finer_visits(visits: DataFrame, max_distance: int) -> DataFrame:
+    """Each visit in one part of its cell for each of d + 1 grids whose segments are single bits.
+
+    The grids share no bit, so points within d agree in all counts of one of them. Bits are dealt
+    in rotating turns, which gives every grid some that the coarse cell says nothing about.
+    """
+    n_grids = max_distance + 1
+    grids = [0] * n_grids
+    for bit in range(FINGERPRINT_BITS):
+        grids[sum(divmod(bit, n_grids)) % n_grids] |= 1 << bit
+    part = F.xxhash64("cell", "axes", F.col("point.fingerprint").bitwiseAND(F.col("axes")))
+    on_grids = visits.withColumn("axes", F.explode(F.array(*map(_signed, grids))))
+    return on_grids.select("point", part.alias("cell"), "is_home")
+
+
 def _signed(bits: int) -> Column:
     return F.lit(int(np.uint64(bits).astype(np.int64))).cast("long")
 

@@ -71,6 +71,31 @@ def test_crowded_cells_are_tiled_and_do_not_produce_their_pairs(table, monkeypat
     assert len(links) < len(pairs) / 4
 
 
+def one_cell(chance, n):
+    """Fingerprints that are equal along the axes of the first grid, and otherwise unrelated."""
+    return [signed(chance.getrandbits(64) & 0xCCCC_CCCC_CCCC_CCCC) for _ in range(n)]
+
+
+@pytest.mark.parametrize(("max_distance", "crowd"), [(3, 1), (3, 64), (1, 1), (6, 1)])
+def test_finer_grids_lose_no_link(table, monkeypatch, max_distance, crowd):
+    monkeypatch.setattr(hamming_join, "_CROWD", crowd)
+    chance = random.Random(max_distance)
+    prints = [*one_cell(chance, 300), *(signed(chance.getrandbits(64)) for _ in range(300))]
+    distances = itertools.cycle([max_distance, max_distance, max_distance + 1])
+    prints += [flipped(bits, chance.sample(range(64), next(distances))) for bits in prints]
+    links = connecting_links(table("fingerprint long", prints), max_distance)
+    assert roots_of(prints, links.collect()) == roots_of(prints, close_pairs(prints, max_distance))
+
+
+def test_strangers_in_a_crowded_cell_are_hardly_compared(table, monkeypatch, either_join):
+    tiled, seen = hamming_join._tiles, []
+    monkeypatch.setattr(hamming_join, "_tiles", lambda visits: seen.append(visits) or tiled(visits))
+    prints = one_cell(random.Random(3), 3000)
+    connecting_links(table("fingerprint long", prints), 3)
+    (n_compared,) = tiled(seen[0]).selectExpr("sum(size(residents) * size(visitors))").first()
+    assert n_compared < len(prints) ** 2 / 30
+
+
 def test_components_of_a_long_chain_a_hub_and_a_random_graph(table):
     chance = random.Random(2)
     links = list(itertools.pairwise(chance.sample(range(200), 200)))
