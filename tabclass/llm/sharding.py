@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from tabclass.functions.columns import scratch_name
 from tabclass.llm.frames import with_fields
+from tabclass.operators.joins import lookup
 from tabclass.runtime import stored
 
 _BLOCK_BITS = 12
 _CUTS_READ_AHEAD = 64
 _GROUPS_AROUND_A_CUT = 512
 _MAX_KNOWN_GROUPS = 200_000
+_MAX_TIED_ROWS = 100_000
 
 
 def assign_shards(
@@ -34,9 +36,9 @@ def assign_shards(
     """Add each row's `shard` and its `slot` there, both gapless from 0.
 
     Rows with an equal `group`, null included, get consecutive slots of one shard. Their order
-    follows `identity`, whose hash also spreads a large group over `n_salts` tasks; rows that tie
-    in it still get a slot each. A `size` that is null or below 1 counts as 1. The last shards stay
-    empty if the groups run out before them.
+    follows `identity`, whose hash also spreads a large group over `n_salts` tasks. Rows that tie
+    in it still get a slot each, and very many of them are spread likewise. A `size` that is null or
+    below 1 counts as 1. The last shards stay empty if the groups run out before them.
     """
     if n_shards < 1:
         raise ValueError("expected at least one shard")
@@ -47,7 +49,11 @@ def assign_shards(
         identity.alias("identity"),
         F.greatest(size.cast("long"), F.lit(1)).alias("size"),
     )
-    cells = _laid_out(keyed)
+    sizes = _cell_sizes(keyed)
+    if not sizes.where(F.col("n_rows") > _MAX_TIED_ROWS).isEmpty():
+        keyed = _with_ties_spread(keyed, n_salts)
+        sizes = _cell_sizes(keyed)
+    cells = _laid_out(sizes)
     boundaries = GroupBoundaries(cells.where("opens_group").select("start", "end"))
     cuts = place_cuts(boundaries, n_shards, smallest_capacity(boundaries, n_shards))
 
@@ -146,15 +152,31 @@ def place_cuts(boundaries: GroupBoundaries, n_shards: int, capacity: int) -> lis
     return cuts
 
 
-def _laid_out(keyed: DataFrame) -> DataFrame:
+def _cell_sizes(keyed: DataFrame) -> DataFrame:
+    """Per `group` and `salt`: `n_rows`, their total `size`, and the `block` of the group."""
+    totals = [F.count("*").alias("n_rows"), F.sum("size").alias("size")]
+    cells = keyed.groupBy("group", "salt").agg(*totals)
+    return stored(cells.withColumn("block", F.shiftright("group", 64 - _BLOCK_BITS)))
+
+
+def _with_ties_spread(keyed: DataFrame, n_salts: int) -> DataFrame:
+    """Deal masses of rows that agree in group and identity to further salts.
+
+    Only their places in the input tell such rows apart, so the result is stored.
+    """
+    tied = keyed.withColumn("tie", F.xxhash64("group", "identity"))
+    masses = stored(tied.groupBy("tie").count().where(F.col("count") > _MAX_TIED_ROWS))
+    turn = n_salts + F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_salts))
+    salt = F.when(F.col("count").isNull(), F.col("salt")).otherwise(turn)
+    return stored(lookup(tied, masses, ["tie"]).withColumn("salt", salt).select(keyed.columns))
+
+
+def _laid_out(cells: DataFrame) -> DataFrame:
     """Per group and salt: the group's `start` and `end`, and the rows before it as `first_row`.
 
     Running totals are taken within blocks of leading hash bits, on top of the totals of the fixed
     number of blocks.
     """
-    totals = [F.count("*").alias("n_rows"), F.sum("size").alias("size")]
-    cells = keyed.groupBy("group", "salt").agg(*totals)
-    cells = stored(cells.withColumn("block", F.shiftright("group", 64 - _BLOCK_BITS)))
 
     def before(name: str, window) -> Column:
         return F.sum(name).over(window) - F.col(name)

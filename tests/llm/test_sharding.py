@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tabclass.llm import sharding
 from tabclass.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import DOCS, assert_extra_columns_survive, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, session_settings
 
 
 def shard(docs, n_shards):
@@ -75,6 +75,18 @@ def test_a_hot_group_stays_whole_under_any_partitioning(table):
     assert_same_rows(shard(docs.repartition(5), 4), assigned)
 
 
+def test_a_mass_of_equal_rows_is_numbered_by_many_tasks(spark, table, monkeypatch):
+    monkeypatch.setattr(sharding, "_MAX_TIED_ROWS", 100)
+    others = [(i, "hot" if i % 2 else f"t{i}") for i in range(100)]
+    docs = table(DOCS, [*others, *[(7, "hot")] * 3000, *[(None, "hot")] * 500])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assigned = shard(docs, 4)
+        numbered = assigned.select(F.spark_partition_id().alias("task"), "slot").collect()
+    assert max(Counter(row.task for row in numbered).values()) < 1000
+    assert_optimal(assigned, 4)
+    assert_same_rows(assigned.select("doc_id", "text"), docs)
+
+
 def test_odd_rows_clashing_names_and_more_shards_than_groups(odd_docs, no_docs):
     assigned = shard(with_clashing_columns(odd_docs, "Shard", "slot"), 16)
     assert_optimal(assigned, 16)
