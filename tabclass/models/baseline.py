@@ -11,9 +11,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabclass.functions.columns import column, literal_array
+from tabclass.functions.columns import column
+from tabclass.operators.dictionaries import number_values
 from tabclass.operators.joins import lookup
-from tabclass.operators.labels import class_names_of
 from tabclass.operators.metrics import metrics_from_cells
 from tabclass.operators.preparation import LABEL
 from tabclass.operators.splits import Folds, Holdout
@@ -21,26 +21,39 @@ from tabclass.runtime import checkpointed, report_table, stored
 
 _CELL = "_cell"
 _CLASS_SIZE = "_class_size"
+_CLASSES_PER_BLOCK = 4096
 
 
 def frequency_model(counts: DataFrame, group: Sequence[str]) -> DataFrame:
-    """From `n_rows` per group and `label`: every class's count and probability in every group."""
-    class_names = class_names_of(counts, weight="n_rows", max_classes=None)
-    n_rows = F.zeroifnull(F.try_element_at("by_class", F.col("class_name")))
-    classes = F.posexplode(literal_array(class_names, "string"))
+    """From `n_rows` per group and `label`: every class's count and probability in every group.
+
+    The classes stay in a table, and a task lists one block of them at a time for a group.
+    """
+    totals = counts.groupBy(F.col(LABEL).alias("column_value")).agg(F.sum("n_rows").alias("n_rows"))
+    classes = number_values(totals.withColumn("column_name", F.lit(LABEL))).select(
+        F.col("column_value").alias(LABEL), F.col("value_index").cast("int").alias("class_index")
+    )
+    n_classes, first = classes.count(), F.col("first")
+    last = F.lit(max(n_classes - 1, 0))
+    block = F.sequence(first, F.least(first + _CLASSES_PER_BLOCK - 1, last))
+    cells = counts.select(F.struct(*map(column, group)).alias(_CELL), LABEL, "n_rows")
+    grid = (
+        cells.groupBy(_CELL)
+        .agg(F.sum("n_rows").alias("n_group"))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_CLASSES_PER_BLOCK))))
+        .repartition(_CELL, "first")
+        .withColumn("class_index", F.explode(block))
+    )
+    n_rows = F.zeroifnull("n_rows")
     return (
-        counts.groupBy(*map(column, group))
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct(LABEL, "n_rows"))).alias("by_class"),
-            F.sum("n_rows").alias("n_group"),
-        )
-        .select("*", classes.alias("class_index", "class_name"))
+        lookup(grid, classes, ["class_index"])
+        .join(cells, [_CELL, LABEL], "left")
         .select(
-            *map(column, group),
-            "class_name",
+            f"{_CELL}.*",
+            F.col(LABEL).alias("class_name"),
             "class_index",
             n_rows.alias("n_rows"),
-            _smoothed(n_rows, F.col("n_group"), len(class_names)).alias("probability"),
+            _smoothed(n_rows, F.col("n_group"), n_classes).alias("probability"),
         )
     )
 

@@ -80,15 +80,19 @@ def cardinalities(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def build_dictionaries(
     rows: DataFrame, columns: Sequence[str], path: str | None = None
 ) -> DataFrame:
-    """Store and return a table of `column_name`, `column_value`, `value_index` and `n_rows`.
+    """Store and return a table of `column_name`, `column_value`, `value_index` and `n_rows`."""
+    return number_values(value_counts(rows, columns), path)
+
+
+def number_values(counts: DataFrame, path: str | None = None) -> DataFrame:
+    """The table of `build_dictionaries`, from one that has the form of `value_counts`.
 
     A window would sort each column's values in one task. Here the order is cut into ranges that
     number their own values, and the sizes of the earlier ranges supply the offsets.
     """
     order = [F.col("column_name"), F.desc("n_rows"), F.col("column_value")]
     ranged = checkpointed(
-        value_counts(rows, columns)
-        .where(F.col("column_value").isNotNull())
+        counts.where(F.col("column_value").isNotNull())
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
