@@ -39,16 +39,11 @@ def with_looked_up(
 
     The table has at most one row per key. Where it has none, the value is null.
     """
-    joined, value = _joined(rows, key, table)
-    return with_fields(joined, record(F.col(value))).drop(value)
-
-
-def where_looked_up(
-    rows: DataFrame, key: Column, table: DataFrame, condition: Callable[[Column], Column]
-) -> DataFrame:
-    """The rows for which `condition(value)` holds, with the value found as in `with_looked_up`."""
-    joined, value = _joined(rows, key, table)
-    return joined.where(condition(F.col(value))).drop(value)
+    key_name, value_name = scratch_name(), scratch_name()
+    renamed = table.select(F.col("key").alias(key_name), F.col("value").alias(value_name))
+    keyed = rows.withColumn(key_name, key.cast(table.schema["key"].dataType))
+    joined = lookup(keyed, renamed, [key_name]).drop(key_name)
+    return with_fields(joined, record(F.col(value_name))).drop(value_name)
 
 
 def with_entries(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -57,28 +52,29 @@ def with_entries(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     For a table that is too large to broadcast, a Bloom filter of bounded size first sets most other
     rows aside, so that they are not shuffled. With more keys than that can hold, all rows are.
     """
-    if not is_broadcastable(table):
-        n_words = table.count() // _KEYS_PER_WORD + 1
-        if n_words <= _MAX_FILTER_WORDS:
-            rows = stored(_possibly_among(rows, table, key, n_words))
-    found = scratch_name()
-    joined = lookup(rows, table.withColumn(found, F.lit(True)), [key])
+    (suspects, _), found = _sifted(rows, table, key), scratch_name()
+    joined = lookup(suspects, table.withColumn(found, F.lit(True)), [key])
     return joined.where(F.col(found)).drop(found)
 
 
-def _possibly_among(rows: DataFrame, table: DataFrame, key: str, n_words: int) -> DataFrame:
+def without_entries(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows that `with_entries` leaves out. Those that it sets aside are not shuffled."""
+    (suspects, cleared), found = _sifted(rows, table, key), scratch_name()
+    joined = lookup(suspects, table.select(key, F.lit(True).alias(found)), [key])
+    return cleared.unionByName(joined.where(F.col(found).isNull()).drop(found))
+
+
+def _sifted(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that have to be looked up, and those that a Bloom filter shows to have no entry."""
+    n_words = 0 if is_broadcastable(table) else table.count() // _KEYS_PER_WORD + 1
+    if not 0 < n_words <= _MAX_FILTER_WORDS:
+        return rows, rows.where(F.lit(False))
     digest, word, bits = F.xxhash64(key), scratch_name(), scratch_name()
     one, mask = F.lit(1).cast("long"), F.lit(0)
     for number in range(1, _BITS_PER_KEY + 1):
         place = F.shiftright(digest, 64 - 6 * number).bitwiseAND(63).cast("int")
         mask = mask.bitwiseOR(F.call_function("shiftleft", one, place))
     words = table.groupBy(F.pmod(digest, n_words).alias(word)).agg(F.bit_or(mask).alias(bits))
-    probed = rows.withColumn(word, F.pmod(digest, n_words)).join(F.broadcast(words), word)
-    return probed.where(F.col(bits).bitwiseAND(mask) == mask).drop(word, bits)
-
-
-def _joined(rows: DataFrame, key: Column, table: DataFrame) -> tuple[DataFrame, str]:
-    key_name, value_name = scratch_name(), scratch_name()
-    renamed = table.select(F.col("key").alias(key_name), F.col("value").alias(value_name))
-    keyed = rows.withColumn(key_name, key.cast(table.schema["key"].dataType))
-    return lookup(keyed, renamed, [key_name]).drop(key_name), value_name
+    probed = rows.withColumn(word, F.pmod(digest, n_words)).join(F.broadcast(words), word, "left")
+    passes = F.col(bits).bitwiseAND(mask).eqNullSafe(mask)
+    return stored(probed.where(passes).drop(word, bits)), probed.where(~passes).drop(word, bits)

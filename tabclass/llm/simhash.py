@@ -8,10 +8,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabclass.functions.columns import column, scratch_name
+from tabclass.functions.columns import column
 from tabclass.llm.batches import per_text
 from tabclass.llm.components import component_roots
-from tabclass.llm.frames import document_key, where_looked_up
+from tabclass.llm.frames import document_key, with_entries, without_entries
 from tabclass.llm.hamming_join import FINGERPRINT_BITS, connecting_links
 from tabclass.operators.joins import lookup
 from tabclass.runtime import stored
@@ -58,19 +58,24 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row of the first document of each component of `find_near_duplicates`, unchanged."""
+    """One row of the first document of each component of `find_near_duplicates`, unchanged.
+
+    Of several rows that agree in id and text, the one that sorts first when written as text stays.
+    """
     grouped = _with_leaders(docs, shingle_words, max_distance, id_column, text_column)
-    n_leading_rows = stored(
-        grouped.groupBy(F.col("doc").alias("key"))
-        .agg(F.count_if(F.col("doc") == F.col("leader")).alias("value"))
-        .where("value != 1")
+    affected = stored(
+        grouped.groupBy("doc")
+        .agg(F.count_if(F.col("doc") == F.col("leader")).alias("n_leading_rows"))
+        .where("n_leading_rows != 1")
     )
-    key, name = document_key(id_column, text_column), scratch_name()
-    single = where_looked_up(docs, key, n_leading_rows, lambda n: n.isNull())
-    if n_leading_rows.where("value > 1").isEmpty():
-        return single
-    repeated = where_looked_up(docs, key, n_leading_rows, lambda n: n > 1)
-    return single.union(repeated.withColumn(name, key).dropDuplicates([name]).drop(name))
+    key = document_key(id_column, text_column)
+    packed = docs.select(key.alias("doc"), F.struct("*").alias("row"))
+    kept, repeated = without_entries(packed, affected, "doc"), affected.where("n_leading_rows > 1")
+    if not repeated.isEmpty():
+        first = F.min_by("row", F.col("row").cast("string")).alias("row")
+        rivals = with_entries(packed, stored(repeated), "doc")
+        kept = kept.unionByName(rivals.groupBy("doc").agg(first))
+    return kept.select("row.*")
 
 
 def _with_leaders(

@@ -126,5 +126,12 @@ def test_one_row_of_each_group_stays(odd_docs, either_join):
     assert sorted(values(kept)) == [-(2**63), 1, 4, 5, 5, 6, 7, 2**63 - 1]
 
 
+def test_the_row_that_stays_does_not_depend_on_the_order(table):
+    rows = [(1, prose(1, 30), source) for source in ("news", "blog", None, "wiki")]
+    for ordered in (rows, rows[::-1]):
+        kept = drop_near_duplicates(table(f"{DOCS}, source string", ordered))
+        assert_same_rows(kept, [rows[1]])
+
+
 def test_an_empty_table(no_docs):
     assert find_near_duplicates(no_docs).collect() == drop_near_duplicates(no_docs).collect() == []
