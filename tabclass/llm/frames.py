@@ -46,6 +46,18 @@ def with_looked_up(
     return with_fields(joined, record(F.col(value_name))).drop(value_name)
 
 
+def with_rarely_found(
+    rows: DataFrame, key: Column, table: DataFrame, record: Callable[[Column], Column]
+) -> DataFrame:
+    """As `with_looked_up`, where few rows have a value: as in `with_entries`, few are shuffled."""
+    keyed = rows.select(key.cast(table.schema["key"].dataType), F.struct("*")).toDF("key", "row")
+    (suspects, cleared), name = _sifted(keyed, table, "key"), scratch_name()
+    none = F.lit(None).cast(table.schema["value"].dataType)
+    joined = lookup(suspects, table, ["key"]).unionByName(cleared.withColumn("value", none))
+    unpacked = joined.select("row.*", F.col("value").alias(name))
+    return with_fields(unpacked, record(F.col(name))).drop(name)
+
+
 def with_entries(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Inner-join rows, of which few match, to a stored table that has one row per key.
 

@@ -24,7 +24,7 @@ from tabclass.llm.expressions import (
     located_matches,
     running,
 )
-from tabclass.llm.frames import with_entries, with_looked_up
+from tabclass.llm.frames import with_entries, with_rarely_found
 from tabclass.llm.identifiers import STANDARD_IDENTIFIERS, Identifier, find_identifiers, span
 from tabclass.operators.joins import lookup
 from tabclass.runtime import stored
@@ -90,7 +90,7 @@ def sanitise(
         spans = _spans(F.coalesce(text, F.lit("")), revealing, policy.identifiers)
         return bind(spans, lambda bound: _sanitised(text, bound))
 
-    return with_looked_up(docs, key, per_text, record)
+    return with_rarely_found(docs, key, per_text, record)
 
 
 def term_disclosures(
