@@ -5,11 +5,21 @@ import functools
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tabclass.llm.expressions import CODE_POINT_BYTES, bind, code_length, code_points, code_slice
+from tabclass.llm.expressions import (
+    CODE_POINT_BYTES,
+    bind,
+    code_length,
+    code_points,
+    code_slice,
+    code_text,
+)
 
 MAX_LIMIT = 30
 
 _NO_CHARACTER = b"\xff" * CODE_POINT_BYTES
+_NARROW_LIMIT = 3
+_TRIMMED_BYTES = 1000
+_HUGE_BYTES = 10_000
 
 
 def edit_distance(left: Column, right: Column, limit: int) -> Column:
@@ -29,6 +39,28 @@ def edit_distance(left: Column, right: Column, limit: int) -> Column:
     return bind(_pair(code_points(left), code_points(right)), measure)
 
 
+def is_within(left: Column, right: Column, limit: Column) -> Column:
+    """Whether two texts are at most `limit` edits apart, for a limit of any size.
+
+    A narrow band is walked as bits, and a wider one is filled by Spark's banded distance. That
+    takes quadratic time, so long texts lose their common ends, and huge ones try the narrow band.
+    """
+
+    def in_wide_band(first: Column, second: Column) -> Column:
+        return F.call_function("levenshtein", first, second, limit) >= 0
+
+    is_narrow, size = limit <= _NARROW_LIMIT, F.octet_length(left)
+    narrow = F.when(is_narrow | (size > _HUGE_BYTES), edit_distance(left, right, _NARROW_LIMIT))
+    parts = bind(_pair(code_points(left), code_points(right)), _differing_parts)
+    trimmed = bind(parts, lambda pair: in_wide_band(code_text(pair.left), code_text(pair.right)))
+    return (
+        F.when(narrow <= F.least(limit, F.lit(_NARROW_LIMIT)), True)
+        .when(is_narrow, False)
+        .when(size > _TRIMMED_BYTES, trimmed)
+        .otherwise(in_wide_band(left, right))
+    )
+
+
 def _pair(left: Column, right: Column) -> Column:
     return F.struct(left.alias("left"), right.alias("right"))
 

@@ -5,7 +5,7 @@ import functools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabclass.llm.edit_distance import edit_distance
+from tabclass.llm.edit_distance import is_within
 from tabclass.llm.expressions import code_length, code_slice, quotient
 from tabclass.llm.segments import EditThreshold, split_crowds
 from tabclass.operators.joins import lookup
@@ -106,7 +106,7 @@ def _matched(members: DataFrame, low: int, high: int, threshold: EditThreshold)
         & (F.expr("abs(line.length - other.length)") <= allowed)
         & F.expr("(line.is_segment OR other.is_segment) AND other.place < line.place")
     )
-    distance = edit_distance(F.col("line.content"), F.col("other.content"), threshold.max_edits)
+    is_close = is_within(F.col("line.content"), F.col("other.content"), allowed)
     same_tile = [F.col(f"line.{key}") == F.col(f"other.{key}") for key in tile]
-    is_match = F.when(is_candidate, distance) <= allowed
+    is_match = F.when(is_candidate, is_close)
     return lines.join(others, [*same_tile, is_match], "left_semi").select("place").distinct()

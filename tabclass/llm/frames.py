@@ -14,6 +14,8 @@ _MAX_FILTER_WORDS = 2**21
 _KEYS_PER_WORD = 6
 _BITS_PER_KEY = 4
 
+MAX_SIFTED_KEYS = _MAX_FILTER_WORDS * _KEYS_PER_WORD - 1
+
 
 def document_key(id_column: str, text_column: str) -> Column:
     """A value that is never null, tells documents apart and sorts them by id, nulls last."""

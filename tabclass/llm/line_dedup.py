@@ -2,7 +2,8 @@
 
 Equal lines are found by their hash. Each distinct line is split into segments, one more than the
 edits allowed, which go into a substring index by length (see `segments`). Lines that meet in a
-bucket of that index are verified by a banded bit-parallel edit distance (see `edit_join`).
+bucket of that index are verified by a banded edit distance (see `edit_join`).
+The edits allowed grow with the length, and long lines have their own index (see `long_lines`).
 
 Everything runs as Spark SQL. The index holds hashes; text is fetched only for lines that meet.
 """
@@ -14,6 +15,7 @@ from tabclass.functions.columns import column
 from tabclass.llm.edit_join import bigram_parity, similar_lines
 from tabclass.llm.expressions import bind, code_points
 from tabclass.llm.frames import document_key, with_entries, with_looked_up
+from tabclass.llm.long_lines import similar_long_lines
 from tabclass.llm.segments import EditThreshold, segments_and_probes
 from tabclass.runtime import stored
 
@@ -42,7 +44,10 @@ def remove_duplicate_lines(
     repeats = with_entries(occurrences.select("line", "place"), repeated, "line")
     removed = repeats.where(F.col("place") != F.col("first")).select("place.*")
     removed = removed.withColumn("is_exact", F.lit(True))
-    for similar in similar_lines(_suspects(lines, keyed), threshold):
+    found = similar_lines(_suspects(lines, keyed), threshold)
+    if threshold.long_chars is not None:
+        found += similar_long_lines(_long_lines(occurrences, threshold), threshold)
+    for similar in found:
         removed = removed.union(similar.select("place.*", F.lit(False)))
 
     n_exact = F.size(F.collect_set(F.when(F.col("is_exact"), F.col("line_no")))).cast("long")
@@ -79,6 +84,16 @@ def _distinct_lines(occurrences: DataFrame, threshold: EditThreshold) -> DataFra
     )
 
 
+def _long_lines(occurrences: DataFrame, threshold: EditThreshold) -> DataFrame:
+    """The first `place` and the `content` of each distinct long line."""
+    return (
+        occurrences.where(F.length("content") >= threshold.long_chars)
+        .groupBy("line")
+        .agg(F.min(F.struct("place", "content")).alias("first"))
+        .select("first.*")
+    )
+
+
 def _suspects(lines: DataFrame, keyed: DataFrame) -> DataFrame:
     """One row per line and shared `bucket`, with the bucket's `size` and the line's text."""
     keys = F.posexplode(F.array_union("segments", "probes")).alias("number", "bucket")

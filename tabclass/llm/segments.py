@@ -4,6 +4,7 @@ If two lines are at most t edits apart and the shorter is split into t + 1 segme
 holds one of them unchanged (Li et al., Pass-Join). For some such segment, number i, at most i
 edits lie before it and t - i after it, which leaves few places to look for it. A line enters its
 own segments in buckets by length, and probes the buckets of the substrings at those places.
+Those grow with the square of t, so lines that are allowed many edits are left to `long_lines`.
 """
 
 import json
@@ -13,28 +14,48 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabclass.llm.edit_distance import MAX_LIMIT
 from tabclass.llm.expressions import bind, code_length, code_points, code_slice, quotient
 from tabclass.operators.joins import lookup
 from tabclass.runtime import stored
 
 _GRAM = 3
+_MAX_SHORT_EDITS = 7
 
 
 @dataclass(frozen=True)
 class EditThreshold:
-    """Two lines may differ by one edit per `chars_per_edit` of the shorter, up to `max_edits`.
+    """Two lines may differ by one edit per `chars_per_edit` of the shorter, however long it is.
 
     Lines below `chars_per_edit` thus match only exactly, since a few edits turn any short line
-    into any other.
+    into any other. A caller who wants a ceiling on the edits can set `max_edits`.
     """
 
-    max_edits: int = 3
+    max_edits: int | None = None
     chars_per_edit: int = 16
 
     def __post_init__(self) -> None:
-        if not 0 <= self.max_edits <= min(MAX_LIMIT, self.chars_per_edit - 1):
-            raise ValueError(f"expected 0 <= max_edits < chars_per_edit, and at most {MAX_LIMIT}")
+        if self.max_edits is not None and self.max_edits < 0:
+            raise ValueError("expected max_edits >= 0, or None")
+        if self.chars_per_edit < (1 if self.max_edits == 0 else 2):
+            raise ValueError("expected more than one character per edit")
+
+    @property
+    def short_edits(self) -> int:
+        """The most edits that the index by segment number searches for."""
+        most = min(_MAX_SHORT_EDITS, self.chars_per_edit - 1)
+        return most if self.max_edits is None else min(most, self.max_edits)
+
+    @property
+    def long_chars(self) -> int | None:
+        """The length from which lines are allowed more than `short_edits`, if any are."""
+        if self.max_edits == self.short_edits:
+            return None
+        return (self.short_edits + 1) * self.chars_per_edit
+
+    @property
+    def long_width(self) -> int:
+        """A segment width that gives a long line about a third more segments than edits."""
+        return 3 * self.chars_per_edit // 4
 
     def length_class(self, length: Column) -> Column:
         """Lines of one class are allowed the same edits and are split alike."""
@@ -42,6 +63,8 @@ class EditThreshold:
 
     def edits(self, length_class: Column) -> Column:
         """The edits allowed if the shorter line is of this class."""
+        if self.max_edits is None:
+            return length_class
         return F.least(length_class, F.lit(self.max_edits))
 
 
@@ -68,7 +91,7 @@ def split_crowds(members: DataFrame, threshold: EditThreshold) -> tuple[DataFram
     a crowd is indexed again with segments that each hold an equal part of what varies in it.
     """
     length = F.col("length")
-    shorter = F.explode(F.sequence(length - threshold.max_edits, length))
+    shorter = F.explode(F.sequence(length - threshold.short_edits, length))
     cuts = stored(_informative_cuts(members, threshold))
     entries = (
         lookup(members.withColumn("shorter", shorter), cuts, ["bucket", "shorter"])
@@ -105,7 +128,7 @@ def _even_buckets(
 
     The first half of the segments is laid from the start of the line and the rest from its end, so
     segment i is shifted by at most min(i, t - i). What a line has beyond the shortest of its class
-    lies between the halves. Class 0 allows no edit and has no buckets.
+    lies between the halves. Class 0 allows no edit and has no buckets, nor have the long classes.
     """
     layouts = [
         [
@@ -114,7 +137,7 @@ def _even_buckets(
             for shift in range(-min(i, t - i), min(i, t - i) + 1)
             if t > 0 and is_wanted(shift)
         ]
-        for t in range(threshold.max_edits + 1)
+        for t in range(threshold.short_edits + 1)
     ]
     layouts = F.from_json(F.lit(json.dumps(layouts)), "array<array<struct<segment:int,shift:int>>>")
     edits = threshold.edits(length_class)
@@ -125,14 +148,15 @@ def _even_buckets(
         start = F.when(2 * part.segment <= edits, part.segment * width).otherwise(from_end)
         return F.xxhash64(length_class, part.segment, code_slice(code, start + part.shift, width))
 
-    return F.transform(layouts[edits], bucket)
+    return F.transform(layouts[F.when(edits <= threshold.short_edits, edits).otherwise(0)], bucket)
 
 
 def _informative_cuts(members: DataFrame, threshold: EditThreshold) -> DataFrame:
     """Per `bucket` and length `shorter`: `cuts`, from 0 to the end, into equally telling segments.
 
     A place tells as much as the trigrams around it are rare in the bucket. Those of the template
-    are in nearly every line, however far a field of varying width has shifted them.
+    are in nearly every line, however far a field of varying width has shifted them. Shares are
+    averaged before the logarithm, so that stray misspellings do not make the template seem telling.
     """
 
     def grams(code: Column) -> Column:
@@ -141,20 +165,20 @@ def _informative_cuts(members: DataFrame, threshold: EditThreshold) -> DataFrame
 
     padded = code_points(F.concat(F.lit("\n"), "content", F.lit("\n")))
     group, count, surprise = ["bucket", "length"], F.col("count"), F.col("surprise")
-    rarity = F.log(F.col("size") / F.sum(count).over(Window.partitionBy("bucket", "gram")))
+    share = F.sum(count).over(Window.partitionBy("bucket", "gram")) / F.col("size")
     whole = Window.partitionBy(*group)
     before = F.sum(surprise).over(whole.orderBy("place")) - surprise / 2
     edits = threshold.edits(threshold.length_class(F.col("length")))
     segment = F.floor((edits + 1) * F.try_divide(before, F.sum(surprise).over(whole)))
-    starts = [F.count_if(F.col("segment") < i) for i in range(threshold.max_edits + 1)]
+    starts = [F.count_if(F.col("segment") < i) for i in range(threshold.short_edits + 1)]
     cuts = F.concat(F.slice(F.array(*starts), 1, edits + 1), F.array("length"))
     return (
         members.select(*group, "size", F.posexplode(bind(padded, grams)).alias("place", "gram"))
         .groupBy(*group, "size", "place", "gram")
         .count()
-        .withColumn("surprise", count * F.greatest(rarity, F.lit(0.0)))
+        .withColumn("shared", count * F.least(share, F.lit(1.0)))
         .groupBy(*group, "place")
-        .agg(F.sum(surprise).alias("surprise"))
+        .agg(F.log(F.sum(count) / F.sum("shared")).alias("surprise"))
         .withColumn("segment", segment)
         .groupBy(*group)
         .agg(cuts.cast("array<int>").alias("cuts"))

@@ -5,9 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tabclass.llm import edit_join
+import corpus_pipeline
+from tabclass.llm import edit_join, long_lines
 from tabclass.llm.edit_distance import edit_distance
 from tabclass.llm.line_dedup import remove_duplicate_lines
+from tabclass.llm.queries import deduplicated_lines
 from tabclass.llm.segments import EditThreshold, split_crowds
 from tests.llm.corpus import (
     DOCS,
@@ -23,7 +25,9 @@ from tests.support import assert_same_rows, physical_plan
 
 def brute_force(docs, threshold):
     def is_similar(line, other):
-        allowed = min(threshold.max_edits, min(len(line), len(other)) // threshold.chars_per_edit)
+        allowed = min(len(line), len(other)) // threshold.chars_per_edit
+        if threshold.max_edits is not None:
+            allowed = min(allowed, threshold.max_edits)
         return abs(len(line) - len(other)) <= allowed and levenshtein(line, other) <= allowed
 
     seen = set()
@@ -77,6 +81,39 @@ def test_no_pair_within_the_threshold_is_missed(table):
     assert_same_rows(result, [(i, text.partition("\n")[0]) for i, text in docs])
 
 
+def test_a_paragraph_with_a_few_words_changed_goes_in_query_and_pipeline(spark, table, tmp_path):
+    paragraph = prose(6, 100)
+    changed = " ".join("quince" if i % 30 == 5 else w for i, w in enumerate(paragraph.split()))
+    docs = table(DOCS, [(1, paragraph), (2, f"Title\n{changed}")])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(1, paragraph), (2, "Title")]
+    assert_same_rows(deduplicated_lines(spark, str(tmp_path)).select("doc_id", "text"), expected)
+    assert_same_rows(corpus_pipeline.deduplicate_lines(spark, docs, str(tmp_path)), expected)
+
+
+def test_the_rate_of_edits_holds_exactly_at_every_length(table, monkeypatch):
+    monkeypatch.setattr(long_lines, "MAX_SIFTED_KEYS", 30_000)
+    chance, docs, expected = random.Random(7), [], []
+    for i, length in enumerate([*range(60, 500), *[*range(120, 136)] * 10, 1000, 4000, 12_000]):
+        line, surplus = "".join(chance.choices("abcdé😀", k=length)), chance.randint(0, 1)
+        other, n_edits = list(line), length // 16 + surplus
+        # Each mark costs one edit, and spread evenly they spoil the most segments.
+        for place in range(0, n_edits * (length // n_edits), length // n_edits):
+            other[place] = "#" + other[place] * (chance.random() < i % 3 / 2)
+        docs.append((i, "\n".join(chance.sample([line, "".join(other)], 2))))
+        expected.append((i, 1 - surplus))
+    result = remove_duplicate_lines(table(DOCS, docs))
+    assert_same_rows(result.select("doc_id", "n_similar"), expected)
+
+
+def test_a_crowd_of_long_lines_gives_the_result_of_an_all_pairs_search(table):
+    chance = random.Random(8)
+    originals = [prose(8, 60)[:150], "ab é" * 33]
+    lines = [edited(line, chance.randint(2, 12), chance) for line in originals for _ in range(20)]
+    docs = documents_of(lines, chance)
+    assert_same_rows(remove_duplicate_lines(table(DOCS, docs)), brute_force(docs, EditThreshold()))
+
+
 def test_a_crowded_bucket_is_searched_whole_in_tiles_and_waves(table, monkeypatch, either_join):
     for name, value in (("_TILE", 16), ("_FIRST_WAVE", 3), ("_WAVE_GROWTH", 8), ("_CROWD", 99)):
         monkeypatch.setattr(edit_join, name, value)
@@ -110,8 +147,10 @@ def test_a_crowd_with_one_template_is_split_where_its_lines_differ(table, monkey
 def test_very_long_lines_are_compared_whole(table):
     line = prose(4, 30_000)
     docs = [(1, line), (2, f"X{line[1:90_000]}{line[90_001:]}!"), (3, f"{line[:-4]}WXYZ")]
+    capped = remove_duplicate_lines(table(DOCS, docs), EditThreshold(max_edits=3))
+    assert_same_rows(capped.select("doc_id", "n_similar"), [(1, 0), (2, 1), (3, 0)])
     result = remove_duplicate_lines(table(DOCS, docs))
-    assert_same_rows(result.select("doc_id", "n_similar"), [(1, 0), (2, 1), (3, 0)])
+    assert_same_rows(result.select("doc_id", "n_similar"), [(1, 0), (2, 1), (3, 1)])
     assert "Python" not in physical_plan(result)
 
 
