@@ -41,10 +41,11 @@ _MAX_COMMON_TERMS = 500_000
 class DisclosurePolicy:
     """What is protected, and how much of it a term may reveal.
 
-    Terms are runs of letters and digits, lower-cased. A term occurs with an identifier if it lies
-    within `context_chars` of it. It is revealing if it gives away `max_disclosure` or more of the
-    identifier's information. A term that occurs nowhere else, such as a unique name, gives away
-    all of it. For any other, one meeting may be chance, and it takes `min_contexts` different ones.
+    Terms are runs of letters and digits, lower-cased. A term occurs with an identifier if they are
+    in the same text, however far apart. It is revealing if it gives away `max_disclosure` or more
+    of the identifier's information. A term that occurs nowhere else, such as a unique name, gives
+    away all of it. For any other, one meeting may be chance, and it takes `min_contexts` different
+    ones. Meetings differ if the `context_chars` on either side of the identifier do.
     """
 
     identifiers: Sequence[Identifier] = STANDARD_IDENTIFIERS
@@ -96,35 +97,44 @@ def sanitise(
 def term_disclosures(
     docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy(), text_column: str = "text"
 ) -> DataFrame:
-    """For each `term` near an identifier: `term_rows`, `disclosure` and whether it `is_revealing`.
+    """Per `term` met with an identifier: `term_rows`, `disclosure` and whether it `is_revealing`.
 
     The disclosure is the largest share of an identifier's information that the term gives away.
     Probabilities are shares of all rows. Copies are no new evidence, so rows that repeat a context
     of the identifier count once. An identifier that is in every row has nothing to reveal.
+
+    A term that is too common to reveal an identifier is scored against it only within its contexts,
+    so a disclosure below `max_disclosure` is a lower bound.
     """
     texts = docs.select(column(text_column).alias("text"))
-    mentions = stored(_mentions(texts, policy))
+    holders, n_texts = stored(_holders(texts, policy)), texts.count()
+    mentions = holders.select("row", F.inline("mentions"))
     n_rows, n_contexts = F.count_distinct("row"), F.count_distinct("context")
     n_cases = F.least(n_rows, n_contexts)
-    pairs = stored(
-        mentions.select("entity", "row", "context", F.explode("terms").alias("term"))
-        .groupBy("entity", "term")
-        .agg(n_cases.alias("pair_cases"), (n_rows - n_cases).alias("pair_copies"))
-    )
     entities = stored(
         mentions.groupBy("entity").agg(
-            n_cases.alias("entity_cases"), (n_rows - n_cases).alias("entity_copies")
+            n_rows.alias("entity_rows"),
+            n_cases.alias("entity_cases"),
+            (n_cases / (n_texts - n_rows + n_cases)).alias("prior"),
         )
     )
+    held = holders.select("row", F.explode("terms").alias("term"))
     # Spark would move a semi-join ahead of the count, and so shuffle every word of the corpus.
     frequencies = stored(
         texts.select(F.explode(_terms(_words(F.col("text")))).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("term_rows"))
-        .join(pairs.select("term").distinct(), "term")
+        .join(held.select("term").distinct(), "term")
+    )
+    near = mentions.select("entity", "row", "context", F.explode("terms").alias("term"))
+    rare = _rare_meetings(mentions, entities, lookup(held, frequencies, ["term"]), policy)
+    pairs = stored(
+        near.unionByName(rare)
+        .groupBy("entity", "term")
+        .agg(n_cases.alias("pair_cases"), (n_rows - n_cases).alias("pair_copies"))
     )
 
-    prior = F.col("entity_cases") / (texts.count() - F.col("entity_copies"))
+    prior = F.col("prior")
     posterior = F.col("pair_cases") / (F.col("term_rows") - F.col("pair_copies"))
     disclosure = F.try_divide(F.log(posterior) - F.log(prior), -F.log(prior))
     is_evident = (posterior == 1) | (F.col("pair_cases") >= policy.min_contexts)
@@ -156,32 +166,64 @@ def _terms(words: Column) -> Column:
     return F.array_distinct(F.transform(words, lambda word: F.lower(word)))
 
 
-def _mentions(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """Per identifier found: its `row`, hashes of its `entity` and `context`, and the `terms`."""
+def _holders(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """Per `row` that holds an identifier: all its `terms`, and its `mentions`.
+
+    A mention has hashes of its `entity` and `context`, and the `terms` of that context.
+    """
+
+    def mention(match: Column, passage: Column) -> Column:
+        # A passage has one spare character at each end, so its outer parts are no words in reach.
+        parts = F.split(passage, _BETWEEN_WORDS)
+        words = F.slice(parts, 2, F.greatest(F.size(parts) - 2, F.lit(0)))
+        entity = F.xxhash64(match.kind, match.value).alias("entity")
+        return F.struct(entity, F.xxhash64(passage).alias("context"), _terms(words).alias("terms"))
 
     def with_contexts(found: Column) -> Column:
         def cut(code: Column) -> Column:
             def around(match: Column) -> Column:
                 start = F.greatest(match.start - policy.context_chars, F.lit(0))
                 passage = code_slice(code, start, match.end + policy.context_chars + 2 - start)
-                entity = F.xxhash64(match.kind, match.value)
-                return F.struct(entity.alias("entity"), code_text(passage).alias("passage"))
+                return bind(code_text(passage), lambda bound: mention(match, bound))
 
             return F.transform(found, around)
 
         padded = code_points(F.concat(F.lit(" "), "text", F.lit(" ")))
-        return F.when(F.size(found) > 0, bind(padded, cut))
+        terms = _terms(_words(F.col("text"))).alias("terms")
+        holder = F.struct(terms, bind(padded, cut).alias("mentions"))
+        return F.when(F.size(found) > 0, F.array(holder))
 
-    # A passage has one spare character at each end, so its outer parts are no words in reach.
-    parts = F.split("passage", _BETWEEN_WORDS)
-    words = F.slice(parts, 2, F.greatest(F.size(parts) - 2, F.lit(0)))
     found = find_identifiers(F.col("text"), policy.identifiers)
-    return (
-        texts.withColumn("row", F.monotonically_increasing_id())
-        .select("row", F.inline(bind(found, with_contexts)))
-        .withColumns({"context": F.xxhash64("passage"), "terms": _terms(words)})
-        .drop("passage")
+    numbered = texts.withColumn("row", F.monotonically_increasing_id())
+    return numbered.select("row", F.inline(bind(found, with_contexts)))
+
+
+def _rare_meetings(
+    mentions: DataFrame, entities: DataFrame, held: DataFrame, policy: DisclosurePolicy
+) -> DataFrame:
+    """Each mention with every `term` of its row that is rare enough to reveal its entity.
+
+    Revealing takes a posterior of `prior ** (1 - max_disclosure)`, or of 1 with too few contexts,
+    and no posterior exceeds `entity_rows / term_rows`. Entities whose contexts lie in the same rows
+    give every term the same score, so one stands for all, which keeps a directory linear.
+    """
+    delegates = (
+        mentions.select("entity", "context", "row")
+        .distinct()
+        .groupBy("entity", "context")
+        .agg(F.bit_xor(F.xxhash64("row")).alias("rows"))
+        .groupBy("entity")
+        .agg(F.sum(F.xxhash64("rows").cast("decimal(28,0)")).alias("pattern"))
+        .groupBy("pattern")
+        .agg(F.min("entity").alias("entity"))
     )
+    has_contexts = F.col("entity_cases") >= policy.min_contexts
+    needed = F.when(has_contexts, F.pow("prior", 1 - policy.max_disclosure)).otherwise(1)
+    max_rows = F.ceil(F.col("entity_rows") / needed).alias("max_rows")
+    bounds = stored(entities.join(delegates, "entity").select("entity", max_rows))
+    bounded = with_entries(mentions.drop("terms"), bounds, "entity").distinct()
+    met = bounded.join(held, "row").where("term_rows <= max_rows")
+    return met.select("entity", "row", "context", "term")
 
 
 def _replacements(revealing: DataFrame, taxonomy: DataFrame | None) -> DataFrame:

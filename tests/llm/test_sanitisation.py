@@ -96,11 +96,20 @@ def test_terms_are_generalised_to_the_nearest_safe_level(table):
     assert values(result, "sanitised") == ["farmer the [REMOVED] moved, mail [EMAIL]"]
 
 
-def test_unique_names_reveal_but_copies_and_distant_words_are_no_evidence(table):
+def test_unique_names_and_distant_words_reveal_but_copies_are_no_evidence(table):
     copies = [(i, "Ulmbrook quince a@b.example") for i in range(9)] + [(9, "quince")]
     distant = [(i, f"medlar {' ' * 200} {i} c@d.example") for i in range(3)]
     found = term_disclosures(table(DOCS, [*copies, *distant, *LETTERS[4:]])).where("is_revealing")
-    assert {"ulmbrook", "quince", "medlar"} & set(values(found)) == {"ulmbrook"}
+    assert {"ulmbrook", "quince", "medlar"} & set(values(found)) == {"ulmbrook", "medlar"}
+
+
+def test_a_name_counts_in_every_letter_however_far_it_is_from_the_signature(table):
+    body = "the hives of Ann moved " * 20
+    letters = [(i, f"Zorvath {body * (i > 1)} {i} zq@example.org 10.0.0.7") for i in range(10)]
+    docs = [*letters, (400, "We met Zorvath"), *LETTERS[4:]]
+    found = term_disclosures(table(DOCS, docs)).where("term = 'zorvath'").first()
+    assert found.disclosure == pytest.approx(math.log(len(docs) / 11) / math.log(len(docs) / 10))
+    assert found.is_revealing
 
 
 def test_a_very_long_directory_is_sanitised_whole(table):
