@@ -169,3 +169,20 @@ def test_odd_rows_clashing_names_and_an_empty_table(odd_docs, no_docs):
     expected = [(i, "" if i is None and text else text) for i, text in odd_documents()]
     assert_same_rows(result.select("doc_id", "text"), expected)
     assert remove_duplicate_lines(no_docs).collect() == []
+
+
+def test_an_index_in_parts_stays_within_its_limit_and_loses_no_line(table, monkeypatch):
+    chance, n_keys, hits = random.Random(9), [], long_lines._hits
+    lines = [prose(i, 60)[:200] for i in range(40)]
+    docs = [(i, f"{line}\n{edited(line, 11, chance)}") for i, line in enumerate(lines)]
+
+    def recorded(lines, part, *settings):
+        n_keys.append(part.n_keys)
+        return hits(lines, part, *settings)
+
+    monkeypatch.setattr(long_lines, "MAX_SIFTED_KEYS", 450)
+    monkeypatch.setattr(long_lines, "_MIN_BATCH_HITS", 0)
+    monkeypatch.setattr(long_lines, "_hits", recorded)
+    result = remove_duplicate_lines(table(DOCS, docs)).select("doc_id", "text")
+    assert_same_rows(result, enumerate(lines))
+    assert len(n_keys) > 2 and max(n_keys) <= 450

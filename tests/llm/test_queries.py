@@ -148,13 +148,14 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, folder_of):
             (11, prose(1, 60)),
             (12, f"{long} appendix"),
             (13, f"{prose(3, 60)} {prose(9000, 30)}"),
+            (14, long[:8000] + long[8000:].replace(" ", "\n", 1)),
         ]
     )
-    docs, left = queries.read_table(spark, folder, "documents"), [1, 2, 3, 10, 11, 12, 13]
-    columns = docs.dtypes
-    for (_, stage), dropped in zip(corpus_pipeline.STAGES[:-1], (10, 11, 12, 13), strict=True):
+    docs, left = queries.read_table(spark, folder, "documents"), [1, 2, 3, 10, 11, 12, 13, 14]
+    columns, losses = docs.dtypes, ([10], [11, 12], [14], [13])
+    for (_, stage), dropped in zip(corpus_pipeline.STAGES[:-1], losses, strict=True):
         docs = stored(stage(spark, docs, folder))
-        left.remove(dropped)
+        left = [doc_id for doc_id in left if doc_id not in dropped]
         assert sorted(values(docs)) == left and docs.dtypes == columns
     second = docs.where("doc_id = 2").select("text", "n_chars")
     assert_same_rows(second, [(prose(2, 60), len(prose(2, 60)))])
