@@ -5,10 +5,17 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import classification
+from pyspark.ml.common import callJavaFunc
+from pyspark.ml.linalg import SparseMatrix
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tabclass.features.encoder import MAX_NARROW_SLOTS
+from tabclass.functions.columns import literal_array
+from tabclass.functions.vectors import sparse_vector, stored_entries
 from tabclass.models.base import ESTIMATOR_COLUMNS, FittedModel, Learner, apply_stage
-from tabclass.models.examples import Examples
+from tabclass.models.examples import TARGET, VECTOR, Examples
+from tabclass.runtime import checkpointed
 from tabclass.serialization import storable
 
 logger = logging.getLogger(__name__)
@@ -29,7 +36,7 @@ class LogisticModel(FittedModel):
 
     @property
     def size(self) -> int:
-        return int(np.count_nonzero(self.weights()))
+        return int(np.count_nonzero(self.regression.coefficientMatrix.values))
 
     def weights(self) -> np.ndarray:
         """One row per class and one column per slot, for unstandardized slot values."""
@@ -52,7 +59,9 @@ class LogisticRegression(Learner):
     """The `penalty` applies to standardized weights; `l1_share` of it is L1 and the rest L2.
 
     There are 8 bytes of weights per slot and class. Each task holds two copies of them, and the
-    solver, which runs where the job is submitted, about thirty.
+    solver, which runs where the job is submitted, about thirty. Of a wide vector they hold only the
+    slots that the L1 penalty does not provably keep at zero, which leads to the same optimum. That
+    leaves a block of indicators about `(penalty * l1_share) ** -2` slots at most, at any width.
     """
 
     family = "logistic_regression"
@@ -75,11 +84,67 @@ class LogisticRegression(Learner):
             tol=self.tolerance,
             **ESTIMATOR_COLUMNS,
         )
-        regression = estimator.fit(examples.rows)
+        width, l1_penalty = examples.encoder.width, self.penalty * self.l1_share
+        is_screened = width > MAX_NARROW_SLOTS and l1_penalty > 0
+        slots = _live_slots(examples, l1_penalty) if is_screened else range(width)
+        is_whole = len(slots) == width
+        regression = estimator.fit(examples.rows if is_whole else _narrowed(examples.rows, slots))
         if regression.summary.totalIterations >= self.iterations:
             logger.warning("%s used all its iterations without converging", self)
+        if not is_whole:
+            regression = _widened(examples.rows.sparkSession, regression, slots, width)
         return LogisticModel(regression)
 
     def load(self, spark: SparkSession, path: str) -> LogisticModel:
         reader = classification.LogisticRegressionModel.read().session(spark)
         return LogisticModel(reader.load(path))
+
+
+def _live_slots(examples: Examples, l1_penalty: float) -> list[int]:
+    """The slots that can have a weight at the optimum, in order; at least one.
+
+    No residual exceeds 1, so a standardized weight's gradient is at most the slot's mean magnitude
+    over its deviation. If that is below the L1 penalty, the weight is zero whatever the labels.
+    """
+    value, n_rows = F.col("slot_value"), examples.n_rows
+    variance = F.sum(value * value) / n_rows - (F.sum(value) / n_rows) ** 2
+    is_idle = (F.sum(F.abs(value)) / n_rows) ** 2 < l1_penalty**2 * F.nanvl(variance, F.lit(0.0))
+    live = (
+        examples.rows.select(F.inline(stored_entries(F.unwrap_udt(F.col(VECTOR)))))
+        .groupBy("slot")
+        .agg(is_idle.alias("is_idle"))
+        .where("NOT is_idle")
+    )
+    return sorted(row.slot for row in live.collect()) or [0]
+
+
+def _narrowed(rows: DataFrame, slots: list[int]) -> DataFrame:
+    """The examples with vectors of these slots alone."""
+    places = {slot: place for place, slot in enumerate(slots)}
+    place_of = literal_array([places.get(slot) for slot in range(slots[-1] + 1)], "int")
+    entries = F.transform(
+        stored_entries(F.unwrap_udt(F.col(VECTOR))),
+        lambda entry: entry.withField("slot", F.get(place_of, entry.slot)),
+    )
+    metadata = {"ml_attr": {"num_attrs": len(slots)}}
+    vector = sparse_vector(len(slots), entries).alias(VECTOR, metadata=metadata)
+    return checkpointed(rows.select(TARGET, vector))
+
+
+def _widened(
+    spark: SparkSession,
+    narrow: classification.LogisticRegressionModel,
+    slots: list[int],
+    width: int,
+) -> classification.LogisticRegressionModel:
+    """The same regression for whole vectors, with its weights in a sparse matrix."""
+    weights, n_classes = narrow.coefficientMatrix.toArray(), narrow.numClasses
+    classes, places = np.nonzero(weights)
+    starts = np.searchsorted(classes, np.arange(n_classes + 1))
+    entries = np.array(slots)[places], weights[classes, places]
+    matrix = SparseMatrix(n_classes, width, starts, *entries, isTransposed=True)
+    # Only the JVM class can be built from given weights.
+    build = spark._jvm.org.apache.spark.ml.classification.LogisticRegressionModel
+    arguments = narrow.uid, matrix, narrow.interceptVector, n_classes, True
+    wide = callJavaFunc(spark.sparkContext, build, *arguments)
+    return type(narrow)._from_java(wide.copy(narrow._java_obj.extractParamMap()))
