@@ -30,10 +30,13 @@ logger = logging.getLogger(__name__)
 # The metrics that a search can select by, and the sign that makes a higher value better.
 METRIC_SIGNS = {"weighted_f1": 1, "accuracy": 1, "log_loss": -1}
 
+# Each running fit caches its own copy of its rows. This many take about a gigabyte.
+_MAX_CACHED_ROWS_PER_CORE = 1_500_000
+
 
 @dataclass(frozen=True)
 class Search:
-    """How to cross-validate: the folds, the deciding metric and how many fits run at once."""
+    """How to cross-validate: the folds, the deciding metric and the most fits to run at once."""
 
     folds: Folds = Folds()
     metric: str = "weighted_f1"
@@ -162,7 +165,9 @@ def cross_validate(
         logger.info("%s on fold %d: %s", candidate.name, fold, result.metrics)
         return result
 
-    finished = map_concurrently(spark, run, missing, search.parallelism)
+    room = _MAX_CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+    n_fitting = max(1, room // max(map(folded.n_fit, folded.sizes)))
+    finished = map_concurrently(spark, run, missing, min(search.parallelism, n_fitting))
     results.update(zip(missing, finished, strict=True))
     return Leaderboard(candidates, tuple(results.values()), search.metric)
 

@@ -8,6 +8,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrameWriter
 
 from tabclass.features.explicit import TreeFeatures
+from tabclass.models import selection
 from tabclass.models.candidates import Candidate, expand_grid, forest, logistic, perceptron
 from tabclass.models.classifier import LabelledTable, fit_candidate
 from tabclass.models.forest import RandomForest
@@ -123,3 +124,9 @@ def test_a_grid_lists_each_distinct_point_once():
     grid = expand_grid("{depth}x{trees}", WEAK.features, WEAK.learner, **settings)
     assert [candidate.name for candidate in grid] == ["2x1", "2x9", "3x1", "3x9"]
     assert grid[-1].learner == RandomForest(trees=9, depth=3)
+
+
+def test_fits_that_would_not_fit_in_memory_together_run_in_turn(trips, fits, monkeypatch):
+    monkeypatch.setattr(selection, "_MAX_CACHED_ROWS_PER_CORE", 1)
+    assert len(cross_validate(labelled_trips(trips), [WEAK]).results) == 3
+    assert (fits["started"], fits["peak"]) == (3, 1)
