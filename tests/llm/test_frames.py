@@ -27,3 +27,11 @@ def test_few_rows_without_an_entry_reach_the_join(spark, monkeypatch):
     rows = spark.range(20_000)
     assert without_entries(rows, stored(rows.where(F.col("id") < 1000)), "id").count() == 19_000
     assert joined[0].count() < 2000
+
+
+def test_a_filter_is_broadcast_in_few_rows_and_passes_every_listed_key(spark, monkeypatch):
+    broadcast, sent = F.broadcast, []
+    monkeypatch.setattr(F, "broadcast", lambda rows: sent.append(rows) or broadcast(rows))
+    passed = frames.possibly_in(spark.range(60_000), spark.range(6000), "id", 6000).collect()
+    assert set(range(6000)) <= {row.id for row in passed} and len(passed) < 7500
+    assert sent[0].count() < 100

@@ -186,3 +186,18 @@ def test_an_index_in_parts_stays_within_its_limit_and_loses_no_line(table, monke
     result = remove_duplicate_lines(table(DOCS, docs)).select("doc_id", "text")
     assert_same_rows(result, enumerate(lines))
     assert len(n_keys) > 2 and max(n_keys) <= 450
+
+
+def test_a_segment_is_probed_wherever_edits_can_move_it_but_not_far_off(table):
+    schema, shifts = "gram long, start int, length int", range(-20, 21)
+    segments = [(100 * start, start, 320) for start in range(0, 309, 12)]
+    near = [
+        (gram, start + before, length + before + after)
+        for gram, start, length in segments
+        for before in shifts
+        for after in shifts
+        if abs(before) + abs(after) <= 20 and start + before >= 0 and length + after >= start + 12
+    ]
+    far = [(gram, (start + 160) % 320, length) for gram, start, length in segments]
+    probes, indexed = table(schema, near + far), table(schema, segments)
+    assert_same_rows(long_lines._near_segments(probes, indexed, 1000, EditThreshold()), near)
