@@ -1,6 +1,7 @@
 """The network is trained on packed chunks, and learns the weights that MLlib's trainer does."""
 
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 
 from tabclass.features.explicit import OneHotFeatures, TreeFeatures
@@ -39,3 +40,18 @@ def test_few_rows_need_no_job_per_iteration(spark, trips, solver):
     before = max(jobs())
     assert len(Perceptron(solver=solver, iterations=25).fit(examples).loss_history()) == 25
     assert max(jobs()) - before < 20
+
+
+def test_rows_of_many_values_are_spread_over_more_tasks(trips, monkeypatch):
+    examples, n_tasks, reduce = encoded(trips), [], RDD.reduce
+
+    def recorded(parts, merge):
+        n_tasks.append(parts.getNumPartitions())
+        return reduce(parts, merge)
+
+    whole = Perceptron(solver="gd", iterations=2).fit(examples)
+    n_values = examples.n_rows * examples.encoder.width
+    monkeypatch.setattr(backpropagation, "_MAX_TASK_VALUES", n_values // 3 + 1)
+    monkeypatch.setattr(RDD, "reduce", recorded)
+    spread = Perceptron(solver="gd", iterations=2).fit(examples)
+    assert n_tasks == [3, 3] and spread.loss_history() == pytest.approx(whole.loss_history())
