@@ -6,7 +6,8 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml import classification
 from pyspark.ml.common import callJavaFunc
-from pyspark.ml.linalg import SparseMatrix
+from pyspark.ml.linalg import DenseMatrix, DenseVector, Matrix, SparseMatrix, Vector
+from pyspark.ml.param import Params
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +16,16 @@ from tabclass.functions.columns import literal_array
 from tabclass.functions.vectors import sparse_vector, stored_entries
 from tabclass.models.base import ESTIMATOR_COLUMNS, FittedModel, Learner, apply_stage
 from tabclass.models.examples import TARGET, VECTOR, Examples
+from tabclass.models.packed_logistic import fit_packed
 from tabclass.runtime import checkpointed
 from tabclass.serialization import storable
 
 logger = logging.getLogger(__name__)
 
+# Packing pays off for many rows of few slots; otherwise MLlib's sparse blocks are faster.
+_MIN_PACKED_ROWS = 400_000
+_MAX_PACKED_SLOTS = 128
+
 
 @dataclass(frozen=True)
 class LogisticModel(FittedModel):
@@ -62,6 +68,8 @@ class LogisticRegression(Learner):
     solver, which runs where the job is submitted, about thirty. Of a wide vector they hold only the
     slots that the L1 penalty does not provably keep at zero, which leads to the same optimum. That
     leaves a block of indicators about `(penalty * l1_share) ** -2` slots at most, at any width.
+
+    Many narrow rows are packed into dense matrices, on which the solver takes the same steps.
     """
 
     family = "logistic_regression"
@@ -85,12 +93,14 @@ class LogisticRegression(Learner):
             **ESTIMATOR_COLUMNS,
         )
         width, l1_penalty = examples.encoder.width, self.penalty * self.l1_share
+        if examples.n_rows >= _MIN_PACKED_ROWS and width <= _MAX_PACKED_SLOTS and l1_penalty > 0:
+            if model := self._fit_packed(examples, estimator):
+                return model
         is_screened = width > MAX_NARROW_SLOTS and l1_penalty > 0
         slots = _live_slots(examples, l1_penalty) if is_screened else range(width)
         is_whole = len(slots) == width
         regression = estimator.fit(examples.rows if is_whole else _narrowed(examples.rows, slots))
-        if regression.summary.totalIterations >= self.iterations:
-            logger.warning("%s used all its iterations without converging", self)
+        self._warn_if_unfinished(regression.summary.totalIterations)
         if not is_whole:
             regression = _widened(examples.rows.sparkSession, regression, slots, width)
         return LogisticModel(regression)
@@ -99,6 +109,23 @@ class LogisticRegression(Learner):
         reader = classification.LogisticRegressionModel.read().session(spark)
         return LogisticModel(reader.load(path))
 
+    def _fit_packed(
+        self, examples: Examples, estimator: classification.LogisticRegression
+    ) -> LogisticModel | None:
+        l1, l2 = self.penalty * self.l1_share, self.penalty * (1 - self.l1_share)
+        solution = fit_packed(examples, l1, l2, self.iterations, self.tolerance)
+        if solution is None:
+            return None
+        weights, intercepts, n_iterations = solution
+        self._warn_if_unfinished(n_iterations)
+        matrix = DenseMatrix(*weights.shape, weights.ravel(), isTransposed=True)
+        spark = examples.rows.sparkSession
+        return LogisticModel(_with_weights(spark, estimator, matrix, DenseVector(intercepts)))
+
+    def _warn_if_unfinished(self, n_iterations: int) -> None:
+        if n_iterations >= self.iterations:
+            logger.warning("%s used all its iterations without converging", self)
+
 
 def _live_slots(examples: Examples, l1_penalty: float) -> list[int]:
     """The slots that can have a weight at the optimum, in order; at least one.
@@ -143,8 +170,16 @@ def _widened(
     starts = np.searchsorted(classes, np.arange(n_classes + 1))
     entries = np.array(slots)[places], weights[classes, places]
     matrix = SparseMatrix(n_classes, width, starts, *entries, isTransposed=True)
+    return _with_weights(spark, narrow, matrix, narrow.interceptVector)
+
+
+def _with_weights(
+    spark: SparkSession, settings: Params, weights: Matrix, intercepts: Vector
+) -> classification.LogisticRegressionModel:
+    """A regression with the settings of an estimator or of another regression."""
     # Only the JVM class can be built from given weights.
     build = spark._jvm.org.apache.spark.ml.classification.LogisticRegressionModel
-    arguments = narrow.uid, matrix, narrow.interceptVector, n_classes, True
-    wide = callJavaFunc(spark.sparkContext, build, *arguments)
-    return type(narrow)._from_java(wide.copy(narrow._java_obj.extractParamMap()))
+    arguments = settings.uid, weights, intercepts, len(intercepts), True
+    built = callJavaFunc(spark.sparkContext, build, *arguments)
+    given = {key: value for key, value in settings.extractParamMap().items() if settings.isSet(key)}
+    return classification.LogisticRegressionModel(built).copy(given)
