@@ -10,6 +10,9 @@ from tabclass.models.base import DEFAULT_SEED, ESTIMATOR_COLUMNS, FittedModel, L
 from tabclass.models.examples import Examples
 from tabclass.serialization import storable
 
+# Node ids save about a sixth of the time, but more than double the memory that a row takes.
+_FEW_LEAVES = 10_000
+_FEW_ROWS_PER_CORE = 200_000
 # Every task shuffles the statistics of every node, which in a large forest outweigh its rows.
 _MANY_LEAVES = 250_000
 _LARGE_FOREST_TASK_ROWS = 750_000
@@ -49,7 +52,8 @@ class RandomForest(Learner):
 
     A pass over the rows splits as many nodes as have their statistics fit in `memory_mb` per task.
     With `cache_node_ids` a row remembers its node, so that deep trees need not travel to the tasks,
-    and those ids are checkpointed every `checkpoint_interval` passes.
+    and those ids are checkpointed every `checkpoint_interval` passes. On many rows a small forest
+    travels all the same, so that the rows stay in memory. The trees are equal either way.
     """
 
     family = "random_forest"
@@ -69,6 +73,9 @@ class RandomForest(Learner):
 
     def fit(self, examples: Examples) -> ForestModel:
         self._check_bins(examples)
+        max_leaves = self.trees * 2**self.depth
+        n_cores = examples.rows.sparkSession.sparkContext.defaultParallelism
+        ids_pay_off = max_leaves > _FEW_LEAVES or examples.n_rows <= _FEW_ROWS_PER_CORE * n_cores
         estimator = RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.depth,
@@ -76,13 +83,13 @@ class RandomForest(Learner):
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="sqrt",
             maxMemoryInMB=self.memory_mb,
-            cacheNodeIds=self.cache_node_ids,
+            cacheNodeIds=self.cache_node_ids and ids_pay_off,
             checkpointInterval=self.checkpoint_interval,
             seed=self.seed,
             **ESTIMATOR_COLUMNS,
         )
         rows = examples.rows
-        if self.trees * 2**self.depth > _MANY_LEAVES:
+        if max_leaves > _MANY_LEAVES:
             n_tasks = math.ceil(examples.n_rows / _LARGE_FOREST_TASK_ROWS)
             rows = rows.coalesce(max(n_tasks, _LARGE_FOREST_MIN_TASKS))
         return ForestModel(estimator.fit(rows))

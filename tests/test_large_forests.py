@@ -4,6 +4,7 @@ from pyspark.ml.classification import RandomForestClassifier
 
 from tabclass.features.encoder import FeatureEncoder
 from tabclass.features.encodings import RawNumber
+from tabclass.models import forest
 from tabclass.models.examples import encode_examples
 from tabclass.models.forest import RandomForest
 
@@ -21,3 +22,13 @@ def test_a_deep_forest_reads_all_rows_in_fewer_tasks(spark, monkeypatch):
     for depth in (5, 15):
         RandomForest(depth=depth).fit(examples)
     assert layouts == [(12, 200), (4, 200)]
+
+
+def test_a_small_forest_on_many_rows_caches_no_node_ids_and_has_the_same_trees(spark, monkeypatch):
+    rows = spark.range(300).selectExpr("if(id % 7 < 3, 'a', 'b') AS label", "double(id) AS x")
+    examples = encode_examples(rows, FeatureEncoder((RawNumber("x"),)), "ab")
+    caching = RandomForest().fit(examples).forest
+    monkeypatch.setattr(forest, "_FEW_ROWS_PER_CORE", 0)
+    lean = RandomForest().fit(examples).forest
+    assert (lean.getCacheNodeIds(), caching.getCacheNodeIds()) == (False, True)
+    assert lean.toDebugString.splitlines()[1:] == caching.toDebugString.splitlines()[1:]
