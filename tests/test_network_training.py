@@ -1,11 +1,14 @@
 """The network is trained on packed chunks, and learns the weights that MLlib's trainer does."""
 
+import numpy as np
 import pytest
 from pyspark import RDD
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 
+from tabclass.features.encoder import FeatureEncoder
+from tabclass.features.encodings import RawNumber
 from tabclass.features.explicit import OneHotFeatures, TreeFeatures
-from tabclass.models import backpropagation
+from tabclass.models import backpropagation, perceptron
 from tabclass.models.base import ESTIMATOR_COLUMNS
 from tabclass.models.examples import encode_examples
 from tabclass.models.perceptron import SOLVERS, Perceptron
@@ -55,3 +58,27 @@ def test_rows_of_many_values_are_spread_over_more_tasks(trips, monkeypatch):
     monkeypatch.setattr(RDD, "reduce", recorded)
     spread = Perceptron(solver="gd", iterations=2).fit(examples)
     assert n_tasks == [3, 3] and spread.loss_history() == pytest.approx(whole.loss_history())
+
+
+def test_descent_on_many_rows_takes_the_same_steps_in_single_precision(trips, monkeypatch):
+    examples, learner = encoded(trips), Perceptron(solver="gd")
+    double = learner.fit(examples)
+    monkeypatch.setitem(perceptron._SINGLE_PRECISION_ROWS, "gd", examples.n_rows)
+    monkeypatch.setattr(backpropagation, "_double_precision_pass", None)
+    single = learner.fit(examples)
+    assert single.loss_history() == pytest.approx(double.loss_history(), abs=1e-6)
+    assert list(single.network.weights) == pytest.approx(list(double.network.weights), abs=1e-6)
+
+
+@pytest.mark.parametrize("value", ["1e6 + sin(id) / 100", "1e100 * id", "1e-60 * id", "2.5D"])
+def test_single_precision_loses_no_far_off_huge_or_tiny_values(spark, value):
+    rows = spark.range(50).selectExpr("if(id % 3 = 0, 'a', 'b') AS label", f"{value} AS x")
+    examples = encode_examples(rows, FeatureEncoder((RawNumber("x"),)), "ab")
+    mean, deviation = rows.selectExpr("mean(x)", "std(x)").first()
+    slope = 1 / (deviation or 1)
+    weights = np.array([slope, -slope * mean, 1.0, -2.0, 0.3, 0.1])
+    double, single = (
+        backpropagation.train_network(examples, [1, 1, 2], 8, lambda f: f(weights), is_single)
+        for is_single in (False, True)
+    )
+    assert np.append(*single) == pytest.approx(np.append(*double), rel=1e-4, abs=0)
