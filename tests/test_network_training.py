@@ -1,5 +1,7 @@
 """The network is trained on packed chunks, and learns the weights that MLlib's trainer does."""
 
+import gc
+
 import numpy as np
 import pytest
 from pyspark import RDD
@@ -82,3 +84,14 @@ def test_single_precision_loses_no_far_off_huge_or_tiny_values(spark, value):
         for is_single in (False, True)
     )
     assert np.append(*single) == pytest.approx(np.append(*double), rel=1e-4, abs=0)
+
+
+def test_a_worker_does_not_walk_its_modules_after_each_iteration(trips, monkeypatch):
+    def n_walked(chunks, weights, layers):
+        return np.array([1, len(gc.get_objects()), sum(1 for _ in chunks)])
+
+    monkeypatch.setattr(backpropagation, "_MIN_TASK_ROWS", 10)
+    monkeypatch.setattr(backpropagation, "_sums", n_walked)
+    examples = encoded(trips)
+    mean, _ = backpropagation.train_network(examples, [examples.encoder.width], 1, lambda f: f(0))
+    assert mean < 20_000
