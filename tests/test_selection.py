@@ -9,7 +9,14 @@ from pyspark.sql import DataFrameWriter
 
 from tabclass.features.explicit import TreeFeatures
 from tabclass.models import selection
-from tabclass.models.candidates import Candidate, expand_grid, forest, logistic, perceptron
+from tabclass.models.candidates import (
+    Candidate,
+    expand_grid,
+    forest,
+    logistic,
+    perceptron,
+    standard_candidates,
+)
 from tabclass.models.classifier import LabelledTable, fit_candidate
 from tabclass.models.forest import RandomForest
 from tabclass.models.selection import FoldResult, Leaderboard, Search, cross_validate, select_model
@@ -130,3 +137,15 @@ def test_fits_that_would_not_fit_in_memory_together_run_in_turn(trips, fits, mon
     monkeypatch.setattr(selection, "_MAX_CACHED_ROWS_PER_CORE", 1)
     assert len(cross_validate(labelled_trips(trips), [WEAK]).results) == 3
     assert (fits["started"], fits["peak"]) == (3, 1)
+
+
+def test_every_fold_of_a_deep_forest_starts_before_the_shorter_fits(trips, monkeypatch):
+    started = []
+
+    def recorded(folded, candidate, fold, examples):
+        started.append(candidate.name)
+        return FoldResult(candidate.name, fold, examples.n_rows, Metrics(n_rows=0))
+
+    monkeypatch.setattr(selection._FoldedRows, "validate", recorded)
+    cross_validate(labelled_trips(trips), standard_candidates(TRIP_ROLES), Search(parallelism=1))
+    assert started == ["forest_15"] * 3 + ["perceptron"] * 3 + ["forest_5"] * 3
