@@ -1,5 +1,6 @@
 """The network is trained on packed chunks, and learns the weights that MLlib's trainer does."""
 
+import dataclasses
 import gc
 
 import numpy as np
@@ -95,3 +96,11 @@ def test_a_worker_does_not_walk_its_modules_after_each_iteration(trips, monkeypa
     examples = encoded(trips)
     mean, _ = backpropagation.train_network(examples, [examples.encoder.width], 1, lambda f: f(0))
     assert mean < 20_000
+
+
+def test_quasi_newton_steps_on_millions_of_rows_use_single_precision(trips, monkeypatch):
+    examples, learner = encoded(trips), Perceptron(solver="l-bfgs", iterations=6)
+    double = learner.fit(examples)
+    monkeypatch.setattr(backpropagation, "_double_precision_pass", None)
+    single = learner.fit(dataclasses.replace(examples, n_rows=2_000_000))
+    assert single.loss_history() == pytest.approx(double.loss_history(), abs=1e-5)
