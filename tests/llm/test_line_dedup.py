@@ -201,3 +201,25 @@ def test_a_segment_is_probed_wherever_edits_can_move_it_but_not_far_off(table):
     far = [(gram, (start + 160) % 320, length) for gram, start, length in segments]
     probes, indexed = table(schema, near + far), table(schema, segments)
     assert_same_rows(long_lines._near_segments(probes, indexed, 1000, EditThreshold()), near)
+
+
+def test_lines_that_share_a_passage_meet_in_few_buckets_and_lose_no_match(table, monkeypatch):
+    chance, docs, n_buckets, search = random.Random(10), [], [], long_lines._search
+
+    def letters(n):
+        return "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+
+    def recorded(hits, *settings):
+        n_buckets.append(hits.groupBy("id").count().agg(F.avg("count")).first()[0])
+        return search(hits, *settings)
+
+    passage = letters(360)
+    for i in range(90):
+        line = letters(48 + i % 3) + passage + letters(48)
+        # The marks spoil every segment outside the passage, so the two can meet only in the crowd.
+        other = "".join("#" if n % 6 == 0 and not 54 < n < 402 else c for n, c in enumerate(line))
+        docs.append((i, f"{line}\n{other}"))
+    monkeypatch.setattr(long_lines, "_search", recorded)
+    result = remove_duplicate_lines(table(DOCS, docs)).select("doc_id", "text")
+    assert_same_rows(result, [(i, text.partition("\n")[0]) for i, text in docs])
+    assert max(n_buckets) < 10
