@@ -223,3 +223,20 @@ def test_lines_that_share_a_passage_meet_in_few_buckets_and_lose_no_match(table,
     result = remove_duplicate_lines(table(DOCS, docs)).select("doc_id", "text")
     assert_same_rows(result, [(i, text.partition("\n")[0]) for i, text in docs])
     assert max(n_buckets) < 10
+
+
+def test_a_substring_is_shared_only_with_a_later_line_within_reach(table):
+    others = {
+        1: (6, 340, 20, False),
+        2: (6, 300, -20, True),
+        3: (4, 320, 0, True),
+        4: (4, 320, 0, False),
+        5: (6, 341, 0, False),
+        6: (6, 320, -21, False),
+        7: (6, 320, 21, True),
+        8: (5, 320, 2, False),
+    }
+    entries = [(gram, *e) for gram, other in others.items() for e in ((5, 320, 0, True), other)]
+    schema = "gram long, id long, length int, offset int, is_segment boolean"
+    shared = long_lines._shared_grams(table(schema, entries), EditThreshold())
+    assert_same_rows(shared.select("gram"), [(1,), (2,), (3,)])
