@@ -225,6 +225,30 @@ def test_lines_that_share_a_passage_meet_in_few_buckets_and_lose_no_match(table,
     assert max(n_buckets) < 10
 
 
+def test_a_crowd_that_shares_a_passage_is_compared_without_listing_its_pairs(table, monkeypatch):
+    chance, docs, n_pairs, verified = random.Random(11), [], [], long_lines._verified
+
+    def letters(n):
+        return "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+
+    def recorded(pairs, *settings):
+        n_pairs.append(pairs.count())
+        return verified(pairs, *settings)
+
+    passage = letters(240)
+    for i in range(150):
+        line = letters(48) + passage + letters(48)
+        # The line is allowed 21 edits, and the marks spoil every segment outside the passage.
+        marked = {*range(0, 48, 4), *range(288, 324 + 4 * (i % 2), 4)[1:], 330}
+        other = "".join("#" if n in marked else c for n, c in enumerate(line))
+        docs.append((i, f"{line}\n{other}"))
+    monkeypatch.setattr(long_lines, "_TEXT_TILE", 64)
+    monkeypatch.setattr(long_lines, "_verified", recorded)
+    result = remove_duplicate_lines(table(DOCS, docs)).select("doc_id", "n_similar")
+    assert_same_rows(result, [(i, 1 - i % 2) for i, _ in docs])
+    assert sum(n_pairs) < 2 * len(docs)
+
+
 def test_a_substring_is_shared_only_with_a_later_line_within_reach(table):
     others = {
         1: (6, 340, 20, False),
