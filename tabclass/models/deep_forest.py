@@ -89,7 +89,8 @@ class DeepForestModel(FittedModel):
             for number, tree in enumerate(self.trees)
         ]
         schema = ", ".join(["tree int", *(f"{name} binary" for name in _TREE_PARTS)])
-        spark.createDataFrame(records, schema).write.parquet(f"{path}/trees")
+        one_per_task = spark.sparkContext.parallelize(records, len(records))
+        spark.createDataFrame(one_per_task, schema).write.parquet(f"{path}/trees")
         described = ("depth", "bins", "n_classes", "binning", "slot_importances")
         description = json.dumps({name: getattr(self, name) for name in described})
         files.write_text(spark, f"{path}/{DESCRIPTION}", description)
